@@ -1,0 +1,107 @@
+"""The trainable networks: any number of convolution blocks under a linear softmax head.
+
+A network is just its named arrays. Without blocks it is a linear model over the flattened input.
+Products are taken image by image, so that equal images get bit-equal logits whatever batch they are in.
+"""
+
+from __future__ import annotations
+
+from itertools import product
+from typing import NamedTuple
+
+import numpy as np
+
+from pixelvet.imaging.transforms import axis_weights
+
+Parameters = dict[str, np.ndarray]
+
+HEAD = "head"
+# A block is a 3x3 convolution of stride 2 and a ReLU; the last one is pooled to a grid of this side.
+_BLOCK_WIDTHS = (16, 32, 64, 96, 128, 160, 192)
+_POOLED_SIDE = 3
+
+
+class Trace(NamedTuple):
+    """The result of a forward pass, with what the backward pass needs of it."""
+
+    logits: np.ndarray
+    features: np.ndarray
+    activations: dict[str, np.ndarray]
+    patches: dict[str, np.ndarray]
+    kept: np.ndarray | float
+
+
+def linear(num_inputs: int, num_classes: int) -> Parameters:
+    """A linear softmax model that starts at zero."""
+    return {f"{HEAD}.weight": np.zeros((num_classes, num_inputs)), f"{HEAD}.bias": np.zeros(num_classes)}
+
+
+def convnet(img_size: int, num_classes: int, rng: np.random.Generator) -> Parameters:
+    """A freshly initialised network with enough blocks to halve ``img_size`` down to a few cells."""
+    parameters, channels = {}, 3
+    for number, width in enumerate(_BLOCK_WIDTHS[: max(2, img_size.bit_length() - 3)], start=1):
+        parameters[f"block{number}.weight"] = rng.normal(0, np.sqrt(2 / (9 * channels)), (width, 9 * channels))
+        parameters[f"block{number}.bias"] = np.zeros(width)
+        channels = width
+    return parameters | linear(channels * _POOLED_SIDE**2, num_classes)
+
+
+def block_names(parameters: Parameters) -> list[str]:
+    """The convolution blocks, from the input on."""
+    return sorted({name.partition(".")[0] for name in parameters} - {HEAD})
+
+
+def _taps(padded: np.ndarray) -> list[np.ndarray]:
+    """The nine strided views of a padded map that a 3x3 convolution of stride 2 reads."""
+    height, width = (side - 2 for side in padded.shape[2:])
+    return [padded[:, :, y : y + height : 2, x : x + width : 2] for y, x in product(range(3), repeat=2)]
+
+
+def _zeros_with_border(maps: np.ndarray) -> np.ndarray:
+    count, channels, height, width = maps.shape
+    return np.zeros((count, channels, height + 2, width + 2))
+
+
+def forward(parameters: Parameters, inputs: np.ndarray, kept: np.ndarray | float = 1.0) -> Trace:
+    """Run a batch; ``kept`` scales the features, as dropout does."""
+    maps, activations, patches = inputs, {"input": inputs}, {}
+    for name in block_names(parameters):
+        padded = _zeros_with_border(maps)
+        padded[:, :, 1:-1, 1:-1] = maps
+        taps = np.stack(_taps(padded), axis=1)
+        patches[name] = taps.reshape(len(maps), 9 * maps.shape[1], -1)
+        sums = parameters[f"{name}.weight"] @ patches[name] + parameters[f"{name}.bias"][:, None]
+        maps = activations[name] = np.maximum(sums, 0).reshape(len(maps), -1, *taps.shape[3:])
+    if patches:
+        rows, columns = (axis_weights(side, _POOLED_SIDE) for side in maps.shape[2:])
+        maps = rows @ maps @ columns.T
+    features = maps.reshape(len(maps), -1) * kept
+    logits = (parameters[f"{HEAD}.weight"] @ features[..., None])[..., 0] + parameters[f"{HEAD}.bias"]
+    return Trace(logits, features, activations, patches, kept)
+
+
+def backward(parameters: Parameters, trace: Trace, slopes: np.ndarray) -> tuple[Parameters, dict[str, np.ndarray]]:
+    """Given an objective's ``slopes`` at the logits, its gradients at the parameters and at the activations."""
+    gradients = {f"{HEAD}.weight": slopes.T @ trace.features, f"{HEAD}.bias": slopes.sum(axis=0)}
+    flow = slopes @ parameters[f"{HEAD}.weight"] * trace.kept
+    layers, at_activations = list(trace.activations), {}
+    if trace.patches:
+        rows, columns = (axis_weights(side, _POOLED_SIDE) for side in trace.activations[layers[-1]].shape[2:])
+        flow = rows.T @ flow.reshape(len(flow), -1, _POOLED_SIDE, _POOLED_SIDE) @ columns
+    for name, below in zip(layers[:0:-1], layers[-2::-1]):
+        at_activations[name] = flow
+        active = (flow * (trace.activations[name] > 0)).reshape(*flow.shape[:2], -1)
+        gradients[f"{name}.weight"] = np.tensordot(active, trace.patches[name], axes=([0, 2], [0, 2]))
+        gradients[f"{name}.bias"] = active.sum(axis=(0, 2))
+        shares = (parameters[f"{name}.weight"].T @ active).reshape(len(flow), 9, -1, *flow.shape[2:])
+        padded = _zeros_with_border(trace.activations[below])
+        for tap, share in zip(_taps(padded), shares.swapaxes(0, 1)):
+            tap += share
+        flow = padded[:, :, 1:-1, 1:-1]
+    return gradients, at_activations | {"input": flow.reshape(trace.activations["input"].shape)}
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """The logarithms of the class probabilities, row by row."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -1,0 +1,51 @@
+"""Deep networks that were trained elsewhere and exported to ONNX. Needs the ``onnxruntime`` package."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+import numpy as np
+
+
+class OnnxNetwork:
+    """A graph from (batch, 3, size, size) floats to logits and, as an optional second output, features.
+
+    Only the graph's bytes travel; each task opens its own single-threaded session on first use.
+    """
+
+    def __init__(self, graph: bytes):
+        self.graph = graph
+        self._session = None
+
+    def __getstate__(self) -> dict[str, Any]:
+        return {"graph": self.graph, "_session": None}
+
+    def _open(self):
+        if self._session is None:
+            try:
+                import onnxruntime
+            except ImportError as error:
+                raise ImportError("Scoring with an ONNX network needs the onnxruntime package.") from error
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = options.inter_op_num_threads = 1
+            self._session = onnxruntime.InferenceSession(self.graph, options, ["CPUExecutionProvider"])
+        return self._session
+
+    def describe(self) -> tuple[int, int, dict[str, Any]]:
+        """The input's side, the number of logits and the metadata, where ``classes`` may hold a JSON list."""
+        session = self._open()
+        shape = session.get_inputs()[0].shape
+        if len(shape) != 4 or shape[1] != 3 or shape[2] != shape[3] or not isinstance(shape[2], int):
+            raise ValueError(f"The network must take (batch, 3, size, size) with a fixed size, not {shape}.")
+        metadata = dict(session.get_modelmeta().custom_metadata_map)
+        logits, _ = self(np.zeros((1, *shape[1:])))
+        return shape[2], logits.shape[1], metadata | {"classes": json.loads(metadata.get("classes", "[]"))}
+
+    def __call__(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logits and features, image by image, which also suits graphs exported for a batch of one."""
+        session = self._open()
+        name = session.get_inputs()[0].name
+        results = [session.run(None, {name: image[None].astype(np.float32)}) for image in inputs]
+        outputs = [np.concatenate(parts, dtype=np.float64).reshape(len(inputs), -1) for parts in zip(*results)]
+        return outputs[0], outputs[1] if len(outputs) > 1 else np.empty((len(inputs), 0))
