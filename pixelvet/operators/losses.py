@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.operators.layout import DEFAULT_BATCH_SIZE, batch_index
-from pixelvet.operators.ordering import BLOCK_ROWS, with_running
+from pixelvet.operators.ordering import index_block, with_running
 
 
 def weighted_losses(
@@ -40,7 +40,7 @@ def running_metrics(scored: DataFrame, keys: Sequence[str], batch_size: int = DE
         F.expr("count(*) AS n"), F.expr("sum(loss) AS loss"), F.expr("count_if(is_correct) AS hits")
     )
     earlier = {f"earlier_{name}": F.col(name) for name in ("n", "loss", "hits")}
-    summed = with_running(batches, keys, ["batch_index"], F.expr(f"batch_index DIV {BLOCK_ROWS}"), sum_before=earlier)
+    summed = with_running(batches, keys, ["batch_index"], index_block("batch_index"), sum_before=earlier)
     return summed.selectExpr(
         *keys,
         "batch_index",

@@ -101,6 +101,11 @@ def with_random_position(
     return with_running(drawn, keys, ["_bits", identity], block, sum_before={name: F.lit(1)}).drop("_bits")
 
 
+def index_block(index: str) -> Column:
+    """The block of a row along a whole-number ``index`` that is unique within its group."""
+    return F.expr(f"{index} DIV {BLOCK_ROWS}")
+
+
 @dataclass(frozen=True)
 class Series:
     """Groups of rows along a whole-number index that is unique within its group, like a log's lines.
@@ -128,8 +133,7 @@ class Series:
         """``with_running`` along the index."""
         if not self.is_long:
             return with_running(rows, self.keys, [self.index], None, **totals)
-        block = F.expr(f"{self.index} DIV {BLOCK_ROWS}")
-        return with_running(pin(rows), self.keys, [self.index], block, **totals)
+        return with_running(pin(rows), self.keys, [self.index], index_block(self.index), **totals)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct ``previous`` with these columns of the row before; null on a group's first row."""
