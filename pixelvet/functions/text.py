@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelvet.functions.numbers import let
-
 # A cell is an optional quoted part and then anything up to a comma or line end. All repeats are
 # possessive, so matching takes linear time and no stack however long a cell is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -16,13 +14,13 @@ _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 def from_whole_json(text: Column | str, fields: str) -> Column:
     """The ``fields`` of a text that is exactly one JSON object, else null.
 
-    A field of another type reads as null and spoils nothing else. ``from_json`` alone ignores what
-    follows the first object, so the text is parsed as the first of two list items, and counts only
-    if the second is then found where it belongs.
+    A field of another type reads as null and spoils nothing else. ``from_json`` alone would also
+    overlook broken syntax inside a requested field and anything after the object. So the text is
+    first skimmed as the first of two list items, and counts only if the second is found in its place.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(wrapped, f"ARRAY<STRUCT<{fields}, _end BOOLEAN>>", {"allowSingleQuotes": "false"})
-    return let(items, lambda found: F.when((F.array_size(found) == 2) & F.get(found, 1)["_end"], F.get(found, 0)))
+    options = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), "ARRAY<STRUCT<_end: BOOLEAN>>", options)
+    return F.when(items["_end"] == F.expr("array(NULL, true)"), F.from_json(text, fields, options))
 
 
 def csv_records(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pixelvet.sources.checkpoints import load_checkpoint
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_json, write_quarantine
+from pixelvet.sources.tables import SCHEMAS
 
 
 def capture_layers(
@@ -71,3 +72,29 @@ def explain_captures(
             ],
         )
     return stored.drop(*context)
+
+
+def explain_images(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str | None = None,
+    captures: str | None = None,
+    classes: Sequence[str] = (),
+    layer: str | None = None,
+    target_class: int | None = None,
+    saliency: bool = True,
+) -> DataFrame:
+    """Explain the predictions for an image or a collection with heatmaps, overlays and saliency maps.
+
+    Activations and gradients are either computed from a ``checkpoint``, for the given ``layer`` and
+    ``target_class``, or read from a table of ``captures`` that were recorded elsewhere.
+    """
+    if (checkpoint is None) == (captures is None):
+        raise ValueError("Give exactly one of a checkpoint and a table of captures.")
+    if checkpoint is None:
+        recorded = spark.read.schema(SCHEMAS["layer_captures"]).parquet(str(captures))
+    else:
+        recorded = capture_layers(spark, source, checkpoint, f"{output}/captures", layer, target_class)
+        classes = classes or load_checkpoint(spark, checkpoint)[1]["classes"]
+    return explain_captures(recorded, open_collection(spark, source), classes, output, saliency)

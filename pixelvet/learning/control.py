@@ -85,11 +85,10 @@ class RateSchedule:
             span = settings.learning_rate - settings.min_learning_rate
             self.rate = settings.min_learning_rate + span * (1 + math.cos(math.pi * epoch / settings.epochs)) / 2
         elif kind in runs.PLATEAU_SCHEDULERS:
+            self._bad_epochs += 1
             if score is not None and score > self._best * PLATEAU_MARGIN:
                 self._best, self._bad_epochs = score, 0
-            elif self._bad_epochs < settings.scheduler_patience:
-                self._bad_epochs += 1
-            else:
+            if self._bad_epochs > settings.scheduler_patience:
                 self._bad_epochs, lowered = 0, self.rate * settings.scheduler_factor
                 self.rate = lowered if self.rate - lowered > MIN_REDUCTION else self.rate
 

@@ -92,7 +92,7 @@ def plateau_rates(lines: DataFrame, settings: DataFrame) -> DataFrame:
     history = history.monitored(rules.select("run_id", "monitor_metric", *numbers))
     bad_epochs = "int(epochs_without_improvement % (greatest(scheduler_patience, 0) + 1L))"
     counters = with_streak(_with_new_best(history), history.series).selectExpr(
-        "*", f"{bad_epochs} AS bad_epochs", f"int(NOT improved AND {bad_epochs} = 0) AS due"
+        "*", f"{bad_epochs} AS bad_epochs", f"int(scheduler_patience < 0 OR (NOT improved AND {bad_epochs} = 0)) AS due"
     )
     rates = history.series.running(counters, sum_before={"due_before": F.col("due")}).withColumns(
         {"rate_used": _rate_after("due_before"), "rate_after": _rate_after("(due_before + due)")}

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelvet.jobs.explain import explain_captures
+from pixelvet.jobs.explain import explain_images
 from pixelvet.operators import attribution
 from pixelvet.runtime import scratch_path, spread
-from pixelvet.sources.tables import read_classes, read_table
+from pixelvet.sources.tables import read_classes, read_table, table_path
 
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,5 +38,10 @@ def class_mean_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full explanation of every capture and return its prediction record with both maps."""
-    files, classes = read_table(spark, data_dir, "split_files"), read_classes(spark, data_dir)
-    return explain_captures(_captures(spark, data_dir), files, classes, scratch_path(spark, "explanations"))
+    return explain_images(
+        spark,
+        table_path(data_dir, "split_files"),
+        scratch_path(spark, "explanations"),
+        captures=table_path(data_dir, "layer_captures"),
+        classes=read_classes(spark, data_dir),
+    )
