@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pixelvet.functions.paths import SPLITS
-from pixelvet.jobs import audit, evaluate, explain, infer, split, train
+from pixelvet.jobs import audit, evaluate, explain, follow, infer, split, train
 from pixelvet.operators.splitting import Ratios
 from pixelvet.plans import curation, evaluation, explanations, images, models, runs, streams
 from pixelvet.runtime import build_session
@@ -108,6 +108,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_curation_commands(commands)
     _add_model_commands(commands)
+    following = _command(commands, "follow", follow.follow, reads_collection=False)
+    following.add_argument("name", choices=follow.LANDED_TABLE)
+    following.add_argument("--landing", required=True, help="the folder in which Parquet files arrive")
+    following.add_argument("--every", help="keep running and look for new files this often, such as '1 minute'")
+    following.add_argument("--num-classes", type=int, help="the number of logits, for the metric streams")
+    following.add_argument("--checkpoint", help=f"{_CHECKPOINT}, for latest-predictions")
+    following.add_argument("--default-classes", nargs="+", help="class names for models that carry none")
     querying = _command(commands, "query", run_query, reads_collection=False)
     querying.add_argument("name", choices=named_queries(), metavar="NAME")
     querying.add_argument("--tables", required=True, help="the folder of the standard tables")

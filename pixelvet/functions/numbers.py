@@ -58,13 +58,3 @@ def is_finite_vector(values: Column | str, length: Column | int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it per array element."""
     return F.transform(F.array(value), body)[0]
-
-
-def unit_range(values: Column) -> Column:
-    """An array shifted and scaled to span 0..1; a constant array becomes zeros."""
-
-    def rescale(array: Column) -> Column:
-        limits = F.array(F.array_min(array), F.array_max(array))
-        return let(limits, lambda ends: F.transform(array, lambda x: ratio(x - ends[0], ends[1] - ends[0])))
-
-    return let(values, rescale)

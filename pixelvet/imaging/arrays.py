@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_MAX_BATCH_BYTES = 32 << 20
+
 
 def to_column(values: Sequence, column_type: pa.DataType) -> pa.Array:
     """An Arrow column; for a list type each value is a numpy array, which is flattened, or ``None``."""
@@ -22,6 +24,19 @@ def to_column(values: Sequence, column_type: pa.DataType) -> pa.Array:
     )
 
 
+def to_batches(values: Iterable[np.ndarray | bytes | None], column_type: pa.DataType) -> Iterator[pa.Array]:
+    """Like ``to_column``, but in pieces of bounded size, for results that are far larger than their input."""
+    piece, size = [], 0
+    for value in values:
+        piece.append(value)
+        size += 0 if value is None else memoryview(value).nbytes
+        if size >= _MAX_BATCH_BYTES:
+            yield to_column(piece, column_type)
+            piece, size = [], 0
+    if piece:
+        yield to_column(piece, column_type)
+
+
 def to_vectors(column: pa.Array) -> list[np.ndarray | None]:
     """Each list of a numeric column as an array of doubles; ``None`` for a null list."""
     values = column.values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)

@@ -1,4 +1,4 @@
-"""Grad-CAM maps and their colouring."""
+"""Grad-CAM and saliency maps, and their colouring."""
 
 from __future__ import annotations
 
@@ -22,15 +22,25 @@ def class_evidence(activations: np.ndarray, gradients: np.ndarray) -> np.ndarray
     return np.maximum(gradients.sum(axis=1) @ activations, 0) / activations.shape[1]
 
 
+def unit_range(values: np.ndarray) -> np.ndarray:
+    """``values`` shifted and scaled to span 0..1; constant values give zeros."""
+    shifted = values - values.min()
+    return shifted / (shifted.max() or 1)
+
+
 def to_heatmap(cells: np.ndarray, size: int) -> np.ndarray:
-    """Resize a map bilinearly to ``size`` by ``size`` and stretch it to 0..1; a constant map gives zeros."""
+    """Resize a map bilinearly to ``size`` by ``size`` and only then stretch it to 0..1."""
     for _ in range(2):
         position = ((np.arange(size) + 0.5) * len(cells) / size - 0.5).clip(0, len(cells) - 1)
         low = position.astype(np.intp)
         high = np.minimum(low + 1, len(cells) - 1)
         cells = (cells[low] + (cells[high] - cells[low]) * (position - low)[:, None]).T
-    shifted = cells - cells.min()
-    return shifted / (shifted.max() or 1)
+    return unit_range(cells)
+
+
+def to_saliency(input_gradients: np.ndarray) -> np.ndarray:
+    """Each pixel's largest absolute gradient among its three channels, stretched to 0..1."""
+    return unit_range(np.abs(input_gradients).reshape(3, -1).max(axis=0))
 
 
 def colourize(heatmap: np.ndarray) -> np.ndarray:

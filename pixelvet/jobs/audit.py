@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixelvet.functions import paths
 from pixelvet.operators import audit
 from pixelvet.operators.joins import lookup
-from pixelvet.runtime import pin
+from pixelvet.runtime import pin, run_together
 from pixelvet.sources.collections import open_collection, write_collection
 from pixelvet.sources.folders import scan_folder
 from pixelvet.sources.keyed_table import KeyedTable
@@ -46,11 +46,16 @@ def audit_collection(
     """
     images = audit.require_images(open_collection(spark, source), extensions)
     fingerprints = pin(audit.fingerprint(images, check_images))
+    summary = audit.summary(fingerprints, extensions).select(F.lit(str(source)).alias("data_dir"), "*")
     with publish(spark, output) as release:
-        duplicates = write_duplicate_report(fingerprints, release)
-        write_csv(audit.corrupted_files(fingerprints), f"{release}/corrupted")
-        summary = audit.summary(fingerprints, extensions)
-        write_json(summary.select(F.lit(str(source)).alias("data_dir"), "*"), f"{release}/summary")
+        duplicates, *_ = run_together(
+            spark,
+            [
+                lambda: write_duplicate_report(fingerprints, release),
+                lambda: write_csv(audit.corrupted_files(fingerprints), f"{release}/corrupted"),
+                lambda: write_json(summary, f"{release}/summary"),
+            ],
+        )
     return duplicates
 
 

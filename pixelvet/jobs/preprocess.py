@@ -1,36 +1,42 @@
-"""Storing model-ready tensors for training or evaluation elsewhere."""
+"""Model-ready tensors for training or evaluation elsewhere.
+
+Tensors are many times larger than their files, so they are not stored but computed as they are consumed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelvet.functions.paths import SPLITS
 from pixelvet.functions.randomness import DEFAULT_SEED
 from pixelvet.operators import images
 from pixelvet.operators.layout import samples
-from pixelvet.runtime import spread, stage
+from pixelvet.runtime import spread
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_quarantine
 
 
-def _publish(tensors: DataFrame, output: str) -> DataFrame:
-    """Decode once into ``tensors``; the quarantine is then read off its narrow columns."""
-    with publish(tensors.sparkSession, output) as release:
-        stored = stage(tensors, f"{release}/tensors")
-        write_quarantine(images.unreadable(stored, "file_id", "relative_path"), release)
-    return images.readable(stored).drop("relative_path")
+def _screened_samples(spark: SparkSession, source: str, splits: Sequence[str], output: str) -> DataFrame:
+    """The samples of these splits, after the unreadable ones have been published as a quarantine."""
+    found = spread(samples(open_collection(spark, source), splits))
+    with publish(spark, output) as release:
+        write_quarantine(images.unreadable(images.with_image_error(found), "file_id", "relative_path"), release)
+    return found.drop("relative_path")
 
 
-def export_eval_tensors(spark: SparkSession, source: str, output: str, size: int) -> DataFrame:
-    """Publish and return the evaluation tensor of every readable sample, quarantining the others."""
-    return _publish(images.eval_tensors(samples(spread(open_collection(spark, source))), size), output)
+def prepare_eval_tensors(spark: SparkSession, source: str, output: str, size: int) -> DataFrame:
+    """The evaluation tensor of every readable sample; the others are quarantined below ``output``."""
+    return images.readable(images.eval_tensors(_screened_samples(spark, source, SPLITS, output), size))
 
 
-def export_training_tensors(
+def prepare_training_tensors(
     spark: SparkSession, source: str, output: str, size: int, epoch: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Publish and return one epoch's augmented tensors with their settings, quarantining unreadable files."""
-    train = samples(spread(open_collection(spark, source)), ["train"]).withColumn("epoch", F.lit(epoch))
+    """One epoch's augmented tensors with their settings; unreadable files are quarantined below ``output``."""
+    train = _screened_samples(spark, source, ["train"], output).withColumn("epoch", F.lit(epoch))
     planned = train.withColumns(images.augmentation_settings(seed)).drop("split", "epoch")
-    return _publish(images.training_tensors(planned, size), output)
+    return images.readable(images.training_tensors(planned, size))

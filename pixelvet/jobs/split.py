@@ -16,7 +16,7 @@ from pixelvet.operators.joins import broadcast_if_small
 from pixelvet.operators.layout import class_images, discover_classes, nested_summary, samples, split_class_counts, totals
 from pixelvet.operators.naming import with_destination_name
 from pixelvet.operators.splitting import Ratios, stratified_split
-from pixelvet.runtime import pin
+from pixelvet.runtime import pin, run_together
 from pixelvet.sources.collections import open_collection, write_collection
 from pixelvet.sources.releases import publish, refuse_existing
 from pixelvet.sources.reports import write_csv, write_json, write_quarantine
@@ -47,11 +47,17 @@ def _write_split(images: DataFrame, manifest: DataFrame, release: str, layout: s
     """Write the files under their new paths, with the manifest and the counts; returns the files' path."""
     placed = images.join(manifest.select("relative_path", "destination_relative_path"), "relative_path")
     moved = placed.selectExpr("destination_relative_path AS relative_path", "content")
-    written = write_collection(moved, release, layout, by_class=True)
-    write_csv(manifest.orderBy("split", "class_name", "file_name", "relative_path"), f"{release}/split_manifest")
-    counts = pin(split_class_counts(manifest))
-    write_csv(counts.orderBy("split", "class_name"), f"{release}/split_class_distribution")
-    write_json(nested_summary(counts), f"{release}/split_summary")
+    in_order = manifest.orderBy("split", "class_name", "file_name", "relative_path")
+    counts = split_class_counts(manifest)
+    written, *_ = run_together(
+        images.sparkSession,
+        [
+            lambda: write_collection(moved, release, layout, by_class=True),
+            lambda: write_csv(in_order, f"{release}/split_manifest"),
+            lambda: write_csv(counts.orderBy("split", "class_name"), f"{release}/split_class_distribution"),
+            lambda: write_json(nested_summary(counts), f"{release}/split_summary"),
+        ],
+    )
     return written
 
 
@@ -104,11 +110,16 @@ def curate_dataset(
     images = audit.require_images(class_images(files, extensions), extensions)
     fingerprints = pin(audit.fingerprint(images).withColumn("class_name", paths.top_folder()))
     judged = pin(audit.with_status(fingerprints))
-    manifest = _plan_split(judged.where("status = 'kept'"), classes, ratios, seed)
     with publish(spark, output) as release:
-        write_duplicate_report(fingerprints, release)
-        write_quarantine(unreadable(fingerprints, "relative_path", "class_name", "sha256"), release)
-        write_csv(audit.status_counts(judged).orderBy("class_name"), f"{release}/cleaning_counts")
+        manifest, *_ = run_together(
+            spark,
+            [
+                lambda: _plan_split(judged.where("status = 'kept'"), classes, ratios, seed),
+                lambda: write_duplicate_report(fingerprints, release),
+                lambda: write_quarantine(unreadable(fingerprints, "relative_path", "class_name", "sha256"), release),
+                lambda: write_csv(audit.status_counts(judged).orderBy("class_name"), f"{release}/cleaning_counts"),
+            ],
+        )
         written = open_collection(spark, _write_split(images, manifest, release, layout))
         if leak := leakage.overlap_counts(written).where("shared_contents > 0").first():
             raise RuntimeError(f"{leak.split_a} and {leak.split_b} share content; did the source change?")

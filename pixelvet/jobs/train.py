@@ -5,11 +5,12 @@ from __future__ import annotations
 import platform
 import warnings
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.imaging.transforms import augment, normalize, resize
@@ -21,7 +22,6 @@ from pixelvet.learning.training import Figures, TrainingData, fit
 from pixelvet.operators import images, layout
 from pixelvet.operators.balance import inverse_frequency
 from pixelvet.operators.runs import ARCHITECTURE_OF
-from pixelvet.runtime import spread, stage
 from pixelvet.sources.checkpoints import adopt_weights, open_models
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.configs import RunSettings, load_settings
@@ -63,13 +63,23 @@ def _new_network(settings: RunSettings, num_classes: int) -> networks.Parameters
     return networks.convnet(settings.img_size, num_classes, np.random.default_rng(settings.seed % 2**64))
 
 
-def _resized(samples: DataFrame, size: int) -> DataFrame:
-    """Replace ``content`` by resized ``pixels``, packed as floats, so that no epoch has to decode again."""
+def _shards(files: DataFrame, dataset: layout.DatasetLayout, split: str, settings: RunSettings) -> Shards:
+    """A split's files, shuffled while still compressed and then cached as resized ``pixels``, packed as floats."""
+    size = settings.img_size
 
     def kernel(decoded: list[np.ndarray], _: pa.RecordBatch):
         yield [[image.tobytes() for image in resize(decoded, size).astype(np.float32)]]
 
-    return images.map_images(samples, "pixels BINARY", kernel, 3 * size * size)
+    def unpack(rows: DataFrame) -> DataFrame:
+        return images.map_images(rows, "pixels BINARY", kernel, 3 * size * size)
+
+    label = dataset.class_index().alias("class_index")
+    samples = layout.samples(files, [split]).select("file_id", "relative_path", label, "content")
+    return Shards(samples, "relative_path", sum(dataset.counts[split]), 12 * size * size, unpack)
+
+
+def _with_augmentation(draws: dict[str, Column], rows: DataFrame, epoch: int) -> DataFrame:
+    return images.readable(rows).withColumn("epoch", F.lit(epoch)).withColumns(draws)
 
 
 def _to_inputs(rows: pa.RecordBatch) -> np.ndarray:
@@ -118,39 +128,28 @@ def train_classifier(
     parameters = _new_network(settings, len(dataset.classes))
     if resume or local_weights:
         parameters = adopt_weights(spark, parameters, resume or local_weights, strict=bool(resume))
-
-    labelled = spread(layout.samples(files)).withColumn("class_index", dataset.class_index())
-    decoded = stage(_resized(labelled, settings.img_size))
-    with publish(spark, (run.root / "unreadable").path) as release:
-        write_quarantine(images.unreadable(decoded, "file_id", "relative_path"), release)
-    usable = images.readable(decoded)
-    sizes = dict(usable.groupBy("split").count().collect())
-    described = asdict(dataset) | {"readable_images": sizes, "class_weights": class_weights}
-    (run.root / "dataset_summary.json").write_json(described)
     (run.root / "config_used.json").write_json(asdict(settings))
-
-    draws = images.augmentation_settings(settings.seed)
-
-    def with_augmentation(rows: DataFrame, epoch: int) -> DataFrame:
-        return rows.withColumn("epoch", F.lit(epoch)).withColumns(draws)
-
-    def shards(split: str) -> Shards:
-        rows = usable.where(F.col("split") == split).select("file_id", "class_index", "pixels")
-        return Shards(rows, "file_id", sizes.get(split, 0), bytes_per_row=12 * settings.img_size**2)
-
-    with shards("train") as train, shards("val") as val:
-        data = TrainingData(train, val, dataset.classes, class_weights, _to_inputs, with_augmentation)
+    (run.root / "dataset_summary.json").write_json(asdict(dataset) | {"class_weights": class_weights})
+
+    with _shards(files, dataset, "train", settings) as train, _shards(files, dataset, "val", settings) as val:
+        checked = (train.rows, val.rows, images.with_image_error(layout.samples(files, ["test"])))
+        with publish(spark, (run.root / "unreadable").path) as release:
+            parts = (images.unreadable(rows, "file_id", "relative_path") for rows in checked)
+            write_quarantine(reduce(DataFrame.union, parts), release)
+        augmented = partial(_with_augmentation, images.augmentation_settings(settings.seed))
+        data = TrainingData(train, val, dataset.classes, class_weights, _to_inputs, augmented, images.readable)
         history = fit(data, parameters, settings, run, frozen_epochs)
 
     versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
     summary = _summary(settings, parameters, history) | {"classes": dataset.classes, "versions": versions}
     (run.root / "training_summary.json").write_json(summary)
     test_metrics = None
-    if test_at_end and summary["best_epoch"] and sizes.get("test"):
+    if test_at_end and summary["best_epoch"]:
         best = open_models(spark, run.best_checkpoint.path)
         tested = judge(files, dataset, best, "test", settings.batch_size, settings.use_class_weights)
-        test_metrics = tested.metrics.drop("checkpoint_id").first().asDict()
-        (run.root / "test_metrics.json").write_json(test_metrics)
+        if figures := tested.metrics.drop("checkpoint_id").first():
+            test_metrics = figures.asDict()
+            (run.root / "test_metrics.json").write_json(test_metrics)
     return TrainingResult(run, history, summary["best_epoch"], test_metrics)
 
 

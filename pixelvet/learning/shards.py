@@ -16,7 +16,9 @@ Sums = dict[str, np.ndarray]
 
 # No more partial results than this meet in one task, or in the application at the end.
 FAN_IN = 64
-_MAX_SHARD_BYTES = 256 << 20
+_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 200 << 10, 1 << 30
+# With fewer rows a shard would take too few steps in an epoch to learn anything.
+_MIN_SHARD_ROWS = 256
 _PARTIAL_FIELDS = "shard BIGINT, sums BINARY"
 
 
@@ -47,11 +49,21 @@ class Shards:
     everywhere. The cache is only a shortcut: a lost shard is rebuilt from the stored input.
     """
 
-    def __init__(self, rows: DataFrame, identity: str, num_rows: int, bytes_per_row: int):
+    def __init__(
+        self,
+        rows: DataFrame,
+        identity: str,
+        num_rows: int,
+        bytes_per_row: int,
+        unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        """``unpack`` runs between the shuffle and the cache, so rows can travel in a more compact form."""
         self.num_rows = num_rows
         # Both the number of shards and their length grow with the data, until a shard is full.
-        self.count = max(1, math.isqrt(num_rows) // 8, math.ceil(num_rows * bytes_per_row / _MAX_SHARD_BYTES))
-        self.rows = rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity)
+        num_bytes = num_rows * bytes_per_row
+        self.count = max(1, math.isqrt(num_bytes // _MIN_SHARD_BYTES), math.ceil(num_bytes / _MAX_SHARD_BYTES))
+        self.count = min(self.count, max(1, num_rows // _MIN_SHARD_ROWS))
+        self.rows = unpack(rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity))
 
     def __enter__(self) -> Shards:
         self.rows.persist()
@@ -63,11 +75,11 @@ class Shards:
     def sum(
         self,
         contribute: Callable[[int, Iterator[pa.RecordBatch]], Sums],
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> Sums:
         """Add up, in a tree, what ``contribute`` returns for each shard's number and rows.
 
-        ``prepare`` may add columns to the rows first.
+        ``prepare`` may filter the rows or add columns first.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +89,7 @@ class Shards:
         def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             return pa.Table.from_batches([_pack(key[0].as_py(), _unpack(group))])
 
-        partials, count = (prepare(self.rows) if prepare else self.rows).mapInArrow(run, _PARTIAL_FIELDS), self.count
+        partials, count = prepare(self.rows).mapInArrow(run, _PARTIAL_FIELDS), self.count
         while count > FAN_IN:
             groups = partials.withColumn("parent", F.expr(f"shard DIV {FAN_IN}")).groupBy("parent")
             partials, count = groups.applyInArrow(merge, _PARTIAL_FIELDS), math.ceil(count / FAN_IN)

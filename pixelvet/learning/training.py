@@ -38,7 +38,8 @@ _NO_ROWS = "Training needs at least one usable train row and one usable val row.
 class TrainingData:
     """Sharded rows with a ``class_index``, and how to turn a batch of them into model inputs.
 
-    ``for_epoch`` adds an epoch's own columns, such as augmentation settings, to the train rows.
+    ``for_epoch`` prepares the train rows for one epoch, for instance with its augmentation settings,
+    and ``for_validation`` the val rows.
     """
 
     train: Shards
@@ -47,6 +48,7 @@ class TrainingData:
     class_weights: Sequence[float]
     to_inputs: ToInputs
     for_epoch: Callable[[DataFrame, int], DataFrame] = lambda rows, epoch: rows
+    for_validation: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def _labels(batch: pa.RecordBatch) -> np.ndarray:
@@ -68,7 +70,10 @@ def _validate(data: TrainingData, parameters: Parameters, settings: RunSettings)
     def counts(batch: pa.RecordBatch) -> Sums:
         return tally(forward(parameters, to_inputs(batch)).logits, _labels(batch), loss_weights)
 
-    return metrics_of(data.val.sum(lambda _, batches: add_up(map(counts, batches))))
+    sums = data.val.sum(lambda _, batches: add_up(map(counts, batches)), data.for_validation)
+    if not sums:
+        raise ValueError(_NO_ROWS)
+    return metrics_of(sums)
 
 
 def _mini_batches(
@@ -117,6 +122,8 @@ def _train_epoch(
         return sums and sums | {name: stacked * sums["confusion"].sum() for name, stacked in state.items()}
 
     sums = data.train.sum(contribute, lambda rows: data.for_epoch(rows, epoch))
+    if not sums:
+        raise ValueError(_NO_ROWS)
     return {name: sums[name] / sums["confusion"].sum() for name in start}, metrics_of(sums)
 
 
@@ -129,8 +136,6 @@ def fit(
     saved. For the first ``frozen_epochs`` only the head learns.
     """
     control.check_settings(settings)
-    if not (data.train.num_rows and data.val.num_rows):
-        raise ValueError(_NO_ROWS)
     state, schedule = control.initial_state(parameters), control.RateSchedule(settings)
     stopping = control.EarlyStopping(settings.early_stopping_patience)
     described = {"classes": list(data.classes), "settings": asdict(settings)}

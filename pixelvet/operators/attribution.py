@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.functions import scores
-from pixelvet.functions.numbers import all_finite, is_finite_vector, unit_range
-from pixelvet.imaging.arrays import to_column, to_vectors
+from pixelvet.functions.numbers import all_finite, is_finite_vector
+from pixelvet.imaging.arrays import to_batches, to_column, to_vectors
 from pixelvet.imaging.codec import encode_png
-from pixelvet.imaging.heatmaps import blend, class_evidence, colourize, to_heatmap
+from pixelvet.imaging.heatmaps import blend, class_evidence, colourize, to_heatmap, to_saliency
 from pixelvet.imaging.transforms import cubic, resize
 from pixelvet.operators.images import map_images, readable
 from pixelvet.operators.joins import lookup
@@ -53,42 +53,44 @@ def _evidence() -> Column:
     """The Grad-CAM map at the layer's own small size, with its shape; ``cells`` is null without a layer."""
 
     @F.arrow_udf("cells ARRAY<DOUBLE>, width INT, img_size INT")
-    def evidence(
-        channels: pa.Array, width: pa.Array, size: pa.Array, activations: pa.Array, gradients: pa.Array
-    ) -> pa.Array:
-        maps = [
-            None if count is None else class_evidence(values.reshape(count, -1), slopes.reshape(count, -1))
-            for count, values, slopes in zip(channels.to_pylist(), to_vectors(activations), to_vectors(gradients))
-        ]
-        return pa.StructArray.from_arrays([to_column(maps, _NUMBERS), width, size], ["cells", "width", "img_size"])
+    def evidence(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for channels, width, size, activations, gradients in batches:
+            maps = [
+                None if count is None else class_evidence(values.reshape(count, -1), slopes.reshape(count, -1))
+                for count, values, slopes in zip(channels.to_pylist(), to_vectors(activations), to_vectors(gradients))
+            ]
+            yield pa.StructArray.from_arrays([to_column(maps, _NUMBERS), width, size], ["cells", "width", "img_size"])
 
     channels = F.when(has_layer(), F.col("layer.channels"))
     return evidence(channels, "layer.width", "img_size", "activations", "gradients")
 
 
-def _heatmaps(evidence: pa.StructArray) -> list[np.ndarray | None]:
+def _heatmaps(evidence: pa.StructArray) -> Iterator[np.ndarray | None]:
     cells, widths, sizes = evidence.flatten()
-    return [
-        None if values is None else to_heatmap(values.reshape(-1, width), size)
-        for values, width, size in zip(to_vectors(cells), widths.to_pylist(), sizes.to_pylist())
-    ]
+    for values, width, size in zip(to_vectors(cells), widths.to_pylist(), sizes.to_pylist()):
+        yield None if values is None else to_heatmap(values.reshape(-1, width), size)
 
 
 def gradcam() -> Column:
     """The Grad-CAM heatmap at image size, row by row in 0..1; null where ``has_layer`` is false."""
 
     @F.arrow_udf("ARRAY<DOUBLE>")
-    def heatmap(evidence: pa.Array) -> pa.Array:
-        return to_column(_heatmaps(evidence), _NUMBERS)
+    def heatmap(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for evidence in batches:
+            yield from to_batches(_heatmaps(evidence), _NUMBERS)
 
     return heatmap(_evidence())
 
 
 def saliency() -> Column:
-    """Each pixel's largest absolute input gradient, row by row in 0..1; null without usable gradients."""
-    channels = ", ".join(f"abs(input_gradients[pixel + {channel} * img_size * img_size])" for channel in range(3))
-    strongest = F.expr(f"transform(sequence(0, img_size * img_size - 1), pixel -> double(greatest({channels})))")
-    return F.when(has_input_gradients(), unit_range(strongest))
+    """The saliency map, row by row in 0..1; null where ``has_input_gradients`` is false."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for gradients in batches:
+            yield to_column([None if flat is None else to_saliency(flat) for flat in to_vectors(gradients)], _NUMBERS)
+
+    return strongest(F.when(has_input_gradients(), F.col("input_gradients")))
 
 
 def as_picture(heatmap: Column | str) -> Column:
@@ -114,7 +116,7 @@ def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -
     """
 
     def kernel(images: list[np.ndarray], rows: pa.RecordBatch):
-        heatmaps = _heatmaps(rows["evidence"])
+        heatmaps = list(_heatmaps(rows["evidence"]))
         backgrounds = [resize([image], len(heat), cubic)[0].clip(0, 1) for image, heat in zip(images, heatmaps)]
         blended = list(map(blend, backgrounds, heatmaps))
         if as_pictures:
@@ -126,8 +128,8 @@ def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -
     located = captures.where(has_layer() & F.isnotnull("file_id"))
     maps = pin(located.select("capture_id", "file_id", "img_size", _evidence().alias("evidence")))
     largest = maps.agg(F.max("img_size")).first()[0] or 0
-    contents = files.select("file_id", "content")
-    pictured = lookup(maps, contents, ["file_id"], ["capture_id"], rows_per_part=_OVERLAYS_PER_PART)
+    # A left join never broadcasts the maps, which would leave all captures of an image to the task that reads it.
+    pictured = lookup(maps, files.select("file_id", "content"), ["file_id"], ["capture_id"], "left", _OVERLAYS_PER_PART)
     fields = "overlay BINARY, panel BINARY" if as_pictures else "overlay_pixels ARRAY<DOUBLE>"
     blended = map_images(pictured.select(*maps.columns, "content"), fields, kernel, 9 * largest**2)
     return readable(blended).drop("evidence")

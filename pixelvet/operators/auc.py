@@ -55,13 +55,14 @@ def class_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFram
         F.expr("count_if(NOT is_member) AS others"),
         F.expr("sum(if(is_member, place, 0)) - count_if(is_member) * min(place) AS entries_ahead"),
     )
-    summed = _across_stretches(stretches.selectExpr("*", "entries_ahead - members * (members - 1) / 2 AS wins"), curve)
+    summed = _across_stretches(stretches.selectExpr("*", "entries_ahead - members * (members - 1) / 2 AS wins"), keys)
     return summed.selectExpr(*curve, "members DIV 2 AS positives", "others AS negatives", "auc")
 
 
-def _across_stretches(stretches: DataFrame, curve: Sequence[str], *extra: Column) -> DataFrame:
+def _across_stretches(stretches: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Add to the ``wins`` inside each stretch of scores those over the ``others`` of all lower stretches."""
-    ordered = with_running(stretches, curve, ["stretch"], None, sum_before={"others_below": F.col("others")})
+    curve, by_group = [*keys, "class_index"], stretches.repartition(*keys)
+    ordered = with_running(by_group, curve, ["stretch"], None, sum_before={"others_below": F.col("others")})
     return ordered.groupBy(*curve).agg(
         F.expr("sum(members) AS members"),
         F.expr("sum(others) AS others"),
@@ -87,14 +88,15 @@ def estimated_macro_auc(scored: DataFrame, keys: Sequence[str], identity: str) -
     """
     curve = [*keys, "class_index"]
     log_odds = "CASE score WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE ln(score / (1 - score)) END"
-    entries = scored.selectExpr(*keys, "true_index", "posexplode(probabilities) AS (class_index, score)")
+    # An inner explode would make Spark add a filter for empty lists that repeats the whole softmax.
+    entries = scored.selectExpr(*keys, "true_index", "posexplode_outer(probabilities) AS (class_index, score)")
     bins = entries.groupBy(*curve, F.expr(f"floor({log_odds} * {_BINS_PER_LOG_ODDS}) AS stretch")).agg(
         F.expr("count_if(class_index = true_index) AS members"),
         F.expr("count_if(class_index != true_index) AS others"),
         F.expr("min(score) < max(score) AS is_mixed"),
     )
     doubt = F.expr("try_divide(sum(if(is_mixed, wins, 0)), double(sum(members)) * sum(others)) AS doubt")
-    curves = _across_stretches(bins.selectExpr("*", "members / 2 * others AS wins"), curve, doubt)
+    curves = _across_stretches(bins.selectExpr("*", "members / 2 * others AS wins"), keys, doubt)
     estimates = pin(
         curves.groupBy(*keys).agg(
             F.sum("members").alias("num_samples"),

@@ -82,6 +82,7 @@ def epoch_history(outputs: DataFrame, num_classes: int) -> DataFrame:
     columns = (f"max(if(split = '{split}', {name}, NULL)) AS {split}_{name}" for split in splits for name in _HISTORY_METRICS)
     epochs = passes.groupBy("run_id", "epoch").agg(*map(F.expr, columns))
     score = for_ranking("val_f1_macro")
-    compared = Series.measure(outputs, ["run_id"], "epoch").running(epochs, max_before={"best_before": score})
+    series = Series.measure(outputs.select("run_id", "epoch").distinct(), ["run_id"], "epoch")
+    compared = series.running(epochs, max_before={"best_before": score})
     improved = F.coalesce(score > F.col("best_before"), score.isNotNull())
     return compared.select(*epochs.columns, improved.alias("improved"))

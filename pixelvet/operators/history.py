@@ -33,15 +33,16 @@ class History:
 
     @classmethod
     def of_parsed(cls, parsed: DataFrame, series: Series) -> History:
-        """All records among parsed lines, with their ``attempt`` and the run's number of ``attempts``."""
+        """The records among parsed lines, each with its ``attempt``, the run's ``attempts`` and a ``record_no``."""
         records = series.distinct(parsed.where("epoch IS NOT NULL").drop("line_text", "logged_at"))
         marked = series.with_previous(records, "epoch").selectExpr(
             *records.columns, "int((epoch > previous.epoch) IS NOT TRUE) AS starts"
         )
         starts = F.col("starts")
-        counted = series.running(marked, sum_before={"earlier": starts}, sum_overall={"attempts": starts})
-        attempts = ("int(earlier + starts) AS attempt", "int(attempts) AS attempts")
-        return cls(counted.selectExpr(*records.columns, *attempts), series)
+        earlier = {"earlier_starts": starts, "record_no": F.lit(1)}
+        counted = series.running(marked, sum_before=earlier, sum_overall={"attempts": starts})
+        attempts = ("int(earlier_starts + starts) AS attempt", "int(attempts) AS attempts")
+        return cls(counted.selectExpr(*records.columns, "record_no", *attempts), series)
 
     @classmethod
     def of_lines(cls, lines: DataFrame, figures: Sequence[str]) -> History:
@@ -140,11 +141,20 @@ def best_runs(lines: DataFrame, settings: DataFrame) -> DataFrame:
 
 def run_standings(history: History, patience: int = DEFAULT_PATIENCE) -> DataFrame:
     """Where each run stands by validation macro F1: its last and best epoch, and whether it should stop."""
-    replayed = replay_early_stopping(history.last_attempts(), "val_f1_macro", patience)
-    standings = replayed.groupBy("run_id", "attempts").agg(
-        F.expr("max(epoch) AS last_epoch"),
-        F.expr("ifnull(max(epoch) FILTER (WHERE improved), 0) AS best_epoch"),
-        F.expr("max(best_score) AS best_score"),
-        F.expr("max_by(epochs_without_improvement, line_no) AS epochs_without_improvement"),
+    merit = F.when(F.col("val_f1_macro") > NO_SCORE, F.struct("val_f1_macro", -F.col("record_no")))
+    runs = history.last_attempts().records.groupBy("run_id", "attempts")
+    summed = runs.agg(
+        F.count("*").alias("records"),
+        F.max("record_no").alias("last_record"),
+        F.max("epoch").alias("last_epoch"),
+        F.max_by(F.struct("epoch", "val_f1_macro", "record_no"), merit).alias("best"),
+    )
+    standings = summed.selectExpr(
+        "run_id",
+        "attempts",
+        "last_epoch",
+        "ifnull(best.epoch, 0) AS best_epoch",
+        f"ifnull(best.val_f1_macro, {NO_SCORE}D) AS best_score",
+        "int(ifnull(last_record - best.record_no, records)) AS epochs_without_improvement",
     )
     return standings.withColumn("should_stop", F.col("epochs_without_improvement") >= patience)

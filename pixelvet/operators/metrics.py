@@ -1,7 +1,7 @@
 """Classification metrics for any number of groups at once.
 
-``keys`` name the columns that make a group, such as a pass or a checkpoint. Scored rows are reduced
-to confusion cells before the first shuffle, and every rate follows from those. A rate with a zero
+``keys`` name the non-null columns that make a group, such as a pass or a checkpoint. Scored rows are
+reduced to confusion cells where they lie, and every rate follows from those. A rate with a zero
 denominator is 0.
 """
 
@@ -36,6 +36,8 @@ METRICS = (
 # The metrics by which experiments are compared.
 COMPARISON_METRICS = ("accuracy", "f1_macro", "auc_macro_ovr", "sensitivity_macro", "specificity_macro", "loss")
 
+_SUM_TOLERANCE = 1e-5
+
 
 def confusion_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows ``n``, and their summed loss if they have one, for each truth and prediction that occur."""
@@ -158,7 +160,41 @@ def count_metrics(cells: DataFrame, keys: Sequence[str], num_classes: int) -> Da
 def all_metrics(scored: DataFrame, keys: Sequence[str], num_classes: int, identity: str) -> DataFrame:
     """All of ``METRICS`` per group; ``identity`` is a column that tells a group's rows apart."""
     counted = count_metrics(confusion_cells(scored, keys), keys, num_classes)
-    return counted.join(macro_auc(scored, keys, identity), list(keys)).select(*keys, *METRICS)
+    # Both sides hold the same groups. An inner join would push a null filter into only one of them,
+    # and they could then no longer share the scan and the shuffle behind ``scored``.
+    return counted.join(macro_auc(scored, keys, identity), list(keys), "full").select(*keys, *METRICS)
+
+
+def judge_predictions(
+    predictions: DataFrame, keys: Sequence[str], identity: str, num_classes: int | None = None
+) -> DataFrame:
+    """``all_metrics`` for an unchecked table of ``true_index``, ``predicted_index`` and maybe ``probabilities``.
+
+    By default there are as many classes as the highest label or the probabilities call for. The AUC is
+    null unless every row has one probability per class and they sum to 1. Fails on an empty table and
+    on labels that are null or name no class.
+    """
+    if "probabilities" not in predictions.columns:
+        predictions = predictions.withColumn("probabilities", F.lit(None).cast("array<double>"))
+    sums_to_one = f"abs(aggregate(probabilities, 0D, (total, share) -> total + share) - 1) < {_SUM_TOLERANCE}"
+    found = predictions.selectExpr(
+        "count(*) AS num_rows",
+        "count(true_index, predicted_index) AS num_labelled",
+        f"count_if({sums_to_one}) AS num_distributions",
+        "min(least(true_index, predicted_index)) AS lowest",
+        "max(greatest(true_index, predicted_index)) AS highest",
+        "min(array_size(probabilities)) AS narrowest",
+        "max(array_size(probabilities)) AS widest",
+    ).first()
+    if not found.num_rows or found.num_labelled < found.num_rows:
+        raise ValueError("There must be at least one row, and every row needs a true and a predicted label.")
+    num_classes = num_classes or max(found.highest + 1, found.widest or 0)
+    if found.lowest < 0 or found.highest >= num_classes:
+        raise ValueError(f"Some labels lie outside 0..{num_classes - 1}; stray_label_metrics allows for that.")
+    if found.num_distributions == found.num_rows and found.narrowest == found.widest == num_classes:
+        return all_metrics(predictions, keys, num_classes, identity)
+    counted = count_metrics(confusion_cells(predictions, keys), keys, num_classes)
+    return counted.withColumn("auc_macro_ovr", F.lit(None).cast("double")).select(*keys, *METRICS)
 
 
 def metric_rows(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -184,7 +220,7 @@ def stray_label_metrics(cells: DataFrame, keys: Sequence[str], num_classes: int)
         F.expr(f"greatest(max(class_index) + 1L, {num_classes}) AS inferred_num_classes"),
     )
     known = count_metrics(cells.where(is_known), keys, num_classes).select(*keys, "specificity_macro")
-    joined = overall.join(known, list(keys), "left").fillna(0.0, "specificity_macro")
+    joined = overall.join(known, list(keys), "full").fillna(0.0, "specificity_macro")
     return joined.select(*overall.columns[:-1], "specificity_macro", "inferred_num_classes")
 
 

@@ -110,7 +110,7 @@ def index_block(index: str) -> Column:
 class Series:
     """Groups of rows along a whole-number index that is unique within its group, like a log's lines.
 
-    If no group can be longer than a block, all steps share one shuffle and plain windows. Otherwise
+    If no group is longer than a block, all steps share one shuffle and plain windows. Otherwise
     each step works block by block.
     """
 
@@ -120,9 +120,9 @@ class Series:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], index: str) -> Series:
-        """Bound the length of the groups by the span of ``index``, reading only that column."""
-        low, high = rows.agg(F.min(index), F.max(index)).first()
-        return cls(keys, index, is_long=low is not None and high - low >= BLOCK_ROWS)
+        """Find out from the key columns alone whether any group, repeated rows included, outgrows a block."""
+        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        return cls(keys, index, is_long=(longest or 0) > BLOCK_ROWS)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One copy of each row; rows with the same keys and index are taken to be equal."""

@@ -128,12 +128,22 @@ def with_probability_columns(rows: DataFrame, classes: Sequence[str | None]) ->
     return rows.select("*", *scores.probability_columns(classes)).drop("probabilities")
 
 
-def top_predictions(names: Column, k: int, by: str = "probabilities") -> Column:
-    """The ``k`` classes that lead in the array ``by``, ranked from 1, ties to the lower index."""
+def flat_top_predictions(scored: DataFrame, identity: Sequence[str], classes: Sequence[str], k: int) -> DataFrame:
+    """Per sample, the ``k`` classes with the largest logits as ``top1_class``, ``top1_probability`` and so on."""
+    columns = []
+    for rank in range(1, min(k, len(classes)) + 1):
+        index = F.get("leading", rank - 1)
+        columns.append(scores.class_name(index, classes).alias(f"top{rank}_class"))
+        columns.append(F.get("probabilities", index).alias(f"top{rank}_probability"))
+    return scored.withColumn("leading", scores.top_indexes("logits", k)).select(*identity, *columns)
+
+
+def top_predictions(names: Column, k: int) -> Column:
+    """The ``k`` classes with the largest ``probabilities``, ranked from 1, ties to the lower index."""
     if k < 1:
         raise ValueError(f"At least one class must be listed, got {k}.")
     return F.transform(
-        scores.top_indexes(by, k),
+        scores.top_indexes("probabilities", k),
         lambda index, place: F.struct(
             (place + 1).alias("rank"),
             index.alias("class_index"),

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pixelvet.functions.scores import flat_top_columns
 from pixelvet.jobs import reports
 from pixelvet.operators import auc, balance, comparison, errors, losses, metrics, outputs
 from pixelvet.operators.outputs import PASS, SAMPLE
@@ -40,8 +38,7 @@ def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most probable classes of every scored image, labelled or not, as flat columns."""
     scored = outputs.with_predictions(outputs.distinct_outputs(_outputs(spark, data_dir), NUM_CLASSES), NUM_CLASSES)
-    top = outputs.top_predictions(F.lit(read_classes(spark, data_dir)), k, by="logits")
-    return scored.withColumn("top_predictions", top).select(*SAMPLE, *flat_top_columns(k))
+    return outputs.flat_top_predictions(scored, SAMPLE, read_classes(spark, data_dir), k)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.functions import paths
-from pixelvet.jobs.preprocess import export_eval_tensors, export_training_tensors
+from pixelvet.jobs.preprocess import prepare_eval_tensors, prepare_training_tensors
 from pixelvet.operators import images
 from pixelvet.operators.balance import for_each_epoch
 from pixelvet.operators.layout import samples
@@ -35,7 +35,7 @@ def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_eval_tensors(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
     """The resized and standardised tensor of every readable sample."""
-    return export_eval_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)
+    return prepare_eval_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)
 
 
 def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def affine_warp_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augmented_training_tensors(spark: SparkSession, data_dir: str, size: int = 24) -> DataFrame:
     """The first epoch's augmented tensor of every readable train image, with its settings."""
-    return export_training_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)
+    return prepare_training_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)

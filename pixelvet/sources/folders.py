@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
+from pixelvet.imaging.arrays import to_batches
 from pixelvet.runtime import arrow_schema, local_table, pin
 
 _ENTRY_FIELDS = "relative_path STRING, is_folder BOOLEAN"
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
-_FILES_PER_TASK = 500
+_FILES_PER_TASK = 2_000
+_MAX_TASKS = 100_000
 
 
 def _resolve(root: str) -> tuple[fs.FileSystem, str]:
@@ -53,7 +55,7 @@ def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
 
 def _deal(entries: DataFrame, count: int, per_task: int) -> DataFrame:
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(min(cores, count), count // per_task), "relative_path")
+    return entries.repartition(max(min(cores, count), min(count // per_task, _MAX_TASKS)), "relative_path")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -86,13 +88,14 @@ def _file_content(root: str) -> Column:
     """The bytes of the file at ``relative_path`` below ``root``, read only where a query needs them."""
     system, base = _resolve(str(root))
 
-    @F.arrow_udf("binary")
-    def read_files(relative_paths: pa.Array) -> pa.Array:
-        contents = []
-        for relative_path in relative_paths.to_pylist():
-            with system.open_input_file(posixpath.join(base, relative_path)) as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
+    def read(relative_path: str) -> bytes:
+        with system.open_input_file(posixpath.join(base, relative_path)) as stream:
+            return stream.read()
+
+    @F.arrow_udf("BINARY")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for relative_paths in batches:
+            yield from to_batches(map(read, relative_paths.to_pylist()), pa.binary())
 
     return read_files("relative_path")
 

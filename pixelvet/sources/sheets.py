@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.functions.numbers import parse_number
@@ -14,6 +14,11 @@ COLUMNS = ("model", "input_size", *COMPARISON_METRICS, "notes")
 HEADER_ALIASES = {"macro_f1": "f1_macro", "recall_macro": "sensitivity_macro"}
 
 
+def read_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at ``path`` as sheets, each named by its own path."""
+    return spark.read.text(str(path), wholetext=True).selectExpr("_metadata.file_path AS sheet_id", "value AS csv_text")
+
+
 def reported_results(sheets: DataFrame) -> DataFrame:
     """One typed row per record of each sheet's ``csv_text``, with cells matched by header name.
 
@@ -29,7 +34,7 @@ def reported_results(sheets: DataFrame) -> DataFrame:
     placed = headed.selectExpr(
         "sheet_id", "lines", *(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in COLUMNS)
     )
-    records = placed.selectExpr("*", "posexplode(lines) AS (record_no, record)").where("record_no > 0")
+    records = placed.selectExpr("*", "posexplode_outer(lines) AS (record_no, record)").where("record_no > 0")
     texts = records.withColumn("cells", csv_cells(F.col("record"))).selectExpr(
         "sheet_id", "record_no", *(f"nullif(get(cells, {name}), '') AS {name}" for name in COLUMNS)
     )

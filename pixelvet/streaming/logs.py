@@ -54,7 +54,9 @@ def standings(lines: DataFrame, output: str, patience: int = DEFAULT_PATIENCE) -
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = pin(batch)
         records.upsert(arrived)
-        touched = records.read().join(broadcast_if_small(arrived.select("run_id").distinct()), "run_id", "left_semi")
+        # Runs in progress have nearby ids, so their range lets the scan skip the files of long-finished runs.
+        nearby = records.read().where(F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first()))
+        touched = pin(nearby.join(broadcast_if_small(arrived.select("run_id").distinct()), "run_id", "left_semi"))
         current = run_standings(History.of_parsed(touched, line_series(touched)), patience)
         table.upsert(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from pixelvet.imaging import arrays
 from pixelvet.learning import shards
 from pixelvet.operators import joins, leakage, ordering
 from pixelvet.runtime import build_session
@@ -48,6 +49,9 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(leakage, "TILE_SIDE", 3)
     monkeypatch.setattr(checkpoints, "MAX_LOAD_BYTES", 3_000)
     monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr(shards, "_MIN_SHARD_BYTES", 3_000)
+    monkeypatch.setattr(shards, "_MIN_SHARD_ROWS", 1)
+    monkeypatch.setattr(arrays, "_MAX_BATCH_BYTES", 500)
 
 
 @pytest.fixture

@@ -47,6 +47,16 @@ def test_a_named_query_is_stored_as_parquet(spark, awkward_tables, tmp_path):
     assert dict(spark.read.parquet(f"{latest_release(spark, tmp_path)}/extension_counts.parquet").collect())[".gz"] == 1
 
 
+def test_a_stream_catches_up_with_its_landing_folder(spark, awkward_tables, tmp_path):
+    spark.read.parquet(f"{awkward_tables}/inbox_files.parquet").write.parquet(f"{tmp_path}/landing")
+    folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"]
+    with pytest.raises(ValueError, match="needs a checkpoint"):
+        cli.main(["follow", "latest-predictions", *folders])
+    cli.main(["follow", "distinct-files", *folders])
+    accepted = spark.read.parquet(f"{tmp_path}/out/accepted.parquet")
+    assert accepted.count() == accepted.select("content").distinct().count() > 0
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from pixelvet.imaging import codec
-from pixelvet.jobs.preprocess import export_eval_tensors
+from pixelvet.jobs.preprocess import prepare_eval_tensors
 from pixelvet.operators import images as operators
 from pixelvet.plans import images
 from pixelvet.runtime import local_table
@@ -93,7 +93,7 @@ def test_evaluation_tensors(spark, data_dir):
 
 
 def test_unreadable_samples_are_quarantined(spark, awkward_tables, tmp_path):
-    export_eval_tensors(spark, table_path(awkward_tables, "split_files"), tmp_path, size=2)
+    prepare_eval_tensors(spark, table_path(awkward_tables, "split_files"), tmp_path, size=2)
     quarantined = spark.read.parquet(f"{latest_release(spark, tmp_path)}/quarantine").collect()
     damaged = [row["file_id"] for row in plain.samples(awkward_tables) if pictures.decode(row["content"]) is None]
     assert sorted(row.file_id for row in quarantined if row.reason) == damaged

@@ -57,6 +57,30 @@ def test_all_metrics_of_four_samples(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("probabilities", "num_classes", "expected_auc"),
+    [
+        (None, 2, None),
+        ([[0.9, 0.1], [0.4, 0.6], [0.4, 0.6]], 2, 0.75),
+        ([[0.9, 0.2], [0.4, 0.6], [0.4, 0.6]], 2, None),
+        ([[0.9, 0.1, 0.0], [0.4, 0.6, 0.0], [0.4, 0.6, 0.0]], 3, None),
+    ],
+    ids=["no probabilities", "sound", "sum is not 1", "absent class"],
+)
+def test_unchecked_predictions_get_an_auc_only_where_it_is_defined(spark, probabilities, num_classes, expected_auc):
+    rows = zip("mmm", range(3), [0, 0, 1], [0, 1, 1], probabilities or [None] * 3)
+    table = local_table(spark, rows, "model STRING, id INT, true_index INT, predicted_index INT, probabilities ARRAY<DOUBLE>")
+    row = metrics.judge_predictions(table if probabilities else table.drop("probabilities"), GROUP, "id").first()
+    assert (row.accuracy, row.num_classes, row.auc_macro_ovr) == (2 / 3, num_classes, expected_auc)
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 0), (1, None)], [(0, 0), (-1, 0)]], ids=["empty", "null", "negative"])
+def test_unusable_predictions_are_refused(spark, labels):
+    table = local_table(spark, labels, "true_index INT, predicted_index INT").selectExpr("*", "'m' AS model", "0 AS id")
+    with pytest.raises(ValueError, match="label"):
+        metrics.judge_predictions(table, GROUP, "id")
+
+
 def test_rates_per_class(spark):
     report = sorted(metrics.per_class_report(cells_of(spark, [[3, 1, 0], [0, 2, 2], [1, 0, 1]]), GROUP, list("abc")).collect())
     assert [row.precision for row in report] == pytest.approx([3 / 4, 2 / 3, 1 / 3])

@@ -13,7 +13,7 @@ from pixelvet.jobs import reports
 from pixelvet.learning.control import RateSchedule
 from pixelvet.operators.metrics import COMPARISON_METRICS
 from pixelvet.plans import evaluation, runs, runs_sql
-from pixelvet.sources import configs
+from pixelvet.sources import configs, sheets
 from pixelvet.sources.configs import RunSettings
 from pixelvet.sources.releases import latest_release
 from pixelvet.sources.tables import read_table
@@ -189,3 +189,10 @@ def test_result_sheets_merge_by_header_name(spark, data_dir):
                 | {"notes": cells.get("notes")}
             )
     assert_same(evaluation.reported_results_merge(spark, data_dir), expected)
+
+
+def test_sheets_can_be_read_from_csv_files(spark, tmp_path):
+    (tmp_path / "ours.csv").write_text("model,macro_f1\na,0.5\n")
+    (tmp_path / "theirs.csv").write_text("f1_macro,model\n0.25,b\n")
+    merged = sheets.reported_results(sheets.read_sheets(spark, tmp_path))
+    assert dict(merged.select("model", "f1_macro").collect()) == {"a": 0.5, "b": 0.25}

@@ -72,7 +72,8 @@ def test_a_run_learns_and_documents_itself(spark, patches):
     folder, result = patches
     documents = {path.stem: json.loads(path.read_text()) for path in (folder / "run").glob("*.json")}
     assert documents["test_metrics"] == result.test_metrics and result.test_metrics["f1_macro"] > 0.9
-    assert documents["dataset_summary"]["readable_images"] == {"train": 270, "val": 90, "test": 90}
+    assert documents["dataset_summary"]["counts"] == {"train": [90, 90, 91], "val": [30] * 3, "test": [30] * 3}
+    assert {record["val_num_samples"] for record in result.history} == {90} == {result.test_metrics["num_samples"]}
     assert documents["dataset_summary"]["class_weights"] == pytest.approx([271 / 270, 271 / 270, 271 / 273])
     assert documents["training_summary"]["best_epoch"] == result.best_epoch
     assert [json.loads(line) for line in result.run.log.read_text().splitlines()] == result.history
