@@ -1,7 +1,11 @@
-"""Reading 8-bit PNG and 24-bit BMP pictures, and writing PNG, with zlib and numpy alone."""
+"""Reading 8-bit PNG and 24-bit BMP pictures, and writing PNG, with zlib and numpy alone.
+
+JPEG, TIFF, WebP and the rarer kinds of PNG and BMP are read by Pillow where it is installed.
+"""
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
 from collections import defaultdict
@@ -12,6 +16,8 @@ import numpy as np
 
 # Larger pictures are refused before they are inflated, so a few crafted bytes cannot exhaust a worker.
 MAX_PIXELS = 180_000_000
+# The first two bytes of each picture format.
+FORMAT_SIGNATURES = {b"\x89P": "png", b"BM": "bmp", b"\xff\xd8": "jpeg", b"II": "tiff", b"MM": "tiff", b"RI": "webp"}
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel for the PNG colour types grey, RGB, palette and RGBA.
@@ -27,7 +33,6 @@ class UnreadableImage(ValueError):
 class Raster(NamedTuple):
     """A checked picture whose ``samples`` (row, column, channel) still carry their PNG row ``filters``."""
 
-    source_format: str
     samples: np.ndarray
     filters: np.ndarray | None = None
     palette: np.ndarray | None = None
@@ -46,7 +51,24 @@ def open_raster(content: bytes | None) -> Raster:
         raise UnreadableImage("the file is cut short") from error
     except zlib.error as error:
         raise UnreadableImage("the compressed pixels are damaged") from error
-    raise UnreadableImage("the content is neither PNG nor BMP")
+    if content[:2] not in FORMAT_SIGNATURES:
+        raise UnreadableImage("the content is no known picture format")
+    return _open_with_pillow(content, "the content is neither PNG nor BMP")
+
+
+def _open_with_pillow(content: bytes, reason: str) -> Raster:
+    """Decode a picture that the built-in readers pass on for the given ``reason``."""
+    try:
+        from PIL import Image
+    except ImportError as error:
+        raise UnreadableImage(f"{reason}, and Pillow is not installed") from error
+    try:
+        with Image.open(io.BytesIO(content), formats=[FORMAT_SIGNATURES[content[:2]].upper()]) as picture:
+            _check_size(*picture.size)
+            return Raster(np.asarray(picture.convert("RGB")))
+    except Exception as error:
+        # Pillow's decoders report damaged files through many unrelated exception types.
+        raise UnreadableImage(f"the picture cannot be decoded ({type(error).__name__})") from error
 
 
 def _png_chunks(content: bytes) -> dict[bytes, bytes]:
@@ -68,7 +90,7 @@ def _open_png(content: bytes) -> Raster:
         raise UnreadableImage("the PNG header is missing")
     width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or colour not in _PNG_CHANNELS or any(methods):
-        raise UnreadableImage("the PNG is not 8-bit grey, palette, RGB or RGBA without interlacing")
+        return _open_with_pillow(content, "the PNG is not 8-bit grey, palette, RGB or RGBA without interlacing")
     _check_size(width, height)
 
     expected = height * (1 + width * _PNG_CHANNELS[colour])
@@ -86,20 +108,20 @@ def _open_png(content: bytes) -> Raster:
             raise UnreadableImage("the palette is missing or malformed")
         palette = np.frombuffer(entries.ljust(768, b"\0"), np.uint8).reshape(256, 3)
     lines = np.frombuffer(inflated, np.uint8).reshape(height, -1)
-    return Raster("png", lines[:, 1:].reshape(height, width, -1), lines[:, 0], palette)
+    return Raster(lines[:, 1:].reshape(height, width, -1), lines[:, 0], palette)
 
 
 def _open_bmp(content: bytes) -> Raster:
     offset, header, width, height, planes, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
     if header < 40 or offset < 14 + header or (planes, bits, compression) != (1, 24, 0):
-        raise UnreadableImage("the BMP is not uncompressed 24-bit")
+        return _open_with_pillow(content, "the BMP is not uncompressed 24-bit")
     rows, stride = abs(height), (3 * width + 3) // 4 * 4
     _check_size(width, rows)
     if len(content) < offset + rows * stride:
         raise UnreadableImage("the file is cut short")
     lines = np.frombuffer(content, np.uint8, rows * stride, offset).reshape(rows, stride)
     top_down = lines[::-1] if height > 0 else lines
-    return Raster("bmp", top_down[:, : 3 * width].reshape(rows, width, 3)[..., ::-1])
+    return Raster(top_down[:, : 3 * width].reshape(rows, width, 3)[..., ::-1])
 
 
 def _check_size(width: int, height: int) -> None:

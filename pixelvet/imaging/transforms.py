@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -13,7 +14,10 @@ CHANNEL_STD = (0.229, 0.224, 0.225)
 # Shares of red, green and blue in a pixel's grey value (ITU-R BT.601).
 GREY_WEIGHTS = (0.299, 0.587, 0.114)
 
+_OUTPUTS_PER_BAND = 32
+
 Kernel = Callable[[np.ndarray], np.ndarray]
+Bands = list[tuple[slice, np.ndarray]]
 
 
 def triangle(distance: np.ndarray) -> np.ndarray:
@@ -36,14 +40,38 @@ def axis_weights(length: int, size: int, kernel: Kernel = triangle) -> np.ndarra
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+def _bands(weights: np.ndarray) -> Bands:
+    """A resampling matrix in strips, each cut down to the source pixels that it reads."""
+    bands = []
+    for first in range(0, len(weights), _OUTPUTS_PER_BAND):
+        strip = weights[first : first + _OUTPUTS_PER_BAND]
+        used = np.flatnonzero(strip.any(axis=0))
+        source = slice(used[0], used[-1] + 1)
+        bands.append((source, np.ascontiguousarray(strip[:, source])))
+    return bands
+
+
+def stacks_by_shape(images: Sequence[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The images of each shape as one stack, with their positions in ``images``."""
+    alike = defaultdict(list)
+    for index, image in enumerate(images):
+        alike[image.shape].append(index)
+    for indexes in alike.values():
+        yield indexes, np.array([images[index] for index in indexes])
+
+
 def resize(images: Sequence[np.ndarray], size: int, kernel: Kernel = triangle) -> np.ndarray:
     """Byte images of any shape as one stack of ``size`` by ``size`` pictures, divided by 255."""
-    weights = {side: axis_weights(side, size, kernel) for side in {n for image in images for n in image.shape[:2]}}
-    stack = np.empty((len(images), 3, size, size))
-    for target, image in zip(stack, images):
-        planes = np.ascontiguousarray(image.transpose(2, 0, 1), np.float64)
-        target[...] = weights[image.shape[0]] @ planes @ weights[image.shape[1]].T
-    return stack.transpose(0, 2, 3, 1) / 255
+    sides = {side for image in images for side in image.shape[:2]}
+    bands = {side: _bands(axis_weights(side, size, kernel)) for side in sides}
+    resized = np.empty((len(images), 3, size, size))
+    for indexes, stack in stacks_by_shape(images):
+        planes = np.ascontiguousarray(stack.transpose(0, 3, 1, 2), np.float64)
+        planes = np.concatenate([weights @ planes[:, :, rows] for rows, weights in bands[stack.shape[1]]], axis=2)
+        parts = [planes[..., columns] @ weights.T for columns, weights in bands[stack.shape[2]]]
+        resized[indexes] = np.concatenate(parts, axis=3)
+    resized /= 255
+    return resized.transpose(0, 2, 3, 1)
 
 
 def normalize(stack: np.ndarray) -> np.ndarray:

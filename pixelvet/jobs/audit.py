@@ -11,7 +11,7 @@ from pixelvet.functions import paths
 from pixelvet.operators import audit
 from pixelvet.operators.joins import lookup
 from pixelvet.runtime import pin, run_together
-from pixelvet.sources.collections import open_collection, write_collection
+from pixelvet.sources.collections import open_collection, with_content, write_collection
 from pixelvet.sources.folders import scan_folder
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.sources.releases import publish
@@ -69,7 +69,7 @@ def deduplicate_collection(
     images = open_collection(spark, source).where(paths.has_extension(extensions))
     kept = pin(audit.distinct_contents(audit.fingerprint(images, check_images=False)))
     with publish(spark, output) as release:
-        write_collection(images.join(kept, "relative_path", "left_semi"), release, layout)
+        write_collection(with_content(kept.select("relative_path"), source), release, layout)
     return kept
 
 

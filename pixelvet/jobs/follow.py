@@ -40,12 +40,13 @@ def follow(
     if name == "latest-predictions" and checkpoint is None:
         raise ValueError("Scoring a stream needs a checkpoint.")
     rows = read_landing(spark, landing, LANDED_TABLE[name])
+    models = checkpoint and open_models(spark, checkpoint, default_classes)
     live = {
         "running-metrics": lambda: outputs.running_metrics(rows, output, num_classes),
         "confusion-counts": lambda: outputs.confusion_counts(rows, output, num_classes),
         "distinct-files": lambda: inbox.distinct_files(rows, output),
         "distinct-files-per-day": lambda: inbox.distinct_files_per_day(rows, output),
-        "latest-predictions": lambda: inbox.latest_predictions(rows, output, open_models(spark, checkpoint, default_classes)),
+        "latest-predictions": lambda: inbox.latest_predictions(rows, output, models),
         "combined-log": lambda: logs.combined_log(rows, output),
         "standings": lambda: logs.standings(rows, output),
     }[name]()

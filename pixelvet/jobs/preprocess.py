@@ -20,11 +20,17 @@ from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_quarantine
 
 
+def quarantine_unreadable(files: DataFrame, output: str) -> None:
+    """Publish the files that cannot be decoded, each with its reason, as a quarantine below ``output``."""
+    checked = images.with_image_error(files.select("file_id", "relative_path", "content"))
+    with publish(files.sparkSession, output) as release:
+        write_quarantine(images.unreadable(checked, "file_id", "relative_path"), release)
+
+
 def _screened_samples(spark: SparkSession, source: str, splits: Sequence[str], output: str) -> DataFrame:
     """The samples of these splits, after the unreadable ones have been published as a quarantine."""
     found = spread(samples(open_collection(spark, source), splits))
-    with publish(spark, output) as release:
-        write_quarantine(images.unreadable(images.with_image_error(found), "file_id", "relative_path"), release)
+    quarantine_unreadable(found, output)
     return found.drop("relative_path")
 
 

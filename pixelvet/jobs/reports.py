@@ -45,7 +45,7 @@ def export_metrics(outputs: DataFrame, num_classes: int, output: str) -> DataFra
     Both are read back and must agree before they replace the earlier export. Returns the CSV's rows.
     """
     spark = outputs.sparkSession
-    passes = pin(metrics.all_metrics(scored_outputs(outputs, num_classes), PASS, num_classes, "sample_index"))
+    passes = pin(metrics.pass_metrics(outputs, num_classes))
     records = passes.select(*PASS, F.struct(*metrics.METRICS).alias("metrics"))
     rows = metrics.metric_rows(passes, PASS)
     with publish(spark, output) as release:
@@ -80,7 +80,7 @@ def ingest_logs(lines: DataFrame, output: str) -> DataFrame:
     """Quarantine lines that are no records, publish each run's last attempt as ``history``, return all records."""
     parsed = logs.parse_lines(spread(lines.select(*logs.LINE, "line_text")))
     parsed = pin(parsed.withColumn("line_text", F.when(F.isnull("epoch"), F.col("line_text"))))
-    records = history.History.of_parsed(parsed, history.line_series(lines)).records.selectExpr(
+    records = history.analyse_parsed(parsed, lambda found: found.records).selectExpr(
         *logs.LINE, "attempt", "attempt = attempts AS is_last_attempt", "epoch", *logs.FIGURES
     )
     with publish(lines.sparkSession, output) as release:

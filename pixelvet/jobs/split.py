@@ -13,11 +13,18 @@ from pixelvet.jobs.audit import write_duplicate_report
 from pixelvet.operators import audit, leakage
 from pixelvet.operators.images import unreadable
 from pixelvet.operators.joins import broadcast_if_small
-from pixelvet.operators.layout import class_images, discover_classes, nested_summary, samples, split_class_counts, totals
+from pixelvet.operators.layout import (
+    class_images,
+    discover_classes,
+    nested_summary,
+    samples,
+    split_class_counts,
+    totals,
+)
 from pixelvet.operators.naming import with_destination_name
 from pixelvet.operators.splitting import Ratios, stratified_split
 from pixelvet.runtime import pin, run_together
-from pixelvet.sources.collections import open_collection, write_collection
+from pixelvet.sources.collections import open_collection, with_content, write_collection
 from pixelvet.sources.releases import publish, refuse_existing
 from pixelvet.sources.reports import write_csv, write_json, write_quarantine
 
@@ -43,14 +50,14 @@ def _plan_split(listing: DataFrame, classes: DataFrame, ratios: Ratios, seed: in
     )
 
 
-def _write_split(images: DataFrame, manifest: DataFrame, release: str, layout: str) -> str:
+def _write_split(source: str, manifest: DataFrame, release: str, layout: str) -> str:
     """Write the files under their new paths, with the manifest and the counts; returns the files' path."""
-    placed = images.join(manifest.select("relative_path", "destination_relative_path"), "relative_path")
+    placed = with_content(manifest.select("relative_path", "destination_relative_path"), source)
     moved = placed.selectExpr("destination_relative_path AS relative_path", "content")
     in_order = manifest.orderBy("split", "class_name", "file_name", "relative_path")
     counts = split_class_counts(manifest)
     written, *_ = run_together(
-        images.sparkSession,
+        manifest.sparkSession,
         [
             lambda: write_collection(moved, release, layout, by_class=True),
             lambda: write_csv(in_order, f"{release}/split_manifest"),
@@ -84,7 +91,7 @@ def split_dataset(
     listing = images.select("relative_path", "class_name", *audit.file_facts())
     manifest = _plan_split(listing, classes, ratios, seed)
     with publish(spark, output) as release:
-        _write_split(images, manifest, release, layout)
+        _write_split(source, manifest, release, layout)
     return manifest
 
 
@@ -120,7 +127,7 @@ def curate_dataset(
                 lambda: write_csv(audit.status_counts(judged).orderBy("class_name"), f"{release}/cleaning_counts"),
             ],
         )
-        written = open_collection(spark, _write_split(images, manifest, release, layout))
+        written = open_collection(spark, _write_split(source, manifest, release, layout))
         if leak := leakage.overlap_counts(written).where("shared_contents > 0").first():
             raise RuntimeError(f"{leak.split_a} and {leak.split_b} share content; did the source change?")
     outcome = judged.select("relative_path", "class_name", "sha256", "status")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import platform
 import warnings
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelvet.imaging.transforms import augment, normalize, resize
 from pixelvet.jobs.evaluate import Evaluation, evaluate_checkpoint, judge
+from pixelvet.jobs.preprocess import quarantine_unreadable
 from pixelvet.learning import networks
 from pixelvet.learning.control import check_settings
 from pixelvet.learning.shards import Shards
@@ -22,11 +23,11 @@ from pixelvet.learning.training import Figures, TrainingData, fit
 from pixelvet.operators import images, layout
 from pixelvet.operators.balance import inverse_frequency
 from pixelvet.operators.runs import ARCHITECTURE_OF
+from pixelvet.runtime import spread
 from pixelvet.sources.checkpoints import adopt_weights, open_models
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.configs import RunSettings, load_settings
-from pixelvet.sources.releases import latest_release, publish
-from pixelvet.sources.reports import write_quarantine
+from pixelvet.sources.releases import latest_release
 from pixelvet.sources.run_folder import RunFolder
 from pixelvet.sources.storage import Location
 
@@ -64,14 +65,14 @@ def _new_network(settings: RunSettings, num_classes: int) -> networks.Parameters
 
 
 def _shards(files: DataFrame, dataset: layout.DatasetLayout, split: str, settings: RunSettings) -> Shards:
-    """A split's files, shuffled while still compressed and then cached as resized ``pixels``, packed as floats."""
+    """A split's readable files as resized ``pixels``, packed as floats; they are shuffled while still compressed."""
     size = settings.img_size
 
     def kernel(decoded: list[np.ndarray], _: pa.RecordBatch):
         yield [[image.tobytes() for image in resize(decoded, size).astype(np.float32)]]
 
     def unpack(rows: DataFrame) -> DataFrame:
-        return images.map_images(rows, "pixels BINARY", kernel, 3 * size * size)
+        return images.readable(images.map_images(rows.drop("relative_path"), "pixels BINARY", kernel, 3 * size * size))
 
     label = dataset.class_index().alias("class_index")
     samples = layout.samples(files, [split]).select("file_id", "relative_path", label, "content")
@@ -79,7 +80,7 @@ def _shards(files: DataFrame, dataset: layout.DatasetLayout, split: str, setting
 
 
 def _with_augmentation(draws: dict[str, Column], rows: DataFrame, epoch: int) -> DataFrame:
-    return images.readable(rows).withColumn("epoch", F.lit(epoch)).withColumns(draws)
+    return rows.withColumn("epoch", F.lit(epoch)).withColumns(draws)
 
 
 def _to_inputs(rows: pa.RecordBatch) -> np.ndarray:
@@ -130,14 +131,11 @@ def train_classifier(
         parameters = adopt_weights(spark, parameters, resume or local_weights, strict=bool(resume))
     (run.root / "config_used.json").write_json(asdict(settings))
     (run.root / "dataset_summary.json").write_json(asdict(dataset) | {"class_weights": class_weights})
+    quarantine_unreadable(spread(layout.samples(files)), (run.root / "unreadable").path)
 
     with _shards(files, dataset, "train", settings) as train, _shards(files, dataset, "val", settings) as val:
-        checked = (train.rows, val.rows, images.with_image_error(layout.samples(files, ["test"])))
-        with publish(spark, (run.root / "unreadable").path) as release:
-            parts = (images.unreadable(rows, "file_id", "relative_path") for rows in checked)
-            write_quarantine(reduce(DataFrame.union, parts), release)
         augmented = partial(_with_augmentation, images.augmentation_settings(settings.seed))
-        data = TrainingData(train, val, dataset.classes, class_weights, _to_inputs, augmented, images.readable)
+        data = TrainingData(train, val, dataset.classes, class_weights, _to_inputs, augmented)
         history = fit(data, parameters, settings, run, frozen_epochs)
 
     versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}

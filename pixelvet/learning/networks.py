@@ -6,7 +6,7 @@ Products are taken image by image, so that equal images get bit-equal logits wha
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from pixelvet.imaging.transforms import axis_weights
 Parameters = dict[str, np.ndarray]
 
 HEAD = "head"
-# A block is a 3x3 convolution of stride 2 and a ReLU; the last one is pooled to a grid of this side.
+# A block is a 3x3 convolution and a ReLU; the last one is pooled to a grid of this side.
 _BLOCK_WIDTHS = (16, 32, 64, 96, 128, 160, 192)
 _POOLED_SIDE = 3
 
@@ -28,6 +28,7 @@ class Trace(NamedTuple):
     features: np.ndarray
     activations: dict[str, np.ndarray]
     patches: dict[str, np.ndarray]
+    pooling: np.ndarray | None
     kept: np.ndarray | float
 
 
@@ -52,9 +53,14 @@ def block_names(parameters: Parameters) -> list[str]:
 
 
 def _taps(padded: np.ndarray) -> list[np.ndarray]:
-    """The nine strided views of a padded map that a 3x3 convolution of stride 2 reads."""
-    height, width = (side - 2 for side in padded.shape[2:])
-    return [padded[:, :, y : y + height : 2, x : x + width : 2] for y, x in product(range(3), repeat=2)]
+    """The nine views of a padded square map that a 3x3 convolution reads.
+
+    The map is halved only while it stays finer than the pooled grid. In a coarser one the filters
+    would learn where things lie rather than what they are, and would not carry over to other sizes.
+    """
+    side = padded.shape[-1] - 2
+    stride = 2 if side > 2 * _POOLED_SIDE else 1
+    return [padded[:, :, y : y + side : stride, x : x + side : stride] for y, x in product(range(3), repeat=2)]
 
 
 def _zeros_with_border(maps: np.ndarray) -> np.ndarray:
@@ -64,7 +70,7 @@ def _zeros_with_border(maps: np.ndarray) -> np.ndarray:
 
 def forward(parameters: Parameters, inputs: np.ndarray, kept: np.ndarray | float = 1.0) -> Trace:
     """Run a batch; ``kept`` scales the features, as dropout does."""
-    maps, activations, patches = inputs, {"input": inputs}, {}
+    maps, activations, patches, pooling = inputs, {"input": inputs}, {}, None
     for name in block_names(parameters):
         padded = _zeros_with_border(maps)
         padded[:, :, 1:-1, 1:-1] = maps
@@ -73,32 +79,40 @@ def forward(parameters: Parameters, inputs: np.ndarray, kept: np.ndarray | float
         sums = parameters[f"{name}.weight"] @ patches[name] + parameters[f"{name}.bias"][:, None]
         maps = activations[name] = np.maximum(sums, 0).reshape(len(maps), -1, *taps.shape[3:])
     if patches:
-        rows, columns = (axis_weights(side, _POOLED_SIDE) for side in maps.shape[2:])
-        maps = rows @ maps @ columns.T
+        along_axis = axis_weights(maps.shape[-1], _POOLED_SIDE)
+        pooling = np.kron(along_axis, along_axis)
+        maps = maps.reshape(*maps.shape[:2], -1) @ pooling.T
     features = maps.reshape(len(maps), -1) * kept
     logits = (parameters[f"{HEAD}.weight"] @ features[..., None])[..., 0] + parameters[f"{HEAD}.bias"]
-    return Trace(logits, features, activations, patches, kept)
+    return Trace(logits, features, activations, patches, pooling, kept)
+
 
+def backward(
+    parameters: Parameters, trace: Trace, slopes: np.ndarray, to_input: bool = True
+) -> tuple[Parameters, dict[str, np.ndarray]]:
+    """Given an objective's ``slopes`` at the logits, its gradients at the parameters and at the activations.
 
-def backward(parameters: Parameters, trace: Trace, slopes: np.ndarray) -> tuple[Parameters, dict[str, np.ndarray]]:
-    """Given an objective's ``slopes`` at the logits, its gradients at the parameters and at the activations."""
+    Training can spare the last step, ``to_input``.
+    """
     gradients = {f"{HEAD}.weight": slopes.T @ trace.features, f"{HEAD}.bias": slopes.sum(axis=0)}
-    flow = slopes @ parameters[f"{HEAD}.weight"] * trace.kept
     layers, at_activations = list(trace.activations), {}
-    if trace.patches:
-        rows, columns = (axis_weights(side, _POOLED_SIDE) for side in trace.activations[layers[-1]].shape[2:])
-        flow = rows.T @ flow.reshape(len(flow), -1, _POOLED_SIDE, _POOLED_SIDE) @ columns
-    for name, below in zip(layers[:0:-1], layers[-2::-1]):
-        at_activations[name] = flow
+    if trace.patches or to_input:
+        flow = slopes @ parameters[f"{HEAD}.weight"] * trace.kept
+        if trace.patches:
+            flow = flow.reshape(-1, _POOLED_SIDE**2) @ trace.pooling
+        at_activations[layers[-1]] = flow.reshape(trace.activations[layers[-1]].shape)
+    for name, below in pairwise(reversed(layers)):
+        flow = at_activations[name]
         active = (flow * (trace.activations[name] > 0)).reshape(*flow.shape[:2], -1)
-        gradients[f"{name}.weight"] = np.tensordot(active, trace.patches[name], axes=([0, 2], [0, 2]))
+        gradients[f"{name}.weight"] = (active @ trace.patches[name].mT).sum(axis=0)
         gradients[f"{name}.bias"] = active.sum(axis=(0, 2))
-        shares = (parameters[f"{name}.weight"].T @ active).reshape(len(flow), 9, -1, *flow.shape[2:])
-        padded = _zeros_with_border(trace.activations[below])
-        for tap, share in zip(_taps(padded), shares.swapaxes(0, 1)):
-            tap += share
-        flow = padded[:, :, 1:-1, 1:-1]
-    return gradients, at_activations | {"input": flow.reshape(trace.activations["input"].shape)}
+        if below != "input" or to_input:
+            shares = (parameters[f"{name}.weight"].T @ active).reshape(len(flow), 9, -1, *flow.shape[2:])
+            padded = _zeros_with_border(trace.activations[below])
+            for tap, share in zip(_taps(padded), shares.swapaxes(0, 1)):
+                tap += share
+            at_activations[below] = padded[:, :, 1:-1, 1:-1]
+    return gradients, at_activations
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

@@ -19,6 +19,8 @@ FAN_IN = 64
 _MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 200 << 10, 1 << 30
 # With fewer rows a shard would take too few steps in an epoch to learn anything.
 _MIN_SHARD_ROWS = 256
+# Rows that unpack to more than this are cached in their compact form and unpacked anew in every pass.
+MAX_CACHED_ROW_BYTES = 256 << 10
 _PARTIAL_FIELDS = "shard BIGINT, sums BINARY"
 
 
@@ -57,20 +59,22 @@ class Shards:
         bytes_per_row: int,
         unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        """``unpack`` runs between the shuffle and the cache, so rows can travel in a more compact form."""
+        """Rows are shuffled as they are; ``unpack`` then expands each to about ``bytes_per_row``, or drops it."""
         self.num_rows = num_rows
         # Both the number of shards and their length grow with the data, until a shard is full.
         num_bytes = num_rows * bytes_per_row
         self.count = max(1, math.isqrt(num_bytes // _MIN_SHARD_BYTES), math.ceil(num_bytes / _MAX_SHARD_BYTES))
         self.count = min(self.count, max(1, num_rows // _MIN_SHARD_ROWS))
-        self.rows = unpack(rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity))
+        dealt = rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity)
+        self.rows = unpack(dealt)
+        self._cached = self.rows if bytes_per_row <= MAX_CACHED_ROW_BYTES else dealt
 
     def __enter__(self) -> Shards:
-        self.rows.persist()
+        self._cached.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
+        self._cached.unpersist()
 
     def sum(
         self,
@@ -79,7 +83,7 @@ class Shards:
     ) -> Sums:
         """Add up, in a tree, what ``contribute`` returns for each shard's number and rows.
 
-        ``prepare`` may filter the rows or add columns first.
+        ``prepare`` may add columns to the rows first.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

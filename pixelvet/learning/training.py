@@ -11,6 +11,7 @@ import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -38,8 +39,7 @@ _NO_ROWS = "Training needs at least one usable train row and one usable val row.
 class TrainingData:
     """Sharded rows with a ``class_index``, and how to turn a batch of them into model inputs.
 
-    ``for_epoch`` prepares the train rows for one epoch, for instance with its augmentation settings,
-    and ``for_validation`` the val rows.
+    ``for_epoch`` adds an epoch's own columns, such as augmentation settings, to the train rows.
     """
 
     train: Shards
@@ -48,18 +48,12 @@ class TrainingData:
     class_weights: Sequence[float]
     to_inputs: ToInputs
     for_epoch: Callable[[DataFrame, int], DataFrame] = lambda rows, epoch: rows
-    for_validation: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def _labels(batch: pa.RecordBatch) -> np.ndarray:
     return batch["class_index"].to_numpy()
 
 
-def _loss_slopes(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of each row's cross-entropy at its logits."""
-    return np.exp(log_softmax(logits)) - (labels[:, None] == np.arange(logits.shape[1]))
-
-
 def _loss_weights(data: TrainingData, settings: RunSettings) -> np.ndarray:
     return np.array(data.class_weights) if settings.use_class_weights else np.ones(len(data.classes))
 
@@ -70,7 +64,7 @@ def _validate(data: TrainingData, parameters: Parameters, settings: RunSettings)
     def counts(batch: pa.RecordBatch) -> Sums:
         return tally(forward(parameters, to_inputs(batch)).logits, _labels(batch), loss_weights)
 
-    sums = data.val.sum(lambda _, batches: add_up(map(counts, batches)), data.for_validation)
+    sums = data.val.sum(lambda _, batches: add_up(map(counts, batches)))
     if not sums:
         raise ValueError(_NO_ROWS)
     return metrics_of(sums)
@@ -93,6 +87,21 @@ def _mini_batches(
             yield inputs[start : start + size], labels[start : start + size]
 
 
+def _gradients(
+    parameters: Parameters, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, kept: np.ndarray | float = 1.0
+) -> tuple[Parameters, np.ndarray]:
+    """The gradients of the rows' cross-entropy, summed under their ``weights``, and the logits."""
+    trace = forward(parameters, inputs, kept)
+    misses = np.exp(log_softmax(trace.logits)) - (labels[:, None] == np.arange(trace.logits.shape[1]))
+    gradients, _ = backward(parameters, trace, misses * weights[:, None], to_input=False)
+    return gradients, trace.logits
+
+
+def _dropout(rng: np.random.Generator, shape: tuple[int, int], rate: float) -> np.ndarray | float:
+    """Factors that silence features at the given rate and scale up the rest."""
+    return (rng.random(shape) >= rate) / (1 - rate) if rate else 1.0
+
+
 def _train_epoch(
     data: TrainingData, start: TrainingState, settings: RunSettings, epoch: int, rate: float, head_only: bool
 ) -> tuple[TrainingState, Figures]:
@@ -100,26 +109,25 @@ def _train_epoch(
     to_inputs, loss_weights = data.to_inputs, _loss_weights(data, settings)
     draw_weights = np.array(data.class_weights) if settings.use_weighted_sampler else None
     steps_before = (epoch - 1) * math.ceil(data.train.num_rows / data.train.count / settings.batch_size)
+    trained = [name for name in start if name.startswith(HEAD) or not head_only]
+    num_features = start[f"{HEAD}.weight"].shape[-1]
 
     def contribute(shard: int, batches: Iterator[pa.RecordBatch]) -> Sums:
         rng = np.random.default_rng([settings.seed % 2**64, epoch, shard])
         state = {name: stacked.copy() for name, stacked in start.items()}
-        parameters, step, sums = parameters_of(state), steps_before, {}
-        width = parameters[f"{HEAD}.weight"].shape[1]
+        parameters, steps, sums = parameters_of(state), count(steps_before + 1), {}
         for batch in batches:
             seen = []
             for inputs, labels in _mini_batches(batch, to_inputs, settings.batch_size, draw_weights, rng):
-                kept = 1.0
-                if settings.dropout:
-                    kept = (rng.random((len(labels), width)) >= settings.dropout) / (1 - settings.dropout)
-                trace, weights = forward(parameters, inputs, kept), loss_weights[labels, None]
-                gradients, _ = backward(parameters, trace, _loss_slopes(trace.logits, labels) * weights / weights.sum())
-                step += 1
-                trained = {name: value for name, value in gradients.items() if name.startswith(HEAD) or not head_only}
-                apply_gradients(state, trained, settings, rate, step)
-                seen.append((trace.logits, labels))
+                weights, kept = loss_weights[labels], _dropout(rng, (len(labels), num_features), settings.dropout)
+                gradients, logits = _gradients(parameters, inputs, labels, weights / weights.sum(), kept)
+                apply_gradients(state, {name: gradients[name] for name in trained}, settings, rate, next(steps))
+                seen.append((logits, labels))
             sums = add_up([sums, tally(*map(np.concatenate, zip(*seen)), loss_weights)])
-        return sums and sums | {name: stacked * sums["confusion"].sum() for name, stacked in state.items()}
+        if not sums:
+            return {}
+        # Scaled by its rows, so that the sum over all shards gives a weighted mean.
+        return sums | {name: stacked * sums["confusion"].sum() for name, stacked in state.items()}
 
     sums = data.train.sum(contribute, lambda rows: data.for_epoch(rows, epoch))
     if not sums:
@@ -180,17 +188,16 @@ def descend(rows: Shards, to_inputs: ToInputs, parameters: Parameters, settings:
     def sweep(current: Parameters) -> tuple[Parameters, float, Figures]:
         def parts(batch: pa.RecordBatch) -> Sums:
             in_train, labels = batch["split"].to_numpy(zero_copy_only=False) == "train", _labels(batch)
-            trace = forward(current, to_inputs(batch))
-            gradients, _ = backward(current, trace, _loss_slopes(trace.logits, labels) * in_train[:, None])
-            train_loss = -log_softmax(trace.logits)[in_train, labels[in_train]].sum()
-            validation = tally(trace.logits[~in_train], labels[~in_train], unweighted)
+            gradients, logits = _gradients(current, to_inputs(batch), labels, in_train)
+            train_loss = -log_softmax(logits)[in_train, labels[in_train]].sum()
+            validation = tally(logits[~in_train], labels[~in_train], unweighted)
             return gradients | validation | {"train_loss": train_loss, "train_rows": in_train.sum()}
 
         sums = rows.sum(lambda _, batches: add_up(map(parts, batches)))
         if not (sums and sums["train_rows"] and sums["weight"]):
             raise ValueError(_NO_ROWS)
-        count = sums["train_rows"]
-        return {name: sums[name] / count for name in current}, float(sums["train_loss"] / count), metrics_of(sums)
+        size = sums["train_rows"]
+        return {name: sums[name] / size for name in current}, float(sums["train_loss"] / size), metrics_of(sums)
 
     state, schedule = control.initial_state(parameters), control.RateSchedule(settings)
     stopping = control.EarlyStopping(settings.early_stopping_patience)

@@ -6,33 +6,99 @@ the class, ties counting half. It is null for a class without members or without
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelvet.operators.joins import lookup
+from pixelvet.imaging.arrays import to_vectors
+from pixelvet.operators.groups import Groups
 from pixelvet.operators.ordering import with_running
-from pixelvet.runtime import pin
+from pixelvet.runtime import arrow_schema, pin
+
+# An estimate may be off by the first figure in groups of at least MANY_ROWS rows, else by the second.
+TOLERANCE_MANY, TOLERANCE_FEW = 0.005, 0.05
+MANY_ROWS = 1_000
 
-# An estimate may be off by the first figure in groups of at least LARGE_GROUP rows, else by the second.
-TOLERANCE_LARGE, TOLERANCE_SMALL = 0.005, 0.05
-LARGE_GROUP = 1_000
 _BINS_PER_LOG_ODDS = 64
+_CURVES_TYPE = "ARRAY<STRUCT<class_index: INT, positives: BIGINT, negatives: BIGINT, auc: DOUBLE>>"
+# One undefined class makes the sum, and so the mean, null.
+_MEAN_AUC = "aggregate(curves, 0D, (total, curve) -> total + curve.auc) / size(curves)"
+
+
+def class_auc(scored: DataFrame, groups: Groups) -> DataFrame:
+    """The exact ``auc`` per group and class, with the counts of ``positives`` and ``negatives``."""
+    return _exact_curves(scored, groups).selectExpr(*groups.keys, "inline_outer(curves)")
+
+
+def macro_auc(scored: DataFrame, groups: Groups) -> DataFrame:
+    """The mean of ``class_auc`` per group as ``auc_macro_ovr``; null if any class is absent."""
+    return _exact_curves(scored, groups).selectExpr(*groups.keys, f"{_MEAN_AUC} AS auc_macro_ovr")
+
+
+def estimated_macro_auc(scored: DataFrame, groups: Groups) -> DataFrame:
+    """``num_samples`` and an ``auc_estimate`` within tolerance per group, without a sort across tasks.
+
+    Small groups are cheapest to rank exactly, and large ones are reduced to histograms. Pairs that
+    share a bin count half, which also bounds the error. The rare large group whose scores crowd into
+    so few bins that the bound exceeds the tolerance is ranked after all.
+    """
+    keys = list(groups.keys)
+    if not groups.are_large:
+        size = "curves[0].positives + curves[0].negatives AS num_samples"
+        return _exact_curves(scored, groups).selectExpr(*keys, size, f"{_MEAN_AUC} AS auc_estimate")
+
+    estimates = pin(_histogram_estimates(scored, keys))
+    tolerance = F.when(F.col("num_samples") >= MANY_ROWS, TOLERANCE_MANY).otherwise(TOLERANCE_FEW)
+    unsure = estimates.where(F.isnotnull("auc_estimate") & (F.col("doubt") > tolerance)).select(*keys)
+    if not unsure.isEmpty():
+        estimates = estimates.join(macro_auc(groups.attach(scored, unsure), groups), keys, "left")
+        estimates = estimates.withColumn("auc_estimate", F.coalesce("auc_macro_ovr", "auc_estimate"))
+    return estimates.select(*keys, "num_samples", "auc_estimate")
+
+
+def _exact_curves(scored: DataFrame, groups: Groups) -> DataFrame:
+    """One row per group with its ``curves`` by class."""
+    return _ranked_across_tasks(scored, groups) if groups.are_large else _ranked_in_place(scored, groups.keys)
+
 
+def _curves_of(labels: np.ndarray, scores: np.ndarray) -> Iterator[tuple[int, int, int, float | None]]:
+    for class_index, column in enumerate(scores.reshape(len(labels), -1).T):
+        is_member = labels == class_index
+        members, others = column[is_member], np.sort(column[~is_member])
+        half_wins = (others.searchsorted(members, "left") + others.searchsorted(members, "right")).sum()
+        pairs = len(members) * len(others)
+        yield class_index, len(members), len(others), half_wins / (2 * pairs) if pairs else None
 
-def class_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """The exact ``auc`` per group and class, with the counts of ``positives`` and ``negatives``.
 
-    All scores are range-sorted once. Each member is entered twice, just before and just after the
-    non-members with its score, so the non-members ahead of its two entries add up to twice its wins.
-    Ties therefore need no grouping, and ``identity`` lets the sort split even a run of equal scores
-    over tasks. Each task sums up its stretch, and only those sums meet.
+def _ranked_in_place(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rank groups that are known to be small in the task that holds them."""
+    curves_type = arrow_schema(f"curves {_CURVES_TYPE}").field("curves").type
+
+    @F.arrow_udf(_CURVES_TYPE)
+    def rank(labels: pa.Array, scores: pa.Array) -> pa.Array:
+        return pa.array(
+            [list(curves) for curves in map(_curves_of, to_vectors(labels), to_vectors(scores))], curves_type
+        )
+
+    listed = scored.groupBy(*keys).agg(F.expr("collect_list(struct(true_index, probabilities)) AS samples"))
+    return listed.select(*keys, rank("samples.true_index", F.flatten("samples.probabilities")).alias("curves"))
+
+
+def _ranked_across_tasks(scored: DataFrame, groups: Groups) -> DataFrame:
+    """Rank groups of any size by one range sort of all their scores.
+
+    Each member is entered twice, just before and just after the non-members with its score, so the
+    non-members ahead of its two entries add up to twice its wins. Ties therefore need no grouping,
+    and the identity lets the sort split even a run of equal scores over tasks. Each task sums up its
+    stretch, and only those sums meet.
     """
-    curve = [*keys, "class_index"]
+    keys, curve = groups.keys, [*groups.keys, "class_index"]
     slots = scored.selectExpr(
         *keys,
-        f"hash({identity}) AS tie",
+        f"hash({groups.identity}) AS tie",
         "true_index",
         "posexplode(concat(array(probabilities[true_index]), probabilities)) AS (slot, score)",
     )
@@ -44,7 +110,8 @@ def class_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFram
         "tie",
     )
     order = [*curve, "score", "side"]
-    placed = entries.repartitionByRange(*order, "tie").sortWithinPartitions(*order).selectExpr(
+    in_order = entries.repartitionByRange(*order, "tie").sortWithinPartitions(*order)
+    placed = in_order.selectExpr(
         *curve,
         "side != 0 AS is_member",
         "spark_partition_id() AS stretch",
@@ -56,7 +123,8 @@ def class_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFram
         F.expr("sum(if(is_member, place, 0)) - count_if(is_member) * min(place) AS entries_ahead"),
     )
     summed = _across_stretches(stretches.selectExpr("*", "entries_ahead - members * (members - 1) / 2 AS wins"), keys)
-    return summed.selectExpr(*curve, "members DIV 2 AS positives", "others AS negatives", "auc")
+    described = "struct(int(class_index) AS class_index, members DIV 2 AS positives, others AS negatives, auc)"
+    return summed.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({described})) AS curves"))
 
 
 def _across_stretches(stretches: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -71,43 +139,20 @@ def _across_stretches(stretches: DataFrame, keys: Sequence[str], *extra: Column)
     )
 
 
-def _mean_if_all_defined() -> Column:
-    return F.expr("if(count(auc) = count(*), avg(auc), NULL)")
-
-
-def macro_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """The mean of ``class_auc`` per group as ``auc_macro_ovr``; null if any class is absent."""
-    return class_auc(scored, keys, identity).groupBy(*keys).agg(_mean_if_all_defined().alias("auc_macro_ovr"))
-
-
-def estimated_macro_auc(scored: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """``num_samples`` and an ``auc_estimate`` within tolerance per group, from histograms instead of a sort.
-
-    Pairs that share a bin count half, which also bounds the error. The rare group whose scores crowd
-    into so few bins that the bound exceeds the tolerance is ranked exactly.
-    """
-    curve = [*keys, "class_index"]
+def _histogram_estimates(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, ``num_samples``, the ``auc_estimate`` and the most that it can be off by (``doubt``)."""
     log_odds = "CASE score WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE ln(score / (1 - score)) END"
     # An inner explode would make Spark add a filter for empty lists that repeats the whole softmax.
     entries = scored.selectExpr(*keys, "true_index", "posexplode_outer(probabilities) AS (class_index, score)")
-    bins = entries.groupBy(*curve, F.expr(f"floor({log_odds} * {_BINS_PER_LOG_ODDS}) AS stretch")).agg(
+    bins = entries.groupBy(*keys, "class_index", F.expr(f"floor({log_odds} * {_BINS_PER_LOG_ODDS}) AS stretch")).agg(
         F.expr("count_if(class_index = true_index) AS members"),
         F.expr("count_if(class_index != true_index) AS others"),
         F.expr("min(score) < max(score) AS is_mixed"),
     )
     doubt = F.expr("try_divide(sum(if(is_mixed, wins, 0)), double(sum(members)) * sum(others)) AS doubt")
     curves = _across_stretches(bins.selectExpr("*", "members / 2 * others AS wins"), keys, doubt)
-    estimates = pin(
-        curves.groupBy(*keys).agg(
-            F.sum("members").alias("num_samples"),
-            _mean_if_all_defined().alias("auc_estimate"),
-            F.avg("doubt").alias("doubt"),
-        )
+    return curves.groupBy(*keys).agg(
+        F.expr("sum(members) AS num_samples"),
+        F.expr("if(count(auc) = count(*), avg(auc), NULL) AS auc_estimate"),
+        F.expr("avg(doubt) AS doubt"),
     )
-    tolerance = F.when(F.col("num_samples") >= LARGE_GROUP, TOLERANCE_LARGE).otherwise(TOLERANCE_SMALL)
-    unsure = estimates.where(F.isnotnull("auc_estimate") & (F.col("doubt") > tolerance)).select(*keys)
-    if not unsure.isEmpty():
-        exact = macro_auc(lookup(scored, unsure, keys, [identity]), keys, identity)
-        estimates = estimates.join(exact, list(keys), "left")
-        estimates = estimates.withColumn("auc_estimate", F.coalesce("auc_macro_ovr", "auc_estimate"))
-    return estimates.select(*keys, "num_samples", "auc_estimate")

@@ -2,7 +2,7 @@
 
 Bytes are hashed where they are read and then dropped: only digests and paths are shuffled. One
 content, such as a blank picture, may make up a large share of a collection, so groups are summed up
-by aggregates and never gathered.
+by aggregates and a large one is never gathered.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
+from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.images import with_image_error
 from pixelvet.operators.joins import lookup
 from pixelvet.operators.ordering import with_position, with_running
@@ -91,12 +92,13 @@ def distinct_contents(fingerprints: DataFrame) -> DataFrame:
 
 def _content_groups(fingerprints: DataFrame) -> DataFrame:
     splits = (F.when(F.bool_or(F.col("split") == split), split) for split in sorted(paths.SPLITS))
-    return fingerprints.groupBy("sha256").agg(
+    contents = fingerprints.groupBy("sha256").agg(
         F.count("*").alias("num_files_in_group"),
         F.count("image_error").alias("num_unreadable"),
         F.min("relative_path").alias("reference_relative_path"),
         F.concat_ws(",", *splits).alias("involved_splits"),
-    ).withColumn("possible_split_leakage", F.col("involved_splits").contains(","))
+    )
+    return contents.withColumn("possible_split_leakage", F.col("involved_splits").contains(","))
 
 
 def duplicate_report(fingerprints: DataFrame) -> DataFrame:
@@ -105,11 +107,14 @@ def duplicate_report(fingerprints: DataFrame) -> DataFrame:
     Groups are numbered by digest and members by path; the first member is the group's reference copy.
     A group whose members lie in several splits is flagged as possible leakage.
     """
-    groups = _content_groups(fingerprints).where("num_files_in_group > 1")
+    copied = _content_groups(fingerprints).where("num_files_in_group > 1")
     by_digest = F.substring("sha256", 1, 3)
-    groups = with_running(groups, [], ["sha256"], by_digest, sum_before={"groups_before": F.lit(1)})
-    members = lookup(fingerprints, groups, ["sha256"], ["relative_path"])
-    return with_position(members, ["sha256"], ["relative_path"], "position").selectExpr(
+    numbered = with_running(copied, [], ["sha256"], by_digest, sum_before={"groups_before": F.lit(1)})
+
+    def list_members(files: DataFrame, contents: Groups) -> DataFrame:
+        return contents.with_position(contents.attach(files, numbered), ["relative_path"], "position")
+
+    return by_size(fingerprints, ["sha256"], "relative_path", list_members).selectExpr(
         "groups_before + 1 AS duplicate_group_id",
         "position + 1 AS duplicate_index",
         "sha256",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions.numbers import for_ranking
 from pixelvet.operators import metrics
+from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.joins import lookup
-from pixelvet.operators.ordering import Series, with_position, with_running
-from pixelvet.operators.outputs import PASS, scored_outputs
+from pixelvet.operators.ordering import with_position, with_running
 from pixelvet.runtime import pin
 
 _HISTORY_METRICS = ("loss", "accuracy", "f1_macro", "auc_macro_ovr", "num_samples")
@@ -31,26 +31,24 @@ def rank_runs(outputs: DataFrame, settings: DataFrame, num_classes: int) -> Data
 
     Only epochs with both passes compete; the earliest wins a tie. Test scores play no part in the choice.
     """
-    val, test = (scored_outputs(outputs.where(F.col("split") == split), num_classes) for split in ("val", "test"))
+    val, test = (outputs.where(F.col("split") == split) for split in ("val", "test"))
     epoch = ["run_id", "epoch"]
-    validated = metrics.count_metrics(metrics.confusion_cells(val, epoch), epoch, num_classes)
-    candidates = metrics.all_metrics(test, epoch, num_classes, "sample_index").join(
-        validated.selectExpr(*epoch, "f1_macro AS val_f1_macro"), epoch
-    )
+    validated = metrics.count_metrics(metrics.pass_cells(val, num_classes), epoch, num_classes)
+    tested = metrics.pass_metrics(test, num_classes)
+    candidates = tested.join(validated.selectExpr(*epoch, "f1_macro AS val_f1_macro"), epoch)
     reported = [*metrics.COMPARISON_METRICS, "epoch", "val_f1_macro"]
     merit = F.struct(for_ranking("val_f1_macro"), -F.col("epoch").cast("bigint"))
     chosen = candidates.groupBy("run_id").agg(F.max_by(F.struct(*reported), merit).alias("best"))
     models = settings.selectExpr("run_id", "model_name AS model", "img_size AS input_size")
-    runs = chosen.join(models, "run_id", "left").select(*models.columns, "best.*")
+    runs = pin(chosen.join(models, "run_id", "left").select(*models.columns, "best.*"))
     ranked = with_position(runs.withColumn("level", for_ranking("f1_macro")), [], [F.desc("level"), "run_id"], "place")
     return ranked.selectExpr(*runs.columns, "place + 1 AS run_rank")
 
 
 def compare_by_class(outputs: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Each class's F1 in every run's last test pass, beside the best, the mean and its rank among the runs."""
-    tested = scored_outputs(outputs.where("split = 'test'"), len(classes))
-    epoch = ["run_id", "epoch"]
-    reports = metrics.per_class_report(metrics.confusion_cells(tested, epoch), epoch, classes)
+    cells = metrics.pass_cells(outputs.where("split = 'test'"), len(classes))
+    reports = metrics.per_class_report(cells, ["run_id", "epoch"], classes)
     last = F.max(F.struct("epoch", "support", "f1_score")).alias("last")
     entry = ["run_id", "class_index", "class_name"]
     latest = pin(reports.groupBy(*entry).agg(last).select(*entry, "last.*"))
@@ -74,15 +72,20 @@ def compare_by_class(outputs: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
-def epoch_history(outputs: DataFrame, num_classes: int) -> DataFrame:
-    """Per run and epoch, train and validation metrics side by side, and whether validation F1 improved."""
-    splits = ("train", "val")
-    scored = scored_outputs(outputs.where(F.col("split").isin(*splits)), num_classes)
-    passes = metrics.all_metrics(scored, PASS, num_classes, "sample_index")
-    columns = (f"max(if(split = '{split}', {name}, NULL)) AS {split}_{name}" for split in splits for name in _HISTORY_METRICS)
-    epochs = passes.groupBy("run_id", "epoch").agg(*map(F.expr, columns))
+def _with_improvement(epochs: DataFrame, runs: Groups) -> DataFrame:
     score = for_ranking("val_f1_macro")
-    series = Series.measure(outputs.select("run_id", "epoch").distinct(), ["run_id"], "epoch")
-    compared = series.running(epochs, max_before={"best_before": score})
+    compared = runs.with_running(epochs, max_before={"best_before": score})
     improved = F.coalesce(score > F.col("best_before"), score.isNotNull())
     return compared.select(*epochs.columns, improved.alias("improved"))
+
+
+def epoch_history(outputs: DataFrame, num_classes: int) -> DataFrame:
+    """Per run and epoch, train and validation metrics side by side, and whether validation F1 improved."""
+    splits = ("train", "val")
+    passes = metrics.pass_metrics(outputs.where(F.col("split").isin(*splits)), num_classes)
+    columns = (
+        F.max(F.when(F.col("split") == split, F.col(name))).alias(f"{split}_{name}")
+        for split in splits
+        for name in _HISTORY_METRICS
+    )
+    return by_size(pin(passes.groupBy("run_id", "epoch").agg(*columns)), ["run_id"], "epoch", _with_improvement)

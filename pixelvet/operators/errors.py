@@ -9,26 +9,26 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions.numbers import for_ranking
 from pixelvet.functions.scores import class_name
+from pixelvet.operators.groups import Groups
 from pixelvet.operators.joins import lookup
 from pixelvet.operators.leakage import seen_in_training
-from pixelvet.operators.ordering import with_position
 from pixelvet.operators.outputs import PASS, SAMPLE
 
 HELD_OUT_SPLITS = ("val", "test")
 
 
-def ranked_errors(scored: DataFrame) -> DataFrame:
+def ranked_errors(scored: DataFrame, passes: Groups) -> DataFrame:
     """All wrong predictions, with an ``error_rank`` from 1 in each pass by falling confidence."""
     wrong = scored.where("NOT is_correct").select(
         *SAMPLE, "file_id", "true_index", "predicted_index", "confidence", for_ranking("confidence").alias("level")
     )
-    ranked = with_position(wrong, PASS, [F.desc("level"), "sample_index"], "place")
+    ranked = passes.with_position(wrong, [F.desc("level"), "sample_index"], "place")
     return ranked.withColumn("error_rank", F.col("place") + 1).drop("level", "place")
 
 
-def misclassified_files(scored: DataFrame, files: DataFrame, classes: Sequence[str]) -> DataFrame:
+def misclassified_files(verdicts: DataFrame, files: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per file that any run got wrong in val or test: how often, by how many runs, and mostly as what."""
-    held_out = scored.where(F.col("split").isin(*HELD_OUT_SPLITS) & F.isnotnull("file_id"))
+    held_out = verdicts.where(F.col("split").isin(*HELD_OUT_SPLITS) & F.isnotnull("file_id"))
     outcomes = held_out.selectExpr(
         "file_id", "if(is_correct, NULL, run_id) AS wrong_run", "if(is_correct, NULL, predicted_index) AS wrong_index"
     )
@@ -50,9 +50,9 @@ def misclassified_files(scored: DataFrame, files: DataFrame, classes: Sequence[s
     )
 
 
-def leakage_effect(scored: DataFrame, files: DataFrame) -> DataFrame:
+def leakage_effect(verdicts: DataFrame, files: DataFrame) -> DataFrame:
     """Per val and test pass, the accuracy on images whose bytes were trained on beside that on the rest."""
-    held_out = scored.where(F.col("split").isin(*HELD_OUT_SPLITS)).select(*SAMPLE, "file_id", "is_correct")
+    held_out = verdicts.where(F.col("split").isin(*HELD_OUT_SPLITS)).select(*SAMPLE, "file_id", "is_correct")
     traced = lookup(held_out, seen_in_training(files), ["file_id"], SAMPLE, "left")
     return traced.groupBy(*PASS).agg(
         F.expr("count_if(is_leaked) AS leaked_rows"),

@@ -6,14 +6,14 @@ starts a new attempt. Analyses look at each run's last attempt.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.metrics import METRICS
-from pixelvet.operators.ordering import Series
 from pixelvet.operators.runs import architecture
 from pixelvet.runtime import spread
 from pixelvet.sources.logs import LINE, parse_lines
@@ -26,29 +26,23 @@ VALIDATION_FIGURES = tuple(f"val_{metric}" for metric in METRICS)
 
 @dataclass(frozen=True)
 class History:
-    """Distinct log records, and the series that tells how to step through each run's lines."""
+    """The distinct log records of some runs, and how to step through runs of their length."""
 
     records: DataFrame
-    series: Series
+    runs: Groups
 
     @classmethod
-    def of_parsed(cls, parsed: DataFrame, series: Series) -> History:
+    def of(cls, parsed: DataFrame, runs: Groups) -> History:
         """The records among parsed lines, each with its ``attempt``, the run's ``attempts`` and a ``record_no``."""
-        records = series.distinct(parsed.where("epoch IS NOT NULL").drop("line_text", "logged_at"))
-        marked = series.with_previous(records, "epoch").selectExpr(
+        records = runs.distinct(parsed.where("epoch IS NOT NULL").drop("line_text", "logged_at"))
+        marked = runs.with_previous(records, "epoch").selectExpr(
             *records.columns, "int((epoch > previous.epoch) IS NOT TRUE) AS starts"
         )
         starts = F.col("starts")
         earlier = {"earlier_starts": starts, "record_no": F.lit(1)}
-        counted = series.running(marked, sum_before=earlier, sum_overall={"attempts": starts})
+        counted = runs.with_running(marked, sum_before=earlier, sum_overall={"attempts": starts})
         attempts = ("int(earlier_starts + starts) AS attempt", "int(attempts) AS attempts")
-        return cls(counted.selectExpr(*records.columns, "record_no", *attempts), series)
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame, figures: Sequence[str]) -> History:
-        """All records among raw log lines, with only the given figures."""
-        parsed = parse_lines(spread(lines.select(*LINE, "line_text")), figures)
-        return cls.of_parsed(parsed, line_series(lines))
+        return cls(counted.selectExpr(*records.columns, "record_no", *attempts), runs)
 
     def last_attempts(self) -> History:
         """Only the records of each run's last attempt."""
@@ -57,18 +51,30 @@ class History:
     def monitored(self, settings: DataFrame) -> History:
         """The runs that have ``settings``, with those and, as ``score``, the figure that each run monitors."""
         cases = " ".join(f"WHEN '{metric}' THEN double(val_{metric})" for metric in METRICS)
-        scored = self.series.attach(self.records, settings).selectExpr("*", f"CASE monitor_metric {cases} END AS score")
+        scored = self.runs.attach(self.records, settings).selectExpr("*", f"CASE monitor_metric {cases} END AS score")
         return replace(self, records=scored.drop(*VALIDATION_FIGURES))
 
 
-def line_series(lines: DataFrame) -> Series:
-    """The series of each run's log lines."""
-    return Series.measure(lines, ["run_id"], "line_no")
+Analysis = Callable[[History], DataFrame]
+
+
+def analyse_parsed(parsed: DataFrame, analysis: Analysis) -> DataFrame:
+    """Apply ``analysis``, which must treat each run on its own, to the history behind parsed log lines."""
+    return by_size(parsed, ["run_id"], "line_no", lambda rows, runs: analysis(History.of(rows, runs)))
+
+
+def analyse_last_attempts(lines: DataFrame, figures: Sequence[str], analysis: Analysis) -> DataFrame:
+    """Like ``analyse_parsed`` for raw log lines, keeping only the given figures and each run's last attempt."""
 
+    def parse_first(rows: DataFrame, runs: Groups) -> DataFrame:
+        return analysis(History.of(parse_lines(spread(rows), figures), runs).last_attempts())
 
-def with_streak(judged: DataFrame, series: Series) -> DataFrame:
+    return by_size(lines.select(*LINE, "line_text"), ["run_id"], "line_no", parse_first)
+
+
+def with_streak(judged: DataFrame, runs: Groups) -> DataFrame:
     """Add ``epochs_without_improvement`` to records that carry their ``place`` from 0 and ``improved``."""
-    anchored = series.running(judged, max_before={"_last_improved": F.when(F.col("improved"), F.col("place"))})
+    anchored = runs.with_running(judged, max_before={"_last_improved": F.when(F.col("improved"), F.col("place"))})
     streak = "int(if(improved, 0, place - ifnull(_last_improved, -1))) AS epochs_without_improvement"
     return anchored.selectExpr(*judged.columns, streak)
 
@@ -80,16 +86,16 @@ def replay_early_stopping(history: History, score: str, patience: Column | int =
     first reaches the patience, ``after_stop`` from then on, and ``running`` before. A null patience
     never stops.
     """
-    series = history.series
-    compared = series.running(history.records, max_before={"_best": F.col(score)}, sum_before={"place": F.lit(1)})
+    runs = history.runs
+    compared = runs.with_running(history.records, max_before={"_best": F.col(score)}, sum_before={"place": F.lit(1)})
     to_beat = F.greatest("_best", F.lit(NO_SCORE))
     judged = compared.withColumns(
         {"improved": (F.col(score) > to_beat).eqNullSafe(True), "best_score": F.greatest(score, to_beat)}
     )
-    streaks = with_streak(judged.drop("_best"), series).withColumn(
+    streaks = with_streak(judged.drop("_best"), runs).withColumn(
         "_due", (F.col("epochs_without_improvement") >= patience).eqNullSafe(True)
     )
-    counted = series.running(streaks, sum_before={"_stops": F.col("_due").cast("int")})
+    counted = runs.with_running(streaks, sum_before={"_stops": F.col("_due").cast("int")})
     status = F.expr("CASE WHEN _stops > 0 THEN 'after_stop' WHEN _due THEN 'stop' ELSE 'running' END")
     return counted.withColumn("status", status).drop("_due", "_stops")
 
@@ -98,9 +104,13 @@ def run_summaries(lines: DataFrame, settings: DataFrame) -> DataFrame:
     """Each run under its own monitored metric and patience: epochs done, best epoch, early stop and time."""
     described = ["run_id", "model_name", "monitor_metric", "epochs_requested"]
     rules = settings.withColumnRenamed("epochs", "epochs_requested").select(*described, "early_stopping_patience")
-    history = History.of_lines(lines, ["epoch_time_seconds", *VALIDATION_FIGURES]).last_attempts().monitored(rules)
-    replayed = replay_early_stopping(history, "score", F.col("early_stopping_patience"))
-    return replayed.where("status != 'after_stop'").groupBy(*described).agg(
+
+    def replay(history: History) -> DataFrame:
+        return replay_early_stopping(history.monitored(rules), "score", F.col("early_stopping_patience"))
+
+    replayed = analyse_last_attempts(lines, ["epoch_time_seconds", *VALIDATION_FIGURES], replay)
+    completed = replayed.where("status != 'after_stop'")
+    return completed.groupBy(*described).agg(
         F.expr("int(count(*)) AS epochs_completed"),
         F.expr("bool_or(status = 'stop') AS stopped_early"),
         F.expr("ifnull(max(epoch) FILTER (WHERE improved), 0) AS best_epoch"),
@@ -111,8 +121,11 @@ def run_summaries(lines: DataFrame, settings: DataFrame) -> DataFrame:
 
 def learning_curves(lines: DataFrame) -> DataFrame:
     """Per record, the change of validation loss and macro F1, and how far train F1 runs ahead."""
-    history = History.of_lines(lines, ["train_f1_macro", "val_loss", "val_f1_macro"]).last_attempts()
-    return history.series.with_previous(history.records, "val_loss", "val_f1_macro").selectExpr(
+
+    def look_back(history: History) -> DataFrame:
+        return history.runs.with_previous(history.records, "val_loss", "val_f1_macro")
+
+    return analyse_last_attempts(lines, ["train_f1_macro", "val_loss", "val_f1_macro"], look_back).selectExpr(
         "run_id",
         "epoch",
         "val_loss",
@@ -125,7 +138,7 @@ def learning_curves(lines: DataFrame) -> DataFrame:
 
 def best_runs(lines: DataFrame, settings: DataFrame) -> DataFrame:
     """Per architecture and input size, the mean of the runs' best validation macro F1 and the best run."""
-    scored = History.of_lines(lines, ["val_f1_macro"]).last_attempts().records.where("val_f1_macro IS NOT NULL")
+    scored = analyse_last_attempts(lines, ["val_f1_macro"], lambda history: history.records.dropna())
     peaks = scored.groupBy("run_id").agg(
         F.expr("max(val_f1_macro) AS score"), F.expr("min_by(epoch, struct(-val_f1_macro, epoch)) AS epoch")
     )

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from pixelvet.functions.randomness import DEFAULT_SEED, random_bits, uniform
 from pixelvet.imaging.arrays import to_column
-from pixelvet.imaging.codec import Raster, UnreadableImage, open_raster, to_rgb
-from pixelvet.imaging.transforms import augment, jitter, normalize, resize, warp
+from pixelvet.imaging.codec import FORMAT_SIGNATURES, Raster, UnreadableImage, open_raster, to_rgb
+from pixelvet.imaging.transforms import augment, jitter, normalize, resize, stacks_by_shape, warp
 
 # Ranges of the random augmentation; shifts are shares of the width and the height. They are narrow
 # and there is no flip, because side and orientation carry meaning in medical images.
@@ -29,7 +29,6 @@ AUGMENTATION_RANGES = {
     "brightness": (0.92, 1.08),
     "contrast": (0.92, 1.08),
 }
-AUGMENTATION_SETTINGS = (*AUGMENTATION_RANGES, "contrast_first")
 
 # A task works on this many pixel values at a time, however well its files were compressed.
 _VALUES_PER_CHUNK = 8_000_000
@@ -110,8 +109,9 @@ def decode(files: DataFrame) -> DataFrame:
     def kernel(images, _):
         yield *_shapes(images), [image.tobytes() for image in images]
 
-    source_format = F.when(F.substring("content", 1, 2) == F.lit(b"BM"), "bmp").otherwise("png")
-    tagged = files.withColumn("source_format", source_format)
+    start = F.substring("content", 1, 2)
+    formats = (F.when(start == F.lit(signature), name) for signature, name in FORMAT_SIGNATURES.items())
+    tagged = files.withColumn("source_format", F.coalesce(*formats))
     return map_images(tagged, "height INT, width INT, pixels BINARY", kernel)
 
 
@@ -169,10 +169,7 @@ def _in_variants(files: DataFrame, variants: Sequence[Mapping], change: Callable
     """Apply ``change`` at the images' own sizes, stacking those of equal shape."""
 
     def kernel(images, _):
-        alike = {}
-        for index, image in enumerate(images):
-            alike.setdefault(image.shape, []).append(index)
-        stacks = [(indexes, np.stack([images[index] for index in indexes])) for indexes in alike.values()]
+        stacks = list(stacks_by_shape(images))
         for number, settings in enumerate(variants, start=1):
             pixels = {}
             for indexes, stack in stacks:

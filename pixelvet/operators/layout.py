@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
 from pixelvet.functions.paths import SPLITS
+from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.joins import broadcast_if_small
-from pixelvet.operators.ordering import with_position
 from pixelvet.runtime import collect_bounded, local_table
 from pixelvet.sources.tables import MAX_CLASSES
 
@@ -136,8 +136,12 @@ def require_layout(files: DataFrame) -> DatasetLayout:
 
 def with_sample_index(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each group's samples from 0 by class, then containing folder, then file name."""
-    located = rows.withColumns({"_folder": paths.containing_folder(), "_name": paths.file_name()})
-    return with_position(located, keys, ["class_name", "_folder", "_name"], "sample_index").drop("_folder", "_name")
+
+    def number(members: DataFrame, groups: Groups) -> DataFrame:
+        located = members.withColumns({"_folder": paths.containing_folder(), "_name": paths.file_name()})
+        return groups.with_position(located, ["class_name", "_folder", "_name"], "sample_index")
+
+    return by_size(rows, keys, "relative_path", number).drop("_folder", "_name")
 
 
 def labelled_samples(files: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -156,9 +160,8 @@ def split_class_counts(labelled: DataFrame) -> DataFrame:
 
 def totals(counts: DataFrame) -> DataFrame:
     """``split_class_counts`` with sums per split, per class and overall; every split appears."""
-    empty_splits = local_table(
-        counts.sparkSession, [(split, None, 0) for split in SPLITS], "split STRING, class_name STRING, num_images BIGINT"
-    )
+    fields = "split STRING, class_name STRING, num_images BIGINT"
+    empty_splits = local_table(counts.sparkSession, [(split, None, 0) for split in SPLITS], fields)
     level = F.get(F.lit(["split_class", "split", "class", "total"]), F.grouping_id().cast("int"))
     cube = counts.unionByName(empty_splits).cube("split", "class_name")
     summed = cube.agg(level.alias("level"), F.sum("num_images").alias("num_images"))
@@ -190,7 +193,7 @@ def nested_summary(counts: DataFrame) -> DataFrame:
 
 def _by_class(counts: DataFrame) -> DataFrame:
     """One row per class with a count column per split and their ``class_total``."""
-    per_split = (F.sum(F.when(F.col("split") == split, F.col("num_images")).otherwise(0)).alias(split) for split in SPLITS)
+    per_split = (F.expr(f"sum(if(split = '{split}', num_images, 0)) AS {split}") for split in SPLITS)
     return counts.groupBy("class_name").agg(F.sum("num_images").alias("class_total"), *per_split)
 
 

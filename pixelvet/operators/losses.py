@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelvet.operators.groups import Groups
 from pixelvet.operators.layout import DEFAULT_BATCH_SIZE, batch_index
-from pixelvet.operators.ordering import index_block, with_running
 
 
 def weighted_losses(
@@ -34,15 +35,15 @@ def weighted_losses(
     )
 
 
-def running_metrics(scored: DataFrame, keys: Sequence[str], batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def running_metrics(scored: DataFrame, groups: Groups, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The mean loss and accuracy of each group after each of its non-empty batches."""
-    batches = scored.groupBy(*keys, batch_index("sample_index", batch_size)).agg(
+    batches = scored.groupBy(*groups.keys, batch_index("sample_index", batch_size)).agg(
         F.expr("count(*) AS n"), F.expr("sum(loss) AS loss"), F.expr("count_if(is_correct) AS hits")
     )
     earlier = {f"earlier_{name}": F.col(name) for name in ("n", "loss", "hits")}
-    summed = with_running(batches, keys, ["batch_index"], index_block("batch_index"), sum_before=earlier)
+    summed = replace(groups, identity="batch_index").with_running(batches, sum_before=earlier)
     return summed.selectExpr(
-        *keys,
+        *groups.keys,
         "batch_index",
         "n AS batch_size",
         "earlier_n + n AS samples_seen",

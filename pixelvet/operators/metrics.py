@@ -8,13 +8,16 @@ denominator is 0.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelvet.functions.numbers import finite_or_null, ratio
-from pixelvet.functions.scores import class_name
+from pixelvet.functions.numbers import finite_or_null, is_finite_vector, ratio
+from pixelvet.functions.scores import argmax, class_name
 from pixelvet.operators.auc import macro_auc
+from pixelvet.operators.groups import Groups, by_size
+from pixelvet.operators.outputs import count_samples, has_label, per_pass
 
 # The metrics of a pass, in the order in which reports list them.
 METRICS = (
@@ -47,6 +50,17 @@ def confusion_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def pass_cells(outputs: DataFrame, num_classes: int, stray_labels: bool = False) -> DataFrame:
+    """The ``confusion_cells`` of every pass, without losses, straight from raw outputs.
+
+    With ``stray_labels`` the rows whose label names no class are counted too.
+    """
+    is_labelled = F.isnotnull("true_index") if stray_labels else has_label(num_classes)
+    rows = outputs.where(is_labelled & is_finite_vector("logits", num_classes))
+    cells = count_samples(rows, true_index=F.col("true_index"), predicted_index=argmax("logits"))
+    return cells.drop("copies").withColumn("loss_sum", F.lit(None).cast("double"))
+
+
 def _each_class(num_classes: int, name: str) -> Column:
     return F.expr(f"explode(sequence(0, {num_classes - 1})) AS {name}")
 
@@ -157,12 +171,23 @@ def count_metrics(cells: DataFrame, keys: Sequence[str], num_classes: int) -> Da
     return class_rates(cells, keys, num_classes).groupBy(*keys).agg(*map(F.expr, metrics))
 
 
-def all_metrics(scored: DataFrame, keys: Sequence[str], num_classes: int, identity: str) -> DataFrame:
-    """All of ``METRICS`` per group; ``identity`` is a column that tells a group's rows apart."""
+def group_metrics(scored: DataFrame, groups: Groups, num_classes: int) -> DataFrame:
+    """All of ``METRICS`` for groups of one size class."""
+    keys = list(groups.keys)
     counted = count_metrics(confusion_cells(scored, keys), keys, num_classes)
     # Both sides hold the same groups. An inner join would push a null filter into only one of them,
     # and they could then no longer share the scan and the shuffle behind ``scored``.
-    return counted.join(macro_auc(scored, keys, identity), list(keys), "full").select(*keys, *METRICS)
+    return counted.join(macro_auc(scored, groups), keys, "full").select(*keys, *METRICS)
+
+
+def all_metrics(scored: DataFrame, keys: Sequence[str], num_classes: int, identity: str) -> DataFrame:
+    """All of ``METRICS`` per group; ``identity`` is a column that tells a group's rows apart."""
+    return by_size(scored, keys, identity, lambda rows, groups: group_metrics(groups.gather(rows), groups, num_classes))
+
+
+def pass_metrics(outputs: DataFrame, num_classes: int) -> DataFrame:
+    """All of ``METRICS`` for every pass, straight from raw outputs."""
+    return per_pass(outputs, num_classes, partial(group_metrics, num_classes=num_classes))
 
 
 def judge_predictions(

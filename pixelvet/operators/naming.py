@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.joins import lookup
-from pixelvet.operators.ordering import with_position
 from pixelvet.runtime import pin
 
 _STEM = r"regexp_extract(file_name, r'(?s)^(.*)\.', 1)"
@@ -55,9 +55,12 @@ def with_destination_name(files: DataFrame, folder: Sequence[str]) -> DataFrame:
     ``files`` has a unique ``relative_path`` and a ``file_name`` with an extension.
     """
     name = [*folder, "file_name"]
-    counts = pin(files.groupBy(*name).agg(F.count("*").alias("n")))
-    placed = with_position(files, name, ["relative_path"], "_place")
-    judged = lookup(placed, _names_given_away(counts, folder), name, ["relative_path"], "left")
+    given_away = _names_given_away(pin(files.groupBy(*name).agg(F.count("*").alias("n"))), folder)
+
+    def queue_up(namesakes: DataFrame, names: Groups) -> DataFrame:
+        return names.with_position(names.attach(namesakes, given_away, "left"), ["relative_path"], "_place")
+
+    judged = by_size(files, name, "relative_path", queue_up)
     suffix = "_place + int(gone IS TRUE)"
     destination = f"if({suffix} = 0, file_name, concat({_STEM}, '_', string({suffix}), {_ENDING}))"
     return judged.select(*files.columns, F.expr(destination).alias("destination_name"))

@@ -8,16 +8,14 @@ totals, one row per block, meet in one place. Group keys must not be null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelvet.operators.joins import lookup
 from pixelvet.runtime import pin
 
-# The longest stretch of one series that a task processes in one piece.
-BLOCK_ROWS = 8_192
+# The most rows of one group that a task processes in one piece.
+BLOCK_ROWS = 65_536
 _RANDOM_BLOCK_BITS = 12
 
 NamedColumns = Mapping[str, Column]
@@ -104,43 +102,3 @@ def with_random_position(
 def index_block(index: str) -> Column:
     """The block of a row along a whole-number ``index`` that is unique within its group."""
     return F.expr(f"{index} DIV {BLOCK_ROWS}")
-
-
-@dataclass(frozen=True)
-class Series:
-    """Groups of rows along a whole-number index that is unique within its group, like a log's lines.
-
-    If no group is longer than a block, all steps share one shuffle and plain windows. Otherwise
-    each step works block by block.
-    """
-
-    keys: Sequence[str]
-    index: str
-    is_long: bool
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], index: str) -> Series:
-        """Find out from the key columns alone whether any group, repeated rows included, outgrows a block."""
-        longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        return cls(keys, index, is_long=(longest or 0) > BLOCK_ROWS)
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """One copy of each row; rows with the same keys and index are taken to be equal."""
-        gathered = rows if self.is_long else rows.repartition(*self.keys)
-        return gathered.dropDuplicates([*self.keys, self.index])
-
-    def running(self, rows: DataFrame, **totals: NamedColumns) -> DataFrame:
-        """``with_running`` along the index."""
-        if not self.is_long:
-            return with_running(rows, self.keys, [self.index], None, **totals)
-        return with_running(pin(rows), self.keys, [self.index], index_block(self.index), **totals)
-
-    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add the struct ``previous`` with these columns of the row before; null on a group's first row."""
-        return self.running(rows, max_before={"previous": F.struct(self.index, *columns)})
-
-    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Inner-join a table that has one row per group."""
-        if not self.is_long:
-            return rows.join(table, list(self.keys))
-        return lookup(rows, table, self.keys, [self.index])

@@ -58,7 +58,8 @@ def architecture() -> Column:
 def run_name() -> Column:
     """The standard ``run_name``, made of experiment, model, input size and seed; null if one is missing."""
     experiment, model = (F.translate(F.lower(name), " ", "_") for name in ("experiment_name", "model_name"))
-    return F.concat(experiment, F.lit("_"), model, F.expr("concat('_', string(img_size), 'px_seed', string(seed))")).alias("run_name")
+    size_and_seed = F.expr("concat('_', string(img_size), 'px_seed', string(seed))")
+    return F.concat(experiment, F.lit("_"), model, size_and_seed).alias("run_name")
 
 
 def named_runs(settings: DataFrame) -> DataFrame:

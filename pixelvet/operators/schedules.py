@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelvet.operators.history import VALIDATION_FIGURES, History, with_streak
+from pixelvet.operators.history import VALIDATION_FIGURES, History, analyse_last_attempts, with_streak
 from pixelvet.operators.runs import COSINE_SCHEDULERS, PLATEAU_SCHEDULERS
 
 # A plateau ends only when the score exceeds the best times this margin.
@@ -39,17 +39,16 @@ def _with_new_best(history: History) -> DataFrame:
     are positive, one that is no new high never improves. Only the remaining contenders are stepped
     through, chain by chain, with one number of state.
     """
-    series, columns = history.series, history.records.columns
-    compared = series.running(history.records, max_before={"high": F.col("score")}, sum_before={"place": F.lit(1)})
+    runs, columns = history.runs, history.records.columns
+    compared = runs.with_running(history.records, max_before={"high": F.col("score")}, sum_before={"place": F.lit(1)})
     classified = compared.selectExpr(
         *columns,
         "place",
         f"score IS NOT NULL AND (high IS NULL OR score > high * {PLATEAU_MARGIN}D) AS is_sure",
         "score IS NOT NULL AND (high IS NULL OR score > high OR high < 0) AS contends",
     )
-    chained = series.running(classified, max_before={"last_sure": F.expr("if(is_sure, line_no, NULL)")}).selectExpr(
-        *classified.columns, "if(contends AND NOT is_sure, last_sure, line_no) AS chain"
-    )
+    anchored = runs.with_running(classified, max_before={"last_sure": F.expr("if(is_sure, line_no, NULL)")})
+    chained = anchored.selectExpr(*classified.columns, "if(contends AND NOT is_sure, last_sure, line_no) AS chain")
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.nan
@@ -64,7 +63,8 @@ def _with_new_best(history: History) -> DataFrame:
             yield batch.append_column("improved", pa.array(improved))
 
     in_order = chained.repartition("run_id", "chain").sortWithinPartitions("run_id", "line_no")
-    return in_order.mapInArrow(follow, f"{chained.schema.toDDL()}, improved BOOLEAN").select(*columns, "place", "improved")
+    followed = in_order.mapInArrow(follow, f"{chained.schema.toDDL()}, improved BOOLEAN")
+    return followed.select(*columns, "place", "improved")
 
 
 def _rate_after(reductions: str) -> Column:
@@ -78,7 +78,17 @@ def _rate_after(reductions: str) -> Column:
         WHEN learning_rate < 0 AND scheduler_factor > 1 THEN {reductions}
         ELSE 1 END"""
     step = f"(rate, factor) -> if(rate - rate * factor > {MIN_REDUCTION}, rate * factor, rate)"
-    return F.expr(f"aggregate(array_repeat(scheduler_factor, int(least({reductions}, {effective}))), learning_rate, {step})")
+    factors = f"array_repeat(scheduler_factor, int(least({reductions}, {effective})))"
+    return F.expr(f"aggregate({factors}, learning_rate, {step})")
+
+
+def _with_reductions(history: History) -> DataFrame:
+    """Add the counter ``bad_epochs``, whether a reduction is ``due``, and how many were ``due_before``."""
+    bad_epochs = "int(epochs_without_improvement % (greatest(scheduler_patience, 0) + 1L))"
+    due = f"int(scheduler_patience < 0 OR (NOT improved AND {bad_epochs} = 0))"
+    streaks = with_streak(_with_new_best(history), history.runs)
+    counters = streaks.selectExpr("*", f"{bad_epochs} AS bad_epochs", f"{due} AS due")
+    return history.runs.with_running(counters, sum_before={"due_before": F.col("due")})
 
 
 def plateau_rates(lines: DataFrame, settings: DataFrame) -> DataFrame:
@@ -87,14 +97,9 @@ def plateau_rates(lines: DataFrame, settings: DataFrame) -> DataFrame:
     A reduction is due whenever the count of ``bad_epochs`` exceeds the patience, which resets the count.
     """
     numbers = ["learning_rate", "scheduler_factor", "scheduler_patience"]
-    rules = settings.where(F.lower("scheduler").isin(*PLATEAU_SCHEDULERS)).dropna(subset=numbers)
-    history = History.of_lines(lines, VALIDATION_FIGURES).last_attempts()
-    history = history.monitored(rules.select("run_id", "monitor_metric", *numbers))
-    bad_epochs = "int(epochs_without_improvement % (greatest(scheduler_patience, 0) + 1L))"
-    counters = with_streak(_with_new_best(history), history.series).selectExpr(
-        "*", f"{bad_epochs} AS bad_epochs", f"int(scheduler_patience < 0 OR (NOT improved AND {bad_epochs} = 0)) AS due"
-    )
-    rates = history.series.running(counters, sum_before={"due_before": F.col("due")}).withColumns(
-        {"rate_used": _rate_after("due_before"), "rate_after": _rate_after("(due_before + due)")}
-    )
-    return rates.selectExpr("run_id", "epoch", "rate_used", "rate_after", "rate_after < rate_used AS reduced", "bad_epochs")
+    reducing = settings.where(F.lower("scheduler").isin(*PLATEAU_SCHEDULERS)).dropna(subset=numbers)
+    rules = reducing.select("run_id", "monitor_metric", *numbers)
+    counted = analyse_last_attempts(lines, VALIDATION_FIGURES, lambda past: _with_reductions(past.monitored(rules)))
+    rates = {"rate_used": _rate_after("due_before"), "rate_after": _rate_after("(due_before + due)")}
+    reduced = "rate_after < rate_used AS reduced"
+    return counted.withColumns(rates).selectExpr("run_id", "epoch", *rates, reduced, "bad_epochs")

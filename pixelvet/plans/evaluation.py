@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.jobs import reports
 from pixelvet.operators import auc, balance, comparison, errors, losses, metrics, outputs
+from pixelvet.operators.groups import GroupWork
 from pixelvet.operators.outputs import PASS, SAMPLE
 from pixelvet.runtime import scratch_path
 from pixelvet.sources.sheets import reported_results
@@ -16,12 +17,16 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_outputs")
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outputs.scored_outputs(_outputs(spark, data_dir), NUM_CLASSES)
+def _per_pass(spark: SparkSession, data_dir: str, work: GroupWork) -> DataFrame:
+    return outputs.per_pass(_outputs(spark, data_dir), NUM_CLASSES, work)
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outputs.verdicts(_outputs(spark, data_dir), NUM_CLASSES)
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion_cells(_scored(spark, data_dir), PASS)
+    return metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES)
 
 
 def output_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,35 +65,35 @@ def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, accuracy, macro and weighted rates and exact AUC of every pass."""
-    return metrics.all_metrics(_scored(spark, data_dir), PASS, NUM_CLASSES, "sample_index")
+    return metrics.pass_metrics(_outputs(spark, data_dir), NUM_CLASSES)
 
 
 def metrics_with_stray_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every pass when labels outside the model's classes are kept in."""
-    labelled = outputs.distinct_outputs(_outputs(spark, data_dir).where("true_index IS NOT NULL"), NUM_CLASSES)
-    cells = metrics.confusion_cells(outputs.with_predictions(labelled, NUM_CLASSES), PASS)
+    cells = metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES, stray_labels=True)
     return metrics.stray_label_metrics(cells, PASS, NUM_CLASSES)
 
 
 def auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of every class against the rest, in every pass."""
-    return auc.class_auc(_scored(spark, data_dir), PASS, "sample_index")
+    return _per_pass(spark, data_dir, auc.class_auc)
 
 
 def auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pass's macro AUC estimated from histograms, within a guaranteed error."""
-    return auc.estimated_macro_auc(_scored(spark, data_dir), PASS, "sample_index")
+    """Every pass's macro AUC, for large passes estimated from histograms within a guaranteed error."""
+    return _per_pass(spark, data_dir, auc.estimated_macro_auc)
 
 
 def class_weighted_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass's plain loss, class-weighted loss and the batch-wise weighted loss that training reports."""
-    weights = balance.class_weights(read_table(spark, data_dir, "split_files"), read_classes(spark, data_dir))
-    return losses.weighted_losses(_scored(spark, data_dir), PASS, [row.weight for row in weights.collect()])
+    classes = balance.class_weights(read_table(spark, data_dir, "split_files"), read_classes(spark, data_dir))
+    weights = [row.weight for row in classes.collect()]
+    return _per_pass(spark, data_dir, lambda scored, _: losses.weighted_losses(scored, PASS, weights))
 
 
 def running_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running loss and accuracy of every pass after each batch."""
-    return losses.running_metrics(_scored(spark, data_dir), PASS)
+    return _per_pass(spark, data_dir, losses.running_metrics)
 
 
 def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wrong prediction, ranked in its pass from the most confident down."""
-    ranked = outputs.with_labels(errors.ranked_errors(_scored(spark, data_dir)), read_classes(spark, data_dir))
+    ranked = outputs.with_labels(_per_pass(spark, data_dir, errors.ranked_errors), read_classes(spark, data_dir))
     return ranked.select(*SAMPLE, "file_id", "true_label", "predicted_label", "confidence", "error_rank")
 
 
@@ -112,12 +117,12 @@ def most_confused_pairs(spark: SparkSession, data_dir: str, limit: int = 5) -> D
 def misclassified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image files behind validation and test errors, over all runs."""
     files = read_table(spark, data_dir, "split_files")
-    return errors.misclassified_files(_scored(spark, data_dir), files, read_classes(spark, data_dir))
+    return errors.misclassified_files(_verdicts(spark, data_dir), files, read_classes(spark, data_dir))
 
 
 def leakage_effect_on_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far copies of train images inflate each validation and test accuracy."""
-    return errors.leakage_effect(_scored(spark, data_dir), read_table(spark, data_dir, "split_files"))
+    return errors.leakage_effect(_verdicts(spark, data_dir), read_table(spark, data_dir, "split_files"))
 
 
 def per_class_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,9 +97,9 @@ FROM grid LEFT JOIN scored USING ({PASS}, true_index, predicted_index)
 JOIN class_labels t ON t.class_index = true_index JOIN class_labels p ON p.class_index = predicted_index
 GROUP BY ALL"""
 
+_SHARES = (f"sum(n) FILTER (predicted_index = {index}) / greatest(sum(n), 1) AS pred_{index}" for index in range(7))
 CONFUSION_SHARES = f"""
-SELECT {PASS}, true_index, 'true_' || true_label AS row_label, sum(n)::BIGINT AS support,
-       {", ".join(f"sum(n) FILTER (predicted_index = {index}) / greatest(sum(n), 1) AS pred_{index}" for index in range(7))}
+SELECT {PASS}, true_index, 'true_' || true_label AS row_label, sum(n)::BIGINT AS support, {", ".join(_SHARES)}
 FROM ({CONFUSION_MATRIX}) GROUP BY ALL"""
 
 CLASS_RATES = f"WITH {SCORED} FROM rates"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.jobs import reports
@@ -47,8 +49,8 @@ def training_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every logged run would have stopped under the default rule on validation macro F1."""
-    last_attempts = history.History.of_lines(_lines(spark, data_dir), ["val_f1_macro"]).last_attempts()
-    return history.replay_early_stopping(last_attempts, "val_f1_macro").selectExpr(
+    replay = partial(history.replay_early_stopping, score="val_f1_macro")
+    return history.analyse_last_attempts(_lines(spark, data_dir), ["val_f1_macro"], replay).selectExpr(
         "run_id", "epoch", "val_f1_macro AS score", "improved", "best_score", "epochs_without_improvement", "status"
     )
 

@@ -20,23 +20,37 @@ def is_table(source: str) -> bool:
     return str(source).rstrip("/").endswith(".parquet")
 
 
+def _stored_at(spark: SparkSession, source: str) -> str:
+    """The table or the tree itself, where ``source`` may also be the output of a job that wrote one."""
+    if not is_table(source) and (release := next(complete_releases(spark, source), None)):
+        for folder in _FOLDER_OF_LAYOUT.values():
+            if (release / folder).exists():
+                return (release / folder).path
+    return str(source)
+
+
 def open_collection(spark: SparkSession, source: str) -> DataFrame:
     """``file_id``, ``relative_path`` and ``content`` of every file in a collection.
 
     ``source`` is a Parquet table of files, a folder tree, the output of a job that wrote either, or
     a single file. Files without an id get one derived from their path.
     """
-    path_id = F.xxhash64("relative_path")
-    if is_table(source):
-        table = spark.read.schema(_FIELDS).parquet(str(source))
-        return table.select(F.coalesce("file_id", path_id).alias("file_id"), "relative_path", "content")
-    release = next(complete_releases(spark, source), None)
-    if release:
-        for folder in _FOLDER_OF_LAYOUT.values():
-            if (release / folder).exists():
-                return open_collection(spark, (release / folder).path)
-    tree = folders.read_path(spark, source)
-    return tree.select(path_id.alias("file_id"), "relative_path", "content")
+    stored, path_id = _stored_at(spark, source), F.xxhash64("relative_path")
+    if is_table(stored):
+        return spark.read.schema(_FIELDS).parquet(stored).withColumn("file_id", F.coalesce("file_id", path_id))
+    return folders.read_path(spark, stored).select(path_id.alias("file_id"), "relative_path", "content")
+
+
+def with_content(listing: DataFrame, source: str) -> DataFrame:
+    """Add the ``content`` of the files of a collection that ``listing`` names by ``relative_path``.
+
+    A tree's files are read by the tasks that hold their rows, so no bytes are shuffled. A table is joined.
+    """
+    spark = listing.sparkSession
+    stored = _stored_at(spark, source)
+    if is_table(stored):
+        return listing.join(open_collection(spark, stored).drop("file_id"), "relative_path")
+    return folders.read_listed(listing, stored)
 
 
 def write_collection(files: DataFrame, release: str, layout: str = "table", by_class: bool = False) -> str:

@@ -59,8 +59,9 @@ class RunSettings:
     momentum: float = _setting("DOUBLE", 0.9)
 
 
+# For each setting: its name, type and default, and the keys to look under, in order.
 _RULES = [
-    (field.name, field.metadata["type"], field.default, [key.rpartition(".") for key in (field.name, *field.metadata["fallbacks"])])
+    (field.name, field.metadata["type"], field.default, (field.name, *field.metadata["fallbacks"]))
     for field in dataclasses.fields(RunSettings)
 ]
 
@@ -104,7 +105,8 @@ def resolve(document: Mapping) -> dict[str, Any]:
     resolved = {}
     for name, sql_type, default, places in _RULES:
         resolved[name] = default
-        for section_name, _, key in places:
+        for place in places:
+            section_name, _, key = place.rpartition(".")
             section = document.get(section_name) if section_name else document
             if isinstance(section, dict) and key in section:
                 resolved[name] = _convert(section[key], sql_type)

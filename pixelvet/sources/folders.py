@@ -55,7 +55,7 @@ def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
 
 def _deal(entries: DataFrame, count: int, per_task: int) -> DataFrame:
     cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(min(cores, count), min(count // per_task, _MAX_TASKS)), "relative_path")
+    return entries.repartition(max(1, min(cores, count), min(count // per_task, _MAX_TASKS)), "relative_path")
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -100,31 +100,37 @@ def _file_content(root: str) -> Column:
     return read_files("relative_path")
 
 
-def _read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """Deal listed files evenly over tasks, however they are spread over folders, and add ``content``."""
-    count = listing.count()
-    if not count:
-        raise FileNotFoundError(f"No matching file below {root}.")
-    return _deal(listing, count, _FILES_PER_TASK).withColumn("content", _file_content(root))
-
-
 def is_file(path: str) -> bool:
     """Whether ``path`` names a single file."""
     system, plain = _resolve(str(path))
     return system.get_file_info(plain).is_file
 
 
+def read_listed(listing: DataFrame, path: str) -> DataFrame:
+    """Add the ``content`` of listed files below a folder, or of the one file at ``path``.
+
+    The files are dealt evenly over tasks, however they are spread over folders.
+    """
+    root = posixpath.dirname(str(path)) if is_file(path) else path
+    return _deal(listing, listing.count(), _FILES_PER_TASK).withColumn("content", _file_content(root))
+
+
+def _require_files(listing: DataFrame, root: str) -> DataFrame:
+    if listing.isEmpty():
+        raise FileNotFoundError(f"No matching file below {root}.")
+    return listing
+
+
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """``relative_path`` and ``content`` of every file below a folder, or of one file under its own name."""
     if is_file(path):
-        folder, name = posixpath.split(str(path))
-        return _read_listed(local_table(spark, [(name,)], "relative_path STRING"), folder)
-    return _read_listed(list_files(spark, path), path)
+        return read_listed(local_table(spark, [(posixpath.basename(str(path)),)], "relative_path STRING"), path)
+    return read_listed(_require_files(list_files(spark, path), path), path)
 
 
 def scan_folder(spark: SparkSession, root: str, extensions: Iterable[str] | None = None) -> DataFrame:
     """``relative_path`` and ``content`` of the files below ``root`` that have a requested extension."""
-    return _read_listed(list_files(spark, root).where(paths.has_extension(extensions)), root)
+    return read_listed(_require_files(list_files(spark, root).where(paths.has_extension(extensions)), root), root)
 
 
 def write_folder(files: DataFrame, root: str) -> None:

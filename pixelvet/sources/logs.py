@@ -17,6 +17,12 @@ FIGURES = ("epoch_time_seconds", *(f"{split}_{metric}" for split in ("train", "v
 _COUNT_TYPES = {"num_classes": "int", "num_samples": "bigint"}
 
 
+def _typed(figure: str) -> Column:
+    count_type = _COUNT_TYPES.get(figure.partition("_")[2])
+    value = whole_or_null(F.col(figure), count_type) if count_type else finite_or_null(F.col(figure))
+    return value.alias(figure)
+
+
 def parse_lines(lines: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:
     """Add ``epoch`` and the requested ``figures`` from ``line_text``; other keys are skipped unparsed.
 
@@ -26,11 +32,7 @@ def parse_lines(lines: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame
     fields = ", ".join(["epoch INT", *(f"{name} DOUBLE" for name in figures)])
     # Through a generator the line is parsed once, even when a later filter tests the result.
     parsed = lines.select("*", F.inline(F.array(from_whole_json("line_text", fields))))
-    typed = []
-    for name in figures:
-        count_type = _COUNT_TYPES.get(name.partition("_")[2])
-        typed.append((whole_or_null(F.col(name), count_type) if count_type else finite_or_null(F.col(name))).alias(name))
-    return parsed.select(*lines.columns, "epoch", *typed)
+    return parsed.select(*lines.columns, "epoch", *map(_typed, figures))
 
 
 def rejection_reason() -> Column:

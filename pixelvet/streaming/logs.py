@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelvet.operators.history import DEFAULT_PATIENCE, History, line_series, run_standings
+from pixelvet.operators.history import DEFAULT_PATIENCE, analyse_parsed, run_standings
 from pixelvet.operators.joins import broadcast_if_small
 from pixelvet.runtime import pin
 from pixelvet.sources import logs
@@ -57,7 +57,7 @@ def standings(lines: DataFrame, output: str, patience: int = DEFAULT_PATIENCE) -
         # Runs in progress have nearby ids, so their range lets the scan skip the files of long-finished runs.
         nearby = records.read().where(F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first()))
         touched = pin(nearby.join(broadcast_if_small(arrived.select("run_id").distinct()), "run_id", "left_semi"))
-        current = run_standings(History.of_parsed(touched, line_series(touched)), patience)
+        current = analyse_parsed(touched, lambda history: run_standings(history, patience))
         table.upsert(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     parsed = logs.parse_lines(lines, ["val_f1_macro"]).where("epoch IS NOT NULL")

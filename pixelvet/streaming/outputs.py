@@ -12,15 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelvet.functions.numbers import is_finite_vector
-from pixelvet.operators.outputs import PASS, SAMPLE, has_label, with_predictions
+from pixelvet.operators.outputs import PASS, SAMPLE, usable, with_predictions
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.streaming.live import LiveResult
 
 
 def _new_predictions(outputs: DataFrame, num_classes: int, *columns: str) -> DataFrame:
-    usable = outputs.where(has_label(num_classes) & is_finite_vector("logits", num_classes))
-    return with_predictions(usable, num_classes).select(*SAMPLE, *columns).dropDuplicates(list(SAMPLE))
+    predictions = with_predictions(usable(outputs, num_classes), num_classes)
+    return predictions.select(*SAMPLE, *columns).dropDuplicates(list(SAMPLE))
 
 
 def _upserted(totals: DataFrame, output: str, keys: Sequence[str], count: str) -> LiveResult:

@@ -4,14 +4,16 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from pixelvet.imaging import arrays
+from pixelvet.imaging import arrays, transforms
 from pixelvet.learning import shards
 from pixelvet.operators import joins, leakage, ordering
 from pixelvet.runtime import build_session
 from pixelvet.sources import checkpoints
 from tests.support.awkward import build_project
 
-settings.register_profile("suite", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "suite", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("suite")
 
 
@@ -51,9 +53,28 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
     monkeypatch.setattr(shards, "_MIN_SHARD_BYTES", 3_000)
     monkeypatch.setattr(shards, "_MIN_SHARD_ROWS", 1)
+    monkeypatch.setattr(transforms, "_OUTPUTS_PER_BAND", 5)
     monkeypatch.setattr(arrays, "_MAX_BATCH_BYTES", 500)
 
 
+@pytest.fixture(params=["small groups", "large groups"])
+def either_route(request):
+    """Runs a test once under the real size limits and once under tiny ones."""
+    if request.param == "large groups":
+        request.getfixturevalue("tiny_limits")
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Plain shuffle joins whose partitions are not merged, so that their sizes can be observed."""
+    overrides = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    yield
+    for name in overrides:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def awkward_dir(awkward_tables, tiny_limits):
     """A folder of small, dirty and skewed tables, to be run under tiny limits."""

@@ -104,7 +104,9 @@ class _Builder:
 
     def in_folders(self, folders, count):
         chosen = [*folders, *self.random.choices(folders, [len(folders) / 2] + [1] * (len(folders) - 1), k=count)]
-        return [f"{folder}/u{self.random.choice('/ .-')}{n}/{self.random.choice(_NAMES)}" for n, folder in enumerate(chosen)]
+        return [
+            f"{folder}/u{self.random.choice('/ .-')}{n}/{self.random.choice(_NAMES)}" for n, folder in enumerate(chosen)
+        ]
 
     def vector(self, length, peak=None):
         values = (self.numbers.integers(-512, 512, length) / 256).tolist()
@@ -176,7 +178,9 @@ class _Builder:
                 score += self.random.choice([0, 0.00002, 0.00002, -0.00001, -0.01, 0.01 * (line < 100)])
                 record = {"epoch": epoch, "epoch_time_seconds": self.random.choice([1.25, 3, None])}
                 for name in ("val_f1_macro", "val_loss", "train_f1_macro"):
-                    record[name] = self.random.choices([score, math.nan, -math.inf, "0.9", [1], True], [40, *[1] * 5])[0]
+                    record[name] = self.random.choices(
+                        [score, math.nan, -math.inf, "0.9", [1], True], [40, *[1] * 5]
+                    )[0]
                 text = self.random.choice(_NON_RECORDS) if self.random.random() < 0.12 else json.dumps(record)
                 rows.append((run, 3 * line - 20, text, self.moment()))
         return self.with_repeats(rows)

@@ -110,7 +110,9 @@ def resize(image, size, kernel=linear_kernel):
     """The image resized one output line at a time, in 0..1."""
     for _ in range(2):
         step = len(image) / size
-        weights = ([kernel((j + 0.5 - (i + 0.5) * step) / max(step, 1)) for j in range(len(image))] for i in range(size))
+        weights = (
+            [kernel((j + 0.5 - (i + 0.5) * step) / max(step, 1)) for j in range(len(image))] for i in range(size)
+        )
         image = np.array([np.average(image, axis=0, weights=line) for line in weights]).swapaxes(0, 1)
     return image / 255
 

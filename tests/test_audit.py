@@ -78,14 +78,17 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     estimates = curation.approx_unique_contents(spark, data_dir).collect()
     assert {name: files for name, files, _ in estimates} == {name: len(found) for name, found in contents.items()}
     for name, files, estimate in estimates:
-        assert 1 <= estimate <= files and estimate == pytest.approx(len(set(contents[name])), rel=0.05, abs=2)
+        assert 1 <= estimate <= files
+        assert estimate == pytest.approx(len(set(contents[name])), rel=0.05, abs=2)
 
 
 def test_audit_publishes_its_three_reports(spark, awkward_tables, tmp_path):
     duplicates = audit_collection(spark, table_path(awkward_tables, "raw_files"), tmp_path)
     release = Path(latest_release(spark, tmp_path))
     [summary] = json_rows(release / "summary")
-    assert [row["relative_path"] for row in csv_rows(release / "duplicates")] == [row[3] for row in sorted(duplicates.collect())]
+    assert [row["relative_path"] for row in csv_rows(release / "duplicates")] == [
+        row[3] for row in sorted(duplicates.collect())
+    ]
     assert summary["duplicate_files_including_references"] == duplicates.count()
     assert summary["corrupted_or_unreadable_images"] == len(csv_rows(release / "corrupted")) > 0
 
@@ -104,7 +107,9 @@ def test_audit_of_a_clean_folder_still_writes_headers(spark, tmp_path):
 
 def test_real_files_survive_a_round_trip_whatever_their_names(spark, tmp_path):
     files = [{"relative_path": name, "content": b"" if "empty" in name else name.encode()} for name in ODD_NAMES]
-    write_folder(local_table(spark, map(dict.values, files), "relative_path STRING, content BINARY"), f"file:{tmp_path}")
+    write_folder(
+        local_table(spark, map(dict.values, files), "relative_path STRING, content BINARY"), f"file:{tmp_path}"
+    )
     assert all((tmp_path / row["relative_path"]).read_bytes() == row["content"] for row in files)
     (tmp_path / "deep/loop").symlink_to(tmp_path)
     expected = (facts(row) | {"sha256": sha256(row["content"]).hexdigest()} for row in files[:4])
@@ -145,7 +150,9 @@ def test_manifest_loads_can_be_repeated_reordered_and_interrupted(spark, tmp_pat
         manifest.add_deliveries(deliveries)
     failing = load((6, "c.png", b"c", 3), (7, "d.png", b"d", 3)).repartition(2)
     with pytest.raises(Exception, match="transfer broke"):
-        manifest.add_deliveries(failing.withColumn("sent_at", F.expr("if(delivery_id = 6, sent_at, raise_error('transfer broke'))")))
+        manifest.add_deliveries(
+            failing.withColumn("sent_at", F.expr("if(delivery_id = 6, sent_at, raise_error('transfer broke'))"))
+        )
     assert sorted(manifest.read().collect()) == [
         ("inbox", "a.png", sha256(b"raw").hexdigest(), 2, False),
         ("inbox", "b.png", sha256(b"second").hexdigest(), 1, True),

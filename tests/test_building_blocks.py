@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelvet.functions import numbers, paths, scores, text
+from pixelvet.operators import groups
 from pixelvet.operators.joins import broadcast_if_small, lookup
 from pixelvet.operators.ordering import with_position, with_running
 from pixelvet.runtime import collect_bounded, local_table, shared_folder
@@ -21,7 +22,9 @@ from pixelvet.sources.reports import read_csv, write_csv
 from tests.support.compare import assert_same, csv_rows, rows_of
 
 _RANDOM = random.Random(1)
-SKEWED = [(_RANDOM.choice(["hot", "hot", "warm", f"cold{n}"]), n, _RANDOM.choice([None, *range(50)])) for n in range(300)]
+SKEWED = [
+    (_RANDOM.choice(["hot", "hot", "warm", f"cold{n}"]), n, _RANDOM.choice([None, *range(50)])) for n in range(300)
+]
 
 
 @pytest.fixture
@@ -29,17 +32,6 @@ def skewed(spark):
     return local_table(spark, _RANDOM.sample(SKEWED, len(SKEWED)), "key STRING, id BIGINT, value BIGINT")
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """Plain shuffle joins whose partitions are not merged, so that their sizes can be observed."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_positions_run_through_groups_that_span_partitions(skewed):
     expected = {
         row[1]: place
@@ -54,7 +46,9 @@ def test_running_totals_do_not_depend_on_the_blocks(skewed, block_rows):
     def totals(key, own):
         known = [(other, value) for group, other, value in SKEWED if group == key and value is not None]
         earlier = [value for other, value in known if other < own]
-        return {"sum": sum(earlier), "max": max(earlier, default=None), "all": sum(v for _, v in known) if known else None}
+        return {
+            "sum": sum(earlier), "max": max(earlier, default=None), "all": sum(v for _, v in known) if known else None
+        }
 
     block, value = block_rows and F.expr(f"id DIV {block_rows}"), F.col("value")
     summed = with_running(
@@ -63,24 +57,49 @@ def test_running_totals_do_not_depend_on_the_blocks(skewed, block_rows):
     assert_same(summed.drop("key", "value"), ({"id": own, **totals(key, own)} for key, own, _ in SKEWED))
 
 
+def number_and_sum(rows, keys):
+    summed = keys.with_running(rows, sum_before={"sum": F.col("value")})
+    return keys.with_position(summed, [F.desc("id")], "place").withColumn("is_large", F.lit(keys.are_large))
+
+
+@pytest.mark.parametrize("max_listed", [1, 2], ids=["too many to list", "listed"])
+def test_only_large_groups_change_route_and_no_result_changes(skewed, request, monkeypatch, max_listed):
+    expected = rows_of(groups.by_size(skewed, ["key"], "id", number_and_sum))
+    assert not any(row["is_large"] for row in expected)
+
+    request.getfixturevalue("tiny_limits")
+    monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", max_listed)
+    rerouted = (row | {"is_large": max_listed == 1 or row["key"] in ("hot", "warm")} for row in expected)
+    assert_same(groups.by_size(skewed, ["key"], "id", number_and_sum), rerouted)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_returns_what_a_plain_join_returns(spark, skewed, how):
     table = spark.range(0, 50, 2).selectExpr("id AS value", "-id AS negated")
-    assert_same(lookup(skewed, table, ["value"], ["id"], how, rows_per_part=2), rows_of(skewed.join(table, "value", how)))
+    assert_same(
+        lookup(skewed, table, ["value"], ["id"], how, rows_per_part=2), rows_of(skewed.join(table, "value", how))
+    )
 
 
 @pytest.mark.parametrize("hot_key", ["1L", "bigint(NULL)"])
 def test_lookup_deals_a_hot_key_over_all_tasks(spark, fixed_partitions, hot_key):
     rows = spark.range(4_000).selectExpr("id", f"if(id > 0, {hot_key}, 0) AS key")
-    joined = lookup(rows, spark.range(3).selectExpr("id AS key", "id AS found"), ["key"], ["id"], "left", rows_per_part=20)
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("found")).collect()]
-    assert sum(sizes) == 4_000 and max(sizes) < 1_600
+    joined = lookup(
+        rows, spark.range(3).selectExpr("id AS key", "id AS found"), ["key"], ["id"], "left", rows_per_part=20
+    )
+    sizes = [
+        row["count"]
+        for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("found")).collect()
+    ]
+    assert sum(sizes) == 4_000
+    assert max(sizes) < 1_600
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, tiny_limits):
     small, large = spark.range(2), spark.range(3)
     assert broadcast_if_small(large) is large
-    assert broadcast_if_small(small) is not small and broadcast_if_small(small).collect() == small.collect()
+    assert broadcast_if_small(small) is not small
+    assert broadcast_if_small(small).collect() == small.collect()
     with pytest.raises(ValueError, match="at most 2 rows"):
         collect_bounded(large, 2, "rows")
 
@@ -128,7 +147,10 @@ def test_classes_that_would_share_an_export_column_are_told_apart(spark):
 
 
 def test_csv_parsing_agrees_with_the_standard_library(spark):
-    texts = ["".join(_RANDOM.choices(["a", "é ", ",", '"', '""', "\n", "\r\n"], k=_RANDOM.randrange(14))) for _ in range(3_000)]
+    texts = [
+        "".join(_RANDOM.choices(["a", "é ", ",", '"', '""', "\n", "\r\n"], k=_RANDOM.randrange(14)))
+        for _ in range(3_000)
+    ]
     texts.append('"' + 'long ""cell""\n' * 5_000 + '",end')
     cells = F.transform(text.csv_records("text"), text.csv_cells)
     for source, parsed in local_table(spark, zip(texts), "text STRING").select("text", cells).collect():
@@ -141,7 +163,9 @@ def test_json_parsing_agrees_with_the_standard_library(spark):
     lines = [whole]
     for _ in range(3_000):
         start = _RANDOM.randrange(len(whole) + 1)
-        lines.append(whole[:start] + _RANDOM.choice(["", *'{}[]",:0 x']) + whole[start + _RANDOM.choice([0, 1, 5, 99]) :])
+        lines.append(
+            whole[:start] + _RANDOM.choice(["", *'{}[]",:0 x']) + whole[start + _RANDOM.choice([0, 1, 5, 99]) :]
+        )
 
     def epoch_of(line):
         try:

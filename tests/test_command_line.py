@@ -18,7 +18,9 @@ def test_from_raw_folders_to_an_explained_prediction(spark, tmp_path):
         target = tmp_path / "raw" / row["class_name"] / plain.name_of(row)
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(row["content"])
-    (tmp_path / "run.yaml").write_text("model: {name: convnet}\ndata: {image_size: 8}\ntraining: {epochs: 3, learning_rate: 1e-2}\n")
+    (tmp_path / "run.yaml").write_text(
+        "model: {name: convnet}\ndata: {image_size: 8}\ntraining: {epochs: 3, learning_rate: 1e-2}\n"
+    )
 
     def run(command, output):
         cli.main([*command.replace("@", f"{tmp_path}/").split(), "--output", f"{tmp_path}/{output}"])
@@ -34,12 +36,17 @@ def test_from_raw_folders_to_an_explained_prediction(spark, tmp_path):
     assert [split["splits"][name]["num_images"] for name in plain.SPLITS] == [71, 24, 24]
     trained = json.loads((run("train --input @dataset --config @run.yaml", "run") / "test_metrics.json").read_text())
     [judged] = report(run(f"evaluate --input @dataset {model}", "evaluation"), "metrics_json")
-    assert judged["metrics"] == pytest.approx(trained) and trained["accuracy"] > 0.9
+    assert judged["metrics"] == pytest.approx(trained)
+    assert trained["accuracy"] > 0.9
     assert judged["checkpoint_metadata"]["settings"]["img_size"] == 8
     [predicted] = report(run(f"infer --image {picture} {model} --top-k 2", "inference"), "predictions_json")
-    [explained] = report(run(f"explain --input {picture} {model} --layer block1 --target-class 2", "explanation"), "summaries")
+    [explained] = report(
+        run(f"explain --input {picture} {model} --layer block1 --target-class 2", "explanation"), "summaries"
+    )
     assert predicted["predicted_class"] == explained["predicted_class_name"] == "left"
-    assert explained["target_class_name"] == "top" and explained["has_gradcam"] and explained["has_saliency"]
+    assert explained["target_class_name"] == "top"
+    assert explained["has_gradcam"]
+    assert explained["has_saliency"]
 
 
 def test_a_named_query_is_stored_as_parquet(spark, awkward_tables, tmp_path):

@@ -49,18 +49,23 @@ def minimiser(inputs, labels, decay, balanced=False):
 def probabilities_of(rows):
     probabilities = np.array([row.probabilities for row in rows])
     assert [row.predicted_index for row in rows] == probabilities.argmax(axis=1).tolist()
-    assert probabilities.min() >= 0 and probabilities.sum(axis=1) == pytest.approx(1)
+    assert probabilities.min() >= 0
+    assert probabilities.sum(axis=1) == pytest.approx(1)
     return probabilities
 
 
 def test_saved_head_scores_every_usable_row_like_the_optimum(spark, sample_dir, tmp_path):
     features = read_table(spark, sample_dir, "image_features")
-    scored, usable = jobs.train_softmax_head(features, 7, 32, tmp_path).orderBy("image_id").collect(), usable_rows(sample_dir)
+    scored, usable = jobs.train_softmax_head(features, 7, 32, tmp_path).orderBy("image_id").collect(), usable_rows(
+        sample_dir
+    )
     assert [row[:3] for row in scored] == [tuple(row.values())[:3] for row in usable]
     exact = plain.softmax(design(usable) @ minimiser(*part(sample_dir, "train"), 0.0001))
     assert np.abs(probabilities_of(scored) - exact).max() < 0.005
     release = latest_release(spark, tmp_path)
-    assert spark.read.parquet(f"{release}/quarantine").count() == features.select("image_id").distinct().count() - len(usable)
+    assert spark.read.parquet(
+        f"{release}/quarantine"
+    ).count() == features.select("image_id").distinct().count() - len(usable)
 
 
 def test_weighted_head_reaches_the_weighted_optimum(spark, sample_dir):
@@ -74,7 +79,8 @@ def test_weighted_head_reaches_the_weighted_optimum(spark, sample_dir):
 def test_resampled_head_recalls_all_classes(spark, sample_dir):
     scored = sorted(models.resampled_head_train(spark, sample_dir).collect())
     draws, total = {row.class_index: row.class_draws for row in scored}, len(part(sample_dir, "train")[1])
-    assert sum(draws.values()) == total and all(abs(n - total / 7) <= 5 * math.sqrt(total / 7) for n in draws.values())
+    assert sum(draws.values()) == total
+    assert all(abs(n - total / 7) <= 5 * math.sqrt(total / 7) for n in draws.values())
     assert plain.metrics(part(sample_dir, "val", "test")[1], probabilities_of(scored))["recall_macro"] >= 0.65
 
 
@@ -84,7 +90,9 @@ def test_a_class_without_train_rows(spark, awkward_tables):
     for needs_all_classes in (jobs.train_weighted_head, jobs.train_resampled_head, centroids):
         with pytest.raises(ValueError, match="no train sample: 3"):
             needs_all_classes(data)
-    scored = heads.fit_family("naive_bayes", data.part("train"), data.train_counts, 32).score(data.part("train")).collect()
+    scored = heads.fit_family(
+        "naive_bayes", data.part("train"), data.train_counts, 32
+    ).score(data.part("train")).collect()
     assert not probabilities_of(scored)[:, 3].any()
     assert np.mean([row.predicted_index == row.class_index for row in scored]) > 0.8
 
@@ -92,19 +100,26 @@ def test_a_class_without_train_rows(spark, awkward_tables):
 def test_every_family_beats_guessing_the_commonest_class(spark, sample_dir):
     rows = rows_of(models.model_family_comparison(spark, sample_dir).orderBy(F.desc("f1_macro"), "model"))
     support = np.bincount(part(sample_dir, "test")[1])
-    assert [row["model_rank"] for row in rows] == [1, 2, 3, 4] and {row["model"] for row in rows} == set(heads.FAMILIES)
+    assert [row["model_rank"] for row in rows] == [1, 2, 3, 4]
+    assert {row["model"] for row in rows} == set(heads.FAMILIES)
     for row in rows:
         truths, guesses = np.divmod(np.repeat(range(49), row["confusion"]), 7)
         from_confusion = plain.metrics(truths, np.eye(7)[guesses])
         assert np.bincount(truths).tolist() == support.tolist()
-        assert all(row[name] == pytest.approx(from_confusion[name]) for name in from_confusion.keys() & row.keys() - {"auc_macro_ovr"})
-        assert row["accuracy"] >= support.max() / support.sum() + 0.1 and row["auc_macro_ovr"] > 0.75
+        assert all(
+            row[name] == pytest.approx(from_confusion[name])
+            for name in from_confusion.keys() & row.keys() - {"auc_macro_ovr"}
+        )
+        assert row["accuracy"] >= support.max() / support.sum() + 0.1
+        assert row["auc_macro_ovr"] > 0.75
 
 
 def test_grid_selection_tests_only_the_saved_winner(spark, sample_dir, tmp_path):
     data = jobs.FeatureSet.of(read_table(spark, sample_dir, "image_features"), 7, 32)
     rows, (val, truths) = jobs.select_by_validation(data, tmp_path).collect(), part(sample_dir, "val")
-    assert [row[:3] for row in rows] == [(1, 1e-4, False), (2, 0.01, False), (3, 1, False), (4, 1e-4, True), (5, 0.01, True), (6, 1, True)]
+    assert [row[:3] for row in rows] == [
+        (1, 1e-4, False), (2, 0.01, False), (3, 1, False), (4, 1e-4, True), (5, 0.01, True), (6, 1, True)
+    ]
     for row in rows:
         exact = plain.softmax(val @ minimiser(*part(sample_dir, "train"), row.weight_decay, row.use_class_weights))
         assert row.val_f1_macro == pytest.approx(plain.metrics(truths, exact)["f1_macro"], abs=0.02)
@@ -128,7 +143,15 @@ def test_full_batch_history_matches_a_single_process(spark, data_dir):
         weights = weights - rate * velocity
         f1 = plain.metrics(truths, val @ weights)["f1_macro"]
         losses = {"train_loss": loss(train, labels), "val_loss": loss(val, truths)}
-        expected.append({"epoch": len(expected) + 1, "rate_used": rate, **losses, "val_f1_macro": f1, "improved": round(f1, 9) > best})
+        expected.append(
+            {
+                "epoch": len(expected) + 1,
+                "rate_used": rate,
+                **losses,
+                "val_f1_macro": f1,
+                "improved": round(f1, 9) > best,
+            }
+        )
         best = max(best, round(f1, 9))
     assert_same(models.head_epoch_history(spark, data_dir), expected)
 
@@ -140,7 +163,9 @@ def test_a_resumed_run_goes_on_from_the_saved_weights(spark, sample_dir):
     assert [row.val_loss_before for row in log[1:]] == [row.val_loss for row in log[:-1]]
     assert log[-1].val_loss < log[0].val_loss_before
     for row in log:
-        assert row.best_score == max(other.val_f1_macro for other in log if other.attempt == row.attempt and other.epoch <= row.epoch)
+        assert row.best_score == max(
+            other.val_f1_macro for other in log if other.attempt == row.attempt and other.epoch <= row.epoch
+        )
 
 
 def test_resuming_appends_to_the_log_and_replaces_the_history(spark, awkward_tables, tmp_path):

@@ -1,6 +1,9 @@
 import math
 import struct
+import sys
 import zlib
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from pixelvet.imaging import codec
+from pixelvet.imaging import codec, transforms
 from pixelvet.jobs.preprocess import prepare_eval_tensors
 from pixelvet.operators import images as operators
 from pixelvet.plans import images
@@ -18,7 +21,9 @@ from pixelvet.sources.tables import table_path
 from tests.support import pictures, plain
 from tests.support.compare import assert_same, rows_of, stored_rows
 
-SAMPLES = arrays(np.uint8, st.tuples(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3, 4])), fill=st.nothing())
+SAMPLES = arrays(
+    np.uint8, st.tuples(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3, 4])), fill=st.nothing()
+)
 GRADIENT = np.arange(48, dtype=np.uint8).reshape(4, 4, 3) * 5
 
 
@@ -37,7 +42,8 @@ def crafted_png(width=1, height=1, depth=8, colour=0, interlace=0, lines=b"\0\0"
 def test_pictures_decoded_together_come_back_exactly(originals):
     rasters = [codec.open_raster(pictures.png(samples, filters=filters)) for samples, filters in originals]
     for (samples, _), image in zip(originals, codec.to_rgb(rasters)):
-        assert image.shape == (*samples.shape[:2], 3) and (image == samples[..., :3]).all()
+        assert image.shape == (*samples.shape[:2], 3)
+        assert (image == samples[..., :3]).all()
 
 
 def test_written_pictures_can_be_read_back():
@@ -60,15 +66,46 @@ def test_any_damaged_byte_of_a_png_is_noticed():
 
 @pytest.mark.parametrize(
     "flaw",
-    [{"depth": 16}, {"interlace": 1}, {"colour": 3}, {"width": 0}, {"width": 2**31, "height": 2**31}, {"lines": b"\5\0"}, {"lines": bytes(10**6)}],
+    [
+        {"depth": 16},
+        {"interlace": 1},
+        {"colour": 3},
+        {"width": 0},
+        {"width": 2**31, "height": 2**31},
+        {"lines": b"\5\0"},
+        {"lines": bytes(10**6)},
+    ],
     ids=lambda flaw: "-".join(flaw),
 )
-def test_files_with_right_checksums_can_still_be_unreadable(flaw):
+def test_files_with_right_checksums_can_still_be_unreadable(flaw, monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
     assert codec.open_raster(crafted_png())
     with pytest.raises(codec.UnreadableImage):
         codec.open_raster(crafted_png(**flaw))
 
 
+def test_other_formats_are_handed_to_pillow(monkeypatch):
+    # A made-up stand-in for Pillow, which knows one made-up JPEG and every PNG.
+    def open_picture(stream, formats):
+        if formats != ["PNG"] and stream.read() != b"\xff\xd8 whole":
+            raise OSError("image file is truncated")
+        return nullcontext(SimpleNamespace(size=(4, 4), convert={"RGB": GRADIENT}.get))
+
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=open_picture)))
+    rasters = [codec.open_raster(content) for content in (b"\xff\xd8 whole", crafted_png(depth=16))]
+    assert (np.array(codec.to_rgb(rasters)) == GRADIENT).all()
+    with pytest.raises(codec.UnreadableImage, match="cannot be decoded"):
+        codec.open_raster(b"\xff\xd8 cut")
+
+
+@pytest.mark.parametrize("kernel", [transforms.triangle, transforms.cubic])
+def test_resizing_in_bands_equals_the_full_matrix_product(kernel):
+    image = np.random.default_rng(3).integers(0, 256, (150, 41, 3), np.uint8)
+    rows, columns = (transforms.axis_weights(side, 70, kernel) for side in image.shape[:2])
+    expected = np.einsum("yi,ijc,xj->yxc", rows, image / 255, columns, optimize=True)
+    assert np.allclose(transforms.resize([image], 70, kernel)[0], expected, rtol=0, atol=1e-12)
+
+
 def test_decoding_gives_rgb_bytes(spark, data_dir, monkeypatch):
     monkeypatch.setattr(operators, "_VALUES_PER_CHUNK", 2_000)
     expected = (
@@ -86,7 +123,9 @@ def test_decoding_gives_rgb_bytes(spark, data_dir, monkeypatch):
 
 def test_evaluation_tensors(spark, data_dir):
     expected = (
-        {name: row[name] for name in ("file_id", "split", "class_name")} | {"tensor": pictures.tensor(pictures.resize(image, 16))}
+        {name: row[name] for name in ("file_id", "split", "class_name")} | {
+            "tensor": pictures.tensor(pictures.resize(image, 16))
+        }
         for row, image in decoded(plain.samples(data_dir))
     )
     assert_same(images.preprocess_eval_tensors(spark, data_dir), expected)
@@ -102,7 +141,13 @@ def test_unreadable_samples_are_quarantined(spark, awkward_tables, tmp_path):
 def test_channel_statistics(spark, data_dir):
     pixels = [image.reshape(-1, 3) / 255 for _, image in decoded(plain.samples(data_dir, "train"))]
     expected = (
-        {"channel": channel, "num_images": len(pixels), "num_pixels": len(values), "mean_value": values.mean(), "std_value": values.std()}
+        {
+            "channel": channel,
+            "num_images": len(pixels),
+            "num_pixels": len(values),
+            "mean_value": values.mean(),
+            "std_value": values.std(),
+        }
         for channel, values in enumerate(np.concatenate(pixels).T)
     )
     assert_same(images.channel_statistics(spark, data_dir), expected)
@@ -124,14 +169,21 @@ def test_augmentation_draws_are_uniform_and_independent(spark, sample_dir):
     ranges = [(-7, 7), (-0.03, 0.03), (-0.03, 0.03), (0.97, 1.03), (0.92, 1.08), (0.92, 1.08)]
     for values, limits in zip(draws, ranges):
         quarters, _ = np.histogram(values, 4, limits)
-        assert quarters.sum() == len(plan) and np.abs(quarters - len(plan) / 4).max() <= 2.5 * noise
+        assert quarters.sum() == len(plan)
+        assert np.abs(quarters - len(plan) / 4).max() <= 2.5 * noise
     assert abs(draws[6].sum() - len(plan) / 2) <= 2.5 * noise
     assert np.abs(np.corrcoef(draws) - np.eye(7)).max() <= 5 / noise
 
 
 def variants(data_dir, changes):
     return (
-        {"file_id": row["file_id"], "variant": number, "height": image.shape[0], "width": image.shape[1], "pixels": pixels}
+        {
+            "file_id": row["file_id"],
+            "variant": number,
+            "height": image.shape[0],
+            "width": image.shape[1],
+            "pixels": pixels,
+        }
         for row, image in decoded(plain.samples(data_dir, "train"))
         for number, pixels in enumerate(changes(image), start=1)
     )
@@ -146,7 +198,10 @@ def test_colour_jitter(spark, data_dir):
 
 def test_affine_warp(spark, data_dir):
     def changes(image):
-        return (pictures.warp(image, *settings).tobytes() for settings in ((7, 0.03, -0.03, 1.024), (-7, -0.03, 0.03, 0.976)))
+        return (
+            pictures.warp(image, *settings).tobytes()
+            for settings in ((7, 0.03, -0.03, 1.024), (-7, -0.03, 0.03, 0.976))
+        )
 
     assert_same(images.affine_warp_images(spark, data_dir), variants(data_dir, changes), ["file_id", "variant"])
 
@@ -158,7 +213,12 @@ def test_training_tensors_follow_the_first_epoch_of_the_plan(spark, data_dir):
     def expected(row, image):
         settings = list(plan[row["file_id"]].values())
         augmented = pictures.jitter(pictures.warp(pictures.resize(image, 24), *settings[:4]), *settings[4:])
-        return {"file_id": row["file_id"], "class_name": row["class_name"], **plan[row["file_id"]], "tensor": pictures.tensor(augmented)}
+        return {
+            "file_id": row["file_id"],
+            "class_name": row["class_name"],
+            **plan[row["file_id"]],
+            "tensor": pictures.tensor(augmented),
+        }
 
     readable = decoded(plain.samples(data_dir, "train"))
     assert_same(images.augmented_training_tensors(spark, data_dir), (expected(*sample) for sample in readable))

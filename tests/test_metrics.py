@@ -12,7 +12,8 @@ from pixelvet.learning.shards import add_up
 from pixelvet.learning.tallies import metrics_of, tally
 from pixelvet.operators import auc, metrics
 from pixelvet.operators.comparison import stack_results
-from pixelvet.operators.outputs import REJECTIONS, with_predictions
+from pixelvet.operators.groups import Groups
+from pixelvet.operators.outputs import REJECTIONS, count_samples, with_predictions
 from pixelvet.plans import evaluation, evaluation_sql, runs
 from pixelvet.runtime import local_table
 from pixelvet.sources.releases import latest_release
@@ -31,12 +32,16 @@ def cells_of(spark, matrix):
 
 def scored_of(spark, labels, logits):
     rows = [("m", index, int(label), list(values)) for index, (label, values) in enumerate(zip(labels, logits))]
-    return with_predictions(local_table(spark, rows, "model STRING, id INT, true_index INT, logits ARRAY<DOUBLE>"), len(logits[0]))
+    return with_predictions(
+        local_table(spark, rows, "model STRING, id INT, true_index INT, logits ARRAY<DOUBLE>"), len(logits[0])
+    )
 
 
 def test_all_metrics_of_four_samples(spark):
     shares = [[0.7, 0.2, 0.1], [0.2, 0.5, 0.3], [0.1, 0.6, 0.3], [0.3, 0.4, 0.3]]
-    [row] = rows_of(metrics.all_metrics(scored_of(spark, [0, 1, 2, 1], np.log(shares)), GROUP, 3, "id").drop("auc_macro_ovr"))
+    [row] = rows_of(
+        metrics.all_metrics(scored_of(spark, [0, 1, 2, 1], np.log(shares)), GROUP, 3, "id").drop("auc_macro_ovr")
+    )
     assert row == pytest.approx(
         {
             "model": "m",
@@ -69,7 +74,9 @@ def test_all_metrics_of_four_samples(spark):
 )
 def test_unchecked_predictions_get_an_auc_only_where_it_is_defined(spark, probabilities, num_classes, expected_auc):
     rows = zip("mmm", range(3), [0, 0, 1], [0, 1, 1], probabilities or [None] * 3)
-    table = local_table(spark, rows, "model STRING, id INT, true_index INT, predicted_index INT, probabilities ARRAY<DOUBLE>")
+    table = local_table(
+        spark, rows, "model STRING, id INT, true_index INT, predicted_index INT, probabilities ARRAY<DOUBLE>"
+    )
     row = metrics.judge_predictions(table if probabilities else table.drop("probabilities"), GROUP, "id").first()
     assert (row.accuracy, row.num_classes, row.auc_macro_ovr) == (2 / 3, num_classes, expected_auc)
 
@@ -82,7 +89,9 @@ def test_unusable_predictions_are_refused(spark, labels):
 
 
 def test_rates_per_class(spark):
-    report = sorted(metrics.per_class_report(cells_of(spark, [[3, 1, 0], [0, 2, 2], [1, 0, 1]]), GROUP, list("abc")).collect())
+    report = sorted(
+        metrics.per_class_report(cells_of(spark, [[3, 1, 0], [0, 2, 2], [1, 0, 1]]), GROUP, list("abc")).collect()
+    )
     assert [row.precision for row in report] == pytest.approx([3 / 4, 2 / 3, 1 / 3])
     assert [row.sensitivity for row in report] == pytest.approx([3 / 4, 1 / 2, 1 / 2])
     assert [row.specificity for row in report] == pytest.approx([5 / 6, 5 / 6, 3 / 4])
@@ -95,7 +104,9 @@ def test_an_absent_class_counts_in_macro_rates_but_not_in_balanced_accuracy(spar
     assert (row.recall_macro, row.balanced_accuracy, row.loss) == (0.5, 0.75, None)
     shares = metrics.wide_confusion_matrix(cells, GROUP, ["A", "B b", "C"], normalize=True, by_name=True)
     assert shares.columns[-3:] == ["pred_A", "pred_B b", "pred_C"]
-    assert [row[2:] for row in sorted(shares.collect())] == [("true_A", 2, 1, 0, 0), ("true_B b", 2, 0.5, 0.5, 0), ("true_C", 0, 0, 0, 0)]
+    assert [row[2:] for row in sorted(shares.collect())] == [
+        ("true_A", 2, 1, 0, 0), ("true_B b", 2, 0.5, 0.5, 0), ("true_C", 0, 0, 0, 0)
+    ]
 
 
 def test_huge_logits_give_a_finite_loss_and_ties_go_to_the_lower_index(spark):
@@ -104,30 +115,36 @@ def test_huge_logits_give_a_finite_loss_and_ties_go_to_the_lower_index(spark):
 
 
 @pytest.mark.parametrize("num_classes", [2, 70])
-def test_metrics_match_counting_all_pairs_when_ties_span_tasks(spark, num_classes):
+def test_metrics_match_counting_all_pairs_when_ties_span_tasks(spark, either_route, fixed_partitions, num_classes):
     draw = np.random.default_rng(5)
     labels, logits = np.arange(700) % num_classes, draw.normal(size=(3, num_classes))[draw.integers(0, 3, 700)]
     found = metrics.all_metrics(scored_of(spark, labels, logits), GROUP, num_classes, "id").drop("model", "loss")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert_same(found, [plain.metrics(labels, plain.softmax(logits))])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same(found, [plain.metrics(labels, plain.softmax(logits))])
+
+
+def test_samples_are_counted_once_across_word_boundaries(spark):
+    indexes = [0, 0, 1, 31, 32, 62, 63, 63, 64, 127, 128, 2**40, 2**40 + 64, 2**63 - 1, 2**63 - 1]
+    rows = local_table(spark, zip(indexes), "sample_index BIGINT").selectExpr("*", "1 run_id", "1 epoch", "'val' split")
+    assert count_samples(rows).select("n", "copies").collect() == [(len(set(indexes)), len(indexes))]
 
 
 def test_estimated_auc_stays_within_its_tolerance(spark, data_dir):
-    exact = {(row["run_id"], row["epoch"], row["split"]): row for row in sql_rows(data_dir, evaluation_sql.PASS_METRICS)}
+    exact = {
+        (row["run_id"], row["epoch"], row["split"]): row for row in sql_rows(data_dir, evaluation_sql.PASS_METRICS)
+    }
     estimates = evaluation.auc_approximate(spark, data_dir).collect()
     assert sorted(row[:3] for row in estimates) == sorted(exact)
     for row in estimates:
         assert row.num_samples == exact[row[:3]]["num_samples"]
-        assert row.auc_estimate == pytest.approx(exact[row[:3]]["auc_macro_ovr"], abs=0.005 if row.num_samples >= 1000 else 0.05)
+        assert row.auc_estimate == pytest.approx(
+            exact[row[:3]]["auc_macro_ovr"], abs=0.005 if row.num_samples >= 1000 else 0.05
+        )
 
 
 def test_scores_too_close_for_a_histogram_are_ranked_exactly(spark):
     labels = np.arange(1_200) % 2
     scored = scored_of(spark, labels, [[0.123, 1e-9 * label] for label in labels])
-    assert auc.estimated_macro_auc(scored, GROUP, "id").first().auc_estimate == 1
+    assert auc.estimated_macro_auc(scored, Groups(GROUP, "id", are_large=True)).first().auc_estimate == 1
 
 
 def test_epoch_tallies_agree_with_the_exact_metrics():
@@ -136,7 +153,9 @@ def test_epoch_tallies_agree_with_the_exact_metrics():
     logits = draw.normal(size=(900, 4)) + np.eye(4)[labels]
     found = metrics_of(add_up(tally(logits[part], labels[part], weights) for part in (slice(300), slice(300, None))))
     expected = plain.metrics(labels, plain.softmax(logits))
-    assert found.pop("loss") == pytest.approx(np.average(-np.log(plain.softmax(logits)[range(900), labels]), weights=weights[labels]))
+    assert found.pop("loss") == pytest.approx(
+        np.average(-np.log(plain.softmax(logits)[range(900), labels]), weights=weights[labels])
+    )
     assert found.pop("auc_macro_ovr") == pytest.approx(expected.pop("auc_macro_ovr"), abs=1e-3)
     assert found == pytest.approx(expected)
     assert metrics_of(tally(logits, labels % 3, weights))["auc_macro_ovr"] is None
@@ -159,8 +178,12 @@ def test_validation_quarantines_each_rejected_row_once(spark, awkward_tables, tm
 def test_exported_predictions_have_a_column_per_class(spark, awkward_tables, tmp_path):
     table = reports.export_predictions(read_table(spark, awkward_tables, "model_outputs"), CLASSES, tmp_path).collect()
     written = csv_rows(f"{latest_release(spark, tmp_path)}/predictions")
-    columns = ["prob_apex", "prob_apex_veil-1", "prob_apex_veil-2", "prob_ring.mark", "prob_b`ack", "prob_dense_", "prob_éclat"]
-    assert sorted([float(row[name]) for name in columns] for row in written) == sorted(row.probabilities for row in table)
+    columns = [
+        "prob_apex", "prob_apex_veil-1", "prob_apex_veil-2", "prob_ring.mark", "prob_b`ack", "prob_dense_", "prob_éclat"
+    ]
+    assert sorted([float(row[name]) for name in columns] for row in written) == sorted(
+        row.probabilities for row in table
+    )
 
 
 def test_a_rerun_replaces_the_metric_export(spark, awkward_tables, tmp_path):
@@ -170,20 +193,34 @@ def test_a_rerun_replaces_the_metric_export(spark, awkward_tables, tmp_path):
     release = Path(latest_release(spark, tmp_path))
     [record] = json_rows(release / "metrics_json")
     assert record["metrics"]["auc_macro_ovr"] is None
-    assert {row["metric"]: float(row["value"]) if row["value"] else None for row in csv_rows(release / "metrics_csv/split=val")} == record["metrics"]
+    assert {
+        row["metric"]: float(row["value"]) if row["value"] else None
+        for row in csv_rows(release / "metrics_csv/split=val")
+    } == record["metrics"]
 
 
 def test_runs_are_chosen_by_validation_and_ranked_by_test(spark, data_dir, tmp_path):
-    passes = {(row["run_id"], row["epoch"], row["split"]): row for row in sql_rows(data_dir, evaluation_sql.PASS_METRICS)}
+    passes = {
+        (row["run_id"], row["epoch"], row["split"]): row for row in sql_rows(data_dir, evaluation_sql.PASS_METRICS)
+    }
     settings = {row["run_id"]: row for row in rows_of(runs.resolve_run_configs(spark, data_dir))}
     chosen = {}
-    for (run, epoch, split), row in sorted(passes.items(), key=lambda item: (round(item[1]["f1_macro"], 9), -item[0][1])):
+    for (run, epoch, split), row in sorted(
+        passes.items(), key=lambda item: (round(item[1]["f1_macro"], 9), -item[0][1])
+    ):
         if split == "val" and (run, epoch, "test") in passes:
             config, tested = settings.get(run, {}), passes[run, epoch, "test"]
             chosen[run] = {"run_id": run, "model": config.get("model_name"), "input_size": config.get("img_size")}
-            chosen[run] |= {name: tested[name] for name in metrics.COMPARISON_METRICS} | {"epoch": epoch, "val_f1_macro": row["f1_macro"]}
+            chosen[run] |= {name: tested[name] for name in metrics.COMPARISON_METRICS} | {
+                "epoch": epoch, "val_f1_macro": row["f1_macro"]
+            }
     ranking = sorted(chosen.values(), key=lambda row: (-round(row["f1_macro"], 9), row["run_id"]))
 
     tables = (read_table(spark, data_dir, name) for name in ("model_outputs", "run_configs"))
-    assert_same(reports.compare_experiments(*tables, 7, tmp_path), (row | {"run_rank": rank} for rank, row in enumerate(ranking, 1)))
-    assert [int(row["run_id"]) for row in csv_rows(f"{latest_release(spark, tmp_path)}/comparison")] == [row["run_id"] for row in ranking]
+    assert_same(
+        reports.compare_experiments(*tables, 7, tmp_path),
+        (row | {"run_rank": rank} for rank, row in enumerate(ranking, 1)),
+    )
+    assert [int(row["run_id"]) for row in csv_rows(f"{latest_release(spark, tmp_path)}/comparison")] == [
+        row["run_id"] for row in ranking
+    ]

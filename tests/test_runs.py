@@ -25,7 +25,9 @@ def settings_of(data_dir):
     found = {}
     for row in stored_rows(data_dir, "run_configs"):
         try:
-            document = configs.parse_document(plain.extension_of({"relative_path": row["file_name"]}), row["config_text"])
+            document = configs.parse_document(
+                plain.extension_of({"relative_path": row["file_name"]}), row["config_text"]
+            )
         except configs.ConfigError:
             continue
         found[row["run_id"]] = RunSettings(**configs.resolve(document))
@@ -45,14 +47,26 @@ def logged_runs(data_dir):
     [
         ("", {"epochs": 30, "img_size": 224, "model_name": "efficientnet_b7", "use_class_weights": True}),
         ("epochs: 3\ntraining: {epochs: 4, batch_size: 5}", {"epochs": 3, "batch_size": 5}),
-        ("seed:\nexperiment: {seed: 7, experiment_name: x}", {"seed": None, "experiment_name": "classification_experiment"}),
+        (
+            "seed:\nexperiment: {seed: 7, experiment_name: x}",
+            {"seed": None, "experiment_name": "classification_experiment"},
+        ),
         ("image_size: 8\ndata: {image_size: null}", {"img_size": None}),
         ("image_size: 8\ndata: shared\nmodel: resnet18", {"img_size": 8, "model_name": "efficientnet_b7"}),
         ("training: {mixed_precision: false}\nmodel: {pretrained: no}", {"use_amp": False, "use_pretrained": False}),
-        ("learning_rate: 1e-3\nbatch_size: ' 12 '\nepochs: 4.0", {"learning_rate": 0.001, "batch_size": 12, "epochs": 4}),
+        (
+            "learning_rate: 1e-3\nbatch_size: ' 12 '\nepochs: 4.0",
+            {"learning_rate": 0.001, "batch_size": 12, "epochs": 4},
+        ),
         ("epochs: true\nbatch_size: 2.5\nimg_size: 3000000000", {"epochs": None, "batch_size": None, "img_size": None}),
-        ("dropout: .nan\nuse_amp: 1\noptimizer: 5\nseed: [1]", {"dropout": None, "use_amp": None, "optimizer": None, "seed": None}),
-        ("seed: 9007199254740993\nmodel_name: ' Mixed-Case '", {"seed": 9007199254740993, "model_name": " Mixed-Case "}),
+        (
+            "dropout: .nan\nuse_amp: 1\noptimizer: 5\nseed: [1]",
+            {"dropout": None, "use_amp": None, "optimizer": None, "seed": None},
+        ),
+        (
+            "seed: 9007199254740993\nmodel_name: ' Mixed-Case '",
+            {"seed": 9007199254740993, "model_name": " Mixed-Case "},
+        ),
     ],
 )
 def test_settings_come_from_the_top_level_then_a_section_then_the_default(text, expected):
@@ -61,13 +75,18 @@ def test_settings_come_from_the_top_level_then_a_section_then_the_default(text,
 
 def test_configs_resolve_or_are_quarantined(spark, data_dir, tmp_path):
     table, settings = read_table(spark, data_dir, "run_configs"), settings_of(data_dir)
-    assert_same(reports.resolve_configs(table, tmp_path), ({"run_id": run, **asdict(values)} for run, values in settings.items()))
+    assert_same(
+        reports.resolve_configs(table, tmp_path),
+        ({"run_id": run, **asdict(values)} for run, values in settings.items()),
+    )
     quarantined = spark.read.parquet(f"{latest_release(spark, tmp_path)}/quarantine").where("reason != ''")
     assert quarantined.count() == table.count() - len(settings)
 
 
 def test_validation_names_the_first_problem(spark, awkward_tables):
-    statuses = runs.config_validation(spark, awkward_tables).join(read_table(spark, awkward_tables, "run_configs"), "run_id")
+    statuses = runs.config_validation(spark, awkward_tables).join(
+        read_table(spark, awkward_tables, "run_configs"), "run_id"
+    )
     assert dict(statuses.where("status != 'ok'").select("file_name", "status").collect()) == {
         **dict.fromkeys(["other.toml", ".json"], "unsupported_format"),
         **dict.fromkeys(["empty.json", "list.json", "cut.yaml", "date.yaml", "missing.yaml"], "unreadable"),
@@ -83,9 +102,11 @@ def test_run_names_and_their_clashes(spark, awkward_dir):
     named = {row.run_id: row[1:] for row in runs.run_names(spark, awkward_dir).collect()}
     assert named[4] == ("classification_experiment__cnn-transformer__12px_seed42", 1, "efficientnet_v2_transformer")
     assert named[5] == ("étude_1_efficientnet_b7_224px_seed42", 1, "efficientnet_b7")
-    assert named[10] == (None, None, "efficientnet_b7") and named[12][2] is None
+    assert named[10] == (None, None, "efficientnet_b7")
+    assert named[12][2] is None
     uses = Counter(name for name, _, _ in named.values() if name)
-    assert named.keys() == settings_of(awkward_dir).keys() and max(uses.values()) > 5
+    assert named.keys() == settings_of(awkward_dir).keys()
+    assert max(uses.values()) > 5
     assert all(count == uses.get(name) for name, count, _ in named.values())
 
 
@@ -95,7 +116,9 @@ def test_summaries_follow_each_runs_own_rule(spark, data_dir, tmp_path):
         for record in records:
             counted.append(record["epoch_time_seconds"] or 0.0)
             score = record.get(f"val_{settings.monitor_metric}")
-            best, best_epoch, streak = (score, record["epoch"], 0) if score is not None and score > best else (best, best_epoch, streak + 1)
+            best, best_epoch, streak = (score, record["epoch"], 0) if score is not None and score > best else (
+                best, best_epoch, streak + 1
+            )
             if stopped := settings.early_stopping_patience is not None and streak >= settings.early_stopping_patience:
                 break
         return {
@@ -126,8 +149,18 @@ def test_plateau_replay_matches_stepping_through_the_log_and_the_trainer(spark,
             score, before = record.get(f"val_{settings.monitor_metric}"), rate
             best, bad = (score, 0) if score is not None and (best is None or score > best * 1.0001) else (best, bad + 1)
             if bad > settings.scheduler_patience:
-                bad, rate = 0, rate * settings.scheduler_factor if rate - rate * settings.scheduler_factor > 1e-8 else rate
-            expected.append({"run_id": run, "epoch": record["epoch"], "rate_used": before, "rate_after": rate, "reduced": rate < before, "bad_epochs": bad})
+                lowered = rate * settings.scheduler_factor
+                bad, rate = 0, lowered if rate - lowered > 1e-8 else rate
+            expected.append(
+                {
+                    "run_id": run,
+                    "epoch": record["epoch"],
+                    "rate_used": before,
+                    "rate_after": rate,
+                    "reduced": rate < before,
+                    "bad_epochs": bad,
+                }
+            )
             schedule.finish_epoch(record["epoch"], score)
             assert schedule.rate == rate
     assert any(row["reduced"] for row in expected)
@@ -143,15 +176,21 @@ def test_cosine_rates_are_those_of_the_trainer(spark, data_dir):
                 used = schedule.rate
                 schedule.finish_epoch(epoch, None)
                 expected.append({"run_id": run, "epoch": epoch, "rate_used": used, "rate_after": schedule.rate})
-                assert 2 * epoch != settings.epochs or 2 * schedule.rate == pytest.approx(settings.learning_rate + settings.min_learning_rate)
+                assert 2 * epoch != settings.epochs or 2 * schedule.rate == pytest.approx(
+                    settings.learning_rate + settings.min_learning_rate
+                )
             assert schedule.rate == settings.min_learning_rate
     assert_same(runs.cosine_schedule(spark, data_dir), expected)
 
 
 def test_best_run_per_model(spark, data_dir):
-    architectures, sweeps = dict(runs.run_names(spark, data_dir).select("run_id", "architecture").collect()), defaultdict(list)
+    architectures, sweeps = dict(
+        runs.run_names(spark, data_dir).select("run_id", "architecture").collect()
+    ), defaultdict(list)
     for run, settings, records in logged_runs(data_dir):
-        scored = [(record["val_f1_macro"], -run, -record["epoch"]) for record in records if record["val_f1_macro"] is not None]
+        scored = [
+            (record["val_f1_macro"], -run, -record["epoch"]) for record in records if record["val_f1_macro"] is not None
+        ]
         if scored and architectures[run] and settings.img_size is not None:
             sweeps[architectures[run], settings.img_size].append(max(scored))
     expected = (

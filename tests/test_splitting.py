@@ -72,13 +72,18 @@ def test_a_cut_warns_when_it_has_to_ignore_classes(spark, class_sizes, ignoring)
         warnings.simplefilter("always")
         rows = rows_of(splitting.stratified_split(files_of(spark, **class_sizes)))
     messages = [str(warning.message) for warning in caught if warning.category is splitting.UnstratifiedCutWarning]
-    assert len(messages) == len(ignoring) and all(cut in message for cut, message in zip(ignoring, messages))
+    assert len(messages) == len(ignoring)
+    assert all(cut in message for cut, message in zip(ignoring, messages))
     assert_stratified(rows)
 
 
 def test_second_cut_is_stratified_once_a_rare_class_has_gone_to_train(spark):
     files = files_of(spark, a=400, b=300, c=200, d=100, rare=1)
-    seed = next(s for s in range(9) if splitting.random_split(files, seed=s).where("class_name = 'rare'").first().split == "train")
+    seed = next(
+        s
+        for s in range(9)
+        if splitting.random_split(files, seed=s).where("class_name = 'rare'").first().split == "train"
+    )
     with pytest.warns(splitting.UnstratifiedCutWarning, match="train cut"):
         rows = rows_of(splitting.stratified_split(files, seed=seed))
     assert_exact_sizes(rows)
@@ -95,7 +100,9 @@ def test_members_depend_on_the_seed_but_not_on_row_order(spark, cut):
 
 def test_random_split_has_exact_sizes(spark, data_dir):
     rows = rows_of(curation.random_split_fallback(spark, data_dir))
-    assert sorted(row["relative_path"] for row in rows) == sorted(row["relative_path"] for row in plain.class_images(data_dir))
+    assert sorted(row["relative_path"] for row in rows) == sorted(
+        row["relative_path"] for row in plain.class_images(data_dir)
+    )
     assert_exact_sizes(rows)
 
 
@@ -174,9 +181,15 @@ def test_split_job_writes_bytes_and_reports(spark, awkward_tables, tmp_path, sto
     listed = [(row["split"], row["class_name"], row["file_name"]) for row in csv_rows(release / "split_manifest")]
     counts = Counter(entry[:2] for entry in listed)
     [summary] = json_rows(release / "split_summary")
-    assert listed == sorted(listed) and len(listed) == len(manifest) == summary["total_images"]
-    assert {(row["split"], row["class_name"]): int(row["num_images"]) for row in csv_rows(release / "split_class_distribution")} == counts
-    assert summary["splits"]["val"]["class_distribution"] == {name: n for (split, name), n in counts.items() if split == "val"}
+    assert listed == sorted(listed)
+    assert len(listed) == len(manifest) == summary["total_images"]
+    assert {
+        (row["split"], row["class_name"]): int(row["num_images"])
+        for row in csv_rows(release / "split_class_distribution")
+    } == counts
+    assert summary["splits"]["val"]["class_distribution"] == {
+        name: n for (split, name), n in counts.items() if split == "val"
+    }
     assert (tmp_path / "earlier.txt").read_text() == "stays"
 
 
@@ -214,13 +227,18 @@ def test_curation_keeps_one_readable_copy_of_each_content(spark, data_dir, tmp_p
 def test_dataset_summary_lists_empty_splits(spark, tmp_path):
     write_table(tmp_path, "split_files", [(1, "train/b/x.png", b"", START), (2, "train/B/x.png", b"", START)])
     totals = summarize_dataset(spark, table_path(tmp_path, "split_files"), tmp_path / "out")
-    assert dict(totals.where("level = 'split'").select("split", "num_images").collect()) == {"train": 2, "val": 0, "test": 0}
+    assert dict(totals.where("level = 'split'").select("split", "num_images").collect()) == {
+        "train": 2, "val": 0, "test": 0
+    }
     [summary] = json_rows(f"{latest_release(spark, tmp_path / 'out')}/split_summary")
-    assert summary["classes"] == ["B", "b"] and summary["splits"]["val"] == {"num_images": 0, "class_distribution": {}}
+    assert summary["classes"] == ["B", "b"]
+    assert summary["splits"]["val"] == {"num_images": 0, "class_distribution": {}}
 
 
 @pytest.mark.parametrize(
-    ("folders", "message"), [(["train/a", "Val/a", "test/a"], "missing.*val"), (["train/a", "val/a", "test/A"], "differ in: A, a")]
+    ("folders", "message"), [
+        (["train/a", "Val/a", "test/a"], "missing.*val"), (["train/a", "val/a", "test/A"], "differ in: A, a")
+    ]
 )
 def test_a_run_needs_the_same_classes_in_all_splits(spark, folders, message):
     with pytest.raises(ValueError, match=message):
@@ -256,8 +274,11 @@ def test_resample_counts_balance_the_classes_exactly(spark, data_dir):
     counts = curation.balanced_resample_counts(spark, data_dir).collect()
     for name, size in sizes.items():
         under, over = zip(*(row[2:] for row in counts if row.class_name == name))
-        assert len(under) == size and set(under) <= {0, 1} and sum(under) == min(sizes.values())
-        assert sum(over) == max(sizes.values()) and max(over) - min(over) <= 1
+        assert len(under) == size
+        assert set(under) <= {0, 1}
+        assert sum(under) == min(sizes.values())
+        assert sum(over) == max(sizes.values())
+        assert max(over) - min(over) <= 1
 
 
 def test_each_epoch_has_its_own_shuffle(spark, sample_dir):

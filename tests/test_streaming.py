@@ -36,12 +36,18 @@ def feed(spark, tmp_path):
 def delivered_images(data_dir):
     rows = (row for row in stored_rows(data_dir, "inbox_files") if plain.is_image(row) and row["content"] is not None)
     return [
-        row | {"sha256": sha256(row["content"]).hexdigest(), "file_size_bytes": len(row["content"]), "sent_day": row["sent_at"].date()}
+        row | {
+            "sha256": sha256(row["content"]).hexdigest(),
+            "file_size_bytes": len(row["content"]),
+            "sent_day": row["sent_at"].date(),
+        }
         for row in rows
     ]
 
 
-@pytest.mark.parametrize(("query", "key_columns"), [(streams.stream_duplicate_filter, 1), (streams.stream_duplicate_filter_daily, 2)])
+@pytest.mark.parametrize(
+    ("query", "key_columns"), [(streams.stream_duplicate_filter, 1), (streams.stream_duplicate_filter_daily, 2)]
+)
 def test_one_real_delivery_is_accepted_per_content(spark, data_dir, query, key_columns):
     accepted = query(spark, data_dir)
     deliveries = {tuple(row[name] for name in accepted.columns) for row in delivered_images(data_dir)}
@@ -66,7 +72,8 @@ def test_daily_filter_keeps_late_rows_and_forgets_old_days(feed):
     assert send((1, b"x", 0), (2, b"x", 3))[1] == 2
     assert send((3, b"x", 0.5), (4, b"y", 0))[1] == 3
     live, remembered = send((5, b"x", 30))
-    assert remembered == 1 and sorted(row.delivery_id for row in live.read().collect()) == [1, 2, 4, 5]
+    assert remembered == 1
+    assert sorted(row.delivery_id for row in live.read().collect()) == [1, 2, 4, 5]
 
 
 def test_a_crash_after_publishing_neither_loses_nor_doubles_rows(feed, monkeypatch):
@@ -83,7 +90,9 @@ def test_a_crash_after_publishing_neither_loses_nor_doubles_rows(feed, monkeypat
         patch.setattr(KeyedTable, "upsert", upsert_and_crash)
         feed("model_outputs", outputs.running_metrics, [sample(0, 1), sample(1, 0, days=50)], num_classes=2)
     live, _ = feed("model_outputs", outputs.running_metrics, [sample(2, 1, days=-50), sample(3, 1)], num_classes=2)
-    assert live.read().select("samples_seen", "running_accuracy", "last_logged_at").collect() == [(4, 0.75, DAY + timedelta(days=50))]
+    assert live.read().select("samples_seen", "running_accuracy", "last_logged_at").collect() == [
+        (4, 0.75, DAY + timedelta(days=50))
+    ]
 
 
 def line(run, number, epoch, score):
@@ -97,12 +106,15 @@ def test_combined_log_only_ever_grows(feed, tmp_path):
     earlier = {part: part.read_bytes() for part in (tmp_path / "out/log").glob("kind=*/part-*")}
     live, _ = feed("epoch_log", logs.combined_log, [line(1, 0, 1, 0.5), foreign, line(1, 2, 1, None)])
     assert all(part.read_bytes() == content for part, content in earlier.items())
-    assert dict(live.read().select("line_no", "val_f1_macro").collect()) == {0: 0.5, 2: None} and live.read().count() == 2
+    assert dict(live.read().select("line_no", "val_f1_macro").collect()) == {0: 0.5, 2: None}
+    assert live.read().count() == 2
     assert [row["line_text"] for row in json_rows(tmp_path / "out/log/kind=quarantine")] == ["worker lost"]
 
 
 def test_a_late_line_can_reveal_a_restart(feed):
-    live, _ = feed("epoch_log", logs.standings, [line(1, 0, 1, 0.9), line(1, 2, 2, 0.3), line(2, 0, 1, None)], patience=1)
+    live, _ = feed(
+        "epoch_log", logs.standings, [line(1, 0, 1, 0.9), line(1, 2, 2, 0.3), line(2, 0, 1, None)], patience=1
+    )
     assert sorted(live.read().collect()) == [(1, 1, 2, 1, 0.9, 1, True), (2, 1, 1, 0, -1, 1, True)]
     feed("epoch_log", logs.standings, [(3, 0, "", DAY)], patience=1)
     live, _ = feed("epoch_log", logs.standings, [line(1, 1, 1, 0.2)], patience=1)
@@ -112,7 +124,9 @@ def test_a_late_line_can_reveal_a_restart(feed):
 def test_each_path_keeps_its_latest_scored_delivery(spark, data_dir):
     stored = streams.stream_inbox_inference(spark, data_dir)
     in_order = sorted(inference.scored_deliveries(data_dir), key=lambda row: (row["sent_at"], row["delivery_id"]))
-    assert_same(stored, {row["relative_path"]: {name: row[name] for name in stored.columns} for row in in_order}.values())
+    assert_same(
+        stored, {row["relative_path"]: {name: row[name] for name in stored.columns} for row in in_order}.values()
+    )
 
 
 def test_deliveries_that_cannot_be_scored_are_quarantined_once(spark, feed, awkward_tables, tmp_path):
@@ -120,4 +134,5 @@ def test_deliveries_that_cannot_be_scored_are_quarantined_once(spark, feed, awkw
     for _ in range(2):
         live, _ = feed("inbox_files", inbox.latest_predictions, [(1, 1, "a.png", None, DAY)], models=models)
     [rejected] = KeyedTable(spark, f"{tmp_path}/out/quarantine", ["delivery_id"], ["sent_at"]).read().collect()
-    assert live.read().isEmpty() and rejected.reason == "the content is missing"
+    assert live.read().isEmpty()
+    assert rejected.reason == "the content is missing"

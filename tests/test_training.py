@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pixelvet.jobs.train import SubstituteNetworkWarning, train_classifier, train_then_evaluate
-from pixelvet.learning import control, networks
+from pixelvet.learning import control, networks, shards
 from pixelvet.operators import attribution
 from pixelvet.plans import models
 from pixelvet.sources.checkpoints import adopt_weights, load_checkpoint
@@ -34,7 +34,9 @@ def test_gradients_match_finite_differences():
     parameters = {name: draw.normal(0, 0.3, values.shape) for name, values in networks.convnet(32, 3, draw).items()}
     inputs, slopes, kept = draw.normal(size=(2, 3, 11, 11)), draw.normal(size=(2, 3)), draw.integers(0, 2, (2, 576))
     gradients, at_layers = networks.backward(parameters, networks.forward(parameters, inputs, kept), slopes)
-    for values, gradient in [(inputs, at_layers["input"]), *((parameters[name], gradients[name]) for name in parameters)]:
+    for values, gradient in [
+        (inputs, at_layers["input"]), *((parameters[name], gradients[name]) for name in parameters)
+    ]:
         step = 1e-7 * draw.normal(size=values.shape)
         before = networks.forward(parameters, inputs, kept).logits
         values += step
@@ -46,7 +48,9 @@ def test_gradients_match_finite_differences():
 def test_first_updates_of_both_optimizers():
     def after_one_step(optimizer, gradient):
         state = control.initial_state({"w": np.array([1.0, 1.0])})
-        control.apply_gradients(state, {"w": np.array(gradient)}, RunSettings(optimizer=optimizer, weight_decay=0.5), 0.1, 1)
+        control.apply_gradients(
+            state, {"w": np.array(gradient)}, RunSettings(optimizer=optimizer, weight_decay=0.5), 0.1, 1
+        )
         return control.parameters_of(state)["w"]
 
     assert after_one_step("AdamW", [0.3, -0.004]) == pytest.approx([0.95 - 0.1, 0.95 + 0.1])
@@ -55,12 +59,22 @@ def test_first_updates_of_both_optimizers():
 
 def test_ties_and_undefined_scores_count_towards_stopping():
     stopping = control.EarlyStopping(patience=3)
-    steps = [(stopping.improves(epoch, score), stopping.should_stop(epoch)) for epoch, score in enumerate([0.0, 0.5, 0.5, None, 0.4], 1)]
+    steps = [
+        (stopping.improves(epoch, score), stopping.should_stop(epoch))
+        for epoch, score in enumerate([0.0, 0.5, 0.5, None, 0.4], 1)
+    ]
     assert steps == [(True, False), (True, False), (False, False), (False, False), (False, True)]
 
 
 @pytest.mark.parametrize(
-    "flaw", [{"optimizer": "rmsprop"}, {"scheduler": "step"}, {"monitor_metric": "F1"}, {"seed": None}, {"dropout": 1.0}, {"model_name": "other"}], ids=str
+    "flaw", [
+        {"optimizer": "rmsprop"},
+        {"scheduler": "step"},
+        {"monitor_metric": "F1"},
+        {"seed": None},
+        {"dropout": 1.0},
+        {"model_name": "other"},
+    ], ids=str
 )
 def test_bad_settings_fail_before_anything_is_written(spark, patches, tmp_path, flaw):
     with pytest.raises(ValueError):
@@ -71,34 +85,63 @@ def test_bad_settings_fail_before_anything_is_written(spark, patches, tmp_path,
 def test_a_run_learns_and_documents_itself(spark, patches):
     folder, result = patches
     documents = {path.stem: json.loads(path.read_text()) for path in (folder / "run").glob("*.json")}
-    assert documents["test_metrics"] == result.test_metrics and result.test_metrics["f1_macro"] > 0.9
+    assert documents["test_metrics"] == result.test_metrics
+    assert result.test_metrics["f1_macro"] > 0.9
     assert documents["dataset_summary"]["counts"] == {"train": [90, 90, 91], "val": [30] * 3, "test": [30] * 3}
     assert {record["val_num_samples"] for record in result.history} == {90} == {result.test_metrics["num_samples"]}
     assert documents["dataset_summary"]["class_weights"] == pytest.approx([271 / 270, 271 / 270, 271 / 273])
     assert documents["training_summary"]["best_epoch"] == result.best_epoch
     assert [json.loads(line) for line in result.run.log.read_text().splitlines()] == result.history
     _, best = load_checkpoint(spark, result.run.best_checkpoint.path)
-    assert best == {"classes": CORNERS, "settings": documents["config_used"], "epoch": result.best_epoch, "best_score": result.history[-1]["best_score"]}
+    assert best == {
+        "classes": CORNERS,
+        "settings": documents["config_used"],
+        "epoch": result.best_epoch,
+        "best_score": result.history[-1]["best_score"],
+    }
     assert load_checkpoint(spark, result.run.last_checkpoint.path)[1]["epoch"] == 3
     assert spark.read.parquet(f"{folder}/run/unreadable/*/quarantine").first().relative_path == "train/top/broken.png"
 
 
 def test_reruns_agree_and_test_labels_never_reach_the_weights(spark, patches, tmp_path):
-    rerun = train_classifier(spark, CONVNET, write_patch_dataset(tmp_path, relabel_test=True), tmp_path / "run", test_at_end=False)
+    rerun = train_classifier(
+        spark, CONVNET, write_patch_dataset(tmp_path, relabel_test=True), tmp_path / "run", test_at_end=False
+    )
     first, second = (load_checkpoint(spark, result.run.last_checkpoint.path)[0] for result in (patches[1], rerun))
     assert all((first[name] == second[name]).all() for name in first)
 
 
+def test_decoding_anew_in_every_epoch_gives_the_same_weights(spark, patches, tmp_path, monkeypatch):
+    folder, cached = patches
+    monkeypatch.setattr(shards, "MAX_CACHED_ROW_BYTES", 0)
+    uncached = train_classifier(spark, CONVNET, folder / "split_files.parquet", tmp_path, test_at_end=False)
+    first, second = (load_checkpoint(spark, result.run.last_checkpoint.path)[0] for result in (cached, uncached))
+    assert all((first[name] == second[name]).all() for name in first)
+
+
 def test_local_weights_carry_the_backbone_over(spark, patches, tmp_path):
     folder, pretrained = patches
     path, settings = pretrained.run.best_checkpoint.path, replace(CONVNET, model_name="DenseNet121", epochs=1)
     saved, _ = load_checkpoint(spark, path)
     with pytest.warns(SubstituteNetworkWarning):
-        tuned = train_classifier(spark, settings, folder / "split_files.parquet", tmp_path, local_weights=path, frozen_epochs=1, test_at_end=False)
-    changed = {name for name, values in load_checkpoint(spark, tuned.run.last_checkpoint.path)[0].items() if not np.allclose(values, saved[name])}
+        tuned = train_classifier(
+            spark,
+            settings,
+            folder / "split_files.parquet",
+            tmp_path,
+            local_weights=path,
+            frozen_epochs=1,
+            test_at_end=False,
+        )
+    changed = {
+        name
+        for name, values in load_checkpoint(spark, tuned.run.last_checkpoint.path)[0].items()
+        if not np.allclose(values, saved[name])
+    }
     assert changed == {"head.weight", "head.bias"}
     five_classes = adopt_weights(spark, networks.convnet(8, 5, np.random.default_rng(1)), path, strict=False)
-    assert (five_classes["block2.weight"] == saved["block2.weight"]).all() and not five_classes["head.weight"].any()
+    assert (five_classes["block2.weight"] == saved["block2.weight"]).all()
+    assert not five_classes["head.weight"].any()
 
 
 def test_fine_tuning_uses_the_cheapest_valid_config(spark, patches):
@@ -115,18 +158,25 @@ def test_network_outputs_and_captures_match_a_single_process(spark, patches):
     checkpoint = result.run.best_checkpoint.path
     parameters, _ = load_checkpoint(spark, checkpoint)
     samples = plain.samples(folder)[1:]
-    inputs = np.array([pictures.tensor(pictures.resize(pictures.decode(row["content"]), 8)) for row in samples]).reshape(-1, 3, 8, 8)
+    inputs = np.array(
+        [pictures.tensor(pictures.resize(pictures.decode(row["content"]), 8)) for row in samples]
+    ).reshape(-1, 3, 8, 8)
     trace = networks.forward(parameters, inputs)
     _, gradients = networks.backward(parameters, trace, np.eye(3)[trace.logits.argmax(axis=1)])
 
     scored = sorted(models.deep_network_scoring(spark, folder, checkpoint).collect())
     assert [CORNERS[row.class_index] for row in scored] == [row["class_name"] for row in samples]
-    assert np.allclose([row.logits for row in scored], trace.logits) and np.allclose([row.features for row in scored], trace.features)
+    assert np.allclose([row.logits for row in scored], trace.logits)
+    assert np.allclose([row.features for row in scored], trace.features)
 
     captures = models.capture_network_gradients(spark, folder, checkpoint).orderBy("capture_id")
     assert captures.schema.simpleString() == spark.createDataFrame([], SCHEMAS["layer_captures"]).schema.simpleString()
     rows = captures.where(attribution.has_layer() & attribution.has_input_gradients()).collect()
-    for column, expected in {"activations": trace.activations["block2"], "gradients": gradients["block2"], "input_gradients": gradients["input"]}.items():
+    for column, expected in {
+        "activations": trace.activations["block2"],
+        "gradients": gradients["block2"],
+        "input_gradients": gradients["input"],
+    }.items():
         assert np.allclose([row[column] for row in rows], expected.reshape(len(samples), -1))
 
 
@@ -135,9 +185,14 @@ def test_baseline_history_follows_the_stopping_rule(spark, sample_dir):
     scores = [row.val_f1_macro for row in history]
     best = scores.index(max(scores)) + 1
     assert [row.epoch for row in history] == list(range(1, min(30, best + 8) + 1))
-    assert [row.improved for row in history] == [score > max(scores[:place], default=-1) for place, score in enumerate(scores)]
-    assert [row.epoch for row in history if row.is_best] == [best] == [row.epoch for row in history if row.test_f1_macro is not None]
-    assert history[best - 1].test_f1_macro >= 0.55 and all(math.isfinite(row.train_loss + row.val_loss) for row in history)
+    assert [row.improved for row in history] == [
+        score > max(scores[:place], default=-1) for place, score in enumerate(scores)
+    ]
+    assert [row.epoch for row in history if row.is_best] == [best] == [
+        row.epoch for row in history if row.test_f1_macro is not None
+    ]
+    assert history[best - 1].test_f1_macro >= 0.55
+    assert all(math.isfinite(row.train_loss + row.val_loss) for row in history)
 
 
 def test_an_experiment_evaluates_what_training_saved(spark, awkward_tables, tmp_path):
@@ -147,14 +202,21 @@ def test_an_experiment_evaluates_what_training_saved(spark, awkward_tables, tmp_
         train_then_evaluate(spark, tmp_path / "missing.yaml", source, output)
     scored = train_then_evaluate(spark, tmp_path / "run.json", source, output).scored.collect()
     contents = {row["file_id"]: row["content"] for row in plain.samples(awkward_tables, "test")}
-    assert sorted(row.file_id for row in scored) == [key for key, content in contents.items() if pictures.decode(content) is not None]
-    assert len({(contents[row.file_id], tuple(row.probabilities)) for row in scored}) == len({contents[row.file_id] for row in scored})
+    assert sorted(row.file_id for row in scored) == [
+        key for key, content in contents.items() if pictures.decode(content) is not None
+    ]
+    assert len({(contents[row.file_id], tuple(row.probabilities)) for row in scored}) == len(
+        {contents[row.file_id] for row in scored}
+    )
     recomputed = plain.metrics([row.true_index for row in scored], [row.probabilities for row in scored])
     assert json.loads((output / "test_metrics.json").read_text())["f1_macro"] == pytest.approx(recomputed["f1_macro"])
     produced = [Path(path) for path in json.loads((output / "outputs.json").read_text())]
-    assert all(path.exists() for path in produced) and {"best.npz", "per_class_report"} <= {path.name for path in produced}
+    assert all(path.exists() for path in produced)
+    assert {"best.npz", "per_class_report"} <= {path.name for path in produced}
 
 
 def test_evaluation_is_skipped_without_a_best_checkpoint(spark, patches, tmp_path):
     with pytest.warns(UserWarning, match="no best checkpoint"):
-        assert train_then_evaluate(spark, replace(CONVNET, epochs=0), patches[0] / "split_files.parquet", tmp_path) is None
+        assert train_then_evaluate(
+            spark, replace(CONVNET, epochs=0), patches[0] / "split_files.parquet", tmp_path
+        ) is None
