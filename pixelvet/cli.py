@@ -31,9 +31,14 @@ def named_queries() -> dict[str, Callable]:
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str) -> None:
-    """Run a ready-made query over a folder of the standard tables and publish its rows as Parquet."""
+    """Run a ready-made query over a folder of the standard tables and publish its rows as Parquet.
+
+    The reports, models and quarantines that the query writes go beside them, into the folder ``job``.
+    """
+    query = named_queries()[name]
     with publish(spark, output) as release:
-        named_queries()[name](spark, tables).write.parquet(f"{release}/{name}.parquet")
+        options = {"output": f"{release}/job"} if "output" in inspect.signature(query).parameters else {}
+        query(spark, tables, **options).write.parquet(f"{release}/{name}.parquet")
 
 
 def _headline(function: Callable) -> str:

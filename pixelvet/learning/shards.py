@@ -16,7 +16,8 @@ Sums = dict[str, np.ndarray]
 
 # No more partial results than this meet in one task, or in the application at the end.
 FAN_IN = 64
-_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 200 << 10, 1 << 30
+_MIN_SHARDS = 8
+_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 2 << 20, 1 << 30
 # With fewer rows a shard would take too few steps in an epoch to learn anything.
 _MIN_SHARD_ROWS = 256
 # Rows that unpack to more than this are cached in their compact form and unpacked anew in every pass.
@@ -44,6 +45,12 @@ def _unpack(partials: pa.Table) -> Sums:
     return add_up(np.load(io.BytesIO(packed.as_py())) for packed in partials.sort_by("shard")["sums"])
 
 
+def _shard_count(num_rows: int, num_bytes: int) -> int:
+    """Both the number of shards and their length grow with the data, until a shard is full."""
+    wanted = max(_MIN_SHARDS, math.isqrt(num_bytes // _MIN_SHARD_BYTES), math.ceil(num_bytes / _MAX_SHARD_BYTES))
+    return min(wanted, max(1, num_rows // _MIN_SHARD_ROWS))
+
+
 class Shards:
     """Rows dealt at random into cached shards, for jobs that pass over them many times.
 
@@ -61,10 +68,7 @@ class Shards:
     ):
         """Rows are shuffled as they are; ``unpack`` then expands each to about ``bytes_per_row``, or drops it."""
         self.num_rows = num_rows
-        # Both the number of shards and their length grow with the data, until a shard is full.
-        num_bytes = num_rows * bytes_per_row
-        self.count = max(1, math.isqrt(num_bytes // _MIN_SHARD_BYTES), math.ceil(num_bytes / _MAX_SHARD_BYTES))
-        self.count = min(self.count, max(1, num_rows // _MIN_SHARD_ROWS))
+        self.count = _shard_count(num_rows, num_rows * bytes_per_row)
         dealt = rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity)
         self.rows = unpack(dealt)
         self._cached = self.rows if bytes_per_row <= MAX_CACHED_ROW_BYTES else dealt

@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of the standard tables, each called as ``query(spark, data_dir)``.
 
-A query that runs a job sends the job's reports to a fresh folder below ``spark.checkpoint.dir``; call
-the job itself to choose the folder. The ``*_sql`` modules restate queries in DuckDB SQL for the tests.
+A query that runs a job takes an ``output`` folder for the job's files, by default a fresh one below
+``spark.checkpoint.dir``. The ``*_sql`` modules restate queries in DuckDB SQL for the tests.
 """

@@ -47,9 +47,9 @@ def _for_both_trees(spark: SparkSession, data_dir: str, check: Callable[[DataFra
     return raw.union(prepared)
 
 
-def duplicate_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_audit_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Audit the raw collection and return every file that has a byte-identical copy."""
-    return audit_collection(spark, table_path(data_dir, "raw_files"), scratch_path(spark, "audit"))
+    return audit_collection(spark, table_path(data_dir, "raw_files"), output or scratch_path(spark, "audit"))
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,10 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.summary(pin(audit.fingerprint(audit.require_images(read_table(spark, data_dir, "raw_files")))))
 
 
-def deduplicated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw collection without its copies and return the kept files."""
-    return deduplicate_collection(spark, table_path(data_dir, "raw_files"), scratch_path(spark, "deduplicated"))
+    output = output or scratch_path(spark, "deduplicated")
+    return deduplicate_collection(spark, table_path(data_dir, "raw_files"), output)
 
 
 def dedup_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +88,9 @@ def approx_unique_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_distinct_contents(_class_images(spark, data_dir))
 
 
-def audit_incremental_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def audit_incremental_merge(spark: SparkSession, data_dir: str, loads: int = 2, output: str | None = None) -> DataFrame:
     """Store the raw collection's manifest, merge the inbox into it load by load, and return it."""
-    manifest = StoredManifest(spark, scratch_path(spark, "manifest"))
+    manifest = StoredManifest(spark, output or scratch_path(spark, "manifest"))
     manifest.add_collection(read_table(spark, data_dir, "raw_files"))
     inbox = read_table(spark, data_dir, "inbox_files")
     load = load_number(inbox, stored_order(), loads)
@@ -118,14 +119,14 @@ def class_folder_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.discover_classes(read_table(spark, data_dir, "raw_files"))
 
 
-def split_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_dataset_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a stratified 70/15/15 split of the raw collection and return its manifest."""
-    return split_dataset(spark, table_path(data_dir, "raw_files"), scratch_path(spark, "split"))
+    return split_dataset(spark, table_path(data_dir, "raw_files"), output or scratch_path(spark, "split"))
 
 
-def curate_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_dataset_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a leak-free split of the raw collection and return what became of each image."""
-    return curate_dataset(spark, table_path(data_dir, "raw_files"), scratch_path(spark, "curated"))
+    return curate_dataset(spark, table_path(data_dir, "raw_files"), output or scratch_path(spark, "curated"))
 
 
 def stratified_split_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +150,9 @@ def destination_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_destination_name(files, ["class_name"]).selectExpr("*", "destination_name != file_name AS renamed")
 
 
-def split_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the prepared dataset's JSON summary and return its image counts at every level."""
-    return summarize_dataset(spark, table_path(data_dir, "split_files"), scratch_path(spark, "dataset-summary"))
+    return summarize_dataset(spark, table_path(data_dir, "split_files"), output or scratch_path(spark, "summary"))
 
 
 def layout_validation(spark: SparkSession, data_dir: str) -> DataFrame:

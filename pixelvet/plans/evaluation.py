@@ -29,15 +29,15 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES)
 
 
-def output_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per pass, the repeats, bad labels and bad logits; the rejected rows are quarantined."""
-    return reports.validate_outputs(_outputs(spark, data_dir), NUM_CLASSES, scratch_path(spark, "validation"))
+    return reports.validate_outputs(_outputs(spark, data_dir), NUM_CLASSES, output or scratch_path(spark, "validation"))
 
 
-def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every scored image with class names, correctness, confidence and probabilities; also written as CSV."""
     classes = read_classes(spark, data_dir)
-    return reports.export_predictions(_outputs(spark, data_dir), classes, scratch_path(spark, "predictions"))
+    return reports.export_predictions(_outputs(spark, data_dir), classes, output or scratch_path(spark, "predictions"))
 
 
 def top_k_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -96,9 +96,9 @@ def running_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_pass(spark, data_dir, losses.running_metrics)
 
 
-def evaluation_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every pass's metrics as JSON and CSV, and return the CSV as it reads back."""
-    return reports.export_metrics(_outputs(spark, data_dir), NUM_CLASSES, scratch_path(spark, "metrics"))
+    return reports.export_metrics(_outputs(spark, data_dir), NUM_CLASSES, output or scratch_path(spark, "metrics"))
 
 
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +135,9 @@ def epoch_history_from_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.epoch_history(_outputs(spark, data_dir), NUM_CLASSES)
 
 
-def experiment_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_comparison_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank all runs by the test metrics of their best validated epoch; also written as CSV."""
-    run_configs, output = read_table(spark, data_dir, "run_configs"), scratch_path(spark, "comparison")
+    run_configs, output = read_table(spark, data_dir, "run_configs"), output or scratch_path(spark, "comparison")
     return reports.compare_experiments(_outputs(spark, data_dir), run_configs, NUM_CLASSES, output)
 
 

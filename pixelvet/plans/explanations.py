@@ -36,12 +36,12 @@ def class_mean_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.class_means(spread(_captures(spark, data_dir)))
 
 
-def explain_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_images_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full explanation of every capture and return its prediction record with both maps."""
     return explain_images(
         spark,
         table_path(data_dir, "split_files"),
-        scratch_path(spark, "explanations"),
+        output or scratch_path(spark, "explanations"),
         captures=table_path(data_dir, "layer_captures"),
         classes=read_classes(spark, data_dir),
     )

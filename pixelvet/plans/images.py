@@ -33,9 +33,10 @@ def decode_images_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.readable(images.decode(spread(files)))
 
 
-def preprocess_eval_tensors(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
+def preprocess_eval_tensors(spark: SparkSession, data_dir: str, size: int = 16, output: str | None = None) -> DataFrame:
     """The resized and standardised tensor of every readable sample."""
-    return prepare_eval_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)
+    output = output or scratch_path(spark, "tensors")
+    return prepare_eval_tensors(spark, table_path(data_dir, "split_files"), output, size)
 
 
 def channel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,9 @@ def affine_warp_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.readable(images.warped(spread(_train_files(spark, data_dir)), WARP_EXTREMES))
 
 
-def augmented_training_tensors(spark: SparkSession, data_dir: str, size: int = 24) -> DataFrame:
+def augmented_training_tensors(
+    spark: SparkSession, data_dir: str, size: int = 24, output: str | None = None
+) -> DataFrame:
     """The first epoch's augmented tensor of every readable train image, with its settings."""
-    return prepare_training_tensors(spark, table_path(data_dir, "split_files"), scratch_path(spark, "tensors"), size)
+    output = output or scratch_path(spark, "tensors")
+    return prepare_training_tensors(spark, table_path(data_dir, "split_files"), output, size)

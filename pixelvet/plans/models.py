@@ -51,15 +51,15 @@ def _quick_convnet(spark: SparkSession, data_dir: str) -> str:
     return train_classifier(spark, QUICK_CONVNET, source, output, test_at_end=False).run.best_checkpoint.path
 
 
-def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_classifier_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the pixel baseline on the prepared dataset; one row per epoch, the best with its test macro F1."""
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "run")
+    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
     return _history_table(spark, train_classifier(spark, PIXEL_BASELINE, source, output))
 
 
-def train_then_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_then_evaluate_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the pixel baseline, evaluate its saved best model, and return the test predictions."""
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "run")
+    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
     return train_then_evaluate(spark, PIXEL_BASELINE, source, output).scored.selectExpr(
         "file_id",
         "true_index",
@@ -71,7 +71,9 @@ def train_then_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fine_tune_backbone(spark: SparkSession, data_dir: str, local_weights: str | None = None) -> DataFrame:
+def fine_tune_backbone(
+    spark: SparkSession, data_dir: str, local_weights: str | None = None, output: str | None = None
+) -> DataFrame:
     """Fine-tune the convolutional network under the cheapest valid submitted config; one row per epoch.
 
     The backbone is frozen for the first epoch. Without ``local_weights`` it is pretrained by a short run.
@@ -86,45 +88,49 @@ def fine_tune_backbone(spark: SparkSession, data_dir: str, local_weights: str |
     submitted = chosen.asDict()
     run_id = submitted.pop("run_id")
     settings = replace(RunSettings(**submitted), model_name="convnet")
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "run")
+    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
     weights = local_weights or _quick_convnet(spark, data_dir)
     result = train_classifier(spark, settings, source, output, local_weights=weights, frozen_epochs=1)
     return _history_table(spark, result).select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
 
 
-def deep_network_scoring(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+def deep_network_scoring(
+    spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None
+) -> DataFrame:
     """Logits and feature vectors of every readable sample, from ``checkpoint`` or a quickly trained network."""
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "features")
+    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "features")
     return extract_features(spark, source, checkpoint or _quick_convnet(spark, data_dir), output)
 
 
-def capture_network_gradients(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+def capture_network_gradients(
+    spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None
+) -> DataFrame:
     """Activations and gradients for every readable image, from ``checkpoint`` or a quickly trained network."""
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "captures")
+    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "captures")
     return capture_layers(spark, source, checkpoint or _quick_convnet(spark, data_dir), output)
 
 
-def evaluate_checkpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_checkpoint_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the evaluation reports of all fitting released models on the test split, and return their metrics."""
     source, checkpoints = table_path(data_dir, "split_files"), table_path(data_dir, "checkpoints")
-    return evaluate_checkpoint(spark, source, checkpoints, scratch_path(spark, "evaluation")).metrics
+    return evaluate_checkpoint(spark, source, checkpoints, output or scratch_path(spark, "evaluation")).metrics
 
 
-def infer_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_folder_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every inbox delivery with the released model that it asks for, and export the predictions."""
     return infer(
         spark,
         table_path(data_dir, "checkpoints"),
-        scratch_path(spark, "inference"),
+        output or scratch_path(spark, "inference"),
         folder=table_path(data_dir, "inbox_files"),
         default_classes=read_classes(spark, data_dir),
     )
 
 
-def softmax_head_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def softmax_head_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every usable feature vector scored by a linear head that was fitted, saved and reloaded."""
     features = read_table(spark, data_dir, "image_features")
-    return head_jobs.train_softmax_head(features, NUM_CLASSES, NUM_FEATURES, scratch_path(spark, "head"))
+    return head_jobs.train_softmax_head(features, NUM_CLASSES, NUM_FEATURES, output or scratch_path(spark, "head"))
 
 
 def class_weighted_head_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +158,9 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_jobs.compare_families(_features(spark, data_dir))
 
 
-def validation_grid_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_grid_selection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Six settings of the linear head with their validation scores; only the winner is saved and tested."""
-    return head_jobs.select_by_validation(_features(spark, data_dir), scratch_path(spark, "head"))
+    return head_jobs.select_by_validation(_features(spark, data_dir), output or scratch_path(spark, "head"))
 
 
 def head_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +169,9 @@ def head_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records_table(spark, head_jobs.full_batch_history(_features(spark, data_dir), FULL_BATCH_HEAD), fields)
 
 
-def train_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_resume_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a linear head, restart it from its saved last checkpoint, and return the log of both attempts."""
-    data, output = _features(spark, data_dir), scratch_path(spark, "run")
+    data, output = _features(spark, data_dir), output or scratch_path(spark, "run")
     stopped = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output)
     resumed = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output, resume=stopped.last_checkpoint.path)
     fields = (

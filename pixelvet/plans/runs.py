@@ -21,10 +21,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "epoch_log")
 
 
-def resolve_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_run_configs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The effective settings of every config that loads; the others are quarantined."""
     run_configs = read_table(spark, data_dir, "run_configs")
-    return reports.resolve_configs(run_configs, scratch_path(spark, "configs")).drop("momentum")
+    return reports.resolve_configs(run_configs, output or scratch_path(spark, "configs")).drop("momentum")
 
 
 def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +42,9 @@ def checkpoint_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoints.class_report(read_table(spark, data_dir, "checkpoints"), read_classes(spark, data_dir))
 
 
-def training_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all logs, by attempt; other lines are quarantined and last attempts written as CSV."""
-    return reports.ingest_logs(_lines(spark, data_dir), scratch_path(spark, "history"))
+    return reports.ingest_logs(_lines(spark, data_dir), output or scratch_path(spark, "history"))
 
 
 def early_stop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,10 @@ def early_stop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every run summed up under its own settings; also written as JSON."""
     run_configs = read_table(spark, data_dir, "run_configs")
-    return reports.summarize_runs(_lines(spark, data_dir), run_configs, scratch_path(spark, "summaries"))
+    return reports.summarize_runs(_lines(spark, data_dir), run_configs, output or scratch_path(spark, "summaries"))
 
 
 def learning_curve_changes(spark: SparkSession, data_dir: str) -> DataFrame:

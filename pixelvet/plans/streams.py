@@ -15,40 +15,40 @@ from pixelvet.streaming.replay import replay
 LOGGED_FIGURES = ("epoch_time_seconds", "train_loss", "val_loss", "val_f1_macro")
 
 
-def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The loss and accuracy of every pass, kept current while its outputs arrive."""
-    return replay(spark, data_dir, "model_outputs", partial(outputs.running_metrics, num_classes=NUM_CLASSES))
+    return replay(spark, data_dir, "model_outputs", partial(outputs.running_metrics, num_classes=NUM_CLASSES), output)
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The confusion cells of every pass, kept current while its outputs arrive."""
-    return replay(spark, data_dir, "model_outputs", partial(outputs.confusion_counts, num_classes=NUM_CLASSES))
+    return replay(spark, data_dir, "model_outputs", partial(outputs.confusion_counts, num_classes=NUM_CLASSES), output)
 
 
-def stream_duplicate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deliveries that were accepted because their content was new."""
-    accepted = replay(spark, data_dir, "inbox_files", inbox.distinct_files)
+    accepted = replay(spark, data_dir, "inbox_files", inbox.distinct_files, output)
     return accepted.select("sha256", "file_size_bytes", "delivery_id", "relative_path")
 
 
-def stream_duplicate_filter_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_duplicate_filter_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The deliveries that were accepted because their content was new that day; replayed by day, so none is late."""
     by_day = F.unix_date(F.col("sent_at").cast("date"))
-    accepted = replay(spark, data_dir, "inbox_files", inbox.distinct_files_per_day, order=by_day)
+    accepted = replay(spark, data_dir, "inbox_files", inbox.distinct_files_per_day, output, order=by_day)
     return accepted.select("sent_day", "sha256", "file_size_bytes", "delivery_id")
 
 
-def stream_epoch_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_epoch_log_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The combined log of all runs' finished epochs."""
-    return replay(spark, data_dir, "epoch_log", partial(logs.combined_log, figures=LOGGED_FIGURES))
+    return replay(spark, data_dir, "epoch_log", partial(logs.combined_log, figures=LOGGED_FIGURES), output)
 
 
-def stream_best_epoch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_epoch_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The best and the last epoch of every run, kept current while its log lines arrive."""
-    return replay(spark, data_dir, "epoch_log", logs.standings)
+    return replay(spark, data_dir, "epoch_log", logs.standings, output)
 
 
-def stream_inbox_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inbox_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The latest prediction for every path in the inbox."""
     models = released_models(read_table(spark, data_dir, "checkpoints"), read_classes(spark, data_dir))
-    return replay(spark, data_dir, "inbox_files", partial(inbox.latest_predictions, models=models))
+    return replay(spark, data_dir, "inbox_files", partial(inbox.latest_predictions, models=models), output)

@@ -32,15 +32,17 @@ def replay(
     data_dir: str,
     table: str,
     job: Callable[[DataFrame, str], LiveResult],
+    output: str | None = None,
     order: Column | None = None,
     loads: int = DEFAULT_LOADS,
 ) -> DataFrame:
     """Land a whole table in several loads, run ``job(stream, output)`` after each, and return its result.
 
     The loads follow ``order``, by default the stored one. The job stops after every load and resumes
-    from its checkpoint, as it would on a schedule.
+    from its checkpoint, as it would on a schedule. The folders ``landing`` and ``output`` stay below
+    ``output``, where the job can go on following new files.
     """
-    rows, folder = read_table(spark, data_dir, table), scratch_path(spark, f"replay-{table}")
+    rows, folder = read_table(spark, data_dir, table), output or scratch_path(spark, f"replay-{table}")
     load = load_number(rows, stored_order() if order is None else order, loads)
     live = job(read_landing(spark, f"{folder}/landing", table), f"{folder}/output")
     for number in range(loads):

@@ -54,6 +54,13 @@ def test_a_named_query_is_stored_as_parquet(spark, awkward_tables, tmp_path):
     assert dict(spark.read.parquet(f"{latest_release(spark, tmp_path)}/extension_counts.parquet").collect())[".gz"] == 1
 
 
+def test_a_query_keeps_its_reports_beside_its_rows(spark, awkward_tables, tmp_path):
+    cli.main(["query", "training_summary", "--tables", awkward_tables, "--output", str(tmp_path)])
+    release = latest_release(spark, tmp_path)
+    summaries = json_rows(Path(latest_release(spark, f"{release}/job"), "summaries"))
+    assert len(summaries) == spark.read.parquet(f"{release}/training_summary.parquet").count() > 0
+
+
 def test_a_stream_catches_up_with_its_landing_folder(spark, awkward_tables, tmp_path):
     spark.read.parquet(f"{awkward_tables}/inbox_files.parquet").write.parquet(f"{tmp_path}/landing")
     folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"]
