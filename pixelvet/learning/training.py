@@ -58,11 +58,19 @@ def _loss_weights(data: TrainingData, settings: RunSettings) -> np.ndarray:
     return np.array(data.class_weights) if settings.use_class_weights else np.ones(len(data.classes))
 
 
+def _stretch_rows(batch: pa.RecordBatch) -> int:
+    """How many of the batch's rows to turn into model inputs at a time."""
+    return max(1, _BYTES_PER_STRETCH * len(batch) // batch.nbytes)
+
+
 def _validate(data: TrainingData, parameters: Parameters, settings: RunSettings) -> Figures:
     to_inputs, loss_weights = data.to_inputs, _loss_weights(data, settings)
 
     def counts(batch: pa.RecordBatch) -> Sums:
-        return tally(forward(parameters, to_inputs(batch)).logits, _labels(batch), loss_weights)
+        length = _stretch_rows(batch)
+        stretches = (batch.slice(first, length) for first in range(0, len(batch), length))
+        logits = np.concatenate([forward(parameters, to_inputs(rows)).logits for rows in stretches])
+        return tally(logits, _labels(batch), loss_weights)
 
     sums = data.val.sum(lambda _, batches: add_up(map(counts, batches)))
     if not sums:
@@ -79,9 +87,9 @@ def _mini_batches(
     else:
         chances = draw_weights[_labels(batch)]
         order = rng.choice(len(batch), max(1, round(chances.sum())), p=chances / chances.sum())
-    stretch = size * max(1, _BYTES_PER_STRETCH * len(batch) // (size * batch.nbytes))
-    for first in range(0, len(order), stretch):
-        rows = batch.take(order[first : first + stretch])
+    length = size * max(1, _stretch_rows(batch) // size)
+    for first in range(0, len(order), length):
+        rows = batch.take(order[first : first + length])
         inputs, labels = to_inputs(rows), _labels(rows)
         for start in range(0, len(rows), size):
             yield inputs[start : start + size], labels[start : start + size]

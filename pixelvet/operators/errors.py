@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.functions.numbers import for_ranking
-from pixelvet.functions.scores import class_name
+from pixelvet.functions.scores import argmax, class_name
 from pixelvet.operators.groups import Groups
 from pixelvet.operators.joins import lookup
 from pixelvet.operators.leakage import seen_in_training
-from pixelvet.operators.outputs import PASS, SAMPLE
+from pixelvet.operators.outputs import PASS, SAMPLE, count_samples, usable
 
 HELD_OUT_SPLITS = ("val", "test")
 
@@ -26,17 +26,27 @@ def ranked_errors(scored: DataFrame, passes: Groups) -> DataFrame:
     return ranked.withColumn("error_rank", F.col("place") + 1).drop("level", "place")
 
 
-def misclassified_files(verdicts: DataFrame, files: DataFrame, classes: Sequence[str]) -> DataFrame:
+def _held_out_verdicts(outputs: DataFrame, num_classes: int) -> DataFrame:
+    """The usable val and test rows, repeats included, with their prediction in place of the logits."""
+    held_out = usable(outputs.where(F.col("split").isin(*HELD_OUT_SPLITS)), num_classes)
+    predicted = held_out.withColumn("predicted_index", argmax("logits"))
+    return predicted.selectExpr(*SAMPLE, "file_id", "predicted_index", "predicted_index = true_index AS is_correct")
+
+
+def misclassified_files(outputs: DataFrame, files: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per file that any run got wrong in val or test: how often, by how many runs, and mostly as what."""
-    held_out = verdicts.where(F.col("split").isin(*HELD_OUT_SPLITS) & F.isnotnull("file_id"))
-    outcomes = held_out.selectExpr(
-        "file_id", "if(is_correct, NULL, run_id) AS wrong_run", "if(is_correct, NULL, predicted_index) AS wrong_index"
+    verdicts = _held_out_verdicts(outputs, len(classes)).where("file_id IS NOT NULL").distinct()
+    mistakes = {f"as_{index}": f"NOT is_correct AND predicted_index = {index}" for index in range(len(classes))}
+    by_run = verdicts.groupBy("file_id", "run_id").agg(
+        F.expr("count(*) AS scored"),
+        F.expr("count_if(NOT is_correct) AS wrong"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in mistakes.items()),
     )
-    tallies = outcomes.groupBy("file_id").agg(
-        F.count("*").alias("times_scored"),
-        F.count("wrong_run").alias("times_wrong"),
-        F.count_distinct("wrong_run").alias("runs_wrong"),
-        F.mode("wrong_index", deterministic=True).alias("usual_index"),
+    tallies = by_run.groupBy("file_id").agg(
+        F.expr("sum(scored) AS times_scored"),
+        F.expr("sum(wrong) AS times_wrong"),
+        F.expr("count_if(wrong > 0) AS runs_wrong"),
+        argmax(F.array(*map(F.sum, mistakes))).alias("usual_index"),
     )
     located = tallies.where("times_wrong > 0").join(files.select("file_id", "relative_path"), "file_id", "left")
     return located.select(
@@ -50,15 +60,19 @@ def misclassified_files(verdicts: DataFrame, files: DataFrame, classes: Sequence
     )
 
 
-def leakage_effect(verdicts: DataFrame, files: DataFrame) -> DataFrame:
+def leakage_effect(outputs: DataFrame, files: DataFrame, num_classes: int) -> DataFrame:
     """Per val and test pass, the accuracy on images whose bytes were trained on beside that on the rest."""
-    held_out = verdicts.where(F.col("split").isin(*HELD_OUT_SPLITS)).select(*SAMPLE, "file_id", "is_correct")
-    traced = lookup(held_out, seen_in_training(files), ["file_id"], SAMPLE, "left")
-    return traced.groupBy(*PASS).agg(
-        F.expr("count_if(is_leaked) AS leaked_rows"),
-        F.expr("count_if(NOT is_leaked) AS clean_rows"),
-        F.expr("count_if(is_leaked IS NULL) AS unmatched_rows"),
-        F.expr("avg(int(is_correct)) AS accuracy"),
-        F.expr("avg(int(is_correct)) FILTER (WHERE is_leaked) AS leaked_accuracy"),
-        F.expr("avg(int(is_correct)) FILTER (WHERE NOT is_leaked) AS clean_accuracy"),
+    traced = lookup(_held_out_verdicts(outputs, num_classes), seen_in_training(files), ["file_id"], SAMPLE, "left")
+    kinds = count_samples(traced, "is_leaked", "is_correct")
+
+    def rows(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, n, 0))")
+
+    return kinds.groupBy(*PASS).agg(
+        rows("is_leaked").alias("leaked_rows"),
+        rows("NOT is_leaked").alias("clean_rows"),
+        rows("is_leaked IS NULL").alias("unmatched_rows"),
+        (rows("is_correct") / F.sum("n")).alias("accuracy"),
+        F.try_divide(rows("is_correct AND is_leaked"), rows("is_leaked")).alias("leaked_accuracy"),
+        F.try_divide(rows("is_correct AND NOT is_leaked"), rows("NOT is_leaked")).alias("clean_accuracy"),
     )

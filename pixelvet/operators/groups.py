@@ -19,6 +19,8 @@ from pixelvet.runtime import pin
 
 # The keys of the large groups are broadcast up to this number; beyond it all groups count as large.
 MAX_LISTED_GROUPS = 100_000
+# A small group holds at most this many numbers, however wide its rows are.
+_MAX_GROUP_VALUES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,15 @@ class Groups:
 GroupWork = Callable[[DataFrame, Groups], DataFrame]
 
 
-def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork) -> DataFrame:
+def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork, width: int = 1) -> DataFrame:
     """Apply ``work`` to the rows of the small groups and to those of the large ones, and unite the results.
 
-    The keys of ``rows`` are read twice, so pin rows whose keys are costly to compute.
+    ``width`` is the number of values that ``work`` holds per row. The keys of ``rows`` are read twice,
+    so pin rows whose keys are costly to compute.
     """
     small, large = Groups(keys, identity, are_large=False), Groups(keys, identity, are_large=True)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > ordering.BLOCK_ROWS).drop("count")
+    max_rows = min(ordering.BLOCK_ROWS, _MAX_GROUP_VALUES // width)
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
     found = oversized.limit(MAX_LISTED_GROUPS + 1).toArrow()
     if not found.num_rows:
         return work(rows, small)

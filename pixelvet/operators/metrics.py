@@ -57,7 +57,7 @@ def pass_cells(outputs: DataFrame, num_classes: int, stray_labels: bool = False)
     """
     is_labelled = F.isnotnull("true_index") if stray_labels else has_label(num_classes)
     rows = outputs.where(is_labelled & is_finite_vector("logits", num_classes))
-    cells = count_samples(rows, true_index=F.col("true_index"), predicted_index=argmax("logits"))
+    cells = count_samples(rows.withColumn("predicted_index", argmax("logits")), "true_index", "predicted_index")
     return cells.drop("copies").withColumn("loss_sum", F.lit(None).cast("double"))
 
 
@@ -182,7 +182,11 @@ def group_metrics(scored: DataFrame, groups: Groups, num_classes: int) -> DataFr
 
 def all_metrics(scored: DataFrame, keys: Sequence[str], num_classes: int, identity: str) -> DataFrame:
     """All of ``METRICS`` per group; ``identity`` is a column that tells a group's rows apart."""
-    return by_size(scored, keys, identity, lambda rows, groups: group_metrics(groups.gather(rows), groups, num_classes))
+
+    def measure(rows: DataFrame, groups: Groups) -> DataFrame:
+        return group_metrics(groups.gather(rows), groups, num_classes)
+
+    return by_size(scored, keys, identity, measure, width=num_classes)
 
 
 def pass_metrics(outputs: DataFrame, num_classes: int) -> DataFrame:

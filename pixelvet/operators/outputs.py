@@ -45,14 +45,13 @@ def usable(outputs: DataFrame, num_classes: int) -> DataFrame:
     return outputs.where(has_label(num_classes) & is_finite_vector("logits", num_classes))
 
 
-def count_samples(outputs: DataFrame, **kinds: Column) -> DataFrame:
-    """Per pass and combination of ``kinds``: the distinct samples ``n``, and their ``copies`` with repeats.
+def count_samples(outputs: DataFrame, *kinds: str) -> DataFrame:
+    """Per pass and value of the columns ``kinds``: the distinct samples ``n``, and their ``copies`` with repeats.
 
     Each sample sets one bit of a 64-bit word, so repeats collapse and neighbouring samples cross the
     shuffle as one row. A word is the most that meets under one key, however large its pass is.
     """
-    named = (kind.alias(name) for name, kind in kinds.items())
-    words = outputs.groupBy(*PASS, *named, F.shiftright("sample_index", 6)).agg(
+    words = outputs.groupBy(*PASS, *kinds, F.shiftright("sample_index", 6)).agg(
         F.expr("bit_or(shiftleft(1L, int(sample_index & 63))) AS seen"), F.expr("count(*) AS copies")
     )
     return words.groupBy(*PASS, *kinds).agg(F.expr("sum(bit_count(seen)) AS n"), F.expr("sum(copies) AS copies"))
@@ -61,7 +60,8 @@ def count_samples(outputs: DataFrame, **kinds: Column) -> DataFrame:
 def validation_counts(outputs: DataFrame, num_classes: int) -> DataFrame:
     """Per pass, the repeated rows, the distinct rows by rejection, and the classes among the usable ones."""
     judged = outputs.withColumn("rejection", _rejection_index(num_classes))
-    kinds = count_samples(judged, rejection=F.col("rejection"), label=F.expr("if(rejection IS NULL, true_index, NULL)"))
+    labelled = judged.withColumn("label", F.when(F.isnull("rejection"), F.col("true_index")))
+    kinds = count_samples(labelled, "rejection", "label")
     return kinds.groupBy(*PASS).agg(
         F.expr("sum(copies) AS rows_received"),
         F.expr("sum(copies - n) AS repeated_rows"),
@@ -116,20 +116,13 @@ def scored_outputs(outputs: DataFrame, num_classes: int) -> DataFrame:
     return with_predictions(distinct_outputs(outputs.where(has_label(num_classes)), num_classes), num_classes)
 
 
-def verdicts(outputs: DataFrame, num_classes: int) -> DataFrame:
-    """The distinct usable rows with only ``file_id``, ``predicted_index`` and ``is_correct``; no logit is shuffled."""
-    predicted = usable(outputs, num_classes).withColumn("predicted_index", scores.argmax("logits"))
-    is_correct = "predicted_index = true_index AS is_correct"
-    return predicted.selectExpr(*SAMPLE, "file_id", "predicted_index", is_correct).distinct()
-
-
 def per_pass(outputs: DataFrame, num_classes: int, work: GroupWork) -> DataFrame:
     """Apply ``work`` to the ``scored_outputs`` of every pass. A small pass is shuffled once for all steps."""
 
     def score_first(rows: DataFrame, passes: Groups) -> DataFrame:
         return work(scored_outputs(passes.gather(rows), num_classes), passes)
 
-    return by_size(outputs, PASS, "sample_index", score_first)
+    return by_size(outputs, PASS, "sample_index", score_first, width=num_classes)
 
 
 def with_labels(rows: DataFrame, classes: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ Who goes where follows from a seeded hash of the path, so it is the same for any
 
 from __future__ import annotations
 
+import math
 import warnings
 from dataclasses import dataclass
 from fractions import Fraction
@@ -49,18 +50,18 @@ class Ratios:
         return train, test / (val + test)
 
 
-def _all_strata(aggregate: Column) -> Column:
+def _all_classes(aggregate: Column) -> Column:
     """An aggregate over a table that has one row per class."""
     return aggregate.over(Window.partitionBy())
 
 
 def _can_stratify(count: str, minimum: int) -> Column:
     present = F.nullif(F.col(count), F.lit(0))
-    return (_all_strata(F.count(present)) >= 2) & (_all_strata(F.min(present)) >= minimum)
+    return (_all_classes(F.count(present)) >= 2) & (_all_classes(F.min(present)) >= minimum)
 
 
-def _apportion(strata: DataFrame, count: str, share: Fraction, round_up: bool, name: str) -> DataFrame:
-    """Take ``share`` of all files and divide that number among the strata by largest remainders.
+def _apportion(classes: DataFrame, count: str, share: Fraction, name: str, round_up: bool = False) -> DataFrame:
+    """Take ``share`` of all files and divide that number among the classes by largest remainders.
 
     Products of two counts overflow 64 bits on large collections, so they are formed as decimals.
     """
@@ -68,21 +69,20 @@ def _apportion(strata: DataFrame, count: str, share: Fraction, round_up: bool, n
     quota = f"(_total * {share.numerator} + {padding}) DIV {share.denominator}"
     claim = f"CAST(_quota AS DECIMAL(19, 0)) * {count}"
     claimed = (
-        strata.withColumn("_total", _all_strata(F.sum(count)).cast("decimal(19,0)"))
+        classes.withColumn("_total", _all_classes(F.sum(count)).cast("decimal(19,0)"))
         .withColumn("_quota", F.expr(quota))
         .selectExpr("*", f"{claim} DIV greatest(_total, 1) AS _sure", f"{claim} % greatest(_total, 1) AS _rest")
     )
-    place = F.row_number().over(Window.orderBy(F.desc("_rest"), "stratum"))
-    gets_one_more = place <= F.col("_quota") - _all_strata(F.sum("_sure"))
-    return claimed.select(*strata.columns, (F.col("_sure") + gets_one_more.cast("int")).alias(name))
+    place = F.row_number().over(Window.orderBy(F.desc("_rest"), "class_name"))
+    gets_one_more = place <= F.col("_quota") - _all_classes(F.sum("_sure"))
+    return claimed.select(*classes.columns, (F.col("_sure") + gets_one_more.cast("int")).alias(name))
 
 
-def _stratum_quotas(files: DataFrame, stratum: Column, train_share: Fraction, test_share: Fraction) -> DataFrame:
-    strata = files.groupBy(stratum.alias("stratum")).agg(F.count("*").alias("n_files"))
-    strata = _apportion(strata, "n_files", train_share, False, "n_train")
-    strata = _apportion(strata.withColumn("n_rest", F.expr("n_files - n_train")), "n_rest", test_share, True, "n_test")
-    return strata.select(
-        "stratum",
+def _quotas(files: DataFrame, train_share: Fraction, test_share: Fraction) -> DataFrame:
+    classes = files.groupBy("class_name").agg(F.count("*").alias("n_files"))
+    first = _apportion(classes, "n_files", train_share, "n_train").withColumn("n_rest", F.expr("n_files - n_train"))
+    return _apportion(first, "n_rest", test_share, "n_test", round_up=True).select(
+        "class_name",
         "n_files",
         "n_train",
         F.expr("n_rest - n_test AS n_val"),
@@ -94,19 +94,27 @@ def _stratum_quotas(files: DataFrame, stratum: Column, train_share: Fraction, te
 
 def quotas(files: DataFrame, ratios: Ratios = Ratios()) -> DataFrame:
     """The exact number of files that each class gives to each split, and whether each cut can be stratified."""
-    return _stratum_quotas(files, F.col("class_name"), *ratios.cuts()).withColumnRenamed("stratum", "class_name")
+    return _quotas(files, *ratios.cuts())
 
 
-def _deal(files: DataFrame, stratum: Column, plan: DataFrame, bits: Column) -> DataFrame:
-    """Shuffle each stratum and hand out its files to train, test and val as ``plan`` says."""
-    shuffled = with_random_position(files.withColumn("stratum", stratum), ["stratum"], bits, "relative_path", "_place")
-    split = "CASE WHEN _place < n_train THEN 'train' WHEN _place < n_train + n_test THEN 'test' ELSE 'val' END"
-    return shuffled.join(plan, "stratum").select(*files.columns, F.expr(split).alias("split"))
+def _split_at(n_train: Column | int, n_test: Column | int) -> Column:
+    """The ``split`` of the file at a shuffled ``_place``: train is filled first, then test, then val."""
+    place = F.col("_place")
+    return F.when(place < n_train, "train").when(place < n_train + n_test, "test").otherwise("val").alias("split")
+
+
+def _deal_by_class(files: DataFrame, plan: DataFrame, bits: Column) -> DataFrame:
+    """Shuffle each class and hand out its files by the quotas in ``plan``."""
+    shuffled = with_random_position(files, ["class_name"], bits, "relative_path", "_place")
+    return shuffled.join(plan, "class_name").select(*files.columns, _split_at(F.col("n_train"), F.col("n_test")))
 
 
 def _deal_ignoring_classes(files: DataFrame, shares: tuple[Fraction, Fraction], bits: Column) -> DataFrame:
-    everything = F.lit("")
-    return _deal(files, everything, broadcast_if_small(_stratum_quotas(files, everything, *shares)), bits)
+    """Shuffle all files together and hand them out by the shares of the two cuts."""
+    total, (train_share, test_share) = files.count(), shares
+    n_train = math.floor(total * train_share)
+    shuffled = with_random_position(files, [], bits, "relative_path", "_place")
+    return shuffled.select(*files.columns, _split_at(n_train, math.ceil((total - n_train) * test_share)))
 
 
 def random_split(files: DataFrame, ratios: Ratios = Ratios(), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -119,12 +127,11 @@ def stratified_split(files: DataFrame, ratios: Ratios = Ratios(), seed: int = DE
 
     A cut whose classes are too few or too small ignores them, with an ``UnstratifiedCutWarning``.
     """
-    by_class, shares = F.col("class_name"), ratios.cuts()
-    bits = random_bits(seed, "first cut", "relative_path")
-    plan = broadcast_if_small(_stratum_quotas(files, by_class, *shares))
+    shares, bits = ratios.cuts(), random_bits(seed, "first cut", "relative_path")
+    plan = broadcast_if_small(_quotas(files, *shares))
     flags = plan.first()
     if flags is None or flags.can_stratify_first:
-        dealt = _deal(files, by_class, plan, bits)
+        dealt = _deal_by_class(files, plan, bits)
         if flags is None or flags.can_stratify_second:
             return dealt
     else:
@@ -135,9 +142,9 @@ def stratified_split(files: DataFrame, ratios: Ratios = Ratios(), seed: int = DE
     dealt = pin(dealt)
     rest, shares = dealt.where("split != 'train'").drop("split"), (Fraction(0), shares[1])
     bits = random_bits(seed, "second cut", "relative_path")
-    plan = broadcast_if_small(_stratum_quotas(rest, by_class, *shares))
-    if plan.select(_can_stratify("n_files", MIN_FILES_SECOND_CUT)).first()[0]:
-        rest = _deal(rest, by_class, plan, bits)
+    plan = broadcast_if_small(_quotas(rest, *shares))
+    if plan.first().can_stratify_second:
+        rest = _deal_by_class(rest, plan, bits)
     else:
         warnings.warn("The cut between val and test ignores classes.", UnstratifiedCutWarning, stacklevel=2)
         rest = _deal_ignoring_classes(rest, shares, bits)

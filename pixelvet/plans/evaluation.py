@@ -8,7 +8,7 @@ from pixelvet.jobs import reports
 from pixelvet.operators import auc, balance, comparison, errors, losses, metrics, outputs
 from pixelvet.operators.groups import GroupWork
 from pixelvet.operators.outputs import PASS, SAMPLE
-from pixelvet.runtime import scratch_path
+from pixelvet.runtime import pin, scratch_path
 from pixelvet.sources.sheets import reported_results
 from pixelvet.sources.tables import NUM_CLASSES, read_classes, read_table
 
@@ -21,10 +21,6 @@ def _per_pass(spark: SparkSession, data_dir: str, work: GroupWork) -> DataFrame:
     return outputs.per_pass(_outputs(spark, data_dir), NUM_CLASSES, work)
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outputs.verdicts(_outputs(spark, data_dir), NUM_CLASSES)
-
-
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES)
 
@@ -70,7 +66,7 @@ def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_with_stray_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every pass when labels outside the model's classes are kept in."""
-    cells = metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES, stray_labels=True)
+    cells = pin(metrics.pass_cells(_outputs(spark, data_dir), NUM_CLASSES, stray_labels=True))
     return metrics.stray_label_metrics(cells, PASS, NUM_CLASSES)
 
 
@@ -117,12 +113,12 @@ def most_confused_pairs(spark: SparkSession, data_dir: str, limit: int = 5) -> D
 def misclassified_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image files behind validation and test errors, over all runs."""
     files = read_table(spark, data_dir, "split_files")
-    return errors.misclassified_files(_verdicts(spark, data_dir), files, read_classes(spark, data_dir))
+    return errors.misclassified_files(_outputs(spark, data_dir), files, read_classes(spark, data_dir))
 
 
 def leakage_effect_on_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far copies of train images inflate each validation and test accuracy."""
-    return errors.leakage_effect(_verdicts(spark, data_dir), read_table(spark, data_dir, "split_files"))
+    return errors.leakage_effect(_outputs(spark, data_dir), read_table(spark, data_dir, "split_files"), NUM_CLASSES)
 
 
 def per_class_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

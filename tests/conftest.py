@@ -23,7 +23,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"})
+    """Four cores, with one retry per task as on a cluster."""
+    overrides = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[4,2]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
