@@ -16,7 +16,7 @@ from pixelvet.imaging.codec import encode_png
 from pixelvet.imaging.heatmaps import blend, class_evidence, colourize, to_heatmap, to_saliency
 from pixelvet.imaging.transforms import cubic, resize
 from pixelvet.operators.images import map_images, readable
-from pixelvet.operators.joins import lookup
+from pixelvet.operators.joins import lookup, prefilter
 from pixelvet.runtime import pin
 
 EXPLAINED_TOP_K = 5
@@ -128,8 +128,9 @@ def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -
     located = captures.where(has_layer() & F.isnotnull("file_id"))
     maps = pin(located.select("capture_id", "file_id", "img_size", _evidence().alias("evidence")))
     largest = maps.agg(F.max("img_size")).first()[0] or 0
+    images = prefilter(files.select("file_id", "content"), maps.select("file_id"))
     # A left join never broadcasts the maps, which would leave all captures of an image to the task that reads it.
-    pictured = lookup(maps, files.select("file_id", "content"), ["file_id"], ["capture_id"], "left", _OVERLAYS_PER_PART)
+    pictured = lookup(maps, images, ["file_id"], ["capture_id"], "left", _OVERLAYS_PER_PART)
     fields = "overlay BINARY, panel BINARY" if as_pictures else "overlay_pixels ARRAY<DOUBLE>"
     blended = map_images(pictured.select(*maps.columns, "content"), fields, kernel, 9 * largest**2)
     return readable(blended).drop("evidence")

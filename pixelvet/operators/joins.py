@@ -18,14 +18,25 @@ _MAX_HOT_KEYS = 10_000
 _MAX_PARTS = 4_096
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """``table`` computed once and marked for broadcast if it proves small, else left to a shuffle join."""
+def _as_broadcast(table: DataFrame) -> DataFrame | None:
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
+        return None
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` computed once and marked for broadcast if it proves small, else left to a shuffle join."""
+    small = _as_broadcast(table)
+    return table if small is None else small
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the heavy ``rows`` whose keys are not ``wanted``, if that takes no shuffle."""
+    keys = _as_broadcast(wanted.distinct())
+    return rows if keys is None else rows.join(keys, wanted.columns, "semi").select(*rows.columns)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

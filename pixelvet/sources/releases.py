@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 from pixelvet.sources.storage import Location
 
 _COMPLETE = "_COMPLETE"
+# Marks an output as such, so that other folders, which may hold millions of files, are never listed.
+_HAS_RELEASES = "_RELEASES"
 _RELEASE_NAME = re.compile(r"release-(\d{6,})")
 
 
 def _numbers(root: Location) -> list[int]:
-    return sorted(int(match[1]) for match in map(_RELEASE_NAME.fullmatch, root.names()) if match)
+    names = root.names() if (root / _HAS_RELEASES).exists() else []
+    return sorted(int(match[1]) for match in map(_RELEASE_NAME.fullmatch, names) if match)
 
 
 def _release(root: Location, number: int) -> Location:
@@ -40,6 +43,8 @@ def publish(spark: SparkSession, output: str) -> Iterator[str]:
     An output has one writer at a time.
     """
     root = Location(spark, output)
+    if not (marker := root / _HAS_RELEASES).exists():
+        marker.write_bytes(b"")
     release = _release(root, max(_numbers(root), default=0) + 1)
     yield release.path
     (release / _COMPLETE).write_bytes(b"")

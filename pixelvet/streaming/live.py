@@ -15,10 +15,11 @@ from pixelvet.sources.tables import SCHEMAS
 MAX_BYTES_PER_BATCH = 64 << 30
 
 
-def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the schema of the standard ``table``."""
     Location(spark, folder).make_folder()
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.runtime import scratch_path
-from pixelvet.sources.tables import read_table
+from pixelvet.sources.tables import read_table, table_path
 from pixelvet.streaming.live import LiveResult, read_landing
 
 DEFAULT_LOADS = 3
+_MAX_FILES_PER_BATCH = 1_000
 
 
 def stored_order() -> Column:
@@ -36,16 +37,22 @@ def replay(
     order: Column | None = None,
     loads: int = DEFAULT_LOADS,
 ) -> DataFrame:
-    """Land a whole table in several loads, run ``job(stream, output)`` after each, and return its result.
+    """Stream a whole table through ``job(stream, output)`` in several batches, and return the job's result.
 
-    The loads follow ``order``, by default the stored one. The job stops after every load and resumes
-    from its checkpoint, as it would on a schedule. The folders ``landing`` and ``output`` stay below
-    ``output``, where the job can go on following new files.
+    A table of many files is read where it lies. One with fewer files than ``loads``, or one that must
+    arrive in a numeric ``order``, is copied to a landing folder load by load; the job then stops after
+    every load and resumes from its checkpoint, as it would on a schedule.
     """
-    rows, folder = read_table(spark, data_dir, table), output or scratch_path(spark, f"replay-{table}")
-    load = load_number(rows, stored_order() if order is None else order, loads)
-    live = job(read_landing(spark, f"{folder}/landing", table), f"{folder}/output")
+    rows, output = read_table(spark, data_dir, table), output or scratch_path(spark, "stream")
+    if order is None and (files_per_load := len(rows.inputFiles()) // loads):
+        stream = read_landing(spark, table_path(data_dir, table), table, min(files_per_load, _MAX_FILES_PER_BATCH))
+        live = job(stream, output)
+        live.catch_up()
+        return live.read()
+
+    landing, load = f"{output}/landing", load_number(rows, stored_order() if order is None else order, loads)
+    live = job(read_landing(spark, landing, table), output)
     for number in range(loads):
-        rows.where(load == number).write.mode("append").parquet(f"{folder}/landing")
+        rows.where(load == number).write.mode("append").parquet(landing)
         live.catch_up()
     return live.read()

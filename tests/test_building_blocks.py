@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions import numbers, paths, scores, text
 from pixelvet.operators import groups
-from pixelvet.operators.joins import broadcast_if_small, lookup
+from pixelvet.operators.joins import broadcast_if_small, lookup, prefilter
 from pixelvet.operators.ordering import with_position, with_running
 from pixelvet.runtime import collect_bounded, local_table, shared_folder
 from pixelvet.sources.keyed_table import KeyedTable
-from pixelvet.sources.releases import latest_release, publish
+from pixelvet.sources.releases import complete_releases, latest_release, publish
 from pixelvet.sources.reports import read_csv, write_csv
+from pixelvet.sources.storage import Location
 from tests.support.compare import assert_same, csv_rows, rows_of
 
 _RANDOM = random.Random(1)
@@ -104,6 +105,12 @@ def test_only_a_measured_small_table_is_broadcast(spark, tiny_limits):
         collect_bounded(large, 2, "rows")
 
 
+def test_rows_are_prefiltered_only_by_few_keys(spark, tiny_limits):
+    rows = spark.range(10)
+    assert sorted(prefilter(rows, spark.range(50).selectExpr("id % 2 AS id")).collect()) == [(0,), (1,)]
+    assert prefilter(rows, spark.range(3)) is rows
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
@@ -203,6 +210,11 @@ def test_a_failed_run_leaves_the_earlier_release_current(spark, tmp_path):
     assert spark.read.parquet(f"{first}/rows").count() == 1
 
 
+def test_a_folder_that_no_job_wrote_is_not_searched_for_releases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
+    assert not list(complete_releases(spark, tmp_path))
+
+
 def test_keyed_table_keeps_the_highest_row_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_loads=2)
     for load in ([("a", 2, "new"), ("b", 1, "b")], [("a", 1, "old")], [], [("b", 3, None), ("c", 1, "c")]):

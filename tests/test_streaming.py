@@ -11,7 +11,7 @@ from pixelvet.plans import streams
 from pixelvet.runtime import local_table
 from pixelvet.sources.checkpoints import released_models
 from pixelvet.sources.keyed_table import KeyedTable
-from pixelvet.sources.tables import SCHEMAS, read_table
+from pixelvet.sources.tables import SCHEMAS, read_table, table_path
 from pixelvet.streaming import inbox, logs, outputs
 from pixelvet.streaming.live import read_landing
 from tests.support import inference, plain
@@ -56,6 +56,14 @@ def test_one_real_delivery_is_accepted_per_content(spark, data_dir, query, key_c
     assert sorted(row[:key_columns] for row in rows) == sorted({row[:key_columns] for row in deliveries})
 
 
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, awkward_tables, tmp_path):
+    read_table(spark, awkward_tables, "inbox_files").repartition(6).write.parquet(table_path(tmp_path, "inbox_files"))
+    accepted = streams.stream_duplicate_filter(spark, tmp_path, f"{tmp_path}/out").collect()
+    assert sorted(row.sha256 for row in accepted) == sorted({row["sha256"] for row in delivered_images(awkward_tables)})
+    assert len(list((tmp_path / "out/progress/commits").glob("[0-9]"))) == 3
+    assert not (tmp_path / "out/landing").exists()
+
+
 def test_the_earliest_batch_wins_however_long_ago(feed):
     feed("inbox_files", inbox.distinct_files, [(5, None, "a.png", b"x", DAY)])
     later = [(1, None, "b.png", b"x", DAY + timedelta(days=400)), (2, None, "c.png", b"", DAY - timedelta(days=400))]

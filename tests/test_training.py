@@ -13,7 +13,7 @@ from pixelvet.learning import control, networks, shards
 from pixelvet.operators import attribution
 from pixelvet.plans import models
 from pixelvet.sources.checkpoints import adopt_weights, load_checkpoint
-from pixelvet.sources.configs import RunSettings
+from pixelvet.sources.configs import RunSettings, load_settings
 from pixelvet.sources.tables import SCHEMAS
 from tests.support import pictures, plain
 from tests.support.awkward import START, write_table
@@ -82,6 +82,13 @@ def test_bad_settings_fail_before_anything_is_written(spark, patches, tmp_path,
     assert not any(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(("name", "model"), [("convnet.yaml", "convnet"), ("linear.json", "linear")])
+def test_the_example_configs_are_runnable(spark, name, model):
+    settings = load_settings(spark, Path(__file__).parents[1] / "examples" / name)
+    control.check_settings(settings)
+    assert settings.model_name == model
+
+
 def test_a_run_learns_and_documents_itself(spark, patches):
     folder, result = patches
     documents = {path.stem: json.loads(path.read_text()) for path in (folder / "run").glob("*.json")}
