@@ -23,7 +23,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    """Four cores, with one retry per task as on a cluster."""
+    """Four cores; a failed task is retried, as on a cluster."""
     overrides = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[4,2]", overrides)
     session.sparkContext.setLogLevel("ERROR")

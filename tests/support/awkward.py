@@ -178,9 +178,8 @@ class _Builder:
                 score += self.random.choice([0, 0.00002, 0.00002, -0.00001, -0.01, 0.01 * (line < 100)])
                 record = {"epoch": epoch, "epoch_time_seconds": self.random.choice([1.25, 3, None])}
                 for name in ("val_f1_macro", "val_loss", "train_f1_macro"):
-                    record[name] = self.random.choices(
-                        [score, math.nan, -math.inf, "0.9", [1], True], [40, *[1] * 5]
-                    )[0]
+                    values = [score, math.nan, -math.inf, "0.9", [1], True]
+                    record[name] = self.random.choices(values, [40, *[1] * 5])[0]
                 text = self.random.choice(_NON_RECORDS) if self.random.random() < 0.12 else json.dumps(record)
                 rows.append((run, 3 * line - 20, text, self.moment()))
         return self.with_repeats(rows)

@@ -36,6 +36,5 @@ def scored_deliveries(data_dir):
                 for rank, index in enumerate(np.argsort(-shares, stable=True)[:3].tolist(), start=1)
             ]
             first = dict(zip(("predicted_index", "predicted_class", "confidence"), list(top[0].values())[1:]))
-            yield delivery | first | {
-                "file_name": plain.name_of(delivery), "top_predictions": top, "probabilities": shares
-            }
+            details = {"file_name": plain.name_of(delivery), "top_predictions": top, "probabilities": shares}
+            yield delivery | first | details

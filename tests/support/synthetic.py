@@ -44,9 +44,8 @@ def colour_mean_onnx():
         dimensions = b"".join(_field(1, _field(1, side)) for side in shape)
         return _field(role, _field(1, name) + _field(2, _field(1, _field(1, 1) + _field(2, dimensions))))
 
-    nodes = node("GlobalAveragePool", "x", "pooled") + node("Flatten", "pooled", "logits") + node(
-        "Flatten", "x", "flat"
-    )
+    nodes = node("GlobalAveragePool", "x", "pooled") + node("Flatten", "pooled", "logits")
+    nodes += node("Flatten", "x", "flat")
     ends = floats(11, "x", 1, 3, 4, 4) + floats(12, "logits", 1, 3) + floats(12, "flat", 1, 48)
     classes = _field(14, _field(1, "classes") + _field(2, '["red", "green", "blue"]'))
     return _field(1, 8) + _field(7, nodes + _field(2, "means") + ends) + _field(8, _field(2, 13)) + classes

@@ -86,9 +86,8 @@ def test_audit_publishes_its_three_reports(spark, awkward_tables, tmp_path):
     duplicates = audit_collection(spark, table_path(awkward_tables, "raw_files"), tmp_path)
     release = Path(latest_release(spark, tmp_path))
     [summary] = json_rows(release / "summary")
-    assert [row["relative_path"] for row in csv_rows(release / "duplicates")] == [
-        row[3] for row in sorted(duplicates.collect())
-    ]
+    written = [row["relative_path"] for row in csv_rows(release / "duplicates")]
+    assert written == [row.relative_path for row in sorted(duplicates.collect())]
     assert summary["duplicate_files_including_references"] == duplicates.count()
     assert summary["corrupted_or_unreadable_images"] == len(csv_rows(release / "corrupted")) > 0
 

@@ -40,9 +40,8 @@ def test_from_raw_folders_to_an_explained_prediction(spark, tmp_path):
     assert trained["accuracy"] > 0.9
     assert judged["checkpoint_metadata"]["settings"]["img_size"] == 8
     [predicted] = report(run(f"infer --image {picture} {model} --top-k 2", "inference"), "predictions_json")
-    [explained] = report(
-        run(f"explain --input {picture} {model} --layer block1 --target-class 2", "explanation"), "summaries"
-    )
+    explanation = run(f"explain --input {picture} {model} --layer block1 --target-class 2", "explanation")
+    [explained] = report(explanation, "summaries")
     assert predicted["predicted_class"] == explained["predicted_class_name"] == "left"
     assert explained["target_class_name"] == "top"
     assert explained["has_gradcam"]

@@ -20,9 +20,8 @@ def heatmap_of(capture):
     if min(shape) < 1 or not all(plain.is_finite_list(values, np.prod(shape)) for values in tensors):
         return None
     activations, gradients = (np.reshape(list(map(Fraction, values)), shape) for values in tensors)
-    cells = sum(
-        plane * slopes.sum() / slopes.size for plane, slopes in zip(activations, gradients)
-    ).astype(float).clip(0)
+    weighted = (plane * slopes.sum() / slopes.size for plane, slopes in zip(activations, gradients))
+    cells = sum(weighted).astype(float).clip(0)
     for _ in range(2):
         positions = (np.arange(capture["img_size"]) + 0.5) * len(cells) / capture["img_size"] - 0.5
         cells = np.array([np.interp(positions, range(len(line)), line) for line in cells.T])
@@ -107,9 +106,8 @@ def test_explaining_writes_pictures_summaries_and_quarantine(spark, awkward_tabl
     records = explain_images(spark, files, tmp_path, captures=captures, saliency=False).collect()
     release = Path(latest_release(spark, tmp_path))
     assert all(record.saliency is None for record in records)
-    assert sorted(row["capture_id"] for row in json_rows(release / "summaries")) == sorted(
-        row.capture_id for row in records
-    )
+    summarized = [row["capture_id"] for row in json_rows(release / "summaries")]
+    assert sorted(summarized) == sorted(row.capture_id for row in records)
     assert spark.read.parquet(f"{release}/quarantine").count() == spark.read.parquet(captures).count() - len(records)
     drawn = [
         row.capture_id

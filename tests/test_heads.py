@@ -56,16 +56,14 @@ def probabilities_of(rows):
 
 def test_saved_head_scores_every_usable_row_like_the_optimum(spark, sample_dir, tmp_path):
     features = read_table(spark, sample_dir, "image_features")
-    scored, usable = jobs.train_softmax_head(features, 7, 32, tmp_path).orderBy("image_id").collect(), usable_rows(
-        sample_dir
-    )
+    scored = jobs.train_softmax_head(features, 7, 32, tmp_path).orderBy("image_id").collect()
+    usable = usable_rows(sample_dir)
     assert [row[:3] for row in scored] == [tuple(row.values())[:3] for row in usable]
     exact = plain.softmax(design(usable) @ minimiser(*part(sample_dir, "train"), 0.0001))
     assert np.abs(probabilities_of(scored) - exact).max() < 0.005
     release = latest_release(spark, tmp_path)
-    assert spark.read.parquet(
-        f"{release}/quarantine"
-    ).count() == features.select("image_id").distinct().count() - len(usable)
+    quarantined = spark.read.parquet(f"{release}/quarantine")
+    assert quarantined.count() == features.select("image_id").distinct().count() - len(usable)
 
 
 def test_weighted_head_reaches_the_weighted_optimum(spark, sample_dir):
@@ -90,9 +88,8 @@ def test_a_class_without_train_rows(spark, awkward_tables):
     for needs_all_classes in (jobs.train_weighted_head, jobs.train_resampled_head, centroids):
         with pytest.raises(ValueError, match="no train sample: 3"):
             needs_all_classes(data)
-    scored = heads.fit_family(
-        "naive_bayes", data.part("train"), data.train_counts, 32
-    ).score(data.part("train")).collect()
+    head = heads.fit_family("naive_bayes", data.part("train"), data.train_counts, 32)
+    scored = head.score(data.part("train")).collect()
     assert not probabilities_of(scored)[:, 3].any()
     assert np.mean([row.predicted_index == row.class_index for row in scored]) > 0.8
 

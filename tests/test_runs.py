@@ -84,9 +84,8 @@ def test_configs_resolve_or_are_quarantined(spark, data_dir, tmp_path):
 
 
 def test_validation_names_the_first_problem(spark, awkward_tables):
-    statuses = runs.config_validation(spark, awkward_tables).join(
-        read_table(spark, awkward_tables, "run_configs"), "run_id"
-    )
+    submitted = read_table(spark, awkward_tables, "run_configs")
+    statuses = runs.config_validation(spark, awkward_tables).join(submitted, "run_id")
     assert dict(statuses.where("status != 'ok'").select("file_name", "status").collect()) == {
         **dict.fromkeys(["other.toml", ".json"], "unsupported_format"),
         **dict.fromkeys(["empty.json", "list.json", "cut.yaml", "date.yaml", "missing.yaml"], "unreadable"),
@@ -116,9 +115,9 @@ def test_summaries_follow_each_runs_own_rule(spark, data_dir, tmp_path):
         for record in records:
             counted.append(record["epoch_time_seconds"] or 0.0)
             score = record.get(f"val_{settings.monitor_metric}")
-            best, best_epoch, streak = (score, record["epoch"], 0) if score is not None and score > best else (
-                best, best_epoch, streak + 1
-            )
+            streak += 1
+            if score is not None and score > best:
+                best, best_epoch, streak = score, record["epoch"], 0
             if stopped := settings.early_stopping_patience is not None and streak >= settings.early_stopping_patience:
                 break
         return {
@@ -176,17 +175,15 @@ def test_cosine_rates_are_those_of_the_trainer(spark, data_dir):
                 used = schedule.rate
                 schedule.finish_epoch(epoch, None)
                 expected.append({"run_id": run, "epoch": epoch, "rate_used": used, "rate_after": schedule.rate})
-                assert 2 * epoch != settings.epochs or 2 * schedule.rate == pytest.approx(
-                    settings.learning_rate + settings.min_learning_rate
-                )
+                if 2 * epoch == settings.epochs:
+                    assert 2 * schedule.rate == pytest.approx(settings.learning_rate + settings.min_learning_rate)
             assert schedule.rate == settings.min_learning_rate
     assert_same(runs.cosine_schedule(spark, data_dir), expected)
 
 
 def test_best_run_per_model(spark, data_dir):
-    architectures, sweeps = dict(
-        runs.run_names(spark, data_dir).select("run_id", "architecture").collect()
-    ), defaultdict(list)
+    architectures = dict(runs.run_names(spark, data_dir).select("run_id", "architecture").collect())
+    sweeps = defaultdict(list)
     for run, settings, records in logged_runs(data_dir):
         scored = [
             (record["val_f1_macro"], -run, -record["epoch"]) for record in records if record["val_f1_macro"] is not None

@@ -100,9 +100,8 @@ def test_members_depend_on_the_seed_but_not_on_row_order(spark, cut):
 
 def test_random_split_has_exact_sizes(spark, data_dir):
     rows = rows_of(curation.random_split_fallback(spark, data_dir))
-    assert sorted(row["relative_path"] for row in rows) == sorted(
-        row["relative_path"] for row in plain.class_images(data_dir)
-    )
+    expected_paths = [row["relative_path"] for row in plain.class_images(data_dir)]
+    assert sorted(row["relative_path"] for row in rows) == sorted(expected_paths)
     assert_exact_sizes(rows)
 
 
@@ -183,10 +182,8 @@ def test_split_job_writes_bytes_and_reports(spark, awkward_tables, tmp_path, sto
     [summary] = json_rows(release / "split_summary")
     assert listed == sorted(listed)
     assert len(listed) == len(manifest) == summary["total_images"]
-    assert {
-        (row["split"], row["class_name"]): int(row["num_images"])
-        for row in csv_rows(release / "split_class_distribution")
-    } == counts
+    distribution = csv_rows(release / "split_class_distribution")
+    assert {(row["split"], row["class_name"]): int(row["num_images"]) for row in distribution} == counts
     assert summary["splits"]["val"]["class_distribution"] == {
         name: n for (split, name), n in counts.items() if split == "val"
     }
@@ -227,18 +224,16 @@ def test_curation_keeps_one_readable_copy_of_each_content(spark, data_dir, tmp_p
 def test_dataset_summary_lists_empty_splits(spark, tmp_path):
     write_table(tmp_path, "split_files", [(1, "train/b/x.png", b"", START), (2, "train/B/x.png", b"", START)])
     totals = summarize_dataset(spark, table_path(tmp_path, "split_files"), tmp_path / "out")
-    assert dict(totals.where("level = 'split'").select("split", "num_images").collect()) == {
-        "train": 2, "val": 0, "test": 0
-    }
+    per_split = dict(totals.where("level = 'split'").select("split", "num_images").collect())
+    assert per_split == {"train": 2, "val": 0, "test": 0}
     [summary] = json_rows(f"{latest_release(spark, tmp_path / 'out')}/split_summary")
     assert summary["classes"] == ["B", "b"]
     assert summary["splits"]["val"] == {"num_images": 0, "class_distribution": {}}
 
 
 @pytest.mark.parametrize(
-    ("folders", "message"), [
-        (["train/a", "Val/a", "test/a"], "missing.*val"), (["train/a", "val/a", "test/A"], "differ in: A, a")
-    ]
+    ("folders", "message"),
+    [(["train/a", "Val/a", "test/a"], "missing.*val"), (["train/a", "val/a", "test/A"], "differ in: A, a")],
 )
 def test_a_run_needs_the_same_classes_in_all_splits(spark, folders, message):
     with pytest.raises(ValueError, match=message):
