@@ -12,7 +12,7 @@ from pixelvet.operators import attribution
 from pixelvet.operators.audit import require_images
 from pixelvet.operators.images import readable, unreadable
 from pixelvet.runtime import run_together, spread, stage
-from pixelvet.sources.checkpoints import load_checkpoint
+from pixelvet.sources.checkpoints import load_trained
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_json, write_quarantine
@@ -32,7 +32,7 @@ def capture_layers(
 
     Returns them in the form of a ``layer_captures`` table; unreadable images are quarantined.
     """
-    parameters, metadata = load_checkpoint(spark, checkpoint)
+    parameters, metadata = load_trained(spark, checkpoint)
     images = spread(require_images(open_collection(spark, source)))
     identified = images.selectExpr("file_id AS capture_id", f"{int(run_id)}L AS run_id", "*")
     captured = capture_gradients(identified, parameters, metadata["settings"]["img_size"], layer, target_class)
@@ -96,5 +96,5 @@ def explain_images(
         recorded = spark.read.schema(SCHEMAS["layer_captures"]).parquet(str(captures))
     else:
         recorded = capture_layers(spark, source, checkpoint, f"{output}/captures", layer, target_class)
-        classes = classes or load_checkpoint(spark, checkpoint)[1]["classes"]
+        classes = classes or load_trained(spark, checkpoint)[1]["classes"]
     return explain_captures(recorded, open_collection(spark, source), classes, output, saliency)

@@ -96,6 +96,8 @@ def _summary(settings: RunSettings, parameters: networks.Parameters, history: li
         "model_name": settings.model_name,
         "network": "convnet" if networks.block_names(parameters) else "linear",
         "num_parameters": sum(values.size for values in parameters.values()),
+        "img_size": settings.img_size,
+        "batch_size": settings.batch_size,
         "monitor_metric": settings.monitor_metric,
         "epochs_requested": settings.epochs,
         "epochs_completed": len(history),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -79,11 +80,22 @@ def pack_checkpoint(parameters: Parameters, metadata: Mapping[str, Any]) -> byte
 
 def load_checkpoint(spark: SparkSession, path: str) -> tuple[Parameters, dict[str, Any]]:
     """The arrays and the metadata, if any, of an ``.npz`` checkpoint."""
-    arrays = dict(np.load(io.BytesIO(Location(spark, path).read_bytes())))
+    content = Location(spark, path).read_bytes()
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        raise ValueError(f"{path} is no .npz checkpoint.")
+    arrays = dict(np.load(io.BytesIO(content)))
     metadata = json.loads(str(arrays.pop("metadata", "{}")))
     return {name: values.astype(np.float64) for name, values in arrays.items()}, metadata
 
 
+def load_trained(spark: SparkSession, path: str) -> tuple[Parameters, dict[str, Any]]:
+    """Like ``load_checkpoint``, but fail unless the metadata says under which settings the network was trained."""
+    parameters, metadata = load_checkpoint(spark, path)
+    if "settings" not in metadata:
+        raise ValueError(f"{path} holds bare weights, which can only start a training run.")
+    return parameters, metadata
+
+
 def adopt_weights(spark: SparkSession, fresh: Parameters, path: str, strict: bool) -> Parameters:
     """``fresh`` with every array replaced that the checkpoint has in the same shape.
 
@@ -167,7 +179,7 @@ def open_models(spark: SparkSession, path: str, default_classes: Sequence[str] =
         img_size, num_outputs, metadata = network.describe()
         num_bytes = len(network.graph)
     else:
-        parameters, metadata = load_checkpoint(spark, path)
+        parameters, metadata = load_trained(spark, path)
         network = _as_network(parameters)
         img_size, num_outputs = metadata["settings"]["img_size"], len(parameters[f"{HEAD}.bias"])
         num_bytes = sum(values.nbytes for values in parameters.values())

@@ -12,7 +12,7 @@ from pixelvet.jobs.train import SubstituteNetworkWarning, train_classifier, trai
 from pixelvet.learning import control, networks, shards
 from pixelvet.operators import attribution
 from pixelvet.plans import models
-from pixelvet.sources.checkpoints import adopt_weights, load_checkpoint
+from pixelvet.sources.checkpoints import adopt_weights, load_checkpoint, open_models
 from pixelvet.sources.configs import RunSettings, load_settings
 from pixelvet.sources.tables import SCHEMAS
 from tests.support import pictures, plain
@@ -151,6 +151,15 @@ def test_local_weights_carry_the_backbone_over(spark, patches, tmp_path):
     assert not five_classes["head.weight"].any()
 
 
+def test_files_that_are_no_trained_model_are_refused(spark, tmp_path):
+    np.savez(tmp_path / "bare.npz", **networks.linear(12, 2))
+    (tmp_path / "cut.npz").write_bytes((tmp_path / "bare.npz").read_bytes()[:100])
+    with pytest.raises(ValueError, match="bare weights"):
+        open_models(spark, tmp_path / "bare.npz")
+    with pytest.raises(ValueError, match="no .npz checkpoint"):
+        open_models(spark, tmp_path / "cut.npz")
+
+
 def test_fine_tuning_uses_the_cheapest_valid_config(spark, patches):
     folder, pretrained = patches
     texts = ["epochs: 1\nimg_size: 8\noptimizer: rmsprop", "epochs: 9\nimg_size: 8", "epochs: 2\nimg_size: 10"]
@@ -165,9 +174,8 @@ def test_network_outputs_and_captures_match_a_single_process(spark, patches):
     checkpoint = result.run.best_checkpoint.path
     parameters, _ = load_checkpoint(spark, checkpoint)
     samples = plain.samples(folder)[1:]
-    inputs = np.array(
-        [pictures.tensor(pictures.resize(pictures.decode(row["content"]), 8)) for row in samples]
-    ).reshape(-1, 3, 8, 8)
+    tensors = [pictures.tensor(pictures.resize(pictures.decode(row["content"]), 8)) for row in samples]
+    inputs = np.reshape(tensors, (-1, 3, 8, 8))
     trace = networks.forward(parameters, inputs)
     _, gradients = networks.backward(parameters, trace, np.eye(3)[trace.logits.argmax(axis=1)])
 
@@ -224,6 +232,5 @@ def test_an_experiment_evaluates_what_training_saved(spark, awkward_tables, tmp_
 
 def test_evaluation_is_skipped_without_a_best_checkpoint(spark, patches, tmp_path):
     with pytest.warns(UserWarning, match="no best checkpoint"):
-        assert train_then_evaluate(
-            spark, replace(CONVNET, epochs=0), patches[0] / "split_files.parquet", tmp_path
-        ) is None
+        result = train_then_evaluate(spark, replace(CONVNET, epochs=0), patches[0] / "split_files.parquet", tmp_path)
+    assert result is None
