@@ -1,6 +1,7 @@
 """Reading 8-bit PNG and 24-bit BMP pictures, and writing PNG, with zlib and numpy alone.
 
-JPEG, TIFF, WebP and the rarer kinds of PNG and BMP are read by Pillow where it is installed.
+JPEG, TIFF, WebP and the rarer kinds of PNG and BMP count as unreadable, unless ``extra_formats`` is
+asked for, which hands them to Pillow. No picture is refused for its size.
 """
 
 from __future__ import annotations
@@ -8,14 +9,12 @@ from __future__ import annotations
 import io
 import struct
 import zlib
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Larger pictures are refused before they are inflated, so a few crafted bytes cannot exhaust a worker.
-MAX_PIXELS = 180_000_000
 # The first two bytes of each picture format.
 FORMAT_SIGNATURES = {b"\x89P": "png", b"BM": "bmp", b"\xff\xd8": "jpeg", b"II": "tiff", b"MM": "tiff", b"RI": "webp"}
 
@@ -24,12 +23,18 @@ _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 6: 4}
 _PNG_RGB, _PNG_PALETTE = 2, 3
 _PNG_FILTERS = 5
+# These inflate to about a thousand times their size at most.
+_COMPRESSED_BYTES_AT_ONCE = 1 << 13
 
 
 class UnreadableImage(ValueError):
     """The bytes are no whole, intact picture; the message says why."""
 
 
+class _OtherFormat(UnreadableImage):
+    """The bytes may be a picture, but of a kind that the built-in readers do not know."""
+
+
 class Raster(NamedTuple):
     """A checked picture whose ``samples`` (row, column, channel) still carry their PNG row ``filters``."""
 
@@ -38,34 +43,40 @@ class Raster(NamedTuple):
     palette: np.ndarray | None = None
 
 
-def open_raster(content: bytes | None) -> Raster:
-    """Check a file's bytes in full. Whatever passes can be decoded by ``to_rgb``."""
+def open_raster(content: bytes | None, extra_formats: bool = False, check_only: bool = False) -> Raster | None:
+    """Check a file's bytes in full. Whatever passes can be decoded by ``to_rgb``.
+
+    With ``check_only`` a PNG is inflated piece by piece and not kept, so any size takes little memory.
+    """
     if not content:
         raise UnreadableImage("the content is missing" if content is None else "the file is empty")
+    if content[:2] not in FORMAT_SIGNATURES:
+        raise UnreadableImage("the content is no known picture format")
     try:
         if content.startswith(_PNG_SIGNATURE):
-            return _open_png(content)
+            return _open_png(content, check_only)
         if content.startswith(b"BM"):
             return _open_bmp(content)
+        raise _OtherFormat("the content is neither PNG nor BMP")
     except struct.error as error:
         raise UnreadableImage("the file is cut short") from error
     except zlib.error as error:
         raise UnreadableImage("the compressed pixels are damaged") from error
-    if content[:2] not in FORMAT_SIGNATURES:
-        raise UnreadableImage("the content is no known picture format")
-    return _open_with_pillow(content, "the content is neither PNG nor BMP")
+    except _OtherFormat:
+        if not extra_formats:
+            raise
+    return _open_with_pillow(content)
 
 
-def _open_with_pillow(content: bytes, reason: str) -> Raster:
-    """Decode a picture that the built-in readers pass on for the given ``reason``."""
-    try:
-        from PIL import Image
-    except ImportError as error:
-        raise UnreadableImage(f"{reason}, and Pillow is not installed") from error
+def _open_with_pillow(content: bytes) -> Raster:
+    from PIL import Image
+
+    Image.MAX_IMAGE_PIXELS = None
     try:
         with Image.open(io.BytesIO(content), formats=[FORMAT_SIGNATURES[content[:2]].upper()]) as picture:
-            _check_size(*picture.size)
             return Raster(np.asarray(picture.convert("RGB")))
+    except MemoryError:
+        raise
     except Exception as error:
         # Pillow's decoders report damaged files through many unrelated exception types.
         raise UnreadableImage(f"the picture cannot be decoded ({type(error).__name__})") from error
@@ -84,37 +95,48 @@ def _png_chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(parts) for kind, parts in bodies.items()}
 
 
-def _open_png(content: bytes) -> Raster:
+def _inflated(compressed: bytes, line_bytes: int, height: int) -> Iterator[bytes]:
+    """The lines of a PNG in pieces, failing unless there are just enough and each has a known filter."""
+    inflater, size, expected = zlib.decompressobj(), 0, line_bytes * height
+    for start in range(0, len(compressed), _COMPRESSED_BYTES_AT_ONCE):
+        piece = inflater.decompress(compressed[start : start + _COMPRESSED_BYTES_AT_ONCE])
+        filters, size = piece[-size % line_bytes :: line_bytes], size + len(piece)
+        if size > expected:
+            break
+        if max(filters, default=0) >= _PNG_FILTERS:
+            raise UnreadableImage("a row has an unknown filter")
+        yield piece
+    if size != expected or not inflater.eof:
+        raise UnreadableImage("the pixel data does not match the picture's size")
+
+
+def _open_png(content: bytes, check_only: bool) -> Raster | None:
     chunks = _png_chunks(content)
     if next(iter(chunks)) != b"IHDR":
         raise UnreadableImage("the PNG header is missing")
     width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     if depth != 8 or colour not in _PNG_CHANNELS or any(methods):
-        return _open_with_pillow(content, "the PNG is not 8-bit grey, palette, RGB or RGBA without interlacing")
+        raise _OtherFormat("the PNG is not 8-bit grey, palette, RGB or RGBA without interlacing")
     _check_size(width, height)
 
-    expected = height * (1 + width * _PNG_CHANNELS[colour])
-    inflater = zlib.decompressobj()
-    inflated = inflater.decompress(chunks.get(b"IDAT", b""), expected + 1)
-    if len(inflated) != expected or not inflater.eof:
-        raise UnreadableImage("the pixel data does not match the picture's size")
-    if max(inflated[:: expected // height]) >= _PNG_FILTERS:
-        raise UnreadableImage("a row has an unknown filter")
-
     palette = None
     if colour == _PNG_PALETTE:
         entries = chunks.get(b"PLTE", b"")
         if not 0 < len(entries) <= 768 or len(entries) % 3:
             raise UnreadableImage("the palette is missing or malformed")
         palette = np.frombuffer(entries.ljust(768, b"\0"), np.uint8).reshape(256, 3)
-    lines = np.frombuffer(inflated, np.uint8).reshape(height, -1)
+    pieces = _inflated(chunks.get(b"IDAT", b""), 1 + width * _PNG_CHANNELS[colour], height)
+    if check_only:
+        deque(pieces, maxlen=0)
+        return None
+    lines = np.frombuffer(b"".join(pieces), np.uint8).reshape(height, -1)
     return Raster(lines[:, 1:].reshape(height, width, -1), lines[:, 0], palette)
 
 
 def _open_bmp(content: bytes) -> Raster:
     offset, header, width, height, planes, bits, compression = struct.unpack_from("<IIiiHHI", content, 10)
     if header < 40 or offset < 14 + header or (planes, bits, compression) != (1, 24, 0):
-        return _open_with_pillow(content, "the BMP is not uncompressed 24-bit")
+        raise _OtherFormat("the BMP is not uncompressed 24-bit")
     rows, stride = abs(height), (3 * width + 3) // 4 * 4
     _check_size(width, rows)
     if len(content) < offset + rows * stride:
@@ -125,7 +147,7 @@ def _open_bmp(content: bytes) -> Raster:
 
 
 def _check_size(width: int, height: int) -> None:
-    if min(width, height) < 1 or width * height > MAX_PIXELS:
+    if min(width, height) < 1:
         raise UnreadableImage(f"a size of {width} by {height} pixels is out of range")
 
 

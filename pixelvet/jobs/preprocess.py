@@ -1,48 +1,36 @@
-"""Model-ready tensors for training or evaluation elsewhere.
-
-Tensors are many times larger than their files, so they are not stored but computed as they are consumed.
-"""
+"""Model-ready tensors for training or evaluation elsewhere."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelvet.functions.paths import SPLITS
 from pixelvet.functions.randomness import DEFAULT_SEED
 from pixelvet.operators import images
 from pixelvet.operators.layout import samples
-from pixelvet.runtime import spread
+from pixelvet.runtime import spread, stage
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_quarantine
 
 
-def quarantine_unreadable(files: DataFrame, output: str) -> None:
-    """Publish the files that cannot be decoded, each with its reason, as a quarantine below ``output``."""
-    checked = images.with_image_error(files.select("file_id", "relative_path", "content"))
-    with publish(files.sparkSession, output) as release:
-        write_quarantine(images.unreadable(checked, "file_id", "relative_path"), release)
-
-
-def _screened_samples(spark: SparkSession, source: str, splits: Sequence[str], output: str) -> DataFrame:
-    """The samples of these splits, after the unreadable ones have been published as a quarantine."""
-    found = spread(samples(open_collection(spark, source), splits))
-    quarantine_unreadable(found, output)
-    return found.drop("relative_path")
+def _published(decoded: DataFrame, output: str) -> DataFrame:
+    """Store the outcome of one decoding pass as ``tensors.parquet``, and take the quarantine from that."""
+    with publish(decoded.sparkSession, output) as release:
+        stored = stage(decoded, f"{release}/tensors.parquet")
+        write_quarantine(images.unreadable(stored, "file_id", "relative_path"), release)
+    return images.readable(stored).drop("relative_path")
 
 
 def prepare_eval_tensors(spark: SparkSession, source: str, output: str, size: int) -> DataFrame:
-    """The evaluation tensor of every readable sample; the others are quarantined below ``output``."""
-    return images.readable(images.eval_tensors(_screened_samples(spark, source, SPLITS, output), size))
+    """Publish and return the evaluation tensor of every readable sample; the others are quarantined."""
+    return _published(images.eval_tensors(spread(samples(open_collection(spark, source))), size), output)
 
 
 def prepare_training_tensors(
     spark: SparkSession, source: str, output: str, size: int, epoch: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One epoch's augmented tensors with their settings; unreadable files are quarantined below ``output``."""
-    train = _screened_samples(spark, source, ["train"], output).withColumn("epoch", F.lit(epoch))
+    """Publish and return one epoch's augmented tensors with their settings; unreadable files are quarantined."""
+    train = spread(samples(open_collection(spark, source), ["train"])).withColumn("epoch", F.lit(epoch))
     planned = train.withColumns(images.augmentation_settings(seed)).drop("split", "epoch")
-    return images.readable(images.training_tensors(planned, size))
+    return _published(images.training_tensors(planned, size), output)

@@ -6,6 +6,7 @@ All of it is map-only: bytes are decoded in the task that read them, and pixels
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from importlib.util import find_spec
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,24 @@ AUGMENTATION_RANGES = {
     "contrast": (0.92, 1.08),
 }
 
+# The session setting that lets Pillow, which every executor then needs, read JPEG, TIFF and WebP.
+EXTRA_FORMATS = "spark.pixelvet.extraFormats"
+
 # A task works on this many pixel values at a time, however well its files were compressed.
 _VALUES_PER_CHUNK = 8_000_000
 
 ImageKernel = Callable[[list[np.ndarray], pa.RecordBatch], Iterable[Sequence[Sequence]]]
 
 
+def _wants_extra_formats(files: DataFrame) -> bool:
+    wanted = files.sparkSession.conf.get(EXTRA_FORMATS, "false").lower() == "true"
+    if wanted and find_spec("PIL") is None:
+        raise ImportError(f"{EXTRA_FORMATS} needs the Pillow package.")
+    return wanted
+
+
 def _chunks(
-    batches: Iterator[pa.RecordBatch], values_per_image: int
+    batches: Iterator[pa.RecordBatch], values_per_image: int, extra_formats: bool
 ) -> Iterator[tuple[pa.RecordBatch, list[Raster], pa.Array]]:
     """Stretches of rows without their ``content``, with the readable pictures and each row's error."""
     for batch in batches:
@@ -45,11 +56,13 @@ def _chunks(
         rasters, errors, values = [], [], 0
         for end, content in enumerate(batch["content"].to_pylist(), start=1):
             try:
-                rasters.append(open_raster(content))
+                rasters.append(open_raster(content, extra_formats))
                 errors.append(None)
                 values += rasters[-1].samples.size + values_per_image
             except UnreadableImage as error:
                 errors.append(str(error))
+            except MemoryError as error:
+                raise MemoryError(f"The picture of {rows[end - 1 : end].to_pylist()[0]} exceeds the memory.") from error
             if values >= _VALUES_PER_CHUNK or end == len(batch):
                 yield rows[end - len(errors) : end], rasters, pa.array(errors, pa.string())
                 rasters, errors, values = [], [], 0
@@ -61,10 +74,19 @@ def _in_place_of_content(files: DataFrame, added: StructType) -> StructType:
 
 def with_image_error(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``image_error``, which says why a file is unreadable and is null otherwise."""
+    extra_formats = _wants_extra_formats(files)
+
+    def error_of(content: bytes | None) -> str | None:
+        try:
+            open_raster(content, extra_formats, check_only=True)
+        except UnreadableImage as error:
+            return str(error)
+        return None
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, errors in _chunks(batches, 0):
-            yield rows.append_column("image_error", errors)
+        for batch in batches:
+            errors = pa.array(map(error_of, batch["content"].to_pylist()), pa.string())
+            yield batch.append_column("image_error", errors).drop_columns("content")
 
     return files.mapInArrow(check, _in_place_of_content(files, StructType.fromDDL("image_error STRING")))
 
@@ -79,9 +101,10 @@ def map_images(files: DataFrame, fields: str, kernel: ImageKernel, values_per_im
     added = StructType.fromDDL(f"image_error STRING, {fields}")
     schema = _in_place_of_content(files, added)
     names, types = schema.names, to_arrow_schema(added).types[1:]
+    extra_formats = _wants_extra_formats(files)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, rasters, errors in _chunks(batches, values_per_image):
+        for rows, rasters, errors in _chunks(batches, values_per_image, extra_formats):
             rows = rows.append_column("image_error", errors)
             good, bad = rows.filter(errors.is_null()), rows.filter(errors.is_valid())
             if len(good):

@@ -77,14 +77,36 @@ def test_any_damaged_byte_of_a_png_is_noticed():
     ],
     ids=lambda flaw: "-".join(flaw),
 )
-def test_files_with_right_checksums_can_still_be_unreadable(flaw, monkeypatch):
-    monkeypatch.setitem(sys.modules, "PIL", None)
+def test_files_with_right_checksums_can_still_be_unreadable(flaw):
     assert codec.open_raster(crafted_png())
-    with pytest.raises(codec.UnreadableImage):
-        codec.open_raster(crafted_png(**flaw))
+    for check_only in (False, True):
+        with pytest.raises(codec.UnreadableImage):
+            codec.open_raster(crafted_png(**flaw), check_only=check_only)
+
+
+def test_a_huge_picture_is_checked_in_pieces_and_never_refused_for_its_size(spark):
+    side, packer = 13_500, zlib.compressobj(1)
+    body = b"".join(packer.compress(bytes(1 + side)) for _ in range(side - 1))
+    header = struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0)
+
+    def with_last_filter(kind):
+        rest = packer.copy()
+        parts = ((b"IHDR", header), (b"IDAT", body + rest.compress(kind + bytes(side)) + rest.flush()), (b"IEND", b""))
+        return pictures.SIGNATURE + b"".join(pictures.chunk(*part) for part in parts)
+
+    files = local_table(spark, [(with_last_filter(b"\0"),), (with_last_filter(b"\5"),)], "content BINARY")
+    assert operators.with_image_error(files).collect() == [(None,), ("a row has an unknown filter",)]
+
+
+def test_extra_formats_cannot_be_asked_for_without_pillow(spark, monkeypatch, request):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    spark.conf.set(operators.EXTRA_FORMATS, "true")
+    request.addfinalizer(lambda: spark.conf.unset(operators.EXTRA_FORMATS))
+    with pytest.raises(ImportError, match="Pillow"):
+        operators.decode(local_table(spark, [], "content BINARY"))
 
 
-def test_other_formats_are_handed_to_pillow(monkeypatch):
+def test_other_formats_are_handed_to_pillow_only_on_request(monkeypatch):
     # A made-up stand-in for Pillow, which knows one made-up JPEG and every PNG.
     def open_picture(stream, formats):
         if formats != ["PNG"] and stream.read() != b"\xff\xd8 whole":
@@ -92,10 +114,12 @@ def test_other_formats_are_handed_to_pillow(monkeypatch):
         return nullcontext(SimpleNamespace(size=(4, 4), convert={"RGB": GRADIENT}.get))
 
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=SimpleNamespace(open=open_picture)))
-    rasters = [codec.open_raster(content) for content in (b"\xff\xd8 whole", crafted_png(depth=16))]
+    rasters = [codec.open_raster(content, True) for content in (b"\xff\xd8 whole", crafted_png(depth=16))]
     assert (np.array(codec.to_rgb(rasters)) == GRADIENT).all()
     with pytest.raises(codec.UnreadableImage, match="cannot be decoded"):
-        codec.open_raster(b"\xff\xd8 cut")
+        codec.open_raster(b"\xff\xd8 cut", extra_formats=True)
+    with pytest.raises(codec.UnreadableImage, match="neither PNG nor BMP"):
+        codec.open_raster(b"\xff\xd8 whole")
 
 
 @pytest.mark.parametrize("kernel", [transforms.triangle, transforms.cubic])
