@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pixelvet.functions import paths
 from pixelvet.operators import audit
 from pixelvet.operators.joins import lookup
+from pixelvet.operators.layout import class_inventory
 from pixelvet.runtime import pin, run_together
-from pixelvet.sources.collections import open_collection, with_content, write_collection
-from pixelvet.sources.folders import scan_folder
+from pixelvet.sources.collections import Collection, open_collection, write_collection
+from pixelvet.sources.folders import list_tree, scan_folder
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_csv, write_json
@@ -26,6 +27,22 @@ def list_folder(spark: SparkSession, root: str, extensions: Sequence[str] | None
     return scan_folder(spark, root, extensions).select("relative_path", *audit.file_facts(), audit.digest())
 
 
+def take_inventory(spark: SparkSession, folder: str, output: str, extensions: Sequence[str] | None = None) -> DataFrame:
+    """List the class folders of a real tree, empty ones too, with their index, image count and size.
+
+    Publishes the ``inventory`` and the ``empty_train_classes``, on which training would fail, as CSV. No
+    file is opened. Fails if the folder is missing or has no class folder.
+    """
+    inventory = pin(class_inventory(list_tree(spark, folder), extensions))
+    if inventory.isEmpty():
+        raise ValueError(f"There is no class folder below {folder}.")
+    in_order = inventory.orderBy("scope", "class_index")
+    with publish(spark, output) as release:
+        write_csv(in_order, f"{release}/inventory")
+        write_csv(in_order.where("scope = 'train' AND num_images = 0"), f"{release}/empty_train_classes")
+    return inventory
+
+
 def write_duplicate_report(fingerprints: DataFrame, release: str) -> DataFrame:
     """Write the ``duplicates`` CSV, group by group, and return its rows."""
     duplicates = pin(audit.duplicate_report(fingerprints))
@@ -66,10 +83,11 @@ def deduplicate_collection(
 
     Returns one row per kept file with the number of copies removed. The source is left as it is.
     """
-    images = open_collection(spark, source).where(paths.has_extension(extensions))
+    collection = Collection(spark, source)
+    images = collection.files.where(paths.has_extension(extensions))
     kept = pin(audit.distinct_contents(audit.fingerprint(images, check_images=False)))
     with publish(spark, output) as release:
-        write_collection(with_content(kept.select("relative_path"), source), release, layout)
+        write_collection(collection.with_content(kept.select("relative_path")), release, layout)
     return kept
 
 

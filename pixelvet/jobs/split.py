@@ -24,7 +24,7 @@ from pixelvet.operators.layout import (
 from pixelvet.operators.naming import with_destination_name
 from pixelvet.operators.splitting import Ratios, stratified_split
 from pixelvet.runtime import pin, run_together
-from pixelvet.sources.collections import open_collection, with_content, write_collection
+from pixelvet.sources.collections import Collection, open_collection, write_collection
 from pixelvet.sources.releases import publish, refuse_existing
 from pixelvet.sources.reports import write_csv, write_json, write_quarantine
 
@@ -50,9 +50,9 @@ def _plan_split(listing: DataFrame, classes: DataFrame, ratios: Ratios, seed: in
     )
 
 
-def _write_split(source: str, manifest: DataFrame, release: str, layout: str) -> str:
+def _write_split(collection: Collection, manifest: DataFrame, release: str, layout: str) -> str:
     """Write the files under their new paths, with the manifest and the counts; returns the files' path."""
-    placed = with_content(manifest.select("relative_path", "destination_relative_path"), source)
+    placed = collection.with_content(manifest.select("relative_path", "destination_relative_path"))
     moved = placed.selectExpr("destination_relative_path AS relative_path", "content")
     in_order = manifest.orderBy("split", "class_name", "file_name", "relative_path")
     counts = split_class_counts(manifest)
@@ -85,13 +85,13 @@ def split_dataset(
     """
     if not overwrite:
         refuse_existing(spark, output)
-    files = open_collection(spark, source)
-    classes = discover_classes(files, extensions)
-    images = audit.require_images(class_images(files, extensions), extensions)
-    listing = images.select("relative_path", "class_name", *audit.file_facts())
+    collection = Collection(spark, source)
+    classes = discover_classes(collection.entries, extensions)
+    images = audit.require_images(class_images(collection.entries, extensions), extensions)
+    listing = images.withColumns({"file_name": paths.file_name(), "extension": paths.extension()})
     manifest = _plan_split(listing, classes, ratios, seed)
     with publish(spark, output) as release:
-        _write_split(source, manifest, release, layout)
+        _write_split(collection, manifest, release, layout)
     return manifest
 
 
@@ -112,9 +112,9 @@ def curate_dataset(
     """
     if not overwrite:
         refuse_existing(spark, output)
-    files = open_collection(spark, source)
-    classes = discover_classes(files, extensions)
-    images = audit.require_images(class_images(files, extensions), extensions)
+    collection = Collection(spark, source)
+    classes = discover_classes(collection.entries, extensions)
+    images = audit.require_images(class_images(collection.files, extensions), extensions)
     fingerprints = pin(audit.fingerprint(images).withColumn("class_name", paths.top_folder()))
     judged = pin(audit.with_status(fingerprints))
     with publish(spark, output) as release:
@@ -127,7 +127,7 @@ def curate_dataset(
                 lambda: write_csv(audit.status_counts(judged).orderBy("class_name"), f"{release}/cleaning_counts"),
             ],
         )
-        written = open_collection(spark, _write_split(source, manifest, release, layout))
+        written = open_collection(spark, _write_split(collection, manifest, release, layout))
         if leak := leakage.overlap_counts(written).where("shared_contents > 0").first():
             raise RuntimeError(f"{leak.split_a} and {leak.split_b} share content; did the source change?")
     outcome = judged.select("relative_path", "class_name", "sha256", "status")

@@ -1,7 +1,8 @@
 """The folder conventions of a collection: ``CLASS/...`` when raw, ``SPLIT/CLASS/...`` when prepared.
 
 Everything here is decided from paths, so Parquet scans skip the image bytes. The windows run over
-tables that have already been reduced to one row per class.
+tables that have already been reduced to one row per class. A listing may name folders too, by paths that
+end in a slash, so that an empty folder is still a class.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pixelvet.sources.tables import MAX_CLASSES
 DEFAULT_BATCH_SIZE = 8
 # Stands for the split or class that a total sums over.
 ALL = "(all)"
+# The scope of the class folders that lie in no split.
+ROOT = "root"
 
 
-def batch_index(position: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Column:
-    """The ``batch_index`` of a row at the given position, counted from 0."""
-    return F.expr(f"{position} DIV {int(batch_size)}").alias("batch_index")
+def batch_index(position: str, batch_size: int | str = DEFAULT_BATCH_SIZE) -> Column:
+    """The ``batch_index`` of a row at the given position, counted from 0; the size is a number or a column."""
+    return F.expr(f"{position} DIV {batch_size}").alias("batch_index")
 
 
 def class_images(files: DataFrame, extensions: Iterable[str] | None = None) -> DataFrame:
@@ -37,21 +40,36 @@ def class_images(files: DataFrame, extensions: Iterable[str] | None = None) -> D
     return images.withColumn("class_name", paths.top_folder())
 
 
-def discover_classes(files: DataFrame, extensions: Iterable[str] | None = None) -> DataFrame:
+def discover_classes(entries: DataFrame, extensions: Iterable[str] | None = None) -> DataFrame:
     """The class folders of a raw collection, indexed by lower-cased name, with image counts and sizes.
 
-    A folder without images still takes an index. Fails if there is no class folder.
+    ``entries`` has ``relative_path`` and ``file_size_bytes``. A folder without images still takes an
+    index. Fails if there is no class folder.
     """
-    members = files.where(paths.in_class_folder())
+    members = entries.where(paths.in_class_folder())
     if members.isEmpty():
         raise ValueError("There is no class folder: expected images in one top folder per class.")
-    is_image = paths.has_extension(extensions)
-    classes = members.groupBy(paths.top_folder().alias("class_name")).agg(
+    return class_inventory(members, extensions).drop("scope")
+
+
+def class_inventory(entries: DataFrame, extensions: Iterable[str] | None = None) -> DataFrame:
+    """Every class folder with its index, images and their bytes, by ``scope``: ``root`` or the split it lies in.
+
+    Classes at the root are indexed by lower-cased name, as splitting does, and those of a split by
+    their name as it is, as training does.
+    """
+    at_root, is_image = paths.in_class_folder(), paths.has_extension(extensions)
+    members = entries.where(at_root | (_below_splits(SPLITS) & paths.second_folder().isNotNull()))
+    classes = members.groupBy(
+        F.when(at_root, ROOT).otherwise(paths.top_folder()).alias("scope"),
+        F.when(at_root, paths.top_folder()).otherwise(paths.second_folder()).alias("class_name"),
+    ).agg(
         F.count_if(is_image).alias("num_images"),
-        F.sum(F.when(is_image, F.octet_length("content")).otherwise(0)).alias("total_bytes"),
+        F.sum(F.when(is_image, F.col("file_size_bytes")).otherwise(0)).alias("total_bytes"),
     )
-    index = F.row_number().over(Window.orderBy(F.lower("class_name"), "class_name")) - 1
-    return classes.select("class_name", index.alias("class_index"), "num_images", "total_bytes")
+    order = Window.partitionBy("scope").orderBy(F.when(F.col("scope") == ROOT, F.lower("class_name")), "class_name")
+    index = F.row_number().over(order) - 1
+    return classes.select("scope", "class_name", index.alias("class_index"), "num_images", "total_bytes")
 
 
 def _below_splits(splits: Sequence[str]) -> Column:
@@ -134,14 +152,19 @@ def require_layout(files: DataFrame) -> DatasetLayout:
     return DatasetLayout(list(found["train"]), {split: list(found[split].values()) for split in SPLITS})
 
 
+def sample_order() -> list[Column]:
+    """The stable order of a split's samples: by class, then containing folder, then file name."""
+    return [F.col("class_name"), paths.containing_folder(), paths.file_name()]
+
+
 def with_sample_index(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number each group's samples from 0 by class, then containing folder, then file name."""
+    """Number each group's samples from 0 in their ``sample_order``."""
+    order = {f"_order_{place}": column for place, column in enumerate(sample_order())}
 
     def number(members: DataFrame, groups: Groups) -> DataFrame:
-        located = members.withColumns({"_folder": paths.containing_folder(), "_name": paths.file_name()})
-        return groups.with_position(located, ["class_name", "_folder", "_name"], "sample_index")
+        return groups.with_position(members.withColumns(order), list(order), "sample_index")
 
-    return by_size(rows, keys, "relative_path", number).drop("_folder", "_name")
+    return by_size(rows, keys, "relative_path", number).drop(*order)
 
 
 def labelled_samples(files: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

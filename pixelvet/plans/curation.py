@@ -13,6 +13,7 @@ from pixelvet.jobs.split import curate_dataset, split_dataset, summarize_dataset
 from pixelvet.operators import audit, balance, layout, leakage, splitting
 from pixelvet.operators.naming import with_destination_name
 from pixelvet.runtime import pin, scratch_path
+from pixelvet.sources.collections import Collection
 from pixelvet.sources.tables import read_table, table_path
 from pixelvet.streaming.replay import load_number, stored_order
 
@@ -116,7 +117,7 @@ def split_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_folder_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of the raw collection with their image counts and sizes."""
-    return layout.discover_classes(read_table(spark, data_dir, "raw_files"))
+    return layout.discover_classes(Collection(spark, table_path(data_dir, "raw_files")).entries)
 
 
 def split_dataset_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

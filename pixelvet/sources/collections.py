@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
+from pixelvet.operators.resident import ResidentTable
 from pixelvet.sources import folders
 from pixelvet.sources.releases import complete_releases
 
@@ -29,28 +32,48 @@ def _stored_at(spark: SparkSession, source: str) -> str:
     return str(source)
 
 
-def open_collection(spark: SparkSession, source: str) -> DataFrame:
-    """``file_id``, ``relative_path`` and ``content`` of every file in a collection.
+class Collection:
+    """A Parquet table of files, a folder tree, the output of a job that wrote either, or a single file."""
 
-    ``source`` is a Parquet table of files, a folder tree, the output of a job that wrote either, or
-    a single file. Files without an id get one derived from their path.
-    """
-    stored, path_id = _stored_at(spark, source), F.xxhash64("relative_path")
-    if is_table(stored):
-        return spark.read.schema(_FIELDS).parquet(stored).withColumn("file_id", F.coalesce("file_id", path_id))
-    return folders.read_path(spark, stored).select(path_id.alias("file_id"), "relative_path", "content")
+    def __init__(self, spark: SparkSession, source: str):
+        self._spark, self._path = spark, _stored_at(spark, source)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """``relative_path`` and ``file_size_bytes`` of every file, and in a tree of every folder, empty ones too.
 
-def with_content(listing: DataFrame, source: str) -> DataFrame:
-    """Add the ``content`` of the files of a collection that ``listing`` names by ``relative_path``.
+        A folder's path ends in a slash. No file of a tree is opened.
+        """
+        if is_table(self._path):
+            return self.files.select("relative_path", F.octet_length("content").cast("bigint").alias("file_size_bytes"))
+        return folders.list_path(self._spark, self._path)
 
-    A tree's files are read by the tasks that hold their rows, so no bytes are shuffled. A table is joined.
-    """
-    spark = listing.sparkSession
-    stored = _stored_at(spark, source)
-    if is_table(stored):
-        return listing.join(open_collection(spark, stored).drop("file_id"), "relative_path")
-    return folders.read_listed(listing, stored)
+    @cached_property
+    def files(self) -> DataFrame:
+        """``file_id``, ``relative_path`` and ``content`` of every file; a missing id is derived from the path."""
+        path_id = F.xxhash64("relative_path")
+        if is_table(self._path):
+            found, file_id = self._spark.read.schema(_FIELDS).parquet(self._path), F.coalesce("file_id", path_id)
+        else:
+            found, file_id = folders.read_entries(self.entries, self._path), path_id
+        return found.select(file_id.alias("file_id"), "relative_path", "content")
+
+    def with_content(self, listing: DataFrame) -> DataFrame:
+        """Add the ``content`` of the files that ``listing`` names, once each, by ``relative_path``.
+
+        No bytes are shuffled: a tree's files are read by the tasks that hold their rows, and for a table
+        the rows are sent to the tasks that scan it.
+        """
+        if not is_table(self._path):
+            return folders.read_listed(listing, self._path)
+        table = ResidentTable(self.files.drop("file_id"), "relative_path")
+        placed = table.attach(listing.select("relative_path", F.struct("*").alias("listed")), "relative_path")
+        return placed.where(F.isnotnull("listed")).select("listed.*", "row.content")
+
+
+def open_collection(spark: SparkSession, source: str) -> DataFrame:
+    """The ``files`` of the ``Collection`` at ``source``."""
+    return Collection(spark, source).files
 
 
 def write_collection(files: DataFrame, release: str, layout: str = "table", by_class: bool = False) -> str:

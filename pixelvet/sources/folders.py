@@ -2,7 +2,8 @@
 
 Spark's own file sources leave out empty files and everything whose name starts with a dot or an
 underscore, all of which an audit has to see. Here tasks list and read the tree themselves, through
-``pyarrow.fs``: the root is a path mounted on every executor, or an S3, GCS or HDFS address.
+``pyarrow.fs``: the root is a path mounted on every executor, or an S3, GCS or HDFS address. A path
+without a scheme lies on the session's default file system, as it does for Spark.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,36 +23,38 @@ from pyspark.sql import functions as F
 from pixelvet.functions import paths
 from pixelvet.imaging.arrays import to_batches
 from pixelvet.runtime import arrow_schema, local_table, pin
+from pixelvet.sources.storage import Location
 
-_ENTRY_FIELDS = "relative_path STRING, is_folder BOOLEAN"
+_ENTRY_FIELDS = "relative_path STRING, file_size_bytes BIGINT"
 _ENTRIES_PER_BATCH = 10_000
 _FOLDERS_PER_TASK = 1_000
 _FILES_PER_TASK = 2_000
 _MAX_TASKS = 100_000
 
 
-def _resolve(root: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the plain path behind a local path or a Hadoop-style address."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
-    if "://" in root:
-        return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), os.path.abspath(root)
+def _resolve(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the plain path behind a path as Spark would understand it."""
+    address = Location(spark, root).address()
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + unquote(address.removeprefix("file:")).lstrip("/")
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
-def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """The name of each file and folder inside ``folder``, and whether it is a folder.
+def _children(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each file inside ``folder``; a folder's name ends in a slash and it has no size.
 
     Local folders are streamed, and links to folders are not followed since they can form cycles.
     """
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                if entry.is_file() or entry.is_dir(follow_symlinks=False):
-                    yield entry.name, entry.is_dir()
+                if entry.is_file():
+                    yield entry.name, entry.stat().st_size
+                elif entry.is_dir(follow_symlinks=False):
+                    yield f"{entry.name}/", None
     else:
         for entry in system.get_file_info(fs.FileSelector(folder)):
-            yield entry.base_name, not entry.is_file
+            yield (entry.base_name, entry.size) if entry.is_file else (f"{entry.base_name}/", None)
 
 
 def _deal(entries: DataFrame, count: int, per_task: int) -> DataFrame:
@@ -58,35 +62,38 @@ def _deal(entries: DataFrame, count: int, per_task: int) -> DataFrame:
     return entries.repartition(max(1, min(cores, count), min(count // per_task, _MAX_TASKS)), "relative_path")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``relative_path`` of every file below ``root``, found by one Spark job per level of depth."""
-    system, base = _resolve(str(root))
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``relative_path`` and ``file_size_bytes`` of everything below ``root``, without opening any file.
+
+    A folder's path ends in a slash and its size is null. Each level of depth takes one Spark job.
+    """
+    system, base = _resolve(spark, root)
     if system.get_file_info(base).type != fs.FileType.Directory:
         raise FileNotFoundError(f"No such folder: {root}")
     schema = arrow_schema(_ENTRY_FIELDS)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (
-            {"relative_path": posixpath.join(folder, name), "is_folder": is_folder}
+            {"relative_path": posixpath.join(folder, name), "file_size_bytes": size}
             for batch in batches
             for folder in batch["relative_path"].to_pylist()
-            for name, is_folder in _children(system, posixpath.join(base, folder))
+            for name, size in _children(system, posixpath.join(base, folder).rstrip("/"))
         )
         for chunk in batched(entries, _ENTRIES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
     levels = []
-    folders, count = local_table(spark, [("", True)], _ENTRY_FIELDS), 1
+    folders, count = local_table(spark, [("", None)], _ENTRY_FIELDS), 1
     while count:
         levels.append(pin(_deal(folders, count, _FOLDERS_PER_TASK).mapInArrow(list_folders, _ENTRY_FIELDS)))
-        folders = levels[-1].where("is_folder")
+        folders = levels[-1].where(F.isnull("file_size_bytes"))
         count = folders.count()
-    return reduce(DataFrame.union, levels).where("NOT is_folder").select("relative_path")
+    return reduce(DataFrame.union, levels)
 
 
-def _file_content(root: str) -> Column:
+def _file_content(spark: SparkSession, root: str) -> Column:
     """The bytes of the file at ``relative_path`` below ``root``, read only where a query needs them."""
-    system, base = _resolve(str(root))
+    system, base = _resolve(spark, root)
 
     def read(relative_path: str) -> bytes:
         with system.open_input_file(posixpath.join(base, relative_path)) as stream:
@@ -100,9 +107,9 @@ def _file_content(root: str) -> Column:
     return read_files("relative_path")
 
 
-def is_file(path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    system, plain = _resolve(str(path))
+    system, plain = _resolve(spark, path)
     return system.get_file_info(plain).is_file
 
 
@@ -111,26 +118,30 @@ def read_listed(listing: DataFrame, path: str) -> DataFrame:
 
     The files are dealt evenly over tasks, however they are spread over folders.
     """
-    root = posixpath.dirname(str(path)) if is_file(path) else path
-    return _deal(listing, listing.count(), _FILES_PER_TASK).withColumn("content", _file_content(root))
+    spark = listing.sparkSession
+    root = (posixpath.dirname(str(path)) or ".") if is_file(spark, path) else path
+    return _deal(listing, listing.count(), _FILES_PER_TASK).withColumn("content", _file_content(spark, root))
 
 
-def _require_files(listing: DataFrame, root: str) -> DataFrame:
-    if listing.isEmpty():
-        raise FileNotFoundError(f"No matching file below {root}.")
-    return listing
+def list_path(spark: SparkSession, path: str) -> DataFrame:
+    """``list_tree`` of a folder, or the one entry of a file under its own name."""
+    system, plain = _resolve(spark, path)
+    if (found := system.get_file_info(plain)).is_file:
+        return local_table(spark, [(found.base_name, found.size)], _ENTRY_FIELDS)
+    return list_tree(spark, path)
 
 
-def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """``relative_path`` and ``content`` of every file below a folder, or of one file under its own name."""
-    if is_file(path):
-        return read_listed(local_table(spark, [(posixpath.basename(str(path)),)], "relative_path STRING"), path)
-    return read_listed(_require_files(list_files(spark, path), path), path)
+def read_entries(entries: DataFrame, path: str) -> DataFrame:
+    """``relative_path`` and ``content`` of the files among some ``entries`` of ``path``; fails if there is none."""
+    listing = entries.where(F.isnotnull("file_size_bytes")).select("relative_path")
+    if listing.isEmpty():
+        raise FileNotFoundError(f"No matching file below {path}.")
+    return read_listed(listing, path)
 
 
 def scan_folder(spark: SparkSession, root: str, extensions: Iterable[str] | None = None) -> DataFrame:
     """``relative_path`` and ``content`` of the files below ``root`` that have a requested extension."""
-    return read_listed(_require_files(list_files(spark, root).where(paths.has_extension(extensions)), root), root)
+    return read_entries(list_tree(spark, root).where(paths.has_extension(extensions)), root)
 
 
 def write_folder(files: DataFrame, root: str) -> None:
@@ -138,7 +149,7 @@ def write_folder(files: DataFrame, root: str) -> None:
 
     A retried task writes the same bytes to the same names, so lost executors do no harm.
     """
-    system, base = _resolve(str(root))
+    system, base = _resolve(files.sparkSession, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = set()

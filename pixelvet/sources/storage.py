@@ -25,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The full URL, with the session's default file system and working folder filled in."""
+        return self._system.makeQualified(self._handle).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pixelvet.plans import curation, evaluation, images, runs
+from pixelvet.sources.collections import Collection
+from pixelvet.sources.tables import table_path
 
 
 @pytest.fixture
@@ -56,6 +59,20 @@ def test_bytes_are_hashed_before_any_shuffle(plan_of, query):
     assert not any("content" in columns for columns in shuffles)
 
 
+def test_files_meet_their_manifest_without_a_shuffle_of_their_bytes(spark, sample_dir, fixed_partitions, plan_of):
+    collection = Collection(spark, table_path(sample_dir, "raw_files"))
+    listing = collection.entries.select("relative_path", F.reverse("relative_path").alias("destination"))
+    placed = collection.with_content(listing.where("length(relative_path) % 2 = 0"))
+    assert not any("content" in columns for columns in shuffled_columns(plan_of(lambda *_: placed)))
+    expected = collection.files.where("length(relative_path) % 2 = 0").drop("file_id")
+    assert dict(placed.select(F.reverse("destination"), "content").collect()) == dict(expected.collect())
+
+
+@pytest.mark.parametrize("query", [images.preprocess_eval_tensors, images.augmented_training_tensors], ids=name_of)
+def test_tensors_are_not_decoded_a_second_time(plan_of, query):
+    assert not re.search("content:binary|Arrow", plan_of(query))
+
+
 @pytest.mark.parametrize("query", [evaluation.confusion_matrix, evaluation.misclassified_files], ids=name_of)
 def test_counting_predictions_shuffles_no_logits(plan_of, query):
     shuffles = shuffled_columns(plan_of(query))
