@@ -60,6 +60,18 @@ def export_metrics(outputs: DataFrame, num_classes: int, output: str) -> DataFra
     return from_csv
 
 
+def judge_stored_predictions(predictions: DataFrame, output: str) -> DataFrame:
+    """Quarantine exported predictions that lack a label or an answer, and return each evaluation's metrics.
+
+    The AUC is the one for several classes, so it is null with two, as well as wherever it is undefined.
+    """
+    reason = F.when(F.isnull("true_index"), "missing_label").when(F.isnull("predicted_index"), "missing_prediction")
+    with publish(predictions.sparkSession, output) as release:
+        write_quarantine(predictions.withColumn("reason", reason).where("reason IS NOT NULL").distinct(), release)
+    usable = predictions.dropna(subset=["true_index", "predicted_index"])
+    return metrics.prediction_metrics(usable, ["evaluation_id"], "sample_index", binary_auc=False)
+
+
 def compare_experiments(outputs: DataFrame, run_configs: DataFrame, num_classes: int, output: str) -> DataFrame:
     """Publish the ``comparison`` of all runs as CSV, best run first, and return it."""
     ranked = comparison.rank_runs(outputs, configs.loaded(configs.parse_configs(run_configs)), num_classes)

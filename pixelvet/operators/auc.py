@@ -41,15 +41,10 @@ def macro_auc(scored: DataFrame, groups: Groups) -> DataFrame:
 def estimated_macro_auc(scored: DataFrame, groups: Groups) -> DataFrame:
     """``num_samples`` and an ``auc_estimate`` within tolerance per group, without a sort across tasks.
 
-    Small groups are cheapest to rank exactly, and large ones are reduced to histograms. Pairs that
-    share a bin count half, which also bounds the error. The rare large group whose scores crowd into
-    so few bins that the bound exceeds the tolerance is ranked after all.
+    Every group is reduced to histograms. Pairs that share a bin count half, which also bounds the error.
+    The rare group whose scores crowd into so few bins that the bound exceeds the tolerance is ranked.
     """
     keys = list(groups.keys)
-    if not groups.are_large:
-        size = "curves[0].positives + curves[0].negatives AS num_samples"
-        return _exact_curves(scored, groups).selectExpr(*keys, size, f"{_MEAN_AUC} AS auc_estimate")
-
     estimates = pin(_histogram_estimates(scored, keys))
     tolerance = F.when(F.col("num_samples") >= MANY_ROWS, TOLERANCE_MANY).otherwise(TOLERANCE_FEW)
     unsure = estimates.where(F.isnotnull("auc_estimate") & (F.col("doubt") > tolerance)).select(*keys)

@@ -11,10 +11,10 @@ from pixelvet.functions.randomness import DEFAULT_SEED, random_bits
 from pixelvet.operators.joins import broadcast_if_small, lookup
 from pixelvet.operators.layout import DEFAULT_BATCH_SIZE, batch_index, class_folders
 from pixelvet.operators.ordering import with_random_position
-from pixelvet.runtime import collect_bounded, local_table
-from pixelvet.sources.tables import MAX_CLASSES
+from pixelvet.runtime import local_table, pin
 
 _DRAWS_PER_TASK = 2_000_000
+_NAMES_IN_MESSAGE = 100
 
 
 def require_every_class(classes: Sequence, counts: Sequence[int]) -> None:
@@ -34,13 +34,15 @@ def inverse_frequency(classes: Sequence, counts: Sequence[int]) -> list[float]:
 
 def class_weights(files: DataFrame, classes: Sequence[str] | None = None) -> DataFrame:
     """Inverse-frequency weights of the class folders in ``train``, or of the given ``classes`` only."""
-    folders = collect_bounded(class_folders(files, ["train"]), MAX_CLASSES, "class folders")
-    sizes = {folder.class_name: folder.num_samples for folder in folders}
-    classes = sorted(sizes) if classes is None else classes
-    counts = [sizes.get(name, 0) for name in classes]
-    rows = zip(range(len(classes)), classes, counts, inverse_frequency(classes, counts))
-    fields = "class_index INT, class_name STRING, num_samples BIGINT, weight DOUBLE"
-    return local_table(files.sparkSession, rows, fields)
+    folders = class_folders(files, ["train"]).drop("split")
+    if classes is not None:
+        listed = local_table(files.sparkSession, enumerate(classes), "class_index INT, class_name STRING")
+        folders = listed.join(folders.drop("class_index"), "class_name", "left").fillna(0).select(*folders.columns)
+    folders = pin(folders)
+    smallest = folders.orderBy("num_samples", "class_index").take(_NAMES_IN_MESSAGE)
+    require_every_class([row.class_name for row in smallest], [row.num_samples for row in smallest])
+    num_classes, total = folders.agg(F.count("*"), F.sum("num_samples")).first()
+    return folders.withColumn("weight", total / (num_classes * F.col("num_samples")))
 
 
 def _class_sizes(samples: DataFrame, label: str) -> DataFrame:

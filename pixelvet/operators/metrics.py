@@ -18,6 +18,7 @@ from pixelvet.functions.scores import argmax, class_name
 from pixelvet.operators.auc import macro_auc
 from pixelvet.operators.groups import Groups, by_size
 from pixelvet.operators.outputs import count_samples, has_label, per_pass
+from pixelvet.runtime import pin
 
 # The metrics of a pass, in the order in which reports list them.
 METRICS = (
@@ -40,6 +41,12 @@ METRICS = (
 COMPARISON_METRICS = ("accuracy", "f1_macro", "auc_macro_ovr", "sensitivity_macro", "specificity_macro", "loss")
 
 _SUM_TOLERANCE = 1e-5
+_RATES = (
+    "hits / greatest(predicted, 1) AS precision",
+    "hits / greatest(support, 1) AS recall",
+    "(num_samples - support - predicted + hits) / greatest(num_samples - support, 1) AS specificity",
+    "2 * hits / greatest(support + predicted, 1) AS f1_score",
+)
 
 
 def confusion_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,13 +131,7 @@ def class_rates(cells: DataFrame, keys: Sequence[str], num_classes: int) -> Data
         "loss",
         *(f"ifnull(tallies[class_index].{name}, 0) AS {name}" for name in ("support", "predicted", "hits")),
     )
-    return dense.selectExpr(
-        "*",
-        "hits / greatest(predicted, 1) AS precision",
-        "hits / greatest(support, 1) AS recall",
-        "(num_samples - support - predicted + hits) / greatest(num_samples - support, 1) AS specificity",
-        "2 * hits / greatest(support + predicted, 1) AS f1_score",
-    )
+    return dense.selectExpr("*", *_RATES)
 
 
 def per_class_report(cells: DataFrame, keys: Sequence[str], classes: Sequence[str]) -> DataFrame:
@@ -148,27 +149,32 @@ def per_class_report(cells: DataFrame, keys: Sequence[str], classes: Sequence[st
     )
 
 
-def count_metrics(cells: DataFrame, keys: Sequence[str], num_classes: int) -> DataFrame:
-    """All of ``METRICS`` but the AUC.
+def count_metrics(cells: DataFrame, keys: Sequence[str], num_classes: int | str) -> DataFrame:
+    """All of ``METRICS`` but the AUC; ``num_classes`` is a number, or one of the keys that holds it.
 
     Macro averages run over all classes, while balanced accuracy counts only those present in the truth.
+    A class that never occurs has a specificity of 1 and other rates of 0, and needs no row.
     """
     metrics = (
-        "max(loss) AS loss",
+        "sum(loss_sum) / sum(support) AS loss",
         "sum(hits) / sum(support) AS accuracy",
         "avg(recall) FILTER (WHERE support > 0) AS balanced_accuracy",
-        "avg(precision) AS precision_macro",
-        "avg(recall) AS recall_macro",
-        "avg(f1_score) AS f1_macro",
+        f"sum(precision) / {num_classes} AS precision_macro",
+        f"sum(recall) / {num_classes} AS recall_macro",
+        f"sum(f1_score) / {num_classes} AS f1_macro",
         "sum(precision * support) / sum(support) AS precision_weighted",
         "sum(hits) / sum(support) AS recall_weighted",
         "sum(f1_score * support) / sum(support) AS f1_weighted",
-        "avg(recall) AS sensitivity_macro",
-        "avg(specificity) AS specificity_macro",
-        "int(count(*)) AS num_classes",
+        f"sum(recall) / {num_classes} AS sensitivity_macro",
+        f"(sum(specificity) + ({num_classes} - count(*))) / {num_classes} AS specificity_macro",
+        f"try_cast({num_classes} AS INT) AS num_classes",
         "sum(support) AS num_samples",
     )
-    return class_rates(cells, keys, num_classes).groupBy(*keys).agg(*map(F.expr, metrics))
+    # In the order of their classes the rates add up to the same last bit in every run.
+    group = Window.partitionBy(*keys).orderBy("class_index")
+    size = F.sum("support").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    tallies = _label_tallies(cells.repartition(*keys), keys).withColumn("num_samples", size)
+    return tallies.selectExpr("*", *_RATES).groupBy(*keys).agg(*map(F.expr, metrics))
 
 
 def group_metrics(scored: DataFrame, groups: Groups, num_classes: int) -> DataFrame:
@@ -194,36 +200,69 @@ def pass_metrics(outputs: DataFrame, num_classes: int) -> DataFrame:
     return per_pass(outputs, num_classes, partial(group_metrics, num_classes=num_classes))
 
 
+def prediction_metrics(
+    predictions: DataFrame, keys: Sequence[str], identity: str, num_classes: int | None = None, binary_auc: bool = True
+) -> DataFrame:
+    """``METRICS`` but the loss, from non-null ``true_index`` and ``predicted_index`` and any ``probabilities``.
+
+    Rows of a group with one ``identity`` are copies. Each group is judged alone, by default over as many
+    classes as its highest label or its equally long probability lists call for. Its AUC is null unless
+    every class occurs and every row has one probability per class, summing to 1. Without ``binary_auc``
+    it is also null for two classes.
+    """
+    total = "aggregate(probabilities, 0D, (total, share) -> total + share)"
+    described = predictions.selectExpr(
+        *keys,
+        identity,
+        "true_index",
+        "predicted_index",
+        "ifnull(array_size(probabilities), 0) AS width",
+        f"(abs({total} - 1) <= {_SUM_TOLERANCE}) IS TRUE AS is_distribution",
+    )
+    cells = confusion_cells(described.distinct(), [*keys, "width", "is_distribution"])
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    profiled = cells.selectExpr(
+        "*",
+        f"if(min(width) {group} = max(width) {group}, width, 0) AS common_width",
+        f"max(greatest(true_index, predicted_index)) {group} + 1L AS labels_needed",
+        f"min(is_distribution) {group} AS are_distributions",
+    )
+    sized = pin(profiled.selectExpr("*", f"{num_classes or 'greatest(common_width, labels_needed)'} AS classes"))
+    rankable = sized.where(f"are_distributions AND common_width = classes AND classes >= {2 if binary_auc else 3}")
+
+    def rank(rows: DataFrame, groups: Groups) -> DataFrame:
+        return macro_auc(groups.distinct(groups.attach(rows, rankable.select(*keys).distinct())), groups)
+
+    scored = predictions.select(*keys, identity, "true_index", F.col("probabilities").cast("array<double>"))
+    ranked = by_size(scored, keys, identity, rank, width=rankable.agg(F.max("classes")).first()[0] or 1)
+    counted = count_metrics(sized, [*keys, "classes"], "classes")
+    return counted.join(ranked, list(keys), "left").select(*keys, *METRICS).drop("loss")
+
+
 def judge_predictions(
     predictions: DataFrame, keys: Sequence[str], identity: str, num_classes: int | None = None
 ) -> DataFrame:
-    """``all_metrics`` for an unchecked table of ``true_index``, ``predicted_index`` and maybe ``probabilities``.
+    """``prediction_metrics`` for an unchecked table, which may lack ``probabilities``; without keys it is one group.
 
-    By default there are as many classes as the highest label or the probabilities call for. The AUC is
-    null unless every row has one probability per class and they sum to 1. Fails on an empty table and
-    on labels that are null or name no class.
+    Fails on an empty table, on null keys, and on labels that are null or name no class.
     """
     if "probabilities" not in predictions.columns:
         predictions = predictions.withColumn("probabilities", F.lit(None).cast("array<double>"))
-    sums_to_one = f"abs(aggregate(probabilities, 0D, (total, share) -> total + share) - 1) < {_SUM_TOLERANCE}"
     found = predictions.selectExpr(
         "count(*) AS num_rows",
-        "count(true_index, predicted_index) AS num_labelled",
-        f"count_if({sums_to_one}) AS num_distributions",
+        f"count({', '.join([*keys, 'true_index', 'predicted_index'])}) AS num_complete",
         "min(least(true_index, predicted_index)) AS lowest",
         "max(greatest(true_index, predicted_index)) AS highest",
-        "min(array_size(probabilities)) AS narrowest",
-        "max(array_size(probabilities)) AS widest",
     ).first()
-    if not found.num_rows or found.num_labelled < found.num_rows:
-        raise ValueError("There must be at least one row, and every row needs a true and a predicted label.")
-    num_classes = num_classes or max(found.highest + 1, found.widest or 0)
-    if found.lowest < 0 or found.highest >= num_classes:
-        raise ValueError(f"Some labels lie outside 0..{num_classes - 1}; stray_label_metrics allows for that.")
-    if found.num_distributions == found.num_rows and found.narrowest == found.widest == num_classes:
-        return all_metrics(predictions, keys, num_classes, identity)
-    counted = count_metrics(confusion_cells(predictions, keys), keys, num_classes)
-    return counted.withColumn("auc_macro_ovr", F.lit(None).cast("double")).select(*keys, *METRICS)
+    if not found.num_rows or found.num_complete < found.num_rows:
+        raise ValueError("There must be at least one row, and every row needs its keys, a true and a predicted label.")
+    if found.lowest < 0 or (num_classes and found.highest >= num_classes):
+        raise ValueError("Some labels name no class; stray_label_metrics allows for that.")
+    if keys:
+        return prediction_metrics(predictions, keys, identity, num_classes)
+    # False in every row. A literal would be folded away, and the joins on it would lose their key.
+    whole = predictions.withColumn("_whole", F.col("true_index") < 0)
+    return prediction_metrics(whole, ["_whole"], identity, num_classes).drop("_whole")
 
 
 def metric_rows(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:

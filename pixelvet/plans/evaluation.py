@@ -70,20 +70,26 @@ def metrics_with_stray_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.stray_label_metrics(cells, PASS, NUM_CLASSES)
 
 
+def metrics_without_logits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The metrics of every exported set of labels and probabilities; rows without labels are quarantined."""
+    predictions = read_table(spark, data_dir, "stored_predictions")
+    return reports.judge_stored_predictions(predictions, output or scratch_path(spark, "judged"))
+
+
 def auc_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of every class against the rest, in every pass."""
     return _per_pass(spark, data_dir, auc.class_auc)
 
 
 def auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pass's macro AUC, for large passes estimated from histograms within a guaranteed error."""
+    """Every pass's macro AUC, estimated from histograms within a guaranteed error."""
     return _per_pass(spark, data_dir, auc.estimated_macro_auc)
 
 
 def class_weighted_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass's plain loss, class-weighted loss and the batch-wise weighted loss that training reports."""
     classes = balance.class_weights(read_table(spark, data_dir, "split_files"), read_classes(spark, data_dir))
-    weights = [row.weight for row in classes.collect()]
+    weights = [row.weight for row in sorted(classes.collect())]
     return _per_pass(spark, data_dir, lambda scored, _: losses.weighted_losses(scored, PASS, weights))
 
 

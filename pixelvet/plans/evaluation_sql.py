@@ -204,3 +204,40 @@ SELECT run_id, epoch, t.loss AS train_loss, t.accuracy AS train_accuracy, t.f1_m
        (round(v.f1_macro, 9) > coalesce(max(round(v.f1_macro, 9)) OVER earlier, -1)) IS TRUE AS improved
 FROM (FROM metrics WHERE split = 'train') t FULL JOIN (FROM metrics WHERE split = 'val') v USING (run_id, epoch)
 WINDOW earlier AS (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+STORED_PREDICTION_METRICS = """
+WITH used AS (
+    SELECT DISTINCT * REPLACE (probabilities::DOUBLE[] AS probabilities) FROM stored_predictions
+    WHERE true_index IS NOT NULL AND predicted_index IS NOT NULL),
+sized AS (
+    SELECT evaluation_id, count(*) AS num_samples, avg((true_index = predicted_index)::INT) AS accuracy,
+           if(count(probabilities) = count(*) AND count(DISTINCT len(probabilities)) = 1, max(len(probabilities)), 0)
+               AS width,
+           greatest(width, max(true_index) + 1, max(predicted_index) + 1)::INT AS num_classes,
+           bool_and(coalesce(list_count(probabilities) = len(probabilities)
+                             AND abs(list_sum(probabilities) - 1) <= 0.00001, false)) AS sum_to_one
+    FROM used GROUP BY evaluation_id),
+against_rest AS (
+    SELECT evaluation_id, class_index, true_index = class_index AS is_member,
+           predicted_index = class_index AS is_chosen, probabilities[class_index + 1] AS score
+    FROM (SELECT *, unnest(range(num_classes)) AS class_index FROM used JOIN sized USING (evaluation_id))),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY evaluation_id, class_index ORDER BY score)
+              + (count(*) OVER (PARTITION BY evaluation_id, class_index, score) - 1) / 2 AS mid_rank
+    FROM against_rest),
+rates AS (
+    SELECT evaluation_id, count(*) FILTER (is_member) AS support, count(*) - support AS others,
+           coalesce(avg(is_member::INT) FILTER (is_chosen), 0) AS precision,
+           coalesce(avg(is_chosen::INT) FILTER (is_member), 0) AS recall,
+           coalesce(avg((NOT is_chosen)::INT) FILTER (NOT is_member), 0) AS specificity,
+           if(recall = 0, 0, 2 * precision * recall / (precision + recall)) AS f1_score,
+           (sum(mid_rank) FILTER (is_member) - support * (support + 1) / 2) / nullif(support * others, 0) AS auc
+    FROM ranked GROUP BY evaluation_id, class_index)
+SELECT evaluation_id, accuracy, avg(recall) FILTER (support > 0) AS balanced_accuracy,
+       avg(precision) AS precision_macro, avg(recall) AS recall_macro, avg(f1_score) AS f1_macro,
+       wavg(precision, support) AS precision_weighted, wavg(recall, support) AS recall_weighted,
+       wavg(f1_score, support) AS f1_weighted,
+       if(sum_to_one AND width = num_classes AND width >= 3 AND min(support) > 0, avg(auc), NULL) AS auc_macro_ovr,
+       avg(recall) AS sensitivity_macro, avg(specificity) AS specificity_macro, num_classes, num_samples
+FROM sized JOIN rates USING (evaluation_id)
+GROUP BY evaluation_id, accuracy, sum_to_one, width, num_classes, num_samples"""

@@ -37,6 +37,9 @@ SCHEMAS = {
         "logits ARRAY<FLOAT>, layer STRUCT<name: STRING, channels: INT, height: INT, width: INT>, "
         "activations ARRAY<FLOAT>, gradients ARRAY<FLOAT>, input_gradients ARRAY<FLOAT>"
     ),
+    "stored_predictions": (
+        "evaluation_id BIGINT, sample_index BIGINT, true_index INT, predicted_index INT, probabilities ARRAY<FLOAT>"
+    ),
     "result_sheets": "sheet_id BIGINT, team STRING, csv_text STRING, received_at TIMESTAMP_NTZ",
 }
 

@@ -60,6 +60,7 @@ _NON_RECORDS = [
     '{"epoch": 1} and more',
     '{"epoch": 1}{"epoch": 2}',
     '[{"epoch": 1}]',
+    '{"epoch": 2},{"end": true}] junk',
     "{'epoch': 1}",
     '{"epoch": 1.0}',
     '{"epoch": "1"}',
@@ -214,6 +215,20 @@ class _Builder:
 
         return [capture(number) for number in range(90)]
 
+    def stored_predictions(self):
+        def evaluation(number, size, classes, spoil=lambda shares: shares):
+            for index in range(size):
+                eighths = self.random.choices(range(classes), k=8)
+                shares = [eighths.count(label) / 8 for label in range(classes)]
+                yield number, index, index % classes, self.random.randrange(classes), shares if index else spoil(shares)
+
+        flaws = [None, [0.5, 0.5], [0.5, 0.5, 0.5], [math.nan, 0.5, 0.5], [None, 0.5, 0.5]]
+        rows = [*evaluation(1, 90, 4), *evaluation(2, 9, 3), *evaluation(3, 6, 2), *evaluation(4, 2, 3)]
+        for number, flaw in enumerate(flaws, 5):
+            rows += evaluation(number, 6, 3, lambda _: flaw)
+        rows += [(1, 500, None, 0, None), (1, 501, 0, None, [2.0]), (20, 0, 0, 8, None), (21, 0, None, None, None)]
+        return self.with_repeats(rows)
+
     def result_sheets(self):
         return [(number, None, text, START) for number, text in enumerate(_SHEETS)]
 

@@ -88,6 +88,19 @@ def test_unusable_predictions_are_refused(spark, labels):
         metrics.judge_predictions(table, GROUP, "id")
 
 
+def test_each_group_of_predictions_is_judged_alone(spark):
+    perfect = [("a", label, label, label, np.eye(3)[label].tolist()) for label in range(3)]
+    fields = "model STRING, id INT, true_index INT, predicted_index INT, probabilities ARRAY<DOUBLE>"
+    table = local_table(spark, [*perfect, perfect[0], ("b", 0, 4, 4, None), ("c", 0, 0, 10**9 - 1, [1.0])], fields)
+    figures = ("f1_macro", "auc_macro_ovr", "num_classes", "num_samples")
+    found = metrics.judge_predictions(table, GROUP, "id").select("model", *figures)
+    assert sorted(found.collect()) == [("a", 1, 1, 3, 3), ("b", 1 / 5, None, 5, 1), ("c", 0, None, 10**9, 1)]
+    whole = metrics.judge_predictions(table.where("model = 'a'"), [], "id")
+    assert whole.select(*figures).collect() == [(1, 1, 3, 3)]
+    with pytest.raises(ValueError, match="keys"):
+        metrics.judge_predictions(table.withColumn("model", F.nullif("model", F.lit("b"))), GROUP, "id")
+
+
 def test_rates_per_class(spark):
     report = sorted(
         metrics.per_class_report(cells_of(spark, [[3, 1, 0], [0, 2, 2], [1, 0, 1]]), GROUP, list("abc")).collect()
@@ -147,6 +160,18 @@ def test_scores_too_close_for_a_histogram_are_ranked_exactly(spark):
     assert auc.estimated_macro_auc(scored, Groups(GROUP, "id", are_large=True)).first().auc_estimate == 1
 
 
+def test_the_estimate_does_not_depend_on_the_size_class(spark):
+    draw = np.random.default_rng(3)
+    scored = scored_of(spark, draw.integers(0, 3, 1_200), draw.normal(size=(1_200, 3)))
+    small, large = (auc.estimated_macro_auc(scored, Groups(GROUP, "id", route)).first() for route in (False, True))
+    assert small.auc_estimate == pytest.approx(large.auc_estimate, abs=1e-12)
+
+
+def test_epoch_tallies_rank_very_confident_scores():
+    logits = np.array([[0.0, 25.0], [0.0, 20.0]])
+    assert metrics_of(tally(logits, np.array([1, 0]), np.ones(2)))["auc_macro_ovr"] == 1
+
+
 def test_epoch_tallies_agree_with_the_exact_metrics():
     draw = np.random.default_rng(2)
     labels, weights = draw.integers(0, 4, 900), np.array([1, 2, 3, 0.5])

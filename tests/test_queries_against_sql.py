@@ -43,6 +43,7 @@ STATEMENTS = {
     evaluation.per_class_report: evaluation_sql.CLASS_RATES,
     evaluation.global_metrics: evaluation_sql.PASS_METRICS,
     evaluation.metrics_with_stray_labels: evaluation_sql.STRAY_LABEL_METRICS,
+    evaluation.metrics_without_logits: evaluation_sql.STORED_PREDICTION_METRICS,
     evaluation.auc_one_vs_rest: evaluation_sql.CLASS_AUC,
     evaluation.class_weighted_batch_loss: evaluation_sql.WEIGHTED_LOSSES,
     evaluation.running_batch_metrics: evaluation_sql.RUNNING_METRICS,
