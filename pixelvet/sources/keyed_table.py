@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.sources.releases import complete_releases, publish
+from pixelvet.sources.storage import Location
+
+_CONTENTS = "tiers.json"
 
 
 @dataclass(frozen=True)
@@ -17,41 +20,51 @@ class KeyedTable:
 
     Every load is one release holding only its own rows, so it costs as much as the load and is seen
     whole or not at all. Since the highest row wins, loads may be repeated, reordered or cut
-    differently without changing the table. After ``max_loads`` loads they are folded into a snapshot.
+    differently without changing the table.
+
+    Releases lie in tiers. When a tier has more than ``max_loads``, they alone are merged into one release
+    of the next, sorted by key. So a row is rewritten only a few times however long the table lives.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     precedence: Sequence[str]
-    max_loads: int = 64
+    max_loads: int = 15
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update those for which ``rows`` holds a row of higher precedence."""
-        with publish(self.spark, self.path) as release:
-            rows.write.parquet(f"{release}/changes")
-        if len(self._live_folders()) > self.max_loads:
-            self.compact()
+        tiers, level = self._tiers(), 0
+        self._publish(rows, tiers, level)
+        while len(tiers[level]) > self.max_loads:
+            merged = self._winners(self._rows(tiers[level])).orderBy(*self.keys)
+            tiers[level], level = [], level + 1
+            self._publish(merged, tiers, level)
+
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``choose_keys`` may drop keys before their versions are compared."""
+        names = [name for tier in self._tiers() for name in tier]
+        if not names:
+            raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
+        return self._winners(choose_keys(self._rows(names)))
 
-    def compact(self) -> None:
-        """Publish the current rows as a snapshot; readers then need no earlier release."""
+    def _tiers(self) -> list[list[str]]:
+        """The names of the releases that make up the table, as the newest release lists them."""
+        newest = next(complete_releases(self.spark, self.path), None)
+        return (newest / _CONTENTS).read_json() if newest else []
+
+    def _publish(self, rows: DataFrame, tiers: list[list[str]], level: int) -> None:
+        if level == len(tiers):
+            tiers.append([])
         with publish(self.spark, self.path) as release:
-            self.read().write.parquet(f"{release}/snapshot")
+            rows.write.parquet(f"{release}/rows")
+            tiers[level].append(release.rpartition("/")[2])
+            Location(self.spark, f"{release}/{_CONTENTS}").write_json(tiers)
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the keys reach the Parquet scan."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been loaded into {self.path}.")
-        loaded = self.spark.read.parquet(*folders)
+    def _rows(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{name}/rows" for name in names))
+
+    def _winners(self, loaded: DataFrame) -> DataFrame:
         values = [name for name in loaded.columns if name not in self.keys]
         winner = F.max_by(F.struct(*values), F.struct(*self.precedence)).alias("winner")
         return loaded.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*")
-
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for release in complete_releases(self.spark, self.path):
-            if (release / "snapshot").exists():
-                return [*folders, f"{release.path}/snapshot"]
-            folders.append(f"{release.path}/changes")
-        return folders

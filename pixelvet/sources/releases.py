@@ -7,7 +7,6 @@ that fails midway changes nothing, and nothing is ever deleted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,14 +15,12 @@ from pyspark.sql import SparkSession
 from pixelvet.sources.storage import Location
 
 _COMPLETE = "_COMPLETE"
-# Marks an output as such, so that other folders, which may hold millions of files, are never listed.
-_HAS_RELEASES = "_RELEASES"
-_RELEASE_NAME = re.compile(r"release-(\d{6,})")
+# Holds the number of the last release begun, so that no folder ever has to be listed.
+_COUNTER = "_RELEASES"
 
 
-def _numbers(root: Location) -> list[int]:
-    names = root.names() if (root / _HAS_RELEASES).exists() else []
-    return sorted(int(match[1]) for match in map(_RELEASE_NAME.fullmatch, names) if match)
+def _last_number(root: Location) -> int:
+    return int((root / _COUNTER).read_text()) if (root / _COUNTER).exists() else 0
 
 
 def _release(root: Location, number: int) -> Location:
@@ -43,9 +40,9 @@ def publish(spark: SparkSession, output: str) -> Iterator[str]:
     An output has one writer at a time.
     """
     root = Location(spark, output)
-    if not (marker := root / _HAS_RELEASES).exists():
-        marker.write_bytes(b"")
-    release = _release(root, max(_numbers(root), default=0) + 1)
+    number = _last_number(root) + 1
+    (root / _COUNTER).write_text(str(number))
+    release = _release(root, number)
     yield release.path
     (release / _COMPLETE).write_bytes(b"")
 
@@ -53,7 +50,7 @@ def publish(spark: SparkSession, output: str) -> Iterator[str]:
 def complete_releases(spark: SparkSession, output: str) -> Iterator[Location]:
     """The complete releases below ``output``, newest first."""
     root = Location(spark, output)
-    candidates = (_release(root, number) for number in reversed(_numbers(root)))
+    candidates = (_release(root, number) for number in range(_last_number(root), 0, -1))
     return (release for release in candidates if (release / _COMPLETE).exists())
 
 

@@ -2,57 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
 from pixelvet.learning.scoring import score_deliveries
 from pixelvet.operators.audit import digest, file_size
+from pixelvet.operators.resident import ResidentTable
 from pixelvet.runtime import pin, run_together
 from pixelvet.sources.checkpoints import ModelSet
 from pixelvet.sources.keyed_table import KeyedTable
+from pixelvet.sources.storage import Location
 from pixelvet.streaming.live import LiveResult
 
 MAX_DAYS_LATE = 3
 _SECONDS_PER_DAY = 86_400
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
-def _hashed_images(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where(paths.has_extension() & F.isnotnull("content")).select(digest(), file_size(), "*")
+def _origin() -> Column:
+    """Where a row lies among the landed files."""
+    return F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
 
 
-def _first_in_task(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the copies within each task's own input.
+def _accepted_once(deliveries: DataFrame, candidates: DataFrame, keys: Sequence[str], output: str) -> LiveResult:
+    """Append one delivery for each value of ``keys`` and each content to ``accepted.parquet``.
 
-    Streaming deduplication does not combine before its shuffle, so without this every copy of a
-    common picture would carry its bytes to one and the same task.
+    Only digests and origins are aggregated, task by task first, so no image is shuffled and a common
+    one is no hot key. The winners' bytes are then fetched from their files. A batch's folder appears
+    in one step and only once, however often the batch is run.
     """
-
-    def first_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            is_new = []
-            for key in zip(*(batch[name].to_pylist() for name in keys)):
-                is_new.append(key not in seen)
-                seen.add(key)
-            yield batch.filter(pa.array(is_new, pa.bool_()))
-
-    return rows.mapInArrow(first_ones, rows.schema)
-
-
-def _appended(accepted: DataFrame, output: str) -> LiveResult:
-    """Append to a Parquet table through the file sink, whose log makes each batch count exactly once."""
-    path = f"{output}/accepted.parquet"
-    writer = accepted.writeStream.format("parquet").option("path", path)
-    return LiveResult(writer, output, lambda: accepted.sparkSession.read.schema(accepted.schema).parquet(path))
+    spark, table = deliveries.sparkSession, Location(deliveries.sparkSession, f"{output}/accepted.parquet")
+    described = (digest(), file_size(), "*", F.col("sent_at").cast("date").alias("sent_day"))
+    images = candidates.where(paths.has_extension() & F.isnotnull("content"))
+    contents = images.withColumn("batch_time", F.current_timestamp()).groupBy(*keys, digest()).agg(
+        F.min("origin").alias("origin"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        winners, target = pin(batch), table / f"batch={batch_id}"
+        # These are among the batch's own files, whose names the stream holds in memory anyway.
+        sources = [unquote(row.path) for row in winners.select("origin.path").distinct().collect()]
+        if sources and not target.exists():
+            literal = [_GLOB_SIGNS.sub(r"\\\g<0>", source) for source in sources]
+            landed = batch.sparkSession.read.schema(deliveries.schema).parquet(*literal)
+            marked = ResidentTable(landed.withColumn("origin", _origin()), "origin").attach(winners, "origin")
+            draft = table / f"_draft-{uuid.uuid4().hex}"
+            marked.where("is_new").select("row.*").drop("origin").select(*described).write.parquet(draft.path)
+            draft.move_to(target)
+
+    table.make_folder()
+    writer = contents.where("is_new").select("origin", "is_new").writeStream.outputMode("update").foreachBatch(append)
+    schema = deliveries.select(*described).schema
+    return LiveResult(writer, output, lambda: spark.read.schema(schema).parquet(table.path).select(*schema.names))
 
 
 def distinct_files(deliveries: DataFrame, output: str) -> LiveResult:
-    """Accept each image content once and for all, with its bytes. One digest per content is remembered."""
-    return _appended(_first_in_task(_hashed_images(deliveries), ["sha256"]).dropDuplicates(["sha256"]), output)
+    """Accept each image content of a landing folder once and for all. One row per content is remembered."""
+    return _accepted_once(deliveries, deliveries.withColumn("origin", _origin()), [], output)
 
 
 def distinct_files_per_day(deliveries: DataFrame, output: str, max_days_late: int = MAX_DAYS_LATE) -> LiveResult:
@@ -60,12 +72,11 @@ def distinct_files_per_day(deliveries: DataFrame, output: str, max_days_late: in
 
     No row is lost that lies at most ``max_days_late`` days behind the latest of earlier batches.
     """
-    dated = _hashed_images(deliveries).withColumn("sent_day", F.col("sent_at").cast("date"))
-    day_start = F.timestamp_seconds(F.unix_date("sent_day").cast("bigint") * _SECONDS_PER_DAY)
-    candidates = _first_in_task(dated, ["sent_day", "sha256"]).withColumn("day_start", day_start)
+    day_start = F.timestamp_seconds(F.unix_date(F.col("sent_at").cast("date")).cast("bigint") * _SECONDS_PER_DAY)
+    dated = deliveries.withColumns({"origin": _origin(), "day_start": day_start})
     # A row exactly on the watermark counts as late, hence the extra day.
-    watermarked = candidates.withWatermark("day_start", f"{max_days_late + 1} days")
-    return _appended(watermarked.dropDuplicates(["day_start", "sha256"]).drop("day_start"), output)
+    watermarked = dated.withWatermark("day_start", f"{max_days_late + 1} days")
+    return _accepted_once(deliveries, watermarked, ["day_start"], output)
 
 
 def latest_predictions(deliveries: DataFrame, output: str, models: ModelSet) -> LiveResult:

@@ -16,10 +16,10 @@ MAX_BYTES_PER_BATCH = 64 << 30
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of the standard ``table``."""
+    """The Parquet files that land below ``folder``, as a stream with the schema of the standard ``table``."""
     Location(spark, folder).make_folder()
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.operators.history import DEFAULT_PATIENCE, analyse_parsed, run_standings
-from pixelvet.operators.joins import broadcast_if_small
 from pixelvet.runtime import pin
 from pixelvet.sources import logs
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.sources.reports import JSON_OPTIONS, read_json
 from pixelvet.streaming.live import LiveResult
 
+# Up to this many runs of a batch are named in a filter, by which the scan skips the files of other runs.
+_MAX_LISTED_RUNS = 10_000
+
 
 def combined_log(lines: DataFrame, output: str, figures: Sequence[str] = logs.FIGURES) -> LiveResult:
     """Append every record of every run exactly once to a JSON-lines log, however late or often it arrives.
@@ -40,6 +42,13 @@ def combined_log(lines: DataFrame, output: str, figures: Sequence[str] = logs.FI
     return LiveResult(entries.writeStream.format("text").partitionBy("kind").option("path", path), output, read)
 
 
+def _of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    listed = runs.limit(_MAX_LISTED_RUNS + 1).toArrow()["run_id"].to_pylist()
+    if 0 < len(listed) <= _MAX_LISTED_RUNS:
+        return records.where(f"run_id IN ({', '.join(map(str, listed))})")
+    return records.join(runs, "run_id", "left_semi") if listed else records.limit(0)
+
+
 def standings(lines: DataFrame, output: str, patience: int = DEFAULT_PATIENCE) -> LiveResult:
     """One current row per run with its last and best epoch, whatever order its lines arrive in.
 
@@ -54,9 +63,7 @@ def standings(lines: DataFrame, output: str, patience: int = DEFAULT_PATIENCE) -
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = pin(batch)
         records.upsert(arrived)
-        # Runs in progress have nearby ids, so their range lets the scan skip the files of long-finished runs.
-        nearby = records.read().where(F.col("run_id").between(*arrived.agg(F.min("run_id"), F.max("run_id")).first()))
-        touched = pin(nearby.join(broadcast_if_small(arrived.select("run_id").distinct()), "run_id", "left_semi"))
+        touched = pin(records.read(lambda stored: _of_runs(stored, arrived.select("run_id").distinct())))
         current = analyse_parsed(touched, lambda history: run_standings(history, patience))
         table.upsert(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 

@@ -1,48 +1,96 @@
 """Live metrics over arriving model outputs.
 
-A row counts once however often and however late it arrives, so the keys seen are remembered without
-a watermark. That state is spread by sample, not by pass, and the counts are summed per task before
-they are shuffled, so one huge pass is no bottleneck.
+A row counts once however often and however late it arrives, so what was seen is remembered without a
+watermark: one bit per sample, in a bitmap per pass and block of samples, beside that block's totals. A
+batch touches only the blocks of its own rows, and one huge pass is spread over many blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pixelvet.operators.outputs import PASS, SAMPLE, usable, with_predictions
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.streaming.live import LiveResult
 
+BLOCK_SAMPLES = 8_192
 
-def _new_predictions(outputs: DataFrame, num_classes: int, *columns: str) -> DataFrame:
-    predictions = with_predictions(usable(outputs, num_classes), num_classes)
-    return predictions.select(*SAMPLE, *columns).dropDuplicates(list(SAMPLE))
+_START_OF_TIME = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_STATE_FIELDS = "seen BINARY, totals BINARY"
+# For each kind of row in a block: how many there are, their summed loss and their latest time in microseconds.
+_TOTALS = np.dtype([("kind", "<i8"), ("n", "<i8"), ("loss", "<f8"), ("latest", "<i8")])
+_BLOCK = (*PASS, "block")
+_BLOCK_FIELDS = "run_id BIGINT, epoch INT, split STRING, block BIGINT"
+_TOTAL_FIELDS = "kind BIGINT, n BIGINT, loss DOUBLE, latest BIGINT"
+
+
+def _summed_by_kind(rows: np.ndarray) -> np.ndarray:
+    rows = rows[np.argsort(rows["kind"], kind="stable")]
+    firsts = np.flatnonzero(np.diff(rows["kind"], prepend=-1))
+    totals = rows[firsts]
+    for name, combine in (("n", np.add), ("loss", np.add), ("latest", np.maximum)):
+        totals[name] = combine.reduceat(rows[name], firsts)
+    return totals
 
 
-def _upserted(totals: DataFrame, output: str, keys: Sequence[str], count: str) -> LiveResult:
-    """Store the totals that each batch changes. Counts only grow, so the highest one is the current one."""
-    table = KeyedTable(totals.sparkSession, f"{output}/table", keys, [count])
+def _update_block(block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count the samples that are new to a block, and emit its totals if there were any."""
+    bitmap, packed = state.get if state.exists else (bytes(BLOCK_SAMPLES // 8), b"")
+    seen, totals = np.unpackbits(np.frombuffer(bitmap, np.uint8)), np.frombuffer(packed, _TOTALS)
+    before = totals["n"].sum()
+    for batch in batches:
+        places, rows = np.unique(batch["sample_index"].to_numpy() % BLOCK_SAMPLES, return_index=True)
+        if len(rows := rows[seen[places] == 0]):
+            seen[places], arrived = 1, np.ones(len(rows), _TOTALS)
+            for name in ("kind", "loss", "latest"):
+                arrived[name] = batch[name].to_numpy()[rows]
+            totals = _summed_by_kind(np.concatenate([totals, arrived]))
+    if totals["n"].sum() > before:
+        state.update((np.packbits(seen).tobytes(), totals.tobytes()))
+        yield pd.DataFrame(dict(zip(_BLOCK, block)) | {name: totals[name] for name in _TOTALS.names})
+
+
+def _tallied(
+    outputs: DataFrame, output: str, num_classes: int, kind: Column, report: Callable[[DataFrame], DataFrame]
+) -> LiveResult:
+    """Store the block totals that each batch changes. Counts only grow, so the highest one is the current one."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, {_START_OF_TIME}, logged_at) AS latest")
+    block = F.expr(f"sample_index DIV {BLOCK_SAMPLES} AS block")
+    predictions = with_predictions(usable(outputs, num_classes), num_classes)
+    blocks = predictions.select(*SAMPLE, block, kind.cast("bigint").alias("kind"), "loss", micros).groupBy(*_BLOCK)
+    totals = blocks.applyInPandasWithState(
+        _update_block, f"{_BLOCK_FIELDS}, {_TOTAL_FIELDS}", _STATE_FIELDS, "update", GroupStateTimeout.NoTimeout
+    )
+    table = KeyedTable(outputs.sparkSession, f"{output}/table", [*_BLOCK, "kind"], ["n"])
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return LiveResult(writer, output, table.read)
+    return LiveResult(writer, output, lambda: report(table.read()))
 
 
 def running_metrics(outputs: DataFrame, output: str, num_classes: int) -> LiveResult:
     """Each pass's rows so far, with their mean loss, their accuracy and their latest time stamp."""
-    predictions = _new_predictions(outputs, num_classes, "loss", "is_correct", "logged_at")
-    totals = predictions.groupBy(*PASS).agg(
-        F.count("*").alias("samples_seen"),
-        F.avg("loss").alias("running_loss"),
-        F.avg(F.col("is_correct").cast("int")).alias("running_accuracy"),
-        F.max("logged_at").alias("last_logged_at"),
-    )
-    return _upserted(totals, output, PASS, "samples_seen")
+
+    def report(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*PASS).agg(
+            F.expr("sum(n) AS samples_seen"),
+            F.expr("sum(loss) / sum(n) AS running_loss"),
+            F.expr("sum(n * kind) / sum(n) AS running_accuracy"),
+            F.expr(f"{_START_OF_TIME} + max(latest) * INTERVAL '0.000001' SECOND AS last_logged_at"),
+        )
+
+    return _tallied(outputs, output, num_classes, F.col("is_correct"), report)
 
 
 def confusion_counts(outputs: DataFrame, output: str, num_classes: int) -> LiveResult:
     """The non-zero cells of each pass's confusion matrix."""
-    cell = [*PASS, "true_index", "predicted_index"]
-    predictions = _new_predictions(outputs, num_classes, "true_index", "predicted_index")
-    return _upserted(predictions.groupBy(*cell).agg(F.count("*").alias("n")), output, cell, "n")
+
+    def report(totals: DataFrame) -> DataFrame:
+        cell = (f"int(kind DIV {num_classes}) AS true_index", f"int(kind % {num_classes}) AS predicted_index")
+        return totals.groupBy(*PASS, *map(F.expr, cell)).agg(F.sum("n").alias("n"))
+
+    return _tallied(outputs, output, num_classes, F.expr(f"true_index * {num_classes}L + predicted_index"), report)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.runtime import scratch_path
+from pixelvet.sources.storage import Location
 from pixelvet.sources.tables import read_table, table_path
 from pixelvet.streaming.live import LiveResult, read_landing
 
@@ -39,20 +41,27 @@ def replay(
 ) -> DataFrame:
     """Stream a whole table through ``job(stream, output)`` in several batches, and return the job's result.
 
-    A table of many files is read where it lies. One with fewer files than ``loads``, or one that must
-    arrive in a numeric ``order``, is copied to a landing folder load by load; the job then stops after
-    every load and resumes from its checkpoint, as it would on a schedule.
+    A table of many files is read where it lies; one with fewer files than ``loads`` is first cut into
+    more. Either is worked off by one run of the job. A table that must arrive in a numeric ``order`` is
+    dealt into loads in one pass, and the job resumes from its checkpoint as each is moved to the landing.
     """
     rows, output = read_table(spark, data_dir, table), output or scratch_path(spark, "stream")
-    if order is None and (files_per_load := len(rows.inputFiles()) // loads):
-        stream = read_landing(spark, table_path(data_dir, table), table, min(files_per_load, _MAX_FILES_PER_BATCH))
-        live = job(stream, output)
+    landing = Location(spark, f"{output}/landing")
+    if order is None:
+        source = table_path(data_dir, table)
+        if len(rows.inputFiles()) < loads:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / loads)).parquet(landing.path)
+            source, rows = landing.path, spark.read.schema(rows.schema).parquet(landing.path)
+        files_per_load = min(max(len(rows.inputFiles()) // loads, 1), _MAX_FILES_PER_BATCH)
+        live = job(read_landing(spark, source, table, files_per_load), output)
         live.catch_up()
         return live.read()
 
-    landing, load = f"{output}/landing", load_number(rows, stored_order() if order is None else order, loads)
-    live = job(read_landing(spark, landing, table), output)
-    for number in range(loads):
-        rows.where(load == number).write.mode("append").parquet(landing)
+    waiting = Location(spark, f"{output}/waiting")
+    rows.withColumn("load", load_number(rows, order, loads)).write.partitionBy("load").parquet(waiting.path)
+    live = job(read_landing(spark, landing.path, table), output)
+    for name in (f"load={number}" for number in range(loads)):
+        if (waiting / name).exists():
+            (waiting / name).move_to(landing / name)
         live.catch_up()
     return live.read()

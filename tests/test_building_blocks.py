@@ -167,7 +167,7 @@ def test_csv_parsing_agrees_with_the_standard_library(spark):
 def test_json_parsing_agrees_with_the_standard_library(spark):
     # Every line is a made-up record with one random cut, gap or insertion.
     whole = '{"note": "a \\"}\\u00e9", "epoch": 12, "loss": NaN, "more": [1, {"epoch": 3}], "loss": -1.5e2}'
-    lines = [whole]
+    lines = [whole, '{"epoch":1,"end":false,"_end":false}', '{"epoch":2},{"end":true,"_end":true}] junk']
     for _ in range(3_000):
         start = _RANDOM.randrange(len(whole) + 1)
         lines.append(
@@ -210,14 +210,22 @@ def test_a_failed_run_leaves_the_earlier_release_current(spark, tmp_path):
     assert spark.read.parquet(f"{first}/rows").count() == 1
 
 
-def test_a_folder_that_no_job_wrote_is_not_searched_for_releases(spark, tmp_path, monkeypatch):
+def test_releases_are_found_without_listing_a_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Location, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
     assert not list(complete_releases(spark, tmp_path))
+    with publish(spark, tmp_path) as release:
+        pass
+    assert latest_release(spark, tmp_path) == release
 
 
-def test_keyed_table_keeps_the_highest_row_across_compactions(spark, tmp_path):
+def test_keyed_table_keeps_the_highest_row_and_leaves_merged_loads_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_loads=2)
     for load in ([("a", 2, "new"), ("b", 1, "b")], [("a", 1, "old")], [], [("b", 3, None), ("c", 1, "c")]):
         table.upsert(local_table(spark, load, "key STRING, version INT, value STRING"))
     assert sorted(table.read().collect()) == [("a", 2, "new"), ("b", 3, None), ("c", 1, "c")]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot", "changes"}
+    merged, _ = sorted({path.split("/")[-3] for path in table.read().inputFiles()})
+
+    for version in (4, 5):
+        table.upsert(local_table(spark, [("c", version, "later")], "key STRING, version INT, value STRING"))
+    assert sorted(table.read().collect()) == [("a", 2, "new"), ("b", 3, None), ("c", 5, "later")]
+    assert min(path.split("/")[-3] for path in table.read().inputFiles()) == merged
