@@ -17,10 +17,12 @@ def from_whole_json(text: Column | str, fields: str) -> Column:
     A field of another type reads as null and spoils nothing else. ``from_json`` alone would also
     overlook broken syntax inside a requested field and anything after the object. So the text is
     first skimmed as the first of two list items, and counts only if the second is found in its place.
+    The second holds the text's digest, which the text itself cannot contain.
     """
-    options = {"allowSingleQuotes": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), "ARRAY<STRUCT<_end: BOOLEAN>>", options)
-    return F.when(items["_end"] == F.expr("array(NULL, true)"), F.from_json(text, fields, options))
+    options, digest = {"allowSingleQuotes": "false"}, F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    items = F.from_json(listed, "ARRAY<STRUCT<`end`: STRING>>", options)
+    return F.when(F.slice(items["end"], 2, 2) == F.array(digest), F.from_json(text, fields, options))
 
 
 def csv_records(text: Column | str) -> Column:

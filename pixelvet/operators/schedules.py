@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.operators.history import VALIDATION_FIGURES, History, analyse_last_attempts, with_streak
+from pixelvet.operators.ordering import BLOCK_ROWS
 from pixelvet.operators.runs import COSINE_SCHEDULERS, PLATEAU_SCHEDULERS
 
 # A plateau ends only when the score exceeds the best times this margin.
@@ -26,7 +23,9 @@ def cosine_rates(settings: DataFrame) -> DataFrame:
 
     annealed = settings.where(F.lower("scheduler").isin(*COSINE_SCHEDULERS) & (F.col("epochs") > 0))
     planned = annealed.dropna(subset=["learning_rate", "min_learning_rate"])
-    return planned.selectExpr("*", "explode(sequence(1, epochs)) AS epoch").selectExpr(
+    blocks = planned.selectExpr("*", f"explode(sequence(1, epochs, {BLOCK_ROWS})) AS first_epoch")
+    epochs = f"explode(sequence(first_epoch, first_epoch + least(epochs - first_epoch, {BLOCK_ROWS - 1}))) AS epoch"
+    return blocks.repartition("run_id", "first_epoch").selectExpr("*", epochs).selectExpr(
         "run_id", "epoch", f"{rate('(epoch - 1)')} AS rate_used", f"{rate('epoch')} AS rate_after"
     )
 
@@ -36,8 +35,8 @@ def _with_new_best(history: History) -> DataFrame:
 
     That is a recurrence, but little of it has to be followed in order. A score that beats all earlier
     ones by the margin improves whatever came before, and so starts an independent chain. Once scores
-    are positive, one that is no new high never improves. Only the remaining contenders are stepped
-    through, chain by chain, with one number of state.
+    are positive, one that is no new high never improves. Only the remaining contenders are folded,
+    chain by chain.
     """
     runs, columns = history.runs, history.records.columns
     compared = runs.with_running(history.records, max_before={"high": F.col("score")}, sum_before={"place": F.lit(1)})
@@ -47,24 +46,13 @@ def _with_new_best(history: History) -> DataFrame:
         f"score IS NOT NULL AND (high IS NULL OR score > high * {PLATEAU_MARGIN}D) AS is_sure",
         "score IS NOT NULL AND (high IS NULL OR score > high OR high < 0) AS contends",
     )
-    anchored = runs.with_running(classified, max_before={"last_sure": F.expr("if(is_sure, line_no, NULL)")})
-    chained = anchored.selectExpr(*classified.columns, "if(contends AND NOT is_sure, last_sure, line_no) AS chain")
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.nan
-        for batch in batches:
-            score, is_sure, contends = (
-                batch[name].to_numpy(zero_copy_only=False) for name in ("score", "is_sure", "contends")
-            )
-            improved = np.zeros(len(batch), bool)
-            for row in np.flatnonzero(contends):
-                if is_sure[row] or score[row] > best * PLATEAU_MARGIN:
-                    improved[row], best = True, score[row]
-            yield batch.append_column("improved", pa.array(improved))
-
-    in_order = chained.repartition("run_id", "chain").sortWithinPartitions("run_id", "line_no")
-    followed = in_order.mapInArrow(follow, f"{chained.schema.toDDL()}, improved BOOLEAN")
-    return followed.select(*columns, "place", "improved")
+    sure = F.expr("if(is_sure, struct(line_no, score), NULL)")
+    contenders = runs.with_running(classified.where("contends"), max_before={"start": sure}).where("NOT is_sure")
+    chains = contenders.groupBy("run_id", "start").agg(F.expr("sort_array(collect_list(struct(line_no, score))) AS rest"))
+    step = f"(bests, next) -> if(next.score > bests[0].score * {PLATEAU_MARGIN}D, array_prepend(bests, next), bests)"
+    folded = chains.selectExpr("run_id", f"explode(aggregate(rest, array(start), {step}).line_no) AS line_no")
+    joined = classified.join(folded.withColumn("has_won", F.lit(True)), ["run_id", "line_no"], "left")
+    return joined.selectExpr(*columns, "place", "is_sure OR has_won IS NOT NULL AS improved")
 
 
 def _rate_after(reductions: str) -> Column:

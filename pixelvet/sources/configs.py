@@ -6,6 +6,7 @@ import dataclasses
 import json
 import math
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +14,10 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.functions import paths
-from pixelvet.runtime import arrow_schema, spread
+from pixelvet.runtime import arrow_schema, local_table, spread
+from pixelvet.sources.collections import is_table
 from pixelvet.sources.storage import Location
+from pixelvet.sources.tables import SCHEMAS
 
 _INTEGER_BITS = {"INT": 32, "BIGINT": 64}
 
@@ -92,11 +95,13 @@ def _convert(value: Any, sql_type: str) -> Any:
     if sql_type == "BOOLEAN" or isinstance(value, bool):
         return value if sql_type == "BOOLEAN" and isinstance(value, bool) else None
     try:
+        if not math.isfinite(number := float(value)):
+            return None
         if sql_type == "DOUBLE":
-            return float(value) if math.isfinite(float(value)) else None
-        whole = int(value)
-        return whole if float(whole) == float(value) and whole.bit_length() < _INTEGER_BITS[sql_type] else None
-    except (TypeError, ValueError, OverflowError):
+            return number
+        whole = int(exact := Decimal(value))
+        return whole if whole == exact and whole.bit_length() < _INTEGER_BITS[sql_type] else None
+    except (TypeError, ValueError, ArithmeticError):
         return None
 
 
@@ -120,6 +125,13 @@ def load_settings(spark: SparkSession, path: str) -> RunSettings:
     return RunSettings(**resolve(parse_document("." + str(path).rpartition(".")[2].lower(), text)))
 
 
+def open_configs(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of run configs, or one config file as that of the run 0."""
+    if is_table(path):
+        return spark.read.schema(SCHEMAS["run_configs"]).parquet(str(path))
+    return local_table(spark, [(0, str(path), Location(spark, path).read_text(), None)], SCHEMAS["run_configs"])
+
+
 def parse_configs(configs: DataFrame) -> DataFrame:
     """``run_id`` and the settings of every config; one that does not load has a ``problem`` and a ``reason``."""
     settings = (f"{name} {sql_type}" for name, sql_type, *_ in _RULES)

@@ -58,6 +58,7 @@ def logged_runs(data_dir):
             "learning_rate: 1e-3\nbatch_size: ' 12 '\nepochs: 4.0",
             {"learning_rate": 0.001, "batch_size": 12, "epochs": 4},
         ),
+        ("epochs: '30.0'\nbatch_size: 3e1\nseed: '2.5'", {"epochs": 30, "batch_size": 30, "seed": None}),
         ("epochs: true\nbatch_size: 2.5\nimg_size: 3000000000", {"epochs": None, "batch_size": None, "img_size": None}),
         (
             "dropout: .nan\nuse_amp: 1\noptimizer: 5\nseed: [1]",
