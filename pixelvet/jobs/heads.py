@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions.randomness import DEFAULT_SEED
 from pixelvet.imaging.arrays import to_matrix
-from pixelvet.learning import heads, networks, training
+from pixelvet.learning import heads, linear, training
 from pixelvet.learning.shards import Shards
 from pixelvet.operators import balance, metrics
 from pixelvet.operators.comparison import stack_results
@@ -55,10 +55,6 @@ class FeatureSet:
         """Inverse-frequency weights; fails if a class has no train row."""
         return balance.inverse_frequency(range(self.num_classes), self.train_counts)
 
-    def shards(self, *splits: str) -> Shards:
-        rows = self.part(*splits)
-        return Shards(rows, "image_id", rows.count(), bytes_per_row=4 * self.num_features)
-
 
 def _to_inputs(rows: pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["features"])
@@ -158,23 +154,30 @@ def select_by_validation(
 
 def full_batch_history(data: FeatureSet, settings: RunSettings) -> list[training.Figures]:
     """Train a linear head with one update per epoch and return the record of each epoch."""
-    with data.shards("train", "val") as rows:
-        return list(training.descend(rows, _to_inputs, networks.linear(data.num_features, data.num_classes), settings))
+    with Shards(data.part("train", "val")) as rows:
+        return list(training.descend(rows, _to_inputs, linear.zeros(data.num_features, data.num_classes), settings))
 
 
-def train_logged_head(data: FeatureSet, settings: RunSettings, output: str, resume: str | None = None) -> RunFolder:
+def train_logged_head(
+    data: FeatureSet,
+    settings: RunSettings,
+    output: str,
+    resume: str | None = None,
+    steps_per_epoch: int = training.DEFAULT_STEPS_PER_EPOCH,
+) -> RunFolder:
     """Train a linear head in mini-batches, with log, history and checkpoints in ``output``.
 
     With ``resume`` a new attempt starts from that checkpoint's weights; epochs count from 1 again and
     the best score is forgotten. Fails if the checkpoint is missing or of another shape.
     """
     spark = data.vectors.sparkSession
-    parameters = networks.linear(data.num_features, data.num_classes)
+    parameters = linear.zeros(data.num_features, data.num_classes)
     if resume:
-        parameters = adopt_weights(spark, parameters, resume, strict=True)
+        parameters = adopt_weights(spark, parameters, resume)
     is_weighted = settings.use_class_weights or settings.use_weighted_sampler
     weights = data.class_weights() if is_weighted else [1.0] * data.num_classes
     run, classes = RunFolder(spark, output), [str(index) for index in range(data.num_classes)]
-    with data.shards("train") as train, data.shards("val") as val:
-        training.fit(training.TrainingData(train, val, classes, weights, _to_inputs), parameters, settings, run)
+    with Shards(data.part("train", "val")) as rows:
+        prepared = training.TrainingData(rows, "image_id", [F.col("image_id")], classes, weights, _to_inputs)
+        training.fit(prepared, parameters, settings, run, steps_per_epoch)
     return run

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
 from pixelvet.functions.scores import flat_top_columns
-from pixelvet.learning.scoring import DEFAULT_TOP_K, score_deliveries
+from pixelvet.learning.scoring import DEFAULT_TOP_K, score_deliveries, score_with_each
 from pixelvet.operators.audit import require_images
 from pixelvet.operators.outputs import with_probability_columns
 from pixelvet.runtime import pin, run_together, spread
@@ -26,13 +26,16 @@ from pixelvet.sources.tables import SCHEMAS
 _DELIVERY = ("delivery_id", "checkpoint_id", "relative_path")
 
 
-def _deliveries(spark: SparkSession, source: str, models: ModelSet) -> DataFrame:
+def _outcomes(spark: SparkSession, source: str, models: ModelSet, top_k: int) -> DataFrame:
     """An inbox table names a model for each file; the files of any other collection go to every model."""
     if is_table(source) and "delivery_id" in spark.read.parquet(str(source)).columns:
-        return spark.read.schema(SCHEMAS["inbox_files"]).parquet(str(source)).select(*_DELIVERY, "content")
-    every_model = F.explode(F.lit([card.checkpoint_id for card in models.cards]).cast("array<bigint>"))
+        deliveries = spark.read.schema(SCHEMAS["inbox_files"]).parquet(str(source)).select(*_DELIVERY, "content")
+        require_images(deliveries)
+        # Repeated deliveries are dropped after scoring, when their rows no longer carry image bytes.
+        return score_deliveries(spread(deliveries), models, top_k).dropDuplicates(list(_DELIVERY))
     files = open_collection(spark, source).withColumnRenamed("file_id", "delivery_id")
-    return files.withColumn("checkpoint_id", every_model).select(*_DELIVERY, "content")
+    require_images(files)
+    return score_with_each(spread(files), models, top_k)
 
 
 def _write_flat(predictions: DataFrame, card: ModelCard, top_k: int, release: str) -> None:
@@ -72,13 +75,10 @@ def infer(
     """
     if (image is None) == (folder is None):
         raise ValueError("Give exactly one of a single image and a folder.")
-    if image is not None and not folders.is_file(image):
+    if image is not None and not folders.is_file(spark, image):
         raise FileNotFoundError(f"No such image: {image}")
     models = open_models(spark, checkpoint, default_classes)
-    deliveries = _deliveries(spark, image or folder, models)
-    require_images(deliveries)
-    # Repeated deliveries are dropped after scoring, when their rows no longer carry image bytes.
-    outcomes = pin(score_deliveries(spread(deliveries), models, top_k).dropDuplicates(list(_DELIVERY)))
+    outcomes = pin(_outcomes(spark, image or folder, models, top_k))
     results = ("predicted_index", "predicted_class", "confidence", "top_predictions", "probabilities")
     predictions = outcomes.where("reason IS NULL").select(*_DELIVERY, paths.file_name().alias("file_name"), *results)
     counts = dict(predictions.groupBy("checkpoint_id").count().collect())

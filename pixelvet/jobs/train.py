@@ -5,35 +5,31 @@ from __future__ import annotations
 import platform
 import warnings
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.imaging.transforms import augment, normalize, resize
-from pixelvet.jobs.evaluate import Evaluation, evaluate_checkpoint, judge
-from pixelvet.jobs.preprocess import quarantine_unreadable
-from pixelvet.learning import networks
+from pixelvet.jobs.evaluate import Evaluation, evaluate_checkpoint
+from pixelvet.learning import linear
 from pixelvet.learning.control import check_settings
 from pixelvet.learning.shards import Shards
-from pixelvet.learning.training import Figures, TrainingData, fit
+from pixelvet.learning.training import DEFAULT_STEPS_PER_EPOCH, Figures, TrainingData, fit, judge_on
 from pixelvet.operators import images, layout
 from pixelvet.operators.balance import inverse_frequency
-from pixelvet.operators.runs import ARCHITECTURE_OF
 from pixelvet.runtime import spread
-from pixelvet.sources.checkpoints import adopt_weights, open_models
-from pixelvet.sources.collections import open_collection
+from pixelvet.sources.checkpoints import adopt_weights, load_trained
+from pixelvet.sources.collections import Collection
 from pixelvet.sources.configs import RunSettings, load_settings
-from pixelvet.sources.releases import latest_release
+from pixelvet.sources.releases import latest_release, publish
+from pixelvet.sources.reports import write_quarantine
 from pixelvet.sources.run_folder import RunFolder
 from pixelvet.sources.storage import Location
 
-
-class SubstituteNetworkWarning(UserWarning):
-    """A config names a large architecture, and the built-in convolutional network is trained instead."""
+# Train pixels are changed at random anyway. The others are kept as exact as an evaluation computes them.
+_PIXEL_TYPES = {"train": np.float32, "val": np.float64, "test": np.float64}
 
 
 @dataclass(frozen=True)
@@ -52,49 +48,29 @@ def _settings(spark: SparkSession, config: str | RunSettings) -> RunSettings:
     return settings
 
 
-def _new_network(settings: RunSettings, num_classes: int) -> networks.Parameters:
-    name = settings.model_name.strip().lower().replace("-", "_")
-    if name == "linear":
-        return networks.linear(3 * settings.img_size**2, num_classes)
-    if name in ARCHITECTURE_OF:
-        message = f"{ARCHITECTURE_OF[name]} cannot be trained here; training the built-in convnet in its place."
-        warnings.warn(message, SubstituteNetworkWarning, stacklevel=3)
-    elif name != "convnet":
-        raise ValueError(f"Unknown model: {settings.model_name}. Choose linear or convnet.")
-    return networks.convnet(settings.img_size, num_classes, np.random.default_rng(settings.seed % 2**64))
-
-
-def _shards(files: DataFrame, dataset: layout.DatasetLayout, split: str, settings: RunSettings) -> Shards:
-    """A split's readable files as resized ``pixels``, packed as floats; they are shuffled while still compressed."""
-    size = settings.img_size
-
-    def kernel(decoded: list[np.ndarray], _: pa.RecordBatch):
-        yield [[image.tobytes() for image in resize(decoded, size).astype(np.float32)]]
-
-    def unpack(rows: DataFrame) -> DataFrame:
-        return images.readable(images.map_images(rows.drop("relative_path"), "pixels BINARY", kernel, 3 * size * size))
-
-    label = dataset.class_index().alias("class_index")
-    samples = layout.samples(files, [split]).select("file_id", "relative_path", label, "content")
-    return Shards(samples, "relative_path", sum(dataset.counts[split]), 12 * size * size, unpack)
+def _decoded(files: DataFrame, dataset: layout.DatasetLayout, size: int) -> DataFrame:
+    """Every sample with its ``image_error`` or its resized ``pixels``, packed as floats."""
 
+    def kernel(decoded: list[np.ndarray], rows: pa.RecordBatch):
+        resized = zip(resize(decoded, size), rows["split"].to_pylist())
+        yield [[image.astype(_PIXEL_TYPES[split]).tobytes() for image, split in resized]]
 
-def _with_augmentation(draws: dict[str, Column], rows: DataFrame, epoch: int) -> DataFrame:
-    return rows.withColumn("epoch", F.lit(epoch)).withColumns(draws)
+    samples = spread(layout.samples(files), "relative_path").withColumn("class_index", dataset.class_index())
+    return images.map_images(samples, "pixels BINARY", kernel, 3 * size * size)
 
 
 def _to_inputs(rows: pa.RecordBatch) -> np.ndarray:
-    """Model inputs from packed ``pixels``, augmented if the rows carry augmentation settings."""
-    values = np.frombuffer(b"".join(rows["pixels"].to_pylist()), np.float32).reshape(len(rows), -1, 3)
+    """Model inputs from the packed ``pixels`` of one split; train rows are augmented by their settings."""
+    split = rows["split"][0].as_py()
+    values = np.frombuffer(b"".join(rows["pixels"].to_pylist()), _PIXEL_TYPES[split]).reshape(len(rows), -1, 3)
     stack = values.reshape(len(rows), round(values.shape[1] ** 0.5), -1, 3)
-    return normalize(augment(stack, rows) if "angle_degrees" in rows.schema.names else stack).astype(np.float64)
+    return normalize(augment(stack, rows) if split == "train" else stack).reshape(len(rows), -1).astype(np.float64)
 
 
-def _summary(settings: RunSettings, parameters: networks.Parameters, history: list[Figures]) -> dict[str, Any]:
+def _summary(settings: RunSettings, parameters: linear.Parameters, history: list[Figures]) -> dict[str, Any]:
     return {
         "experiment_name": settings.experiment_name,
         "model_name": settings.model_name,
-        "network": "convnet" if networks.block_names(parameters) else "linear",
         "num_parameters": sum(values.size for values in parameters.values()),
         "img_size": settings.img_size,
         "batch_size": settings.batch_size,
@@ -112,49 +88,54 @@ def train_classifier(
     config: str | RunSettings,
     source: str,
     output: str,
-    local_weights: str | None = None,
     resume: str | None = None,
-    frozen_epochs: int = 0,
+    steps_per_epoch: int = DEFAULT_STEPS_PER_EPOCH,
     test_at_end: bool = True,
 ) -> TrainingResult:
     """Train on the ``train`` folder, stop early by the ``val`` folder, and test the best model.
 
-    ``config`` is a YAML or JSON file, or settings. ``local_weights`` is a checkpoint whose fitting
-    arrays start the network, and ``resume`` one that must fit in full; either way only weights carry
-    over. The settings used, a dataset summary, the log, the history, both checkpoints, a summary and
-    the test metrics go to ``output``, and unreadable images are quarantined there.
+    ``config`` is a YAML or JSON file, or settings. ``resume`` is a checkpoint to start from, of which
+    only the weights carry over. Each epoch deals all train images into ``steps_per_epoch`` updates; the
+    config's batch size is that of the val and test loss. Every image is decoded once. The settings
+    used, a dataset summary, the log, the history, both checkpoints, a summary and the test metrics go
+    to ``output``, and unreadable images are quarantined there.
     """
     settings, run = _settings(spark, config), RunFolder(spark, output)
-    files = open_collection(spark, source)
-    dataset = layout.require_layout(files)
+    collection = Collection(spark, source)
+    dataset = layout.require_layout(collection.entries)
     class_weights = inverse_frequency(dataset.classes, dataset.counts["train"])
-    parameters = _new_network(settings, len(dataset.classes))
-    if resume or local_weights:
-        parameters = adopt_weights(spark, parameters, resume or local_weights, strict=bool(resume))
+    parameters = linear.zeros(3 * settings.img_size**2, len(dataset.classes))
+    if resume:
+        parameters = adopt_weights(spark, parameters, resume)
     (run.root / "config_used.json").write_json(asdict(settings))
     (run.root / "dataset_summary.json").write_json(asdict(dataset) | {"class_weights": class_weights})
-    quarantine_unreadable(spread(layout.samples(files)), (run.root / "unreadable").path)
-
-    with _shards(files, dataset, "train", settings) as train, _shards(files, dataset, "val", settings) as val:
-        augmented = partial(_with_augmentation, images.augmentation_settings(settings.seed))
-        data = TrainingData(train, val, dataset.classes, class_weights, _to_inputs, augmented)
-        history = fit(data, parameters, settings, run, frozen_epochs)
-
-    versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
-    summary = _summary(settings, parameters, history) | {"classes": dataset.classes, "versions": versions}
-    (run.root / "training_summary.json").write_json(summary)
-    test_metrics = None
-    if test_at_end and summary["best_epoch"]:
-        best = open_models(spark, run.best_checkpoint.path)
-        tested = judge(files, dataset, best, "test", settings.batch_size, settings.use_class_weights)
-        if figures := tested.metrics.drop("checkpoint_id").first():
-            test_metrics = figures.asDict()
+
+    with Shards(_decoded(collection.files, dataset, settings.img_size)) as shards:
+        with publish(spark, (run.root / "unreadable").path) as release:
+            write_quarantine(images.unreadable(shards.rows, "file_id", "relative_path"), release)
+        usable, draws = shards.view(images.readable), images.augmentation_settings(settings.seed)
+        order = layout.sample_order()
+        data = TrainingData(usable, "relative_path", order, dataset.classes, class_weights, _to_inputs, draws)
+        history = fit(data, parameters, settings, run, steps_per_epoch)
+
+        versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
+        context = {"steps_per_epoch": steps_per_epoch, "classes": dataset.classes, "versions": versions}
+        summary = _summary(settings, parameters, history) | context
+        (run.root / "training_summary.json").write_json(summary)
+        test_metrics = None
+        if test_at_end and summary["best_epoch"] and (test := judge_on(data, "test", settings)):
+            test_metrics = test(load_trained(spark, run.best_checkpoint.path)[0])
             (run.root / "test_metrics.json").write_json(test_metrics)
     return TrainingResult(run, history, summary["best_epoch"], test_metrics)
 
 
 def train_then_evaluate(
-    spark: SparkSession, config: str | RunSettings, source: str, output: str, local_weights: str | None = None
+    spark: SparkSession,
+    config: str | RunSettings,
+    source: str,
+    output: str,
+    resume: str | None = None,
+    steps_per_epoch: int = DEFAULT_STEPS_PER_EPOCH,
 ) -> Evaluation | None:
     """Train, then evaluate the saved best checkpoint on the test split into the sub-folder ``evaluation``.
 
@@ -162,14 +143,12 @@ def train_then_evaluate(
     skipped with a warning.
     """
     settings = _settings(spark, config)
-    trained = train_classifier(spark, settings, source, output, local_weights)
+    trained = train_classifier(spark, settings, source, output, resume, steps_per_epoch)
     run, evaluation = trained.run, None
     folders = [run.root, run.root / "checkpoints", run.root / "logs"]
     if trained.best_epoch:
         reports = (run.root / "evaluation").path
-        evaluation = evaluate_checkpoint(
-            spark, source, run.best_checkpoint.path, reports, "test", settings.batch_size, settings.use_class_weights
-        )
+        evaluation = evaluate_checkpoint(spark, source, run.best_checkpoint.path, reports)
         folders.append(Location(spark, latest_release(spark, reports)))
     else:
         warnings.warn("Training left no best checkpoint, so the evaluation is skipped.", stacklevel=2)

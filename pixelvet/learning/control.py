@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pixelvet.learning.networks import Parameters
+from pixelvet.learning.linear import Parameters
 from pixelvet.operators import runs
 from pixelvet.operators.history import NO_SCORE
 from pixelvet.operators.metrics import METRICS
@@ -15,11 +15,8 @@ from pixelvet.operators.schedules import MIN_REDUCTION, PLATEAU_MARGIN
 from pixelvet.sources.configs import RunSettings
 
 MAX_GRADIENT_NORM = 5.0
-# AdamW's decay rates for the two moments, and its guard against division by zero.
-_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
-
-# For each parameter, its values stacked on the optimizer's two moments.
-TrainingState = dict[str, np.ndarray]
+# The model and the optimizer that can be trained here. Deep networks are trained elsewhere.
+MODEL, OPTIMIZER = "linear", "sgd"
 
 
 def check_settings(settings: RunSettings) -> None:
@@ -34,39 +31,32 @@ def check_settings(settings: RunSettings) -> None:
         raise ValueError(f"Unknown scheduler: {settings.scheduler}.")
     if missing := [name for name in needed if getattr(settings, name) is None]:
         raise ValueError(f"These settings are null or of the wrong type: {', '.join(missing)}.")
-    if (settings.optimizer or "").lower() not in runs.OPTIMIZERS:
-        raise ValueError(f"Unknown optimizer: {settings.optimizer}.")
+    if settings.model_name.strip().lower() != MODEL:
+        raise ValueError(f"The model {settings.model_name} cannot be trained here; choose {MODEL}.")
+    if (settings.optimizer or "").lower() != OPTIMIZER:
+        raise ValueError(f"The optimizer {settings.optimizer} is not available here; choose {OPTIMIZER}.")
     if settings.monitor_metric not in METRICS:
         raise ValueError(f"Unknown metric to monitor: {settings.monitor_metric}. Choose from {', '.join(METRICS)}.")
     if min(settings.img_size, settings.batch_size) < 1 or not 0 <= settings.dropout < 1:
         raise ValueError("img_size and batch_size must be positive, and dropout at least 0 and below 1.")
 
 
-def initial_state(parameters: Parameters) -> TrainingState:
-    """The parameters with moments of zero."""
-    return {name: np.stack([values, 0 * values, 0 * values]) for name, values in parameters.items()}
-
-
-def parameters_of(state: TrainingState) -> Parameters:
-    """Views of the parameters, which follow the state's updates."""
-    return {name: stacked[0] for name, stacked in state.items()}
+class Momentum:
+    """Gradient descent with clipping, weight decay and momentum; ``parameters`` is the current model."""
 
-
-def apply_gradients(state: TrainingState, gradients: Parameters, settings: RunSettings, rate: float, step: int) -> None:
-    """Make update number ``step``, from 1, in place: clip the gradients, then follow SGD or AdamW."""
-    norm = math.sqrt(sum(np.vdot(gradient, gradient) for gradient in gradients.values()))
-    for name, raw in gradients.items():
-        values, first, second = state[name]
-        gradient = raw * (MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM))
-        if settings.optimizer.lower() == "sgd":
-            first *= settings.momentum
-            first += gradient + settings.weight_decay * values
-            values -= rate * first
-        else:
-            first += (1 - _BETA_1) * (gradient - first)
-            second += (1 - _BETA_2) * (gradient * gradient - second)
-            values *= 1 - rate * settings.weight_decay
-            values -= rate / (1 - _BETA_1**step) * first / (np.sqrt(second / (1 - _BETA_2**step)) + _EPSILON)
+    def __init__(self, parameters: Parameters, settings: RunSettings):
+        self.parameters = parameters
+        self._settings = settings
+        self._velocity = dict.fromkeys(parameters, 0.0)
+
+    def step(self, gradients: Parameters, rate: float) -> None:
+        norm = math.sqrt(sum(np.vdot(gradient, gradient) for gradient in gradients.values()))
+        clip, settings = MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM), self._settings
+        self._velocity = {
+            name: settings.momentum * self._velocity[name] + (clip * gradients[name] + settings.weight_decay * values)
+            for name, values in self.parameters.items()
+        }
+        self.parameters = {name: values - rate * self._velocity[name] for name, values in self.parameters.items()}
 
 
 class RateSchedule:

@@ -12,25 +12,27 @@ from pyspark.sql import functions as F
 from pixelvet.functions import paths
 from pixelvet.functions.scores import softmax
 from pixelvet.imaging.transforms import normalize, resize
-from pixelvet.learning.networks import Parameters, backward, block_names, forward
+from pixelvet.learning.linear import WEIGHT, Parameters, logits_of
 from pixelvet.operators.images import map_images
+from pixelvet.operators.joins import broadcast_if_small
 from pixelvet.operators.outputs import top_predictions
 from pixelvet.runtime import local_table
-from pixelvet.sources.checkpoints import ModelCard, ModelSet, Network
+from pixelvet.sources.checkpoints import ModelCard, ModelSet
 
 DEFAULT_TOP_K = 3
-# What a network holds per input value while it runs, roughly.
+# What resizing and scoring hold per input value, roughly.
 _WORKING_COPIES = 8
+_NO_IMAGE = "the file has no image extension"
 
-Load = list[tuple[ModelCard, Network]]
+Load = list[tuple[ModelCard, Parameters]]
 
 
 def _working_values(sizes: list[int]) -> int:
     return _WORKING_COPIES * 3 * max(sizes, default=0) ** 2
 
 
-def with_logits(files: DataFrame, models: ModelSet, features: bool = False) -> DataFrame:
-    """One row per file and model, with ``checkpoint_id``, ``logits`` and optionally ``features``.
+def with_logits(files: DataFrame, models: ModelSet) -> DataFrame:
+    """One row per file and model, with ``checkpoint_id`` and ``logits``.
 
     Each image is decoded once for all models of a load, and resized once per input size.
     """
@@ -38,11 +40,11 @@ def with_logits(files: DataFrame, models: ModelSet, features: bool = False) -> D
     def kernel(load: Load, images: list[np.ndarray], _: pa.RecordBatch):
         for size in {card.img_size for card, _ in load}:
             inputs = normalize(resize(images, size))
-            for card, network in load:
+            for card, parameters in load:
                 if card.img_size == size:
-                    yield [card.checkpoint_id] * len(images), *network(inputs)[: 2 if features else 1]
+                    yield [card.checkpoint_id] * len(images), logits_of(parameters, inputs)
 
-    fields = "checkpoint_id BIGINT, logits ARRAY<DOUBLE>" + (", features ARRAY<FLOAT>" if features else "")
+    fields = "checkpoint_id BIGINT, logits ARRAY<DOUBLE>"
     passes = (
         map_images(files, fields, partial(kernel, load), _working_values([card.img_size for card, _ in load]))
         for load in models.loads()
@@ -58,17 +60,16 @@ def score_deliveries(deliveries: DataFrame, models: ModelSet, top_k: int = DEFAU
 
     def kernel(load: Load, images: list[np.ndarray], rows: pa.RecordBatch):
         requested, logits = rows["checkpoint_id"].to_numpy(), [None] * len(images)
-        for card, network in load:
+        for card, parameters in load:
             if len(chosen := np.flatnonzero(requested == card.checkpoint_id)):
-                results, _ = network(normalize(resize([images[row] for row in chosen], card.img_size)))
+                results = logits_of(parameters, normalize(resize([images[row] for row in chosen], card.img_size)))
                 for row, result in zip(chosen, results):
                     logits[row] = result
         yield [logits]
 
     loads = list(models.only(lambda card: card.fits).loads())
     load_of = {card.checkpoint_id: number for number, load in enumerate(loads) for card, _ in load}
-    # There are at most MAX_MODELS cards.
-    cards = F.broadcast(
+    cards = broadcast_if_small(
         local_table(
             deliveries.sparkSession,
             [(card.checkpoint_id, card.classes, card.fits, load_of.get(card.checkpoint_id)) for card in models.cards],
@@ -76,7 +77,7 @@ def score_deliveries(deliveries: DataFrame, models: ModelSet, top_k: int = DEFAU
         )
     )
     refusal = (
-        F.when(~paths.has_extension(), "the file has no image extension")
+        F.when(~paths.has_extension(), _NO_IMAGE)
         .when(F.isnull("fits"), "the checkpoint is missing or unknown")
         .when(~F.col("fits"), "the checkpoint's class list does not fit its weights")
     )
@@ -91,10 +92,28 @@ def score_deliveries(deliveries: DataFrame, models: ModelSet, top_k: int = DEFAU
         )
         for number, load in enumerate(loads)
     )
-    scored = reduce(DataFrame.union, passes).join(cards.select("checkpoint_id", "classes"), "checkpoint_id", "left")
-    scored = scored.withColumn("probabilities", softmax(F.col("logits")))
+    carried = [name for name in deliveries.columns if name != "content"]
+    return _as_predictions(reduce(DataFrame.union, passes), cards, carried, top_k)
+
+
+def score_with_each(images: DataFrame, models: ModelSet, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Like ``score_deliveries``, but every file goes to every model that fits its class list, decoded once."""
+    fitting = models.only(lambda card: card.fits)
+    if not fitting.cards:
+        raise ValueError("No checkpoint has a class list that fits its weights.")
+    listed = [(card.checkpoint_id, card.classes) for card in fitting.cards]
+    cards = broadcast_if_small(local_table(images.sparkSession, listed, "checkpoint_id BIGINT, classes ARRAY<STRING>"))
+    is_image = paths.has_extension()
+    checked = images.withColumns({"refusal": F.when(~is_image, _NO_IMAGE), "content": F.when(is_image, images.content)})
+    carried = ["checkpoint_id", *(name for name in images.columns if name != "content")]
+    return _as_predictions(with_logits(checked, fitting), cards, carried, top_k)
+
+
+def _as_predictions(outputs: DataFrame, cards: DataFrame, carried: list[str], top_k: int) -> DataFrame:
+    named = outputs.join(cards.select("checkpoint_id", "classes"), "checkpoint_id", "left")
+    scored = named.withColumn("probabilities", softmax(F.col("logits")))
     return scored.withColumn("top_predictions", top_predictions(F.col("classes"), top_k)).selectExpr(
-        *(name for name in deliveries.columns if name != "content"),
+        *carried,
         "ifnull(refusal, image_error) AS reason",
         "top_predictions[0].class_index AS predicted_index",
         "top_predictions[0].class_name AS predicted_class",
@@ -105,28 +124,23 @@ def score_deliveries(deliveries: DataFrame, models: ModelSet, top_k: int = DEFAU
 
 
 def capture_gradients(
-    files: DataFrame, parameters: Parameters, img_size: int, layer: str | None = None, target_class: int | None = None
+    files: DataFrame, parameters: Parameters, img_size: int, target_class: int | None = None
 ) -> DataFrame:
-    """Record what explains one class's logit: a layer's activations and gradients, and the input's gradients.
+    """Record what explains the logit of ``target_class``, or else of the predicted class, under a linear model.
 
-    The class is ``target_class`` or else the predicted one, and the layer by default the last block
-    (the input, for a linear model). The columns are those of a ``layer_captures`` table.
+    Its only layer is the input, where the gradient is the class's weights. The columns are those of a
+    ``layer_captures`` table.
     """
-    layers = ["input", *block_names(parameters)]
-    layer = layer or layers[-1]
-    if layer not in layers:
-        raise ValueError(f"The network has no layer {layer!r}; it has {', '.join(layers)}.")
 
     def kernel(images: list[np.ndarray], _: pa.RecordBatch):
-        trace = forward(parameters, normalize(resize(images, img_size)))
-        explained = trace.logits.argmax(axis=1) if target_class is None else np.full(len(images), target_class)
-        _, gradients = backward(parameters, trace, 1.0 * (explained[:, None] == np.arange(trace.logits.shape[1])))
-        shape = (layer, *trace.activations[layer].shape[1:])
-        yield trace.logits, [shape] * len(images), trace.activations[layer], gradients[layer], gradients["input"]
+        inputs = normalize(resize(images, img_size))
+        logits = logits_of(parameters, inputs)
+        slopes = parameters[WEIGHT][logits.argmax(axis=1) if target_class is None else [target_class] * len(images)]
+        yield logits, [("input", *inputs.shape[1:])] * len(images), inputs, slopes, slopes
 
     fields = (
         "logits ARRAY<FLOAT>, layer STRUCT<name: STRING, channels: INT, height: INT, width: INT>, "
         "activations ARRAY<FLOAT>, gradients ARRAY<FLOAT>, input_gradients ARRAY<FLOAT>"
     )
     described = files.withColumns({"img_size": F.lit(img_size), "target_class": F.lit(target_class).cast("int")})
-    return map_images(described, fields, kernel, 2 * _working_values([img_size]))
+    return map_images(described, fields, kernel, _working_values([img_size]))

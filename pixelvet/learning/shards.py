@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -14,14 +15,10 @@ from pyspark.sql import functions as F
 
 Sums = dict[str, np.ndarray]
 
-# No more partial results than this meet in one task, or in the application at the end.
-FAN_IN = 64
-_MIN_SHARDS = 8
-_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 2 << 20, 1 << 30
-# With fewer rows a shard would take too few steps in an epoch to learn anything.
-_MIN_SHARD_ROWS = 256
-# Rows that unpack to more than this are cached in their compact form and unpacked anew in every pass.
-MAX_CACHED_ROW_BYTES = 256 << 10
+# No more partial results than this, in number and in bytes, meet in one task or in the application at the end.
+FAN_IN, FAN_IN_BYTES = 64, 64 << 20
+# Rows are worked on in stretches of about this many bytes, which fit a processor's cache.
+_BYTES_PER_STRETCH = 1 << 20
 _PARTIAL_FIELDS = "shard BIGINT, sums BINARY"
 
 
@@ -34,6 +31,13 @@ def add_up(parts: Iterable[Mapping[str, np.ndarray]]) -> Sums:
     return total
 
 
+def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches."""
+    for batch in filter(len, batches):
+        length = max(1, _BYTES_PER_STRETCH * len(batch) // batch.nbytes)
+        yield from (batch.slice(first, length) for first in range(0, len(batch), length))
+
+
 def _pack(shard: int, sums: Sums) -> pa.RecordBatch:
     buffer = io.BytesIO()
     np.savez(buffer, **sums)
@@ -45,60 +49,41 @@ def _unpack(partials: pa.Table) -> Sums:
     return add_up(np.load(io.BytesIO(packed.as_py())) for packed in partials.sort_by("shard")["sums"])
 
 
-def _shard_count(num_rows: int, num_bytes: int) -> int:
-    """Both the number of shards and their length grow with the data, until a shard is full."""
-    wanted = max(_MIN_SHARDS, math.isqrt(num_bytes // _MIN_SHARD_BYTES), math.ceil(num_bytes / _MAX_SHARD_BYTES))
-    return min(wanted, max(1, num_rows // _MIN_SHARD_ROWS))
-
-
 class Shards:
-    """Rows dealt at random into cached shards, for jobs that pass over them many times.
+    """Rows cached in the partitions that made them, for jobs that pass over them many times.
 
-    The number of shards follows from the data alone, not from the cluster, so results are the same
-    everywhere. The cache is only a shortcut: a lost shard is rebuilt from the stored input.
+    Only sums leave a partition, so results do not depend on how the rows are divided, beyond rounding.
+    The cache is only a shortcut: a lost partition is rebuilt from the stored input.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        identity: str,
-        num_rows: int,
-        bytes_per_row: int,
-        unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        """Rows are shuffled as they are; ``unpack`` then expands each to about ``bytes_per_row``, or drops it."""
-        self.num_rows = num_rows
-        self.count = _shard_count(num_rows, num_rows * bytes_per_row)
-        dealt = rows.repartition(self.count, identity).sortWithinPartitions(F.xxhash64(identity), identity)
-        self.rows = unpack(dealt)
-        self._cached = self.rows if bytes_per_row <= MAX_CACHED_ROW_BYTES else dealt
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
 
     def __enter__(self) -> Shards:
-        self._cached.persist()
+        self._count = self.rows.persist().rdd.getNumPartitions()
         return self
 
     def __exit__(self, *_) -> None:
-        self._cached.unpersist()
+        self.rows.unpersist()
 
-    def sum(
-        self,
-        contribute: Callable[[int, Iterator[pa.RecordBatch]], Sums],
-        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> Sums:
-        """Add up, in a tree, what ``contribute`` returns for each shard's number and rows.
+    def view(self, choose: Callable[[DataFrame], DataFrame]) -> Shards:
+        """The same shards with only the rows that ``choose`` keeps."""
+        narrowed = copy.copy(self)
+        narrowed.rows = choose(self.rows)
+        return narrowed
 
-        ``prepare`` may add columns to the rows first.
-        """
+    def sum(self, chosen: DataFrame, contribute: Callable[[pa.RecordBatch], Sums], num_bytes: int) -> Sums:
+        """Add up, in a tree, the about ``num_bytes`` that ``contribute`` returns for some ``chosen`` of the rows."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = TaskContext.get().partitionId()
-            yield _pack(shard, contribute(shard, batches))
+            yield _pack(TaskContext.get().partitionId(), add_up(map(contribute, stretches(batches))))
 
         def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             return pa.Table.from_batches([_pack(key[0].as_py(), _unpack(group))])
 
-        partials, count = prepare(self.rows).mapInArrow(run, _PARTIAL_FIELDS), self.count
-        while count > FAN_IN:
-            groups = partials.withColumn("parent", F.expr(f"shard DIV {FAN_IN}")).groupBy("parent")
-            partials, count = groups.applyInArrow(merge, _PARTIAL_FIELDS), math.ceil(count / FAN_IN)
+        fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // num_bytes))
+        partials, count = chosen.mapInArrow(run, _PARTIAL_FIELDS), self._count
+        while count > fan_in:
+            groups = partials.withColumn("parent", F.expr(f"shard DIV {fan_in}")).groupBy("parent")
+            partials, count = groups.applyInArrow(merge, _PARTIAL_FIELDS), math.ceil(count / fan_in)
         return _unpack(partials.toArrow())

@@ -1,29 +1,36 @@
-"""The metrics of an epoch from fixed-size counts, so that watching a run costs no shuffle."""
+"""Metrics from fixed-size counts, so that watching the steps of a run costs no shuffle."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from pixelvet.learning.networks import log_softmax
+from pixelvet.learning.linear import log_softmax
 from pixelvet.learning.shards import Sums
 from pixelvet.operators.metrics import METRICS
 
-# Probabilities are binned evenly in their log-odds for the AUC.
-_BIN_EDGES = 1 / (1 + np.exp(-np.linspace(-16, 16, 1023)))
+# The logarithms of the probabilities that part the AUC's bins. The bins are narrow around even odds and
+# widen outwards, to beyond what a double can tell from 0 or 1.
+_BIN_EDGES = -np.logaddexp(0, -4 * np.sinh(np.linspace(-6, 3, 1023)))
 
 
-def tally(logits: np.ndarray, labels: np.ndarray, class_weights: np.ndarray) -> Sums:
+def tally(logits: np.ndarray, labels: np.ndarray, class_weights: np.ndarray, copies: np.ndarray | int = 1) -> Sums:
     """Counts that can be added over batches and shards: confusion cells, weighted loss and score bins."""
     classes = np.arange(len(class_weights))
-    logs, weights = log_softmax(logits), class_weights[labels]
+    logs, weights = log_softmax(logits), class_weights[labels] * copies
     confusion = np.zeros((len(classes), len(classes)), np.int64)
-    np.add.at(confusion, (labels, logits.argmax(axis=1)), 1)
+    np.add.at(confusion, (labels, logits.argmax(axis=1)), copies)
     bins = np.zeros((2, len(classes), len(_BIN_EDGES) + 1), np.int64)
-    np.add.at(bins, ((labels[:, None] == classes).astype(int), classes, np.searchsorted(_BIN_EDGES, np.exp(logs))), 1)
+    is_member = (labels[:, None] == classes).astype(int)
+    np.add.at(bins, (is_member, classes, np.searchsorted(_BIN_EDGES, logs)), np.reshape(copies, (-1, 1)))
     loss = -weights @ logs[np.arange(len(labels)), labels]
     return {"confusion": confusion, "bins": bins, "loss": loss, "weight": weights.sum()}
 
 
+def tally_bytes(num_classes: int) -> int:
+    """The size of one tally."""
+    return 8 * num_classes * (num_classes + 2 * (len(_BIN_EDGES) + 1))
+
+
 def metrics_of(sums: Sums) -> dict[str, float | int | None]:
     """All of ``METRICS`` from summed tallies. The AUC counts pairs within a bin as ties; the rest is exact."""
     confusion = sums["confusion"]

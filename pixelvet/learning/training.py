@@ -1,167 +1,186 @@
-"""Data-parallel training by local updates and averaging.
+"""Synchronous data-parallel training.
 
-In each epoch every shard starts from the current model and takes mini-batch steps over its own rows;
-the resulting models and optimizer moments are then averaged (Zinkevich et al. 2010; Stich 2019). Rows
-never move after they have been sharded, and an epoch sends one model per shard over the network.
+There is one model. In each step the tasks sum the gradients of their share of the step's rows, and the
+model is updated with the total. Which step a row falls in, and every other random choice, is a hash of
+seed, epoch and the row's identity. So the result does not depend on how the rows are partitioned, and
+no row is moved.
 """
 
 from __future__ import annotations
 
-import math
 import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pixelvet.functions.numbers import RANKING_DECIMALS
+from pixelvet.functions.randomness import random_bits, uniform
+from pixelvet.imaging.arrays import to_column
 from pixelvet.learning import control
-from pixelvet.learning.control import TrainingState, apply_gradients, parameters_of
-from pixelvet.learning.networks import HEAD, Parameters, backward, forward, log_softmax
-from pixelvet.learning.shards import Shards, Sums, add_up
-from pixelvet.learning.tallies import metrics_of, tally
+from pixelvet.learning.linear import BIAS, Parameters, gradients_of, log_softmax, logits_of
+from pixelvet.learning.shards import Shards, Sums, add_up, stretches
+from pixelvet.learning.tallies import metrics_of, tally, tally_bytes
+from pixelvet.operators import metrics
+from pixelvet.operators.auc import macro_auc
+from pixelvet.operators.groups import Groups
+from pixelvet.operators.losses import loss_factors
+from pixelvet.operators.outputs import with_predictions
+from pixelvet.runtime import run_together, stage
 from pixelvet.sources.configs import RunSettings
 from pixelvet.sources.run_folder import RunFolder
 
 ToInputs = Callable[[pa.RecordBatch], np.ndarray]
 Figures = dict[str, Any]
 
-# Rows are turned into model inputs in stretches of about this many bytes, which fit a processor's cache.
-_BYTES_PER_STRETCH = 1 << 20
+# Every step is a Spark job, so an epoch takes a few large steps however many rows there are.
+DEFAULT_STEPS_PER_EPOCH = 8
 _NO_ROWS = "Training needs at least one usable train row and one usable val row."
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Sharded rows with a ``class_index``, and how to turn a batch of them into model inputs.
+    """Cached rows with a ``split`` and a ``class_index``, and how to turn a batch of them into model inputs.
 
-    ``for_epoch`` adds an epoch's own columns, such as augmentation settings, to the train rows.
+    ``identity`` is a column that tells rows apart, and ``order`` the stable order in which held-out rows
+    are batched for their loss. ``epoch_columns``, such as augmentation settings, are added to the
+    train rows anew for each ``epoch``.
     """
 
-    train: Shards
-    val: Shards
+    shards: Shards
+    identity: str
+    order: Sequence[Column]
     classes: Sequence[str]
     class_weights: Sequence[float]
     to_inputs: ToInputs
-    for_epoch: Callable[[DataFrame, int], DataFrame] = lambda rows, epoch: rows
+    epoch_columns: Mapping[str, Column] = field(default_factory=dict)
+
+    def part(self, split: str) -> DataFrame:
+        return self.shards.rows.where(F.col("split") == split)
+
+    def loss_weights(self, settings: RunSettings) -> np.ndarray:
+        return np.array(self.class_weights) if settings.use_class_weights else np.ones(len(self.classes))
 
 
 def _labels(batch: pa.RecordBatch) -> np.ndarray:
     return batch["class_index"].to_numpy()
 
 
-def _loss_weights(data: TrainingData, settings: RunSettings) -> np.ndarray:
-    return np.array(data.class_weights) if settings.use_class_weights else np.ones(len(data.classes))
+def _partial_bytes(parameters: Parameters) -> int:
+    return sum(values.nbytes for values in parameters.values()) + tally_bytes(len(parameters[BIAS]))
 
 
-def _stretch_rows(batch: pa.RecordBatch) -> int:
-    """How many of the batch's rows to turn into model inputs at a time."""
-    return max(1, _BYTES_PER_STRETCH * len(batch) // batch.nbytes)
+def judge_on(data: TrainingData, split: str, settings: RunSettings) -> Callable[[Parameters], Figures] | None:
+    """A function that gives a model's exact metrics on a split, as its evaluation would; none if that is empty."""
+    held_out, keys, to_inputs, num_classes = data.part(split), ["split"], data.to_inputs, len(data.classes)
+    if not (size := held_out.count()):
+        return None
+    groups = Groups.of_size(keys, data.identity, size, width=num_classes)
+    sort_keys = {f"_order_{place}": column for place, column in enumerate(data.order)}
+    labelled = held_out.withColumnRenamed("class_index", "true_index")
+    narrow = labelled.select(*keys, data.identity, "true_index")
+    sortable = labelled.withColumns(sort_keys).select(*narrow.columns, *sort_keys)
+    ordered = groups.with_position(sortable, list(sort_keys), "sample_index")
+    weighted = loss_factors(ordered, keys, data.loss_weights(settings), settings.batch_size)
+    factors = stage(weighted.select(data.identity, "loss_factor"))
+    carried, fields = narrow.columns, f"{narrow.schema.toDDL()}, logits ARRAY<DOUBLE>"
 
+    def score(parameters: Parameters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in stretches(batches):
+            logits = to_column(logits_of(parameters, to_inputs(rows)), pa.list_(pa.float64()))
+            yield rows.select(carried).append_column("logits", logits)
 
-def _validate(data: TrainingData, parameters: Parameters, settings: RunSettings) -> Figures:
-    to_inputs, loss_weights = data.to_inputs, _loss_weights(data, settings)
+    def judge(parameters: Parameters) -> Figures:
+        scored = with_predictions(labelled.mapInArrow(partial(score, parameters), fields), num_classes)
 
-    def counts(batch: pa.RecordBatch) -> Sums:
-        length = _stretch_rows(batch)
-        stretches = (batch.slice(first, length) for first in range(0, len(batch), length))
-        logits = np.concatenate([forward(parameters, to_inputs(rows)).logits for rows in stretches])
-        return tally(logits, _labels(batch), loss_weights)
+        def count() -> Figures:
+            batched = scored.join(factors, data.identity).withColumn("loss", F.expr("loss * loss_factor"))
+            cells = metrics.confusion_cells(batched, keys)
+            return metrics.count_metrics(cells, keys, num_classes).collect()[0].asDict()
 
-    sums = data.val.sum(lambda _, batches: add_up(map(counts, batches)))
-    if not sums:
-        raise ValueError(_NO_ROWS)
-    return metrics_of(sums)
+        counted, ranked = run_together(scored.sparkSession, [count, lambda: macro_auc(scored, groups).collect()[0]])
+        return {name: (counted | ranked.asDict())[name] for name in metrics.METRICS}
+
+    return judge
 
 
-def _mini_batches(
-    batch: pa.RecordBatch, to_inputs: ToInputs, size: int, draw_weights: np.ndarray | None, rng: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Inputs and labels of the rows in random order, or drawn with replacement by their classes' weights."""
-    if draw_weights is None:
-        order = rng.permutation(len(batch))
-    else:
-        chances = draw_weights[_labels(batch)]
-        order = rng.choice(len(batch), max(1, round(chances.sum())), p=chances / chances.sum())
-    length = size * max(1, _stretch_rows(batch) // size)
-    for first in range(0, len(order), length):
-        rows = batch.take(order[first : first + length])
-        inputs, labels = to_inputs(rows), _labels(rows)
-        for start in range(0, len(rows), size):
-            yield inputs[start : start + size], labels[start : start + size]
+def _dropped_out(inputs: np.ndarray, bits: np.ndarray, rate: float) -> np.ndarray:
+    """``inputs`` with values silenced at the given rate, by each row's own random ``bits``, and the rest scaled up."""
+    draws = np.stack([np.random.default_rng(seed).random(inputs.shape[1]) for seed in bits.view(np.uint64)])
+    return inputs * (draws >= rate) / (1 - rate)
 
 
-def _gradients(
-    parameters: Parameters, inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, kept: np.ndarray | float = 1.0
-) -> tuple[Parameters, np.ndarray]:
-    """The gradients of the rows' cross-entropy, summed under their ``weights``, and the logits."""
-    trace = forward(parameters, inputs, kept)
-    misses = np.exp(log_softmax(trace.logits)) - (labels[:, None] == np.arange(trace.logits.shape[1]))
-    gradients, _ = backward(parameters, trace, misses * weights[:, None], to_input=False)
-    return gradients, trace.logits
+def _drawn(data: TrainingData, settings: RunSettings, epoch: int, steps: int) -> DataFrame:
+    """The train rows with their ``step``, their dropout ``bits`` and the ``copies`` that they count as.
 
+    The weighted sampler rounds a row's class weight up or down at random, which evens out the classes.
+    """
+
+    def bits(purpose: str) -> Column:
+        return random_bits(settings.seed, f"{purpose}/{epoch}", data.identity)
 
-def _dropout(rng: np.random.Generator, shape: tuple[int, int], rate: float) -> np.ndarray | float:
-    """Factors that silence features at the given rate and scale up the rest."""
-    return (rng.random(shape) >= rate) / (1 - rate) if rate else 1.0
+    copies = F.lit(1)
+    if settings.use_weighted_sampler:
+        copies = F.floor(F.get(F.lit(list(data.class_weights)), "class_index") + uniform(bits("copies")))
+    draws = {"step": F.pmod(bits("step"), steps), "bits": bits("dropout"), "copies": copies, "epoch": F.lit(epoch)}
+    return data.part("train").withColumns(draws).where("copies > 0").withColumns(dict(data.epoch_columns))
 
 
 def _train_epoch(
-    data: TrainingData, start: TrainingState, settings: RunSettings, epoch: int, rate: float, head_only: bool
-) -> tuple[TrainingState, Figures]:
-    """The averaged state after one pass, and the metrics of the predictions made along the way."""
-    to_inputs, loss_weights = data.to_inputs, _loss_weights(data, settings)
-    draw_weights = np.array(data.class_weights) if settings.use_weighted_sampler else None
-    steps_before = (epoch - 1) * math.ceil(data.train.num_rows / data.train.count / settings.batch_size)
-    trained = [name for name in start if name.startswith(HEAD) or not head_only]
-    num_features = start[f"{HEAD}.weight"].shape[-1]
-
-    def contribute(shard: int, batches: Iterator[pa.RecordBatch]) -> Sums:
-        rng = np.random.default_rng([settings.seed % 2**64, epoch, shard])
-        state = {name: stacked.copy() for name, stacked in start.items()}
-        parameters, steps, sums = parameters_of(state), count(steps_before + 1), {}
-        for batch in batches:
-            seen = []
-            for inputs, labels in _mini_batches(batch, to_inputs, settings.batch_size, draw_weights, rng):
-                weights, kept = loss_weights[labels], _dropout(rng, (len(labels), num_features), settings.dropout)
-                gradients, logits = _gradients(parameters, inputs, labels, weights / weights.sum(), kept)
-                apply_gradients(state, {name: gradients[name] for name in trained}, settings, rate, next(steps))
-                seen.append((logits, labels))
-            sums = add_up([sums, tally(*map(np.concatenate, zip(*seen)), loss_weights)])
-        if not sums:
-            return {}
-        # Scaled by its rows, so that the sum over all shards gives a weighted mean.
-        return sums | {name: stacked * sums["confusion"].sum() for name, stacked in state.items()}
-
-    sums = data.train.sum(contribute, lambda rows: data.for_epoch(rows, epoch))
-    if not sums:
+    data: TrainingData, descent: control.Momentum, settings: RunSettings, epoch: int, steps: int, rate: float
+) -> Figures:
+    """Take one pass over the train rows and return the metrics of the predictions made along the way."""
+    to_inputs, loss_weights = data.to_inputs, data.loss_weights(settings)
+
+    def contribute(parameters: Parameters, batch: pa.RecordBatch) -> Sums:
+        inputs, labels, copies = to_inputs(batch), _labels(batch), batch["copies"].to_numpy()
+        if settings.dropout:
+            inputs = _dropped_out(inputs, batch["bits"].to_numpy(), settings.dropout)
+        logits = logits_of(parameters, inputs)
+        gradients = gradients_of(inputs, logits, labels, copies * loss_weights[labels])
+        return gradients | tally(logits, labels, loss_weights, copies)
+
+    drawn, seen = _drawn(data, settings, epoch, steps), {}
+    for step in range(steps):
+        current = descent.parameters
+        sums = data.shards.sum(drawn.where(f"step = {step}"), partial(contribute, current), _partial_bytes(current))
+        if sums:
+            descent.step({name: sums.pop(name) / sums["weight"] for name in current}, rate)
+            # Weights are normalised within a step, and steps count by their rows.
+            rows = sums["confusion"].sum()
+            seen = add_up([seen, sums | {"loss": sums["loss"] / sums["weight"] * rows, "weight": rows}])
+    if not seen:
         raise ValueError(_NO_ROWS)
-    return {name: sums[name] / sums["confusion"].sum() for name in start}, metrics_of(sums)
+    return metrics_of(seen)
 
 
 def fit(
-    data: TrainingData, parameters: Parameters, settings: RunSettings, run: RunFolder, frozen_epochs: int = 0
+    data: TrainingData, parameters: Parameters, settings: RunSettings, run: RunFolder, steps_per_epoch: int
 ) -> list[Figures]:
     """Train from ``parameters`` as a new attempt of ``run`` and return its history, one record per epoch.
 
-    After every epoch the record is logged and the last, and if it improved the best, checkpoint is
-    saved. For the first ``frozen_epochs`` only the head learns.
+    After every epoch the record is logged and the last, and if it improved the best, checkpoint is saved.
     """
     control.check_settings(settings)
-    state, schedule = control.initial_state(parameters), control.RateSchedule(settings)
+    if steps_per_epoch < 1:
+        raise ValueError("An epoch needs at least one step.")
+    descent, schedule = control.Momentum(parameters, settings), control.RateSchedule(settings)
     stopping = control.EarlyStopping(settings.early_stopping_patience)
     described = {"classes": list(data.classes), "settings": asdict(settings)}
-    attempt, history = run.next_attempt(), []
-    validation = _validate(data, parameters, settings)
+    attempt, history, validate = run.next_attempt(), [], judge_on(data, "val", settings)
+    if validate is None:
+        raise ValueError(_NO_ROWS)
+    validation = validate(parameters)
 
     for epoch in range(1, settings.epochs + 1):
         started, loss_before = time.monotonic(), validation["loss"]
-        state, training = _train_epoch(data, state, settings, epoch, schedule.rate, epoch <= frozen_epochs)
-        validation = _validate(data, parameters_of(state), settings)
+        training = _train_epoch(data, descent, settings, epoch, steps_per_epoch, schedule.rate)
+        validation = validate(descent.parameters)
         score = validation[settings.monitor_metric]
         schedule.finish_epoch(epoch, score)
         improved = stopping.improves(epoch, score)
@@ -179,40 +198,41 @@ def fit(
             }
         )
         metadata = described | {"epoch": epoch, "best_score": stopping.best_score}
-        run.record_epoch(history, parameters_of(state), metadata, improved)
+        run.record_epoch(history, descent.parameters, metadata, improved)
         if stopping.should_stop(epoch):
             break
     return history
 
 
-def descend(rows: Shards, to_inputs: ToInputs, parameters: Parameters, settings: RunSettings) -> Iterator[Figures]:
+def descend(shards: Shards, to_inputs: ToInputs, parameters: Parameters, settings: RunSettings) -> Iterator[Figures]:
     """Full-batch training with one update per epoch, yielding the figures after each update.
 
-    ``rows`` holds train and val rows, told apart by ``split``. Nothing is random, and one pass both
+    ``shards`` holds train and val rows, told apart by ``split``. Nothing is random, and one pass both
     measures an update and gathers the gradient for the next.
     """
-    unweighted = np.ones(len(parameters[f"{HEAD}.bias"]))
+    unweighted = np.ones(len(parameters[BIAS]))
 
     def sweep(current: Parameters) -> tuple[Parameters, float, Figures]:
         def parts(batch: pa.RecordBatch) -> Sums:
-            in_train, labels = batch["split"].to_numpy(zero_copy_only=False) == "train", _labels(batch)
-            gradients, logits = _gradients(current, to_inputs(batch), labels, in_train)
-            train_loss = -log_softmax(logits)[in_train, labels[in_train]].sum()
-            validation = tally(logits[~in_train], labels[~in_train], unweighted)
-            return gradients | validation | {"train_loss": train_loss, "train_rows": in_train.sum()}
-
-        sums = rows.sum(lambda _, batches: add_up(map(parts, batches)))
-        if not (sums and sums["train_rows"] and sums["weight"]):
+            inputs, labels = to_inputs(batch), _labels(batch)
+            in_train, logits = batch["split"].to_numpy(zero_copy_only=False) == "train", logits_of(current, inputs)
+            training = {"train_loss": -log_softmax(logits)[in_train, labels[in_train]].sum(), "rows": in_train.sum()}
+            validation = tally(logits, labels, unweighted, copies=~in_train)
+            return gradients_of(inputs, logits, labels, in_train) | training | validation
+
+        sums = shards.sum(shards.rows, parts, _partial_bytes(current))
+        if not (sums and sums["rows"] and sums["weight"]):
             raise ValueError(_NO_ROWS)
-        size = sums["train_rows"]
+        size = sums["rows"]
         return {name: sums[name] / size for name in current}, float(sums["train_loss"] / size), metrics_of(sums)
 
-    state, schedule = control.initial_state(parameters), control.RateSchedule(settings)
+    control.check_settings(settings)
+    descent, schedule = control.Momentum(parameters, settings), control.RateSchedule(settings)
     stopping = control.EarlyStopping(settings.early_stopping_patience)
     gradients, _, _ = sweep(parameters)
     for epoch in range(1, settings.epochs + 1):
-        apply_gradients(state, gradients, settings, schedule.rate, epoch)
-        gradients, train_loss, validation = sweep(parameters_of(state))
+        descent.step(gradients, schedule.rate)
+        gradients, train_loss, validation = sweep(descent.parameters)
         score = validation[settings.monitor_metric]
         improved = stopping.improves(epoch, score and round(score, RANKING_DECIMALS))
         figures = {f"val_{name}": value for name, value in validation.items()}

@@ -34,6 +34,11 @@ class Groups:
     identity: str
     are_large: bool
 
+    @classmethod
+    def of_size(cls, keys: Sequence[str], identity: str, num_rows: int, width: int = 1) -> Groups:
+        """The steps for groups that are known to have up to ``num_rows`` rows of ``width`` values."""
+        return cls(keys, identity, are_large=num_rows > _max_small_rows(width))
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each small group into one partition; large groups stay where they are."""
         return rows if self.are_large else rows.repartition(*self.keys)
@@ -70,6 +75,10 @@ class Groups:
 GroupWork = Callable[[DataFrame, Groups], DataFrame]
 
 
+def _max_small_rows(width: int) -> int:
+    return min(ordering.BLOCK_ROWS, _MAX_GROUP_VALUES // width)
+
+
 def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork, width: int = 1) -> DataFrame:
     """Apply ``work`` to the rows of the small groups and to those of the large ones, and unite the results.
 
@@ -77,8 +86,7 @@ def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork
     so pin rows whose keys are costly to compute.
     """
     small, large = Groups(keys, identity, are_large=False), Groups(keys, identity, are_large=True)
-    max_rows = min(ordering.BLOCK_ROWS, _MAX_GROUP_VALUES // width)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > _max_small_rows(width)).drop("count")
     found = oversized.limit(MAX_LISTED_GROUPS + 1).toArrow()
     if not found.num_rows:
         return work(rows, small)

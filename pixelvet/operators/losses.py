@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelvet.operators.groups import Groups
 from pixelvet.operators.layout import DEFAULT_BATCH_SIZE, batch_index
 
 
+def _weight_of_truth(class_weights: Sequence[float]) -> Column:
+    return F.get(F.lit([float(weight) for weight in class_weights]), "true_index")
+
+
 def weighted_losses(
-    scored: DataFrame, keys: Sequence[str], class_weights: Sequence[float], batch_size: int = DEFAULT_BATCH_SIZE
+    scored: DataFrame, keys: Sequence[str], class_weights: Sequence[float], batch_size: int | str = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
     """The plain mean loss, the class-weighted mean, and the class-weighted loss as training reports it.
 
     Training normalises the weights within each batch and then averages the batches by their rows, so
-    ``batch_weighted_loss`` depends on which samples share a batch.
+    ``batch_weighted_loss`` depends on which samples share a batch. ``batch_size`` may name a column.
     """
-    weighted = scored.withColumn("weight", F.get(F.lit([float(weight) for weight in class_weights]), "true_index"))
+    weighted = scored.withColumn("weight", _weight_of_truth(class_weights))
     batches = weighted.groupBy(*keys, batch_index("sample_index", batch_size)).agg(
         F.expr("count(*) AS n"),
         F.expr("sum(loss) AS loss"),
@@ -35,6 +39,13 @@ def weighted_losses(
     )
 
 
+def loss_factors(samples: DataFrame, keys: Sequence[str], class_weights: Sequence[float], batch_size: int) -> DataFrame:
+    """Add the ``loss_factor`` under which the samples' mean loss is their ``batch_weighted_loss``, for any model."""
+    weight, batch = _weight_of_truth(class_weights), Window.partitionBy(*keys, "batch_index")
+    batched = samples.select("*", batch_index("sample_index", batch_size))
+    return batched.withColumn("loss_factor", weight / F.avg(weight).over(batch))
+
+
 def running_metrics(scored: DataFrame, groups: Groups, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The mean loss and accuracy of each group after each of its non-empty batches."""
     batches = scored.groupBy(*groups.keys, batch_index("sample_index", batch_size)).agg(

@@ -71,13 +71,14 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table scan out to all cores ahead of costly per-row work, if it is too small to fill them.
 
-    A scan with more splits than cores is returned as it is, so large tables are never shuffled.
+    A scan with more splits than cores is returned as it is, so large tables are never shuffled. With
+    ``keys``, where a row goes does not depend on the other rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,4 +1,4 @@
-"""Saved models: a run's ``.npz`` checkpoint, a table of released linear models, or an ONNX network."""
+"""Saved models: a run's ``.npz`` checkpoint, or a table of released linear models."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pixelvet.functions.scores import probability_column
 from pixelvet.functions.text import from_whole_json
-from pixelvet.learning.networks import HEAD, Parameters, forward
-from pixelvet.learning.onnx import OnnxNetwork
+from pixelvet.imaging.arrays import to_matrix
+from pixelvet.learning.linear import BIAS, WEIGHT, Parameters
 from pixelvet.runtime import collect_bounded
 from pixelvet.sources.collections import is_table
 from pixelvet.sources.storage import Location
@@ -25,9 +25,8 @@ from pixelvet.sources.tables import SCHEMAS
 MAX_MODELS = 10_000
 # The weights that are sent to the executors at once. More models than fit take further passes.
 MAX_LOAD_BYTES = 256 << 20
-
-# Maps a batch of input tensors to its logits and its feature vectors.
-Network = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# A model cannot be divided over passes, so one that is larger than this is refused.
+MAX_MODEL_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -52,23 +51,25 @@ class ModelSet:
     """Saved models whose weights are fetched only when they are about to be used."""
 
     cards: Sequence[ModelCard]
-    fetch: Callable[[list[int]], Mapping[int, Network]]
+    fetch: Callable[[list[int]], Mapping[int, Parameters]]
 
     def only(self, wanted: Callable[[ModelCard], bool]) -> ModelSet:
         return replace(self, cards=[card for card in self.cards if wanted(card)])
 
-    def loads(self) -> Iterator[list[tuple[ModelCard, Network]]]:
+    def loads(self) -> Iterator[list[tuple[ModelCard, Parameters]]]:
         """The models in at least one group; a group of several stays within ``MAX_LOAD_BYTES``."""
         groups, size = [[]], 0
         for card in self.cards:
+            if card.num_bytes > MAX_MODEL_BYTES:
+                raise ValueError(f"Checkpoint {card.checkpoint_id} is too large to be sent to every executor.")
             if groups[-1] and size + card.num_bytes > MAX_LOAD_BYTES:
                 groups.append([])
                 size = 0
             groups[-1].append(card)
             size += card.num_bytes
         for group in groups:
-            networks = self.fetch([card.checkpoint_id for card in group])
-            yield [(card, networks[card.checkpoint_id]) for card in group]
+            weights = self.fetch([card.checkpoint_id for card in group])
+            yield [(card, weights[card.checkpoint_id]) for card in group]
 
 
 def pack_checkpoint(parameters: Parameters, metadata: Mapping[str, Any]) -> bytes:
@@ -89,31 +90,19 @@ def load_checkpoint(spark: SparkSession, path: str) -> tuple[Parameters, dict[st
 
 
 def load_trained(spark: SparkSession, path: str) -> tuple[Parameters, dict[str, Any]]:
-    """Like ``load_checkpoint``, but fail unless the metadata says under which settings the network was trained."""
+    """Like ``load_checkpoint``, but fail unless the metadata says under which settings the model was trained."""
     parameters, metadata = load_checkpoint(spark, path)
     if "settings" not in metadata:
         raise ValueError(f"{path} holds bare weights, which can only start a training run.")
     return parameters, metadata
 
 
-def adopt_weights(spark: SparkSession, fresh: Parameters, path: str, strict: bool) -> Parameters:
-    """``fresh`` with every array replaced that the checkpoint has in the same shape.
-
-    That carries a backbone over to other classes. With ``strict`` the two must match in full.
-    """
+def adopt_weights(spark: SparkSession, fresh: Parameters, path: str) -> Parameters:
+    """The arrays of a checkpoint, which must have the names and shapes of the ``fresh`` ones."""
     saved, _ = load_checkpoint(spark, path)
-    fitting = {name: saved[name] for name in saved.keys() & fresh.keys() if saved[name].shape == fresh[name].shape}
-    if not fitting or (strict and not len(fitting) == len(saved) == len(fresh)):
-        raise ValueError(f"The checkpoint {path} holds a network of another shape.")
-    return fresh | fitting
-
-
-def _as_network(parameters: Parameters) -> Network:
-    def run(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        trace = forward(parameters, inputs)
-        return trace.logits, trace.features
-
-    return run
+    if saved.keys() != fresh.keys() or any(saved[name].shape != fresh[name].shape for name in fresh):
+        raise ValueError(f"The checkpoint {path} holds a model of another shape.")
+    return saved
 
 
 def with_class_lists(checkpoints: DataFrame, default_classes: Sequence[str]) -> DataFrame:
@@ -160,11 +149,11 @@ def released_models(checkpoints: DataFrame, default_classes: Sequence[str] = ())
         for row in collect_bounded(described, MAX_MODELS, "checkpoints")
     ]
 
-    def fetch(ids: list[int]) -> dict[int, Network]:
+    def fetch(ids: list[int]) -> dict[int, Parameters]:
         wanted = checkpoints.where(F.col("checkpoint_id").isin(ids)).select("checkpoint_id", "weights", "bias")
         return {
-            checkpoint_id: _as_network({f"{HEAD}.weight": np.array(weights), f"{HEAD}.bias": np.array(bias)})
-            for checkpoint_id, weights, bias in wanted.collect()
+            key.as_py(): {WEIGHT: to_matrix(weights.values), BIAS: bias.values.to_numpy().astype(np.float64)}
+            for key, weights, bias in zip(*wanted.toArrow().columns)
         }
 
     return ModelSet(cards, fetch)
@@ -174,14 +163,8 @@ def open_models(spark: SparkSession, path: str, default_classes: Sequence[str] =
     """The models at ``path``. A single file has the ``checkpoint_id`` 0."""
     if is_table(path):
         return released_models(spark.read.schema(SCHEMAS["checkpoints"]).parquet(str(path)), default_classes)
-    if str(path).endswith(".onnx"):
-        network = OnnxNetwork(Location(spark, path).read_bytes())
-        img_size, num_outputs, metadata = network.describe()
-        num_bytes = len(network.graph)
-    else:
-        parameters, metadata = load_trained(spark, path)
-        network = _as_network(parameters)
-        img_size, num_outputs = metadata["settings"]["img_size"], len(parameters[f"{HEAD}.bias"])
-        num_bytes = sum(values.nbytes for values in parameters.values())
+    parameters, metadata = load_trained(spark, path)
+    img_size, num_outputs = metadata["settings"]["img_size"], len(parameters[BIAS])
+    num_bytes = sum(values.nbytes for values in parameters.values())
     card = ModelCard(0, img_size, metadata.get("classes") or default_classes, num_outputs, num_bytes, metadata)
-    return ModelSet([card], lambda ids: {0: network})
+    return ModelSet([card], lambda ids: {0: parameters})

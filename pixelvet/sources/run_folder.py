@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from pixelvet.learning.networks import Parameters
+from pixelvet.learning.linear import Parameters
 from pixelvet.sources.checkpoints import pack_checkpoint
 from pixelvet.sources.storage import Location
 

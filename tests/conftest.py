@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig):
     """A folder of the standard tables at a realistic size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("tables"))
 
 
@@ -53,8 +55,6 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(leakage, "TILE_SIDE", 3)
     monkeypatch.setattr(checkpoints, "MAX_LOAD_BYTES", 3_000)
     monkeypatch.setattr(shards, "FAN_IN", 2)
-    monkeypatch.setattr(shards, "_MIN_SHARD_BYTES", 3_000)
-    monkeypatch.setattr(shards, "_MIN_SHARD_ROWS", 1)
     monkeypatch.setattr(transforms, "_OUTPUTS_PER_BAND", 5)
     monkeypatch.setattr(arrays, "_MAX_BATCH_BYTES", 500)
 

@@ -20,32 +20,3 @@ def write_patch_dataset(data_dir, relabel_test=False):
         rows.append((number, f"{split}/{folder}/{number}.bmp", pictures.bmp(image), START))
     write_table(data_dir, "split_files", rows)
     return table_path(data_dir, "split_files")
-
-
-def _field(number, value):
-    """One protocol-buffer field holding a small whole number, a text or a nested message."""
-
-    def varint(whole):
-        return bytes([whole]) if whole < 128 else bytes([whole % 128 + 128]) + varint(whole // 128)
-
-    if isinstance(value, int):
-        return varint(number << 3) + varint(value)
-    body = value.encode() if isinstance(value, str) else value
-    return varint(number << 3 | 2) + varint(len(body)) + body
-
-
-def colour_mean_onnx():
-    """An ONNX model for 4x4 inputs whose three logits are the channel means and whose features are the input."""
-
-    def node(operator, source, target):
-        return _field(1, _field(1, source) + _field(2, target) + _field(4, operator))
-
-    def floats(role, name, *shape):
-        dimensions = b"".join(_field(1, _field(1, side)) for side in shape)
-        return _field(role, _field(1, name) + _field(2, _field(1, _field(1, 1) + _field(2, dimensions))))
-
-    nodes = node("GlobalAveragePool", "x", "pooled") + node("Flatten", "pooled", "logits")
-    nodes += node("Flatten", "x", "flat")
-    ends = floats(11, "x", 1, 3, 4, 4) + floats(12, "logits", 1, 3) + floats(12, "flat", 1, 48)
-    classes = _field(14, _field(1, "classes") + _field(2, '["red", "green", "blue"]'))
-    return _field(1, 8) + _field(7, nodes + _field(2, "means") + ends) + _field(8, _field(2, 13)) + classes

@@ -178,3 +178,11 @@ def test_resuming_appends_to_the_log_and_replaces_the_history(spark, awkward_tab
     jobs.train_logged_head(data, replace(settings, epochs=1), tmp_path, resume=checkpoint)
     assert (tmp_path / "logs/training_log.jsonl").read_text().splitlines()[:-1] == earlier
     assert [line[:4] for line in (tmp_path / "training_history.csv").read_text().splitlines()] == ["atte", "2,1,"]
+
+
+def test_the_ready_made_head_queries_give_one_row_per_key(spark, awkward_tables):
+    scored = models.softmax_head_train(spark, awkward_tables)
+    grid = models.validation_grid_selection(spark, awkward_tables)
+    assert {"image_id", "predicted_index", "probabilities"} <= set(scored.columns)
+    assert scored.count() == scored.select("image_id").distinct().count() > 0
+    assert [row.candidate for row in grid.collect()] == [1, 2, 3, 4, 5, 6]

@@ -1,4 +1,4 @@
-"""Training on images, and everything that can be done with the trained network."""
+"""Training on images, and everything that can be done with the trained model."""
 
 import json
 import math
@@ -8,53 +8,52 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pixelvet.jobs.train import SubstituteNetworkWarning, train_classifier, train_then_evaluate
-from pixelvet.learning import control, networks, shards
-from pixelvet.operators import attribution
+from pixelvet.jobs import train
+from pixelvet.jobs.evaluate import evaluate_checkpoint
+from pixelvet.jobs.explain import capture_layers
+from pixelvet.jobs.train import train_classifier, train_then_evaluate
+from pixelvet.learning import control, linear, shards
 from pixelvet.plans import models
-from pixelvet.sources.checkpoints import adopt_weights, load_checkpoint, open_models
+from pixelvet.sources.checkpoints import load_checkpoint, open_models
 from pixelvet.sources.configs import RunSettings, load_settings
 from pixelvet.sources.tables import SCHEMAS
 from tests.support import pictures, plain
-from tests.support.awkward import START, write_table
 from tests.support.synthetic import CORNERS, write_patch_dataset
 
-CONVNET = RunSettings(model_name="convnet", img_size=8, epochs=3, learning_rate=0.01, use_weighted_sampler=True)
+SETTINGS = RunSettings(
+    model_name="linear", optimizer="sgd", img_size=8, epochs=3, learning_rate=0.01, use_weighted_sampler=True
+)
+STEPS = 2
 
 
 @pytest.fixture(scope="module")
 def patches(spark, tmp_path_factory):
-    """A folder with a learnable dataset, and a convolutional network trained on it."""
+    """A folder with a learnable dataset, and a model trained on it."""
     folder = tmp_path_factory.mktemp("patches")
-    return folder, train_classifier(spark, CONVNET, write_patch_dataset(folder), folder / "run")
+    return folder, train_classifier(spark, SETTINGS, write_patch_dataset(folder), folder / "run", steps_per_epoch=STEPS)
 
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
-    parameters = {name: draw.normal(0, 0.3, values.shape) for name, values in networks.convnet(32, 3, draw).items()}
-    inputs, slopes, kept = draw.normal(size=(2, 3, 11, 11)), draw.normal(size=(2, 3)), draw.integers(0, 2, (2, 576))
-    gradients, at_layers = networks.backward(parameters, networks.forward(parameters, inputs, kept), slopes)
-    for values, gradient in [
-        (inputs, at_layers["input"]), *((parameters[name], gradients[name]) for name in parameters)
-    ]:
-        step = 1e-7 * draw.normal(size=values.shape)
-        before = networks.forward(parameters, inputs, kept).logits
-        values += step
-        change = networks.forward(parameters, inputs, kept).logits - before
-        values -= step
-        assert (change * slopes).sum() == pytest.approx((gradient * step).sum(), rel=1e-3)
+    inputs, labels, weights = draw.normal(size=(4, 5)), np.array([0, 2, 2, 1]), draw.random(4)
+    parameters = {name: draw.normal(size=values.shape) for name, values in linear.zeros(5, 3).items()}
+    gradients = linear.gradients_of(inputs, linear.logits_of(parameters, inputs), labels, weights)
+
+    def loss(model):
+        return -weights @ linear.log_softmax(linear.logits_of(model, inputs))[range(4), labels]
 
+    for name, values in parameters.items():
+        step = 1e-7 * draw.normal(size=values.shape)
+        change = loss(parameters | {name: values + step}) - loss(parameters)
+        assert change == pytest.approx((gradients[name] * step).sum(), rel=1e-3)
 
-def test_first_updates_of_both_optimizers():
-    def after_one_step(optimizer, gradient):
-        state = control.initial_state({"w": np.array([1.0, 1.0])})
-        control.apply_gradients(
-            state, {"w": np.array(gradient)}, RunSettings(optimizer=optimizer, weight_decay=0.5), 0.1, 1
-        )
-        return control.parameters_of(state)["w"]
 
-    assert after_one_step("AdamW", [0.3, -0.004]) == pytest.approx([0.95 - 0.1, 0.95 + 0.1])
-    assert after_one_step("sgd", [30.0, -40.0]) == pytest.approx([0.95 - 0.3, 0.95 + 0.4])
+def test_updates_clip_decay_and_keep_momentum():
+    descent = control.Momentum({"w": np.array([1.0, 1.0])}, RunSettings(weight_decay=0.5, momentum=0.5))
+    descent.step({"w": np.array([30.0, -40.0])}, 0.1)
+    assert descent.parameters["w"] == pytest.approx([0.65, 1.35])
+    descent.step({"w": np.zeros(2)}, 0.1)
+    assert descent.parameters["w"] == pytest.approx([0.65 * 0.95 - 0.175, 1.35 * 0.95 + 0.175])
 
 
 def test_ties_and_undefined_scores_count_towards_stopping():
@@ -68,25 +67,23 @@ def test_ties_and_undefined_scores_count_towards_stopping():
 
 @pytest.mark.parametrize(
     "flaw", [
-        {"optimizer": "rmsprop"},
+        {"optimizer": "adamw"},
         {"scheduler": "step"},
         {"monitor_metric": "F1"},
         {"seed": None},
         {"dropout": 1.0},
-        {"model_name": "other"},
+        {"model_name": "resnet18"},
     ], ids=str
 )
 def test_bad_settings_fail_before_anything_is_written(spark, patches, tmp_path, flaw):
     with pytest.raises(ValueError):
-        train_classifier(spark, replace(CONVNET, **flaw), patches[0] / "split_files.parquet", tmp_path)
+        train_classifier(spark, replace(SETTINGS, **flaw), patches[0] / "split_files.parquet", tmp_path)
     assert not any(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("name", "model"), [("convnet.yaml", "convnet"), ("linear.json", "linear")])
-def test_the_example_configs_are_runnable(spark, name, model):
-    settings = load_settings(spark, Path(__file__).parents[1] / "examples" / name)
-    control.check_settings(settings)
-    assert settings.model_name == model
+@pytest.mark.parametrize("name", ["nested.yaml", "linear.json"])
+def test_the_example_configs_are_runnable(spark, name):
+    control.check_settings(load_settings(spark, Path(__file__).parents[1] / "examples" / name))
 
 
 def test_a_run_learns_and_documents_itself(spark, patches):
@@ -111,48 +108,32 @@ def test_a_run_learns_and_documents_itself(spark, patches):
 
 
 def test_reruns_agree_and_test_labels_never_reach_the_weights(spark, patches, tmp_path):
-    rerun = train_classifier(
-        spark, CONVNET, write_patch_dataset(tmp_path, relabel_test=True), tmp_path / "run", test_at_end=False
-    )
+    source = write_patch_dataset(tmp_path, relabel_test=True)
+    rerun = train_classifier(spark, SETTINGS, source, tmp_path / "run", steps_per_epoch=STEPS, test_at_end=False)
     first, second = (load_checkpoint(spark, result.run.last_checkpoint.path)[0] for result in (patches[1], rerun))
     assert all((first[name] == second[name]).all() for name in first)
 
 
-def test_decoding_anew_in_every_epoch_gives_the_same_weights(spark, patches, tmp_path, monkeypatch):
-    folder, cached = patches
-    monkeypatch.setattr(shards, "MAX_CACHED_ROW_BYTES", 0)
-    uncached = train_classifier(spark, CONVNET, folder / "split_files.parquet", tmp_path, test_at_end=False)
-    first, second = (load_checkpoint(spark, result.run.last_checkpoint.path)[0] for result in (cached, uncached))
-    assert all((first[name] == second[name]).all() for name in first)
+@pytest.mark.parametrize("partitions", [1, 8, 32])
+def test_the_history_does_not_depend_on_the_partitioning(spark, patches, tmp_path, monkeypatch, partitions):
+    folder, usual = patches
+    monkeypatch.setattr(train, "spread", lambda rows, _: rows.repartition(partitions))
+    monkeypatch.setattr(shards, "FAN_IN", 16)
+    source = folder / "split_files.parquet"
+    other = train_classifier(spark, SETTINGS, source, tmp_path, steps_per_epoch=STEPS, test_at_end=False)
+    for found, expected in zip(other.history, usual.history, strict=True):
+        assert found == pytest.approx(expected | {"epoch_time_seconds": found["epoch_time_seconds"]})
 
 
-def test_local_weights_carry_the_backbone_over(spark, patches, tmp_path):
-    folder, pretrained = patches
-    path, settings = pretrained.run.best_checkpoint.path, replace(CONVNET, model_name="DenseNet121", epochs=1)
-    saved, _ = load_checkpoint(spark, path)
-    with pytest.warns(SubstituteNetworkWarning):
-        tuned = train_classifier(
-            spark,
-            settings,
-            folder / "split_files.parquet",
-            tmp_path,
-            local_weights=path,
-            frozen_epochs=1,
-            test_at_end=False,
-        )
-    changed = {
-        name
-        for name, values in load_checkpoint(spark, tuned.run.last_checkpoint.path)[0].items()
-        if not np.allclose(values, saved[name])
-    }
-    assert changed == {"head.weight", "head.bias"}
-    five_classes = adopt_weights(spark, networks.convnet(8, 5, np.random.default_rng(1)), path, strict=False)
-    assert (five_classes["block2.weight"] == saved["block2.weight"]).all()
-    assert not five_classes["head.weight"].any()
+def test_logged_figures_equal_those_of_an_evaluation(spark, patches, tmp_path):
+    folder, result = patches
+    judged = evaluate_checkpoint(spark, folder / "split_files.parquet", result.run.last_checkpoint.path, tmp_path, "val")
+    figures = judged.metrics.drop("checkpoint_id").first().asDict()
+    assert {name: result.history[-1][f"val_{name}"] for name in figures} == pytest.approx(figures, rel=1e-12)
 
 
 def test_files_that_are_no_trained_model_are_refused(spark, tmp_path):
-    np.savez(tmp_path / "bare.npz", **networks.linear(12, 2))
+    np.savez(tmp_path / "bare.npz", **linear.zeros(12, 2))
     (tmp_path / "cut.npz").write_bytes((tmp_path / "bare.npz").read_bytes()[:100])
     with pytest.raises(ValueError, match="bare weights"):
         open_models(spark, tmp_path / "bare.npz")
@@ -160,39 +141,15 @@ def test_files_that_are_no_trained_model_are_refused(spark, tmp_path):
         open_models(spark, tmp_path / "cut.npz")
 
 
-def test_fine_tuning_uses_the_cheapest_valid_config(spark, patches):
-    folder, pretrained = patches
-    texts = ["epochs: 1\nimg_size: 8\noptimizer: rmsprop", "epochs: 9\nimg_size: 8", "epochs: 2\nimg_size: 10"]
-    write_table(folder, "run_configs", [(number, "run.yaml", text, START) for number, text in enumerate(texts)])
-    history = models.fine_tune_backbone(spark, folder, pretrained.run.best_checkpoint.path).collect()
-    assert [row[:2] for row in history] == [(2, 1), (2, 2)]
-    assert max(row.test_f1_macro or 0 for row in history) > 0.9
-
-
-def test_network_outputs_and_captures_match_a_single_process(spark, patches):
+def test_captures_hold_the_inputs_and_the_explained_weights(spark, patches, tmp_path):
     folder, result = patches
     checkpoint = result.run.best_checkpoint.path
-    parameters, _ = load_checkpoint(spark, checkpoint)
-    samples = plain.samples(folder)[1:]
-    tensors = [pictures.tensor(pictures.resize(pictures.decode(row["content"]), 8)) for row in samples]
-    inputs = np.reshape(tensors, (-1, 3, 8, 8))
-    trace = networks.forward(parameters, inputs)
-    _, gradients = networks.backward(parameters, trace, np.eye(3)[trace.logits.argmax(axis=1)])
-
-    scored = sorted(models.deep_network_scoring(spark, folder, checkpoint).collect())
-    assert [CORNERS[row.class_index] for row in scored] == [row["class_name"] for row in samples]
-    assert np.allclose([row.logits for row in scored], trace.logits)
-    assert np.allclose([row.features for row in scored], trace.features)
-
-    captures = models.capture_network_gradients(spark, folder, checkpoint).orderBy("capture_id")
+    captures = capture_layers(spark, folder / "split_files.parquet", checkpoint, tmp_path).orderBy("capture_id")
     assert captures.schema.simpleString() == spark.createDataFrame([], SCHEMAS["layer_captures"]).schema.simpleString()
-    rows = captures.where(attribution.has_layer() & attribution.has_input_gradients()).collect()
-    for column, expected in {
-        "activations": trace.activations["block2"],
-        "gradients": gradients["block2"],
-        "input_gradients": gradients["input"],
-    }.items():
-        assert np.allclose([row[column] for row in rows], expected.reshape(len(samples), -1))
+    weights = load_checkpoint(spark, checkpoint)[0][linear.WEIGHT]
+    for row, sample in zip(captures.take(20), plain.samples(folder)[1:]):
+        assert np.allclose(row.activations, pictures.tensor(pictures.resize(pictures.decode(sample["content"]), 8)))
+        assert np.allclose(row.input_gradients, weights[np.argmax(row.logits)])
 
 
 def test_baseline_history_follows_the_stopping_rule(spark, sample_dir):
@@ -211,11 +168,11 @@ def test_baseline_history_follows_the_stopping_rule(spark, sample_dir):
 
 
 def test_an_experiment_evaluates_what_training_saved(spark, awkward_tables, tmp_path):
-    (tmp_path / "run.json").write_text('{"model": {"name": "linear"}, "img_size": 4, "epochs": 2}')
+    (tmp_path / "run.json").write_text('{"model": {"name": "linear"}, "optimizer": "SGD", "img_size": 4, "epochs": 2}')
     source, output = f"{awkward_tables}/split_files.parquet", tmp_path / "out"
     with pytest.raises(FileNotFoundError):
         train_then_evaluate(spark, tmp_path / "missing.yaml", source, output)
-    scored = train_then_evaluate(spark, tmp_path / "run.json", source, output).scored.collect()
+    scored = train_then_evaluate(spark, tmp_path / "run.json", source, output, steps_per_epoch=STEPS).scored.collect()
     contents = {row["file_id"]: row["content"] for row in plain.samples(awkward_tables, "test")}
     assert sorted(row.file_id for row in scored) == [
         key for key, content in contents.items() if pictures.decode(content) is not None
@@ -230,7 +187,15 @@ def test_an_experiment_evaluates_what_training_saved(spark, awkward_tables, tmp_
     assert {"best.npz", "per_class_report"} <= {path.name for path in produced}
 
 
+def test_the_ready_made_experiment_predicts_every_test_image(spark, patches, monkeypatch):
+    monkeypatch.setattr(models, "PIXEL_BASELINE", replace(models.PIXEL_BASELINE, epochs=2))
+    rows = sorted(models.train_then_evaluate_job(spark, patches[0]).collect())
+    samples = plain.samples(patches[0], "test")
+    assert [(row.file_id, row.true_label) for row in rows] == [(row["file_id"], row["class_name"]) for row in samples]
+    assert all(row.confidence == max(row.probabilities) for row in rows)
+
+
 def test_evaluation_is_skipped_without_a_best_checkpoint(spark, patches, tmp_path):
     with pytest.warns(UserWarning, match="no best checkpoint"):
-        result = train_then_evaluate(spark, replace(CONVNET, epochs=0), patches[0] / "split_files.parquet", tmp_path)
+        result = train_then_evaluate(spark, replace(SETTINGS, epochs=0), patches[0] / "split_files.parquet", tmp_path)
     assert result is None
