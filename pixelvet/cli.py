@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pixelvet.functions.paths import SPLITS
-from pixelvet.jobs import audit, evaluate, explain, follow, infer, split, train
+from pixelvet.jobs import audit, evaluate, evaluate_runs, explain, follow, infer, split, train
 from pixelvet.operators.splitting import Ratios
 from pixelvet.plans import curation, evaluation, explanations, images, models, runs, streams
 from pixelvet.runtime import build_session
@@ -17,7 +17,7 @@ from pixelvet.sources.collections import LAYOUTS
 from pixelvet.sources.releases import publish
 
 _COLLECTION = "a folder of images, a .parquet table of files, or the output of an earlier job"
-_CHECKPOINT = "an .npz checkpoint, an .onnx network or a .parquet table of linear models"
+_CHECKPOINT = "an .npz checkpoint or a .parquet table of linear models"
 
 
 def named_queries() -> dict[str, Callable]:
@@ -64,9 +64,11 @@ def _command(commands, name: str, job: Callable, reads_collection: bool = True)
 def _add_curation_commands(commands) -> None:
     auditing = _command(commands, "audit", audit.audit_collection)
     auditing.add_argument("--check-images", action=argparse.BooleanOptionalAction, help="find unreadable files")
+    listing = _command(commands, "inventory", audit.take_inventory, reads_collection=False)
+    listing.add_argument("--folder", required=True, help="the top of a tree of real files")
     deduplicating = _command(commands, "deduplicate", audit.deduplicate_collection)
     splitting = [_command(commands, "split", split.split_dataset), _command(commands, "curate", split.curate_dataset)]
-    for command in (auditing, deduplicating, *splitting):
+    for command in (auditing, listing, deduplicating, *splitting):
         command.add_argument("--extensions", nargs="*", help="the extensions that mark an image")
     for command in (deduplicating, *splitting):
         command.add_argument("--layout", choices=LAYOUTS, help="store a Parquet table or a tree of real files")
@@ -78,24 +80,27 @@ def _add_curation_commands(commands) -> None:
 
 def _add_model_commands(commands) -> None:
     training = _command(commands, "train", train.train_classifier)
-    training.add_argument("--resume", help="a checkpoint of the same shape to go on from")
-    training.add_argument("--frozen-epochs", type=int, help="the first epochs, in which only the head learns")
     training.add_argument("--test-at-end", action=argparse.BooleanOptionalAction)
     for command in (training, _command(commands, "experiment", train.train_then_evaluate)):
         command.add_argument("--config", required=True, help="a YAML or JSON file of run settings")
-        command.add_argument("--local-weights", help="a checkpoint whose fitting arrays start the network")
+        command.add_argument("--resume", help="a checkpoint of the same shape to start from")
+        command.add_argument("--steps-per-epoch", type=int, help="the updates that an epoch's images are dealt into")
 
     evaluating = _command(commands, "evaluate", evaluate.evaluate_checkpoint)
     evaluating.add_argument("--split", choices=SPLITS)
     evaluating.add_argument("--batch-size", type=int)
     evaluating.add_argument("--use-class-weights", action=argparse.BooleanOptionalAction)
+    evaluating.add_argument("--config", help="a YAML or JSON file of run settings, by default the checkpoint's own")
+    sweeping = _command(commands, "evaluate-runs", evaluate_runs.evaluate_under_configs)
+    sweeping.add_argument("--config", required=True, help="a YAML or JSON file, or a .parquet table of run configs")
+    sweeping.add_argument("--splits", nargs="+", choices=SPLITS)
     inferring = _command(commands, "infer", infer.infer, reads_collection=False)
     pictures = inferring.add_mutually_exclusive_group(required=True)
     pictures.add_argument("--image", help="a single image file")
     pictures.add_argument("--folder", help=_COLLECTION)
     inferring.add_argument("--top-k", type=int)
     inferring.add_argument("--default-classes", nargs="+", help="class names for models that carry none")
-    for command in (evaluating, inferring, _command(commands, "features", evaluate.extract_features)):
+    for command in (evaluating, inferring, sweeping):
         command.add_argument("--checkpoint", required=True, help=_CHECKPOINT)
 
     explaining = _command(commands, "explain", explain.explain_images)
@@ -103,7 +108,7 @@ def _add_model_commands(commands) -> None:
     evidence.add_argument("--checkpoint", help="an .npz checkpoint to take activations and gradients from")
     evidence.add_argument("--captures", help="a .parquet table of activations and gradients recorded elsewhere")
     explaining.add_argument("--classes", nargs="+", help="class names, by default the checkpoint's")
-    explaining.add_argument("--layer", help="the layer to explain, by default the last block")
+    explaining.add_argument("--run-configs", help="a .parquet table of configs that name the captures' models")
     explaining.add_argument("--target-class", type=int, help="the class to explain, by default the predicted one")
     explaining.add_argument("--saliency", action=argparse.BooleanOptionalAction)
 

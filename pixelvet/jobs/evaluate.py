@@ -17,9 +17,10 @@ from pixelvet.operators.balance import inverse_frequency
 from pixelvet.operators.images import readable, unreadable
 from pixelvet.operators.losses import weighted_losses
 from pixelvet.operators.outputs import prediction_table, with_predictions, with_probability_columns
-from pixelvet.runtime import local_table, pin, run_together, spread, stage
-from pixelvet.sources.checkpoints import ModelSet, open_models
-from pixelvet.sources.collections import open_collection
+from pixelvet.runtime import local_table, pin, run_together, spread
+from pixelvet.sources.checkpoints import ModelCard, ModelSet, open_models
+from pixelvet.sources.collections import Collection
+from pixelvet.sources.configs import RunSettings, load_settings
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_csv, write_json, write_quarantine
 from pixelvet.sources.storage import Location
@@ -36,6 +37,18 @@ class Evaluation:
     unreadable: DataFrame
 
 
+def score_splits(
+    files: DataFrame, dataset: layout.DatasetLayout, models: ModelSet, splits: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each model's numbered predictions for the samples of these splits, and the samples that cannot be read."""
+    if not splits or not set(splits) <= set(SPLITS):
+        raise ValueError(f"The split must be one of {SPLITS}, not {', '.join(splits)!r}.")
+    outputs = pin(with_logits(spread(layout.samples(files, splits)), models))
+    ordered = layout.with_sample_index(readable(outputs), [*_MODEL, "split"])
+    scored = pin(with_predictions(ordered.withColumn("true_index", dataset.class_index()), len(dataset.classes)))
+    return scored, unreadable(outputs, "file_id", "relative_path").distinct()
+
+
 def judge(
     files: DataFrame,
     dataset: layout.DatasetLayout,
@@ -47,13 +60,11 @@ def judge(
     """Score a split in one pass over its images. The loss is taken batch by batch in the samples' stable order."""
     classes = dataset.classes
     weights = inverse_frequency(classes, dataset.counts["train"]) if use_class_weights else [1.0] * len(classes)
-    outputs = pin(with_logits(spread(layout.samples(files, [split])), models))
-    ordered = layout.with_sample_index(readable(outputs), _MODEL).withColumn("true_index", dataset.class_index())
-    scored = pin(with_predictions(ordered, len(classes)))
+    scored, rejected = score_splits(files, dataset, models, [split])
     loss = weighted_losses(scored, _MODEL, weights, batch_size).selectExpr(*_MODEL, "batch_weighted_loss AS loss")
     others = metrics.all_metrics(scored, _MODEL, len(classes), "sample_index").drop("loss")
     figures = pin(others.join(loss, _MODEL).select(*_MODEL, *metrics.METRICS))
-    return Evaluation(figures, scored, unreadable(outputs, "file_id", "relative_path").distinct())
+    return Evaluation(figures, scored, rejected)
 
 
 def _csv_reports(result: Evaluation, classes: Sequence[str]) -> dict[str, DataFrame]:
@@ -69,16 +80,15 @@ def _csv_reports(result: Evaluation, classes: Sequence[str]) -> dict[str, DataFr
     }
 
 
-def _metric_records(figures: DataFrame, models: ModelSet, dataset: layout.DatasetLayout, split: str) -> DataFrame:
-    """Each model's metrics nested in a record that says what was judged on what."""
+def metric_records(figures: DataFrame, models: ModelSet, dataset: layout.DatasetLayout) -> DataFrame:
+    """Each row's metrics nested in a record that says what was judged on what; other columns are kept."""
     cards = local_table(
         figures.sparkSession,
         [(card.checkpoint_id, card.img_size, json.dumps(card.metadata)) for card in models.cards],
         "checkpoint_id BIGINT, img_size INT, metadata STRING",
     )
     return figures.join(cards, _MODEL).select(
-        *_MODEL,
-        F.lit(split).alias("split"),
+        *(name for name in figures.columns if name not in metrics.METRICS),
         "img_size",
         F.lit(dataset.classes).alias("classes"),
         F.lit(dataset.counts["train"]).alias("train_images_per_class"),
@@ -87,60 +97,62 @@ def _metric_records(figures: DataFrame, models: ModelSet, dataset: layout.Datase
     )
 
 
+def _run_settings(spark: SparkSession, config: str | None, saved: ModelSet) -> RunSettings:
+    """The settings in ``config``, else those that a single checkpoint was trained under, else the defaults."""
+    if config:
+        return load_settings(spark, config)
+    return RunSettings(**saved.cards[0].metadata.get("settings", {})) if len(saved.cards) == 1 else RunSettings()
+
+
+def _misfit(card: ModelCard, num_classes: int, img_size: int | None) -> str | None:
+    if card.num_outputs != num_classes:
+        return f"{card.num_outputs} outputs for {num_classes} classes"
+    return None if img_size in (None, card.img_size) else f"inputs of size {card.img_size}, not {img_size}"
+
+
 def evaluate_checkpoint(
     spark: SparkSession,
     source: str,
     checkpoint: str,
     output: str,
     split: str = "test",
-    batch_size: int = layout.DEFAULT_BATCH_SIZE,
-    use_class_weights: bool = True,
+    batch_size: int | None = None,
+    use_class_weights: bool | None = None,
+    config: str | None = None,
 ) -> Evaluation:
     """Judge every model at ``checkpoint`` that has one output per class folder, and publish the reports.
 
     These are the metrics (JSON and CSV), the predictions, the errors with the most confident first, the
     confusion matrix and the per-class report. Unreadable images are quarantined and models that do not
     fit are listed. Fails if the splits' classes differ or no image can be read.
+
+    Unless they are given, batch size and class weighting are those of the YAML or JSON ``config``, which
+    also fixes the input size, or else those that the checkpoint was trained under.
     """
-    if split not in SPLITS:
-        raise ValueError(f"The split must be one of {SPLITS}, not {split!r}.")
-    files = open_collection(spark, source)
-    dataset = layout.require_layout(files)
-    num_classes, saved = len(dataset.classes), open_models(spark, checkpoint)
-    models = saved.only(lambda card: card.num_outputs == num_classes)
-    result = judge(files, dataset, models, split, batch_size, use_class_weights)
+    collection, saved = Collection(spark, source), open_models(spark, checkpoint)
+    dataset, settings = layout.require_layout(collection.entries), _run_settings(spark, config, saved)
+    batch_size = settings.batch_size if batch_size is None else batch_size
+    if batch_size is None or batch_size < 1:
+        raise ValueError("The batch size must be positive.")
+    is_weighted = bool(settings.use_class_weights if use_class_weights is None else use_class_weights)
+    misfit = partial(_misfit, num_classes=len(dataset.classes), img_size=settings.img_size if config else None)
+    models = saved.only(lambda card: not misfit(card))
+    result = judge(collection.files, dataset, models, split, batch_size, is_weighted)
     if result.unreadable.count() == sum(dataset.counts[split]):
         raise ValueError(f"The {split} split has no readable image.")
 
-    skipped = [
-        {"checkpoint_id": card.checkpoint_id, "reason": f"{card.num_outputs} outputs for {num_classes} classes"}
-        for card in saved.cards
-        if card.num_outputs != num_classes
-    ]
+    skipped = [{"checkpoint_id": card.checkpoint_id, "reason": misfit(card)} for card in saved.cards if misfit(card)]
+    used = {"split": F.lit(split), "batch_size": F.lit(batch_size), "use_class_weights": F.lit(is_weighted)}
+    records = metric_records(result.metrics.withColumns(used), models, dataset)
     tables = _csv_reports(result, dataset.classes)
     with publish(spark, output) as release:
         run_together(
             spark,
             [
                 *(partial(write_csv, rows, f"{release}/{name}") for name, rows in tables.items()),
-                partial(write_json, _metric_records(result.metrics, models, dataset, split), f"{release}/metrics_json"),
+                partial(write_json, records, f"{release}/metrics_json"),
                 partial(write_quarantine, result.unreadable, release),
             ],
         )
         Location(spark, f"{release}/skipped_checkpoints.json").write_json(skipped)
     return result
-
-
-def extract_features(spark: SparkSession, source: str, checkpoint: str, output: str) -> DataFrame:
-    """Publish and return a network's ``logits`` and ``features`` for every readable sample of a dataset.
-
-    The rows have the columns of an ``image_features`` table, so heads can be trained on them.
-    """
-    files = open_collection(spark, source)
-    labelled = spread(layout.samples(files)).withColumn("class_index", layout.require_layout(files).class_index())
-    images = labelled.selectExpr("file_id AS image_id", "relative_path", "split", "class_index", "content")
-    scored = with_logits(images, open_models(spark, checkpoint), features=True)
-    with publish(spark, output) as release:
-        stored = stage(scored, f"{release}/image_features.parquet")
-        write_quarantine(unreadable(stored, "image_id", "relative_path").distinct(), release)
-    return readable(stored).drop("relative_path")

@@ -11,7 +11,8 @@ from pixelvet.learning.scoring import capture_gradients
 from pixelvet.operators import attribution
 from pixelvet.operators.audit import require_images
 from pixelvet.operators.images import readable, unreadable
-from pixelvet.runtime import run_together, spread, stage
+from pixelvet.runtime import local_table, pin, run_together, spread, stage
+from pixelvet.sources import configs
 from pixelvet.sources.checkpoints import load_trained
 from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
@@ -20,54 +21,70 @@ from pixelvet.sources.tables import SCHEMAS
 
 
 def capture_layers(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    output: str,
-    layer: str | None = None,
-    target_class: int | None = None,
-    run_id: int = 0,
+    spark: SparkSession, source: str, checkpoint: str, output: str, target_class: int | None = None
 ) -> DataFrame:
-    """Run a trained network over every image and publish its activations and gradients.
+    """Run a trained model over every image and publish its inputs and gradients, under the ``run_id`` 0.
 
     Returns them in the form of a ``layer_captures`` table; unreadable images are quarantined.
     """
     parameters, metadata = load_trained(spark, checkpoint)
     images = spread(require_images(open_collection(spark, source)))
-    identified = images.selectExpr("file_id AS capture_id", f"{int(run_id)}L AS run_id", "*")
-    captured = capture_gradients(identified, parameters, metadata["settings"]["img_size"], layer, target_class)
+    identified = images.selectExpr("file_id AS capture_id", "0L AS run_id", "*")
+    captured = capture_gradients(identified, parameters, metadata["settings"]["img_size"], target_class)
     with publish(spark, output) as release:
         stored = stage(captured, f"{release}/layer_captures.parquet")
         write_quarantine(unreadable(stored, "file_id", "relative_path"), release)
     return readable(stored).drop("relative_path")
 
 
+def model_names(run_configs: DataFrame) -> DataFrame:
+    """The ``model_name`` of each run whose config loads."""
+    return configs.loaded(configs.parse_configs(run_configs)).select("run_id", "model_name")
+
+
+def list_explanations(
+    captures: DataFrame, files: DataFrame, models: DataFrame, classes: Sequence[str], output: str
+) -> DataFrame:
+    """Publish the record of each explanation as JSON under ``summaries``, without drawing it, and return them."""
+    records = pin(attribution.explanation_records(captures, files, models, classes))
+    with publish(captures.sparkSession, output) as release:
+        write_json(records, f"{release}/summaries")
+    return records
+
+
 def explain_captures(
-    captures: DataFrame, files: DataFrame, classes: Sequence[str], output: str, saliency: bool = True
+    captures: DataFrame, files: DataFrame, models: DataFrame, classes: Sequence[str], output: str, saliency: bool = True
 ) -> DataFrame:
     """Publish the full explanation of each capture and return its record with both maps.
 
-    ``explanations`` holds the records with their numeric maps and ``summaries`` the records as JSON.
-    The tables ``heatmaps`` and ``overlays`` hold PNG files. Captures with bad logits or targets are
-    quarantined.
+    ``explanations`` holds the records with their numeric maps, and ``summaries`` holds them as JSON with
+    their image's path and their model's name. The tables ``heatmaps`` and ``overlays`` hold PNG files.
+    Captures with bad logits or targets are quarantined.
     """
     spark, problem = captures.sparkSession, attribution.prediction_problem()
     usable = spread(captures).where(problem.isNull())
     rejected = captures.select("capture_id", "logits", "target_class", problem.alias("reason")).dropna(subset="reason")
     saliency_map = attribution.saliency() if saliency else F.lit(None).cast("array<double>")
-    maps = {"gradcam": attribution.gradcam(), "saliency": saliency_map}
-    context = ("run_id", "file_id", "img_size")
-    records = attribution.prediction_records(usable, classes, *context, *(maps[name].alias(name) for name in maps))
+    maps = {"gradcam": attribution.gradcam("evidence"), "saliency": saliency_map}
+    context = ("run_id", "file_id", "img_size", "evidence")
+    weighed = usable.withColumn("evidence", attribution.layer_evidence())
+    records = attribution.prediction_records(weighed, classes, *context, *(maps[name].alias(name) for name in maps))
+
+    def write_summaries() -> None:
+        write_json(attribution.explanation_records(captures, files, models, classes, saliency), f"{release}/summaries")
+
+    def write_overlays() -> None:
+        attribution.overlay_evidence(stored, files, as_pictures=True).write.parquet(f"{release}/overlays")
+
     with publish(spark, output) as release:
         stored = stage(records, f"{release}/explanations")
-        summaries = stored.withColumns({f"has_{name}": F.isnotnull(name) for name in maps}).drop(*maps)
         pictures = stored.select("capture_id", *(attribution.as_picture(name).alias(name) for name in maps))
         run_together(
             spark,
             [
-                lambda: attribution.overlays(usable, files, as_pictures=True).write.parquet(f"{release}/overlays"),
+                write_overlays,
+                write_summaries,
                 lambda: pictures.write.parquet(f"{release}/heatmaps"),
-                lambda: write_json(summaries, f"{release}/summaries"),
                 lambda: write_quarantine(rejected, release),
             ],
         )
@@ -80,21 +97,28 @@ def explain_images(
     output: str,
     checkpoint: str | None = None,
     captures: str | None = None,
+    run_configs: str | None = None,
     classes: Sequence[str] = (),
-    layer: str | None = None,
     target_class: int | None = None,
     saliency: bool = True,
 ) -> DataFrame:
     """Explain the predictions for an image or a collection with heatmaps, overlays and saliency maps.
 
-    Activations and gradients are either computed from a ``checkpoint``, for the given ``layer`` and
-    ``target_class``, or read from a table of ``captures`` that were recorded elsewhere.
+    Activations and gradients are either computed from a ``checkpoint``, for the given ``target_class``,
+    or read from a table of ``captures`` that were recorded elsewhere. A table of ``run_configs`` tells
+    which models recorded those.
     """
     if (checkpoint is None) == (captures is None):
         raise ValueError("Give exactly one of a checkpoint and a table of captures.")
     if checkpoint is None:
         recorded = spark.read.schema(SCHEMAS["layer_captures"]).parquet(str(captures))
+        models = model_names(configs.open_configs(spark, run_configs)) if run_configs else _models(spark, [])
     else:
-        recorded = capture_layers(spark, source, checkpoint, f"{output}/captures", layer, target_class)
-        classes = classes or load_trained(spark, checkpoint)[1]["classes"]
-    return explain_captures(recorded, open_collection(spark, source), classes, output, saliency)
+        recorded = capture_layers(spark, source, checkpoint, f"{output}/captures", target_class)
+        _, metadata = load_trained(spark, checkpoint)
+        classes, models = classes or metadata["classes"], _models(spark, [metadata["settings"]["model_name"]])
+    return explain_captures(recorded, open_collection(spark, source), models, classes, output, saliency)
+
+
+def _models(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return local_table(spark, enumerate(names), "run_id BIGINT, model_name STRING")

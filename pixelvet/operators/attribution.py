@@ -15,7 +15,7 @@ from pixelvet.imaging.arrays import to_batches, to_column, to_vectors
 from pixelvet.imaging.codec import encode_png
 from pixelvet.imaging.heatmaps import blend, class_evidence, colourize, to_heatmap, to_saliency
 from pixelvet.imaging.transforms import cubic, resize
-from pixelvet.operators.images import map_images, readable
+from pixelvet.operators.images import map_images, readable, with_image_error
 from pixelvet.operators.joins import lookup, prefilter
 from pixelvet.runtime import pin
 
@@ -49,7 +49,7 @@ def explained_class() -> Column:
     return F.coalesce("target_class", scores.argmax("logits"))
 
 
-def _evidence() -> Column:
+def layer_evidence() -> Column:
     """The Grad-CAM map at the layer's own small size, with its shape; ``cells`` is null without a layer."""
 
     @F.arrow_udf("cells ARRAY<DOUBLE>, width INT, img_size INT")
@@ -71,15 +71,18 @@ def _heatmaps(evidence: pa.StructArray) -> Iterator[np.ndarray | None]:
         yield None if values is None else to_heatmap(values.reshape(-1, width), size)
 
 
-def gradcam() -> Column:
-    """The Grad-CAM heatmap at image size, row by row in 0..1; null where ``has_layer`` is false."""
+def gradcam(known_evidence: str | None = None) -> Column:
+    """The Grad-CAM heatmap at image size, row by row in 0..1; null where ``has_layer`` is false.
+
+    ``known_evidence`` names a column that already holds the ``layer_evidence``.
+    """
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def heatmap(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for evidence in batches:
             yield from to_batches(_heatmaps(evidence), _NUMBERS)
 
-    return heatmap(_evidence())
+    return heatmap(known_evidence or layer_evidence())
 
 
 def saliency() -> Column:
@@ -108,7 +111,14 @@ def as_picture(heatmap: Column | str) -> Column:
 
 
 def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -> DataFrame:
-    """Each coloured Grad-CAM heatmap blended over its image, for captures whose file is readable.
+    """Each coloured Grad-CAM heatmap blended over its image, for captures whose file is readable."""
+    located = captures.where(has_layer() & F.isnotnull("file_id"))
+    maps = located.select("capture_id", "file_id", "img_size", layer_evidence().alias("evidence"))
+    return overlay_evidence(pin(maps), files, as_pictures)
+
+
+def overlay_evidence(stored: DataFrame, files: DataFrame, as_pictures: bool = False) -> DataFrame:
+    """``overlays`` for stored captures whose ``layer_evidence`` is in the column ``evidence``.
 
     The result is ``overlay_pixels`` by row, column and colour, or with ``as_pictures`` two PNG files:
     ``overlay``, and ``panel`` with image, heatmap and overlay side by side. Only the small maps are
@@ -125,8 +135,8 @@ def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -
         else:
             yield [blended]
 
-    located = captures.where(has_layer() & F.isnotnull("file_id"))
-    maps = pin(located.select("capture_id", "file_id", "img_size", _evidence().alias("evidence")))
+    located = stored.where("evidence.cells IS NOT NULL AND file_id IS NOT NULL")
+    maps = located.select("capture_id", "file_id", "img_size", "evidence")
     largest = maps.agg(F.max("img_size")).first()[0] or 0
     images = prefilter(files.select("file_id", "content"), maps.select("file_id"))
     # A left join never broadcasts the maps, which would leave all captures of an image to the task that reads it.
@@ -177,3 +187,27 @@ def prediction_records(captures: DataFrame, classes: Sequence[str], *carried: Co
         F.transform(leading, entry).alias("top_predictions"),
         *carried,
     )
+
+
+def explanation_records(
+    captures: DataFrame, files: DataFrame, models: DataFrame, classes: Sequence[str], with_saliency: bool = True
+) -> DataFrame:
+    """``prediction_records`` that name their image and model and tell which pictures exist; none is drawn.
+
+    ``models`` has the ``model_name`` of each ``run_id``. An unknown image or model is null and removes no row.
+    """
+    facts = (
+        F.col("img_size").alias("image_size"),
+        F.array_max("probabilities").alias("confidence"),
+        has_layer().alias("has_gradcam"),
+        (has_input_gradients() & F.lit(with_saliency)).alias("has_saliency"),
+    )
+    records = pin(prediction_records(captures, classes, "run_id", "file_id", *facts))
+    named = files.select("file_id", F.col("relative_path").alias("image_path"), "content")
+    checked = with_image_error(prefilter(named, records.select("file_id")))
+    images = checked.select("file_id", "image_path", F.isnull("image_error").alias("is_readable"))
+    pictured = lookup(records, images, ["file_id"], ["capture_id"], "left")
+    modelled = lookup(records.select("capture_id", "run_id"), models, ["run_id"], ["capture_id"], "left")
+    joined = pictured.join(modelled.select("capture_id", "model_name"), "capture_id")
+    has_overlay = F.expr("(has_gradcam AND is_readable) IS TRUE AS has_overlay")
+    return joined.select(*records.columns, has_overlay, "image_path", "model_name")

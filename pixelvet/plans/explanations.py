@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelvet.jobs.explain import explain_images
+from pixelvet.jobs.explain import explain_images, list_explanations, model_names
 from pixelvet.operators import attribution
 from pixelvet.runtime import scratch_path, spread
 from pixelvet.sources.tables import read_classes, read_table, table_path
@@ -43,5 +43,26 @@ def explain_images_job(spark: SparkSession, data_dir: str, output: str | None =
         table_path(data_dir, "split_files"),
         output or scratch_path(spark, "explanations"),
         captures=table_path(data_dir, "layer_captures"),
+        run_configs=table_path(data_dir, "run_configs"),
         classes=read_classes(spark, data_dir),
     )
+
+
+def explanation_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every explanation with its image, its model, its prediction and which pictures it has; also written as JSON."""
+    files, models = read_table(spark, data_dir, "split_files"), model_names(read_table(spark, data_dir, "run_configs"))
+    classes, output = read_classes(spark, data_dir), output or scratch_path(spark, "records")
+    return list_explanations(_captures(spark, data_dir), files, models, classes, output).select(
+        "capture_id",
+        "image_path",
+        "model_name",
+        "image_size",
+        "predicted_class_index",
+        "predicted_class_name",
+        "confidence",
+        "target_class_index",
+        "target_class_name",
+        "has_gradcam",
+        "has_overlay",
+        "has_saliency",
+    )

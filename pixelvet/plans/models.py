@@ -9,24 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.jobs import heads as head_jobs
-from pixelvet.jobs.evaluate import evaluate_checkpoint, extract_features
-from pixelvet.jobs.explain import capture_layers
+from pixelvet.jobs.evaluate import evaluate_checkpoint
+from pixelvet.jobs.evaluate_runs import evaluate_under_configs
 from pixelvet.jobs.infer import infer
 from pixelvet.jobs.train import TrainingResult, train_classifier, train_then_evaluate
 from pixelvet.learning import heads
-from pixelvet.operators.runs import config_status
-from pixelvet.runtime import arrow_schema, local_table, pin, scratch_path
-from pixelvet.sources import configs
+from pixelvet.runtime import arrow_schema, local_table, scratch_path
 from pixelvet.sources.configs import RunSettings
 from pixelvet.sources.reports import read_json
 from pixelvet.sources.tables import NUM_CLASSES, NUM_FEATURES, read_classes, read_table, table_path
 
 # A linear model over small pictures: the baseline that any deep network has to beat.
-PIXEL_BASELINE = RunSettings(model_name="linear", img_size=16, batch_size=32, learning_rate=0.003, dropout=0.0)
-# A short run of the built-in convolutional network.
-QUICK_CONVNET = RunSettings(model_name="convnet", img_size=16, batch_size=16, epochs=5, learning_rate=0.01, dropout=0.0)
+PIXEL_BASELINE = RunSettings(model_name="linear", optimizer="sgd", img_size=16, learning_rate=0.03, dropout=0.0)
 FULL_BATCH_HEAD = RunSettings(model_name="linear", optimizer="sgd", learning_rate=0.5, use_class_weights=False)
-MINI_BATCH_HEAD = replace(FULL_BATCH_HEAD, batch_size=64, epochs=5, learning_rate=0.02, scheduler="none", dropout=0.0)
+MINI_BATCH_HEAD = replace(FULL_BATCH_HEAD, epochs=5, learning_rate=0.2, scheduler="none", dropout=0.0)
+# A linear model needs few updates.
+STEPS_PER_EPOCH = 2
 
 
 def _features(spark: SparkSession, data_dir: str) -> head_jobs.FeatureSet:
@@ -45,22 +43,18 @@ def _history_table(spark: SparkSession, result: TrainingResult) -> DataFrame:
     return _records_table(spark, result.history, fields).withColumns({"is_best": is_best, "test_f1_macro": tested})
 
 
-def _quick_convnet(spark: SparkSession, data_dir: str) -> str:
-    """Train the built-in network on the prepared dataset and return the path of its best checkpoint."""
-    source, output = table_path(data_dir, "split_files"), scratch_path(spark, "convnet")
-    return train_classifier(spark, QUICK_CONVNET, source, output, test_at_end=False).run.best_checkpoint.path
-
-
 def train_classifier_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the pixel baseline on the prepared dataset; one row per epoch, the best with its test macro F1."""
     source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
-    return _history_table(spark, train_classifier(spark, PIXEL_BASELINE, source, output))
+    trained = train_classifier(spark, PIXEL_BASELINE, source, output, steps_per_epoch=STEPS_PER_EPOCH)
+    return _history_table(spark, trained)
 
 
 def train_then_evaluate_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the pixel baseline, evaluate its saved best model, and return the test predictions."""
     source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
-    return train_then_evaluate(spark, PIXEL_BASELINE, source, output).scored.selectExpr(
+    evaluation = train_then_evaluate(spark, PIXEL_BASELINE, source, output, steps_per_epoch=STEPS_PER_EPOCH)
+    return evaluation.scored.selectExpr(
         "file_id",
         "true_index",
         "class_name AS true_label",
@@ -71,51 +65,20 @@ def train_then_evaluate_job(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
-def fine_tune_backbone(
-    spark: SparkSession, data_dir: str, local_weights: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Fine-tune the convolutional network under the cheapest valid submitted config; one row per epoch.
-
-    The backbone is frozen for the first epoch. Without ``local_weights`` it is pretrained by a short run.
-    """
-    parsed = pin(configs.parse_configs(read_table(spark, data_dir, "run_configs")))
-    valid = configs.loaded(parsed).join(config_status(parsed).where("status = 'ok'"), "run_id", "left_semi")
-    complete = valid.fillna("none", "scheduler").dropna()
-    runnable = complete.where("least(epochs, img_size, batch_size) > 0 AND dropout >= 0 AND dropout < 1")
-    chosen = runnable.orderBy(F.expr("double(epochs) * img_size * img_size"), "run_id").first()
-    if chosen is None:
-        raise ValueError("None of the submitted configs could be run.")
-    submitted = chosen.asDict()
-    run_id = submitted.pop("run_id")
-    settings = replace(RunSettings(**submitted), model_name="convnet")
-    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "run")
-    weights = local_weights or _quick_convnet(spark, data_dir)
-    result = train_classifier(spark, settings, source, output, local_weights=weights, frozen_epochs=1)
-    return _history_table(spark, result).select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
-
-
-def deep_network_scoring(
-    spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Logits and feature vectors of every readable sample, from ``checkpoint`` or a quickly trained network."""
-    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "features")
-    return extract_features(spark, source, checkpoint or _quick_convnet(spark, data_dir), output)
-
-
-def capture_network_gradients(
-    spark: SparkSession, data_dir: str, checkpoint: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Activations and gradients for every readable image, from ``checkpoint`` or a quickly trained network."""
-    source, output = table_path(data_dir, "split_files"), output or scratch_path(spark, "captures")
-    return capture_layers(spark, source, checkpoint or _quick_convnet(spark, data_dir), output)
-
-
 def evaluate_checkpoint_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the evaluation reports of all fitting released models on the test split, and return their metrics."""
     source, checkpoints = table_path(data_dir, "split_files"), table_path(data_dir, "checkpoints")
     return evaluate_checkpoint(spark, source, checkpoints, output or scratch_path(spark, "evaluation")).metrics
 
 
+def evaluate_under_config_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Judge the released models on val and test under the batch size and class weighting of each run's config."""
+    tables = (table_path(data_dir, name) for name in ("split_files", "checkpoints", "run_configs"))
+    judged = evaluate_under_configs(spark, *tables, output or scratch_path(spark, "evaluations"))
+    settings = (f"settings.{name}" for name in ("experiment_name", "batch_size", "use_class_weights"))
+    return judged.select("run_id", "checkpoint_id", "split", *settings, "num_samples", "loss", "accuracy", "f1_macro")
+
+
 def infer_folder_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every inbox delivery with the released model that it asks for, and export the predictions."""
     return infer(
@@ -172,8 +135,8 @@ def head_epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_resume_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train a linear head, restart it from its saved last checkpoint, and return the log of both attempts."""
     data, output = _features(spark, data_dir), output or scratch_path(spark, "run")
-    stopped = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output)
-    resumed = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output, resume=stopped.last_checkpoint.path)
+    stopped = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output, None, STEPS_PER_EPOCH)
+    resumed = head_jobs.train_logged_head(data, MINI_BATCH_HEAD, output, stopped.last_checkpoint.path, STEPS_PER_EPOCH)
     fields = (
         "attempt INT, epoch INT, train_num_samples BIGINT, val_num_samples BIGINT, val_loss_before DOUBLE, "
         "val_loss DOUBLE, val_f1_macro DOUBLE, best_score DOUBLE"

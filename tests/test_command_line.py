@@ -19,7 +19,7 @@ def test_from_raw_folders_to_an_explained_prediction(spark, tmp_path):
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(row["content"])
     (tmp_path / "run.yaml").write_text(
-        "model: {name: convnet}\ndata: {image_size: 8}\ntraining: {epochs: 3, learning_rate: 1e-2}\n"
+        "model: {name: linear}\ndata: {image_size: 8}\ntraining: {epochs: 3, optimizer: sgd, learning_rate: 1e-2}\n"
     )
 
     def run(command, output):
@@ -40,10 +40,11 @@ def test_from_raw_folders_to_an_explained_prediction(spark, tmp_path):
     assert trained["accuracy"] > 0.9
     assert judged["checkpoint_metadata"]["settings"]["img_size"] == 8
     [predicted] = report(run(f"infer --image {picture} {model} --top-k 2", "inference"), "predictions_json")
-    explanation = run(f"explain --input {picture} {model} --layer block1 --target-class 2", "explanation")
+    explanation = run(f"explain --input {picture} {model} --target-class 2", "explanation")
     [explained] = report(explanation, "summaries")
     assert predicted["predicted_class"] == explained["predicted_class_name"] == "left"
     assert explained["target_class_name"] == "top"
+    assert (explained["image_path"], explained["model_name"]) == ("1.bmp", "linear")
     assert explained["has_gradcam"]
     assert explained["has_saliency"]
 

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from pixelvet.jobs.explain import explain_images
-from pixelvet.plans import explanations
+from pixelvet.plans import explanations, runs
 from pixelvet.sources.releases import latest_release
 from pixelvet.sources.tables import read_classes, table_path
 from tests.support import pictures, plain
-from tests.support.compare import assert_same, json_rows, stored_rows
+from tests.support.compare import assert_same, json_rows, rows_of, stored_rows
 
 
 def heatmap_of(capture):
@@ -122,3 +122,28 @@ def test_explaining_writes_pictures_summaries_and_quarantine(spark, awkward_tabl
     for row in overlays:
         assert pictures.decode(row.overlay).ravel() / 255 == pytest.approx(blends[row.capture_id], abs=0.002)
         assert (pictures.decode(row.panel)[:, 2 * row.img_size :] == pictures.decode(row.overlay)).all()
+
+
+def test_records_name_their_image_their_model_and_their_pictures(spark, data_dir, tmp_path):
+    captures = {row["capture_id"]: row for row in stored_rows(data_dir, "layer_captures")}
+    files = {row["file_id"]: row for row in stored_rows(data_dir, "split_files")}
+    models = dict(runs.resolve_run_configs(spark, data_dir).select("run_id", "model_name").collect())
+
+    def record(explained):
+        capture = captures[explained["capture_id"]]
+        image = files.get(capture["file_id"], {"relative_path": None, "content": b""})
+        return explained | {
+            "image_path": image["relative_path"],
+            "model_name": models.get(capture["run_id"]),
+            "image_size": capture["img_size"],
+            "confidence": float(plain.softmax(np.array(capture["logits"])).max()),
+            "has_gradcam": explained["gradcam"] is not None,
+            "has_overlay": explained["gradcam"] is not None and pictures.decode(image["content"]) is not None,
+            "has_saliency": explained["saliency"] is not None,
+        }
+
+    found = explanations.explanation_records(spark, data_dir, tmp_path)
+    expected = list(map(record, rows_of(explanations.explain_images_job(spark, data_dir))))
+    written = json_rows(Path(latest_release(spark, tmp_path), "summaries"))
+    for rows in (expected, written):
+        assert_same(found, ({name: row[name] for name in found.columns} for row in rows))
