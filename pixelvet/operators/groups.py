@@ -87,12 +87,12 @@ def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork
     """
     small, large = Groups(keys, identity, are_large=False), Groups(keys, identity, are_large=True)
     oversized = rows.groupBy(*keys).count().where(F.col("count") > _max_small_rows(width)).drop("count")
-    found = oversized.limit(MAX_LISTED_GROUPS + 1).toArrow()
-    if not found.num_rows:
+    found = len(oversized.limit(MAX_LISTED_GROUPS + 1).collect())
+    if not found:
         return work(rows, small)
-    if found.num_rows > MAX_LISTED_GROUPS:
+    if found > MAX_LISTED_GROUPS:
         return work(rows, large)
 
-    listed = F.broadcast(rows.sparkSession.createDataFrame(found, oversized.schema))
+    listed = F.broadcast(pin(oversized))
     in_small, in_large = (rows.join(listed, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
     return work(in_small, small).unionByName(work(in_large, large))

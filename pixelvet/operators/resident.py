@@ -9,7 +9,6 @@ from pixelvet.runtime import stage
 
 # monotonically_increasing_id keeps the partition's number above this many bits.
 _ROW_BITS = 33
-_SCAN_STEPS = {"Project", "Filter", "LogicalRelation"}
 
 
 class ResidentTable:
@@ -24,10 +23,14 @@ class ResidentTable:
     """
 
     def __init__(self, table: DataFrame, *keys: str):
-        scan = table if _is_scan(table) else stage(table)
-        place = F.monotonically_increasing_id().alias("place")
-        self.rows = _with_fixed_splits(scan.select(place, F.struct("*").alias("row")))
-        self.index = _with_fixed_splits(scan.select(place, *keys))
+        scan = table if _is_file_scan(table) else stage(table)
+        place, context = F.monotonically_increasing_id().alias("place"), table.sparkSession.sparkContext
+        # The splits of a small table follow the number of cores, so both scans must be planned for the same.
+        cores = None
+        while cores != context.defaultParallelism:
+            cores = context.defaultParallelism
+            self.rows = _with_fixed_splits(scan.select(place, F.struct("*").alias("row")))
+            self.index = _with_fixed_splits(scan.select(place, *keys))
 
     def attach(self, results: DataFrame, on: str = "place") -> DataFrame:
         """``rows`` with the other columns of ``results``, which are null where a row has no result.
@@ -51,15 +54,13 @@ class ResidentTable:
         return pairs.where(in_step.isNull()).select("_1.*", *(F.col("_2")[name].alias(name) for name in added))
 
 
-def _is_scan(table: DataFrame) -> bool:
+def _is_file_scan(table: DataFrame) -> bool:
     step = table._jdf.queryExecution().optimizedPlan()
-    if not step.deterministic():
-        return False
-    while step.nodeName() in _SCAN_STEPS:
-        if step.children().isEmpty():
-            return True
-        step = step.children().head()
-    return False
+    is_deterministic = step.deterministic()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    relation = step.nodeName() == "LogicalRelation" and step.relation().getClass().getSimpleName()
+    return is_deterministic and relation == "HadoopFsRelation"
 
 
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
