@@ -101,7 +101,7 @@ def _candidates(
     The evidence is the log-likelihood ratio of a term's own share of toxic uses against the base rate.
     """
     stems = [
-        F.when(F.length("term") >= size, F.concat(F.substring("term", 1, size), F.lit(STEM_MARK)))
+        F.when(F.length("term") > size, F.concat(F.substring("term", 1, size), F.lit(STEM_MARK)))
         for size in STEM_LENGTHS
     ]
     spelt = words.withColumn("term", F.explode(F.array("term", *stems))).where(F.isnotnull("term"))
@@ -118,6 +118,7 @@ def _weigh(candidates: dict[str, np.ndarray], priors: dict[str, float], base_rat
     """Weigh each term by how far it lifts the share of toxic uses from the base rate towards 1.
 
     Since the longest match counts, a stem is judged only on the words that no longer term covers.
+    A learned stem says nothing about the word that consists of it alone.
     """
     weights = dict(priors)
     for term in sorted(candidates, key=lambda term: (term.endswith(STEM_MARK), -len(term))):
@@ -126,9 +127,19 @@ def _weigh(candidates: dict[str, np.ndarray], priors: dict[str, float], base_rat
         weight = max((excess + _PRIOR_EXAMPLES * priors.get(term, 0)) / (total + _PRIOR_EXAMPLES), 0)
         if term in priors or weight >= _MIN_WEIGHT:
             weights[term] = weight
-            for stem in candidates.keys() & ({term[:size] + STEM_MARK for size in STEM_LENGTHS} - {term}):
+            for stem in candidates.keys() & _stems_of(term):
                 candidates[stem] -= candidates[term]
-    return weights
+
+    def inherited(word: str) -> float:
+        return next((weights[stem] for stem in _stems_of(word) if stem in weights), 0.0)
+
+    bare_words = (term.removesuffix(STEM_MARK) for term in weights if term not in priors)
+    return {word: inherited(word) for word in bare_words} | weights
+
+
+def _stems_of(term: str) -> list[str]:
+    """The stems that are shorter than a word or stem, longest first."""
+    return [term[:size] + STEM_MARK for size in reversed(STEM_LENGTHS) if size < len(term.removesuffix(STEM_MARK))]
 
 
 def _fit_curve(density: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:
