@@ -120,7 +120,8 @@ def _is_clutter(element: Element, root: Element) -> bool:
     """Whether an element is marked as clutter, and neither wraps the whole page nor holds an article's title."""
     if element.tag not in CLUTTER_TAGS and CLUTTER_WORDS.isdisjoint(_names(element)):
         return False
-    wraps_page = element.has_title and element.blocks > 2 and 2 * element.chars > root.chars
+    holds_most = element.has_title and element.blocks > 2 and 2 * element.chars > root.chars
+    wraps_page = holds_most and (element.tag == "form" or element.tag not in CLUTTER_TAGS)
     heads_article = element.has_title and element.parent.tag in ARTICLE_TAGS
     return not (element.tag in ("html", "body") or element.has_main or wraps_page or heads_article)
 
