@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,30 +112,29 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class FragmentCache:
     """Remembers a list of integers for each fragment of text, so that frequent words are worked on once.
 
-    ``compute`` takes fragments that are new and gives each one's list as 32-bit integers in bytes. The
-    cache starts afresh once it takes more than ``max_bytes``.
+    ``compute`` takes fragments that are new and gives their lists. Everything is held in Arrow arrays,
+    and the cache starts afresh once they take more than ``max_bytes``.
     """
 
-    _BYTES_PER_ENTRY = 140
-
-    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], max_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.ListArray], max_bytes: int = 32 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._held = 0
+        self._clear()
 
     def lists(self, fragments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The lists of all ``fragments`` in a row, and the bounds of each list."""
-        if self._held > self._max_bytes:
-            self._known, self._held = {}, 0
+        if self._known.nbytes + self._lists.nbytes > self._max_bytes:
+            self._clear()
         coded = fragments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [fragment for fragment in distinct if fragment not in self._known]:
-            computed = self._compute(new)
-            self._known.update(zip(new, computed))
-            self._held += sum(map(len, new)) + sum(map(len, computed)) + self._BYTES_PER_ENTRY * len(new)
-
-        found = [self._known[fragment] for fragment in distinct]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        each = lists_of(np.frombuffer(b"".join(found), np.int32), running(sizes)).take(coded.indices)
+        wanted = pc.index_in(self._known, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        if len(new := coded.dictionary.filter(slots < 0)):
+            slots[slots < 0] = len(self._known) + np.arange(len(new))
+            lists = pa.concat_arrays([self._lists, self._compute(new.cast(pa.string()))])
+            self._known, self._lists = pa.concat_arrays([self._known, new]), lists
+        each = self._lists.take(slots).take(coded.indices)
         return each.flatten().to_numpy(), bounds_of(each)
+
+    def _clear(self) -> None:
+        self._known, self._lists = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))

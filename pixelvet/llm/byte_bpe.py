@@ -8,8 +8,9 @@ the middle of a UTF-8 character, so tokens are joined as bytes before they becom
 from __future__ import annotations
 
 import base64
+import string
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ from pixelvet.llm.batches import (
 )
 from pixelvet.llm.tables import read_vocabulary
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+# The bytes with which a white-space character beyond ASCII can begin in UTF-8.
+_WIDE_SPACE_STARTS = "\xc2\xe1\xe2\xe3"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-_BYTES_PER_CALL = 1 << 12
+_CHUNK_BYTES, _BYTES_PER_CALL = 2 << 20, 1 << 12
 
 
 def byte_alphabet() -> str:
@@ -66,7 +67,7 @@ class ByteBpe:
         """
         codec = self._codec
         fields = "token_ids ARRAY<INT>" + (", token_starts ARRAY<INT>, token_stops ARRAY<INT>" if offsets else "")
-        encode = chunk_udf(lambda: partial(codec.value.encode, offsets=offsets), fields)
+        encode = chunk_udf(lambda: partial(codec.value.encode, offsets=offsets), fields, _CHUNK_BYTES)
         return with_fields(documents, encode(well_formed(text)))
 
     def decode(self, encoded: DataFrame, ids: str = "token_ids") -> DataFrame:
@@ -101,22 +102,37 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([known.get(number, _REPLACEMENT) for number in range(max(known) + 2)])
 
 
-class _Codec:
-    """What a worker keeps across tasks.
+def _sure_cuts() -> np.ndarray:
+    """For every two bytes, whether the split pattern surely starts a match before them (1) or between them (2).
 
-    The split pattern starts a match at every space before a non-space, so texts are cut into words
-    there, and the library encodes each distinct word once.
+    The first holds for white space before anything else, and the second where a run of letters ends.
     """
 
+    def among(chars: str) -> np.ndarray:
+        return np.isin(np.arange(256), list(map(ord, chars)))
+
+    before = np.outer(among(string.whitespace), ~among(string.whitespace + _WIDE_SPACE_STARTS))
+    between = np.outer(among(string.ascii_letters), among(string.whitespace + string.punctuation + string.digits))
+    return (before + 2 * between).astype(np.uint8).ravel()
+
+
+class _Codec:
+    """What a worker keeps across tasks. Texts are cut into words, and the library encodes each distinct one once."""
+
     def __init__(self, tokenizer: Tokenizer, tokens: pa.Array):
         self._tokenizer, self._tokens = tokenizer, tokens
         self._token_sizes = np.diff(bounds_of(tokens))
+        self._cuts = _sure_cuts()
         self._cache = FragmentCache(self._encode_words)
 
     def encode(self, texts: pa.Array, offsets: bool) -> pa.StructArray:
         data, bounds = flat(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_OPEN_SPACE.take(data[1:])
+        kinds = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = kinds == 1
+        # What follows the last byte of a text belongs to another.
+        is_cut[bounds[1:] - 1] = False
+        is_cut[1:-1] |= kinds == 2
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_bounds = self._cache.lists(bytes_of(data, cuts))
@@ -135,11 +151,9 @@ class _Codec:
         data, token_bounds = flat(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         return bytes_of(data, token_bounds[id_bounds - id_bounds[0]])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        calls = ([word.decode() for word in words[some]] for some in chunks(sizes, _BYTES_PER_CALL))
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        bounds, spelt = bounds_of(words), words.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelt[some] for some in chunks(np.diff(bounds), _BYTES_PER_CALL))
         encodings = (self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
         ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        bounds = np.searchsorted(running(self._token_sizes[ids]), running(sizes)) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return lists_of(ids, np.searchsorted(running(self._token_sizes[ids]), bounds))

@@ -8,9 +8,9 @@ how long a text is and where to cut it for any budget, without encoding it again
 
 from __future__ import annotations
 
-from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from operator import sub
 
 import ahocorasick
@@ -148,12 +148,17 @@ class PrefixCounter:
 
     @cached_property
     def _fragments(self) -> FragmentCache:
-        return FragmentCache(lambda fragments: [self._steps(fragment.decode()) for fragment in fragments])
+        return FragmentCache(self._solve)
 
-    def _steps(self, fragment: str) -> bytes:
+    def _solve(self, fragments: pa.StringArray) -> pa.ListArray:
+        spelt = fragments.to_numpy(zero_copy_only=False)
+        steps = np.fromiter(chain.from_iterable(map(self._steps, spelt)), np.int32)
+        return lists_of(steps, np.cumsum([0, *map(len, spelt)]))
+
+    def _steps(self, fragment: str) -> Iterable[int]:
         """By how much each character of a fragment changes the count."""
         if len(fragment) == 1 and fragment not in self._pieces:
-            return array("i", [len(fragment.encode())]).tobytes()
+            return [len(fragment.encode())]
         verdicts = self._verdicts
         last, counts = [_NOTHING] * (len(fragment) + 1), [0] * (len(fragment) + 1)
         for index, (piece, size) in self._automaton.iter(fragment):
@@ -163,7 +168,7 @@ class PrefixCounter:
             may_follow = verdicts.get(before << 32 | piece)
             if may_follow or (may_follow is None and self._may_follow(before, piece)):
                 last[end], counts[end] = piece, counts[end - size] + 1
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return map(sub, counts[1:], counts)
 
     def _may_follow(self, before: int, piece: int) -> bool:
         if len(self._verdicts) >= _MAX_REMEMBERED_PAIRS:

@@ -10,6 +10,7 @@ ODD_TEXTS = [
     None,
     "",
     " \t\n ",
+    "ends in a blank line\n\n",
     "one",
     "Ünï cödé İ ẞ 世界 🙂🙂 e\u0301 \x00\x1f\x85\xa0 \u2003 \u3000x ▁ ▁▁",
     "it's we'll THEY'RE 12345 3.14 <s> </s> <|endoftext|> <unk> <0x0A>",

@@ -131,10 +131,10 @@ def test_a_full_cache_starts_afresh():
     asked = []
 
     def lengths(fragments):
-        asked.extend(fragments)
-        return [len(fragment).to_bytes(4, "little") for fragment in fragments]
+        asked.extend(fragments.to_pylist())
+        return pa.array([[len(fragment)] for fragment in fragments.to_pylist()], pa.list_(pa.int32()))
 
-    cache = FragmentCache(lengths, max_bytes=400)
+    cache = FragmentCache(lengths, max_bytes=36)
     for fragments in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"a"]):
         assert cache.lists(pa.array(fragments))[0].tolist() == list(map(len, fragments))
-    assert asked == [b"a", b"bb", b"ccc", b"a"]
+    assert asked == ["a", "bb", "ccc", "a"]
