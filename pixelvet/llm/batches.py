@@ -40,6 +40,8 @@ def chunk_udf(prepare: Callable[[], ChunkWork], returns: str, chunk_bytes: int =
             work = work or prepare()
             for chunk in chunks(np.diff(bounds_of(column)), chunk_bytes):
                 yield work(column[chunk])
+        # The worker may now idle beside others, within one executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns).asNondeterministic()
 
@@ -112,17 +114,15 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class FragmentCache:
     """Remembers a list of integers for each fragment of text, so that frequent words are worked on once.
 
-    ``compute`` takes fragments that are new and gives their lists. Everything is held in Arrow arrays,
-    and the cache starts afresh once they take more than ``max_bytes``.
+    Everything is held in Arrow arrays, and the cache starts afresh once they take more than ``max_bytes``.
     """
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.ListArray], max_bytes: int = 32 << 20):
-        self._compute = compute
+    def __init__(self, max_bytes: int = 32 << 20):
         self._max_bytes = max_bytes
         self._clear()
 
-    def lists(self, fragments: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists of all ``fragments`` in a row, and the bounds of each list."""
+    def lists(self, fragments: pa.BinaryArray, compute: ChunkWork) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of all ``fragments`` in a row, and the bounds of each; ``compute`` gives those of new strings."""
         if self._known.nbytes + self._lists.nbytes > self._max_bytes:
             self._clear()
         coded = fragments.dictionary_encode()
@@ -131,7 +131,7 @@ class FragmentCache:
         slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         if len(new := coded.dictionary.filter(slots < 0)):
             slots[slots < 0] = len(self._known) + np.arange(len(new))
-            lists = pa.concat_arrays([self._lists, self._compute(new.cast(pa.string()))])
+            lists = pa.concat_arrays([self._lists, compute(new.cast(pa.string()))])
             self._known, self._lists = pa.concat_arrays([self._known, new]), lists
         each = self._lists.take(slots).take(coded.indices)
         return each.flatten().to_numpy(), bounds_of(each)

@@ -81,6 +81,17 @@ class ByteBpe:
         decoded = encoded.withColumn("decoded_bytes", decode(F.coalesce(ids, F.array())))
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """Add the ``token_ids`` of ``encode`` and their ``decoded_bytes``, in one Python worker instead of two."""
+        codec = self._codec
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = codec.value.encode(texts, offsets=False).field("token_ids")
+            return struct_of(token_ids=ids, decoded_bytes=codec.value.decode(ids))
+
+        both = chunk_udf(lambda: there_and_back, "token_ids ARRAY<INT>, decoded_bytes BINARY", _CHUNK_BYTES)
+        return with_fields(documents, both(well_formed(text)))
+
 
 def _tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     """A tokenizer that joins two neighbours as early as the rank of the token that they make."""
@@ -123,7 +134,7 @@ class _Codec:
         self._tokenizer, self._tokens = tokenizer, tokens
         self._token_sizes = np.diff(bounds_of(tokens))
         self._cuts = _sure_cuts()
-        self._cache = FragmentCache(self._encode_words)
+        self._cache = FragmentCache()
 
     def encode(self, texts: pa.Array, offsets: bool) -> pa.StructArray:
         data, bounds = flat(texts)
@@ -135,7 +146,7 @@ class _Codec:
         is_cut[1:-1] |= kinds == 2
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids, word_bounds = self._cache.lists(bytes_of(data, cuts))
+        ids, word_bounds = self._cache.lists(bytes_of(data, cuts), self._encode_words)
         id_bounds = word_bounds[np.searchsorted(cuts, bounds)]
         columns = {"token_ids": ids}
         if offsets:

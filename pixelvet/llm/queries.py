@@ -86,8 +86,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE ids, and the bytes that they decode to."""
     codec = ByteBpe(spark, vocabulary_path(BYTE_RANKS))
-    decoded = codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"), offsets=False))
-    return decoded.select(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

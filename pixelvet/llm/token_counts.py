@@ -84,6 +84,7 @@ class PrefixCounter:
     def __init__(self, model: bytes):
         self._model = model
         self._verdicts: dict[int, bool] = {}
+        self._fragments = FragmentCache()
 
     def tables(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The counts of all prefixes of all ``texts`` in a row, the empty ones too, and the bounds of each text."""
@@ -97,7 +98,7 @@ class PrefixCounter:
 
         data, _ = flat(pa.array(spaced))
         char_bounds = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        steps, _ = self._fragments.lists(bytes_of(data, char_bounds[is_cut]))
+        steps, _ = self._fragments.lists(bytes_of(data, char_bounds[is_cut]), self._solve)
         table = np.cumsum(steps, dtype=np.int32)
         table -= np.repeat((table - steps)[bounds[:-1]], np.diff(bounds))
         # The space that the model puts before a text is not put before an empty one.
@@ -146,10 +147,6 @@ class PrefixCounter:
         are_joined[*letter_of[pairs].T] = True
         return letter_of, are_joined
 
-    @cached_property
-    def _fragments(self) -> FragmentCache:
-        return FragmentCache(self._solve)
-
     def _solve(self, fragments: pa.StringArray) -> pa.ListArray:
         spelt = fragments.to_numpy(zero_copy_only=False)
         steps = np.fromiter(chain.from_iterable(map(self._steps, spelt)), np.int32)

@@ -134,7 +134,7 @@ def test_a_full_cache_starts_afresh():
         asked.extend(fragments.to_pylist())
         return pa.array([[len(fragment)] for fragment in fragments.to_pylist()], pa.list_(pa.int32()))
 
-    cache = FragmentCache(lengths, max_bytes=36)
+    cache = FragmentCache(max_bytes=36)
     for fragments in ([b"a", b"bb", b"a"], [b"bb", b"ccc"], [b"a"]):
-        assert cache.lists(pa.array(fragments))[0].tolist() == list(map(len, fragments))
+        assert cache.lists(pa.array(fragments), lengths)[0].tolist() == list(map(len, fragments))
     assert asked == ["a", "bb", "ccc", "a"]
