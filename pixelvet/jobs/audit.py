@@ -43,9 +43,9 @@ def take_inventory(spark: SparkSession, folder: str, output: str, extensions: Se
     return inventory
 
 
-def write_duplicate_report(fingerprints: DataFrame, release: str) -> DataFrame:
+def write_duplicate_report(fingerprints: DataFrame, release: str, groups: DataFrame | None = None) -> DataFrame:
     """Write the ``duplicates`` CSV, group by group, and return its rows."""
-    duplicates = pin(audit.duplicate_report(fingerprints))
+    duplicates = pin(audit.duplicate_report(fingerprints, groups))
     write_csv(duplicates.orderBy("duplicate_group_id", "duplicate_index"), f"{release}/duplicates")
     return duplicates
 
@@ -63,12 +63,13 @@ def audit_collection(
     """
     images = audit.require_images(open_collection(spark, source), extensions)
     fingerprints = pin(audit.fingerprint(images, check_images))
-    summary = audit.summary(fingerprints, extensions).select(F.lit(str(source)).alias("data_dir"), "*")
+    groups = pin(audit.content_groups(fingerprints))
+    summary = audit.summary(fingerprints, extensions, groups).select(F.lit(str(source)).alias("data_dir"), "*")
     with publish(spark, output) as release:
         duplicates, *_ = run_together(
             spark,
             [
-                lambda: write_duplicate_report(fingerprints, release),
+                lambda: write_duplicate_report(fingerprints, release, groups),
                 lambda: write_csv(audit.corrupted_files(fingerprints), f"{release}/corrupted"),
                 lambda: write_json(summary, f"{release}/summary"),
             ],

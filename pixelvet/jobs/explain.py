@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pixelvet.learning.scoring import capture_gradients
 from pixelvet.operators import attribution
 from pixelvet.operators.audit import require_images
-from pixelvet.operators.images import readable, unreadable
+from pixelvet.operators.images import readable, unreadable, with_image_error
+from pixelvet.operators.joins import prefilter
 from pixelvet.runtime import local_table, pin, run_together, spread, stage
 from pixelvet.sources import configs
 from pixelvet.sources.checkpoints import load_trained
@@ -46,7 +47,11 @@ def list_explanations(
     captures: DataFrame, files: DataFrame, models: DataFrame, classes: Sequence[str], output: str
 ) -> DataFrame:
     """Publish the record of each explanation as JSON under ``summaries``, without drawing it, and return them."""
-    records = pin(attribution.explanation_records(captures, files, models, classes))
+    explained = pin(attribution.explanation_records(captures, classes))
+    images = files.select("file_id", "relative_path", "content")
+    checked = with_image_error(prefilter(images, explained.select("file_id")))
+    has_overlay = F.expr("has_gradcam AND image_path IS NOT NULL AND image_error IS NULL")
+    records = pin(attribution.with_origin(explained, checked, models).withColumn("has_overlay", has_overlay))
     with publish(captures.sparkSession, output) as release:
         write_json(records, f"{release}/summaries")
     return records
@@ -71,7 +76,9 @@ def explain_captures(
     records = attribution.prediction_records(weighed, classes, *context, *(maps[name].alias(name) for name in maps))
 
     def write_summaries() -> None:
-        write_json(attribution.explanation_records(captures, files, models, classes, saliency), f"{release}/summaries")
+        explained = pin(attribution.explanation_records(captures, classes, saliency))
+        summaries = attribution.with_origin(explained, files.select("file_id", "relative_path"), models)
+        write_json(summaries, f"{release}/summaries")
 
     def write_overlays() -> None:
         attribution.overlay_evidence(stored, files, as_pictures=True).write.parquet(f"{release}/overlays")

@@ -33,7 +33,14 @@ def tally_bytes(num_classes: int) -> int:
 
 def metrics_of(sums: Sums) -> dict[str, float | int | None]:
     """All of ``METRICS`` from summed tallies. The AUC counts pairs within a bin as ties; the rest is exact."""
-    confusion = sums["confusion"]
+    others, members = sums["bins"].astype(float)
+    wins = (members * (others.cumsum(axis=1) - others / 2)).sum(axis=1)
+    pairs = members.sum(axis=1) * others.sum(axis=1)
+    return figures_of(sums["confusion"], sums["loss"] / sums["weight"], (wins / pairs).mean() if pairs.all() else None)
+
+
+def figures_of(confusion: np.ndarray, loss: float, auc: float | None) -> dict[str, float | int | None]:
+    """All of ``METRICS`` from a confusion matrix and the two figures that do not follow from it."""
     hits, support, predicted = confusion.diagonal(), confusion.sum(axis=1), confusion.sum(axis=0)
     total = confusion.sum()
     rates = {
@@ -41,16 +48,13 @@ def metrics_of(sums: Sums) -> dict[str, float | int | None]:
         "recall": hits / support.clip(1),
         "f1": 2 * hits / (support + predicted).clip(1),
     }
-    others, members = sums["bins"].astype(float)
-    wins = (members * (others.cumsum(axis=1) - others / 2)).sum(axis=1)
-    pairs = members.sum(axis=1) * others.sum(axis=1)
     figures = {
-        "loss": sums["loss"] / sums["weight"],
+        "loss": np.float64(loss),
         "accuracy": hits.sum() / total,
         "balanced_accuracy": rates["recall"][support > 0].mean(),
         **{f"{name}_macro": values.mean() for name, values in rates.items()},
         **{f"{name}_weighted": values @ support / total for name, values in rates.items()},
-        "auc_macro_ovr": (wins / pairs).mean() if pairs.all() else np.nan,
+        "auc_macro_ovr": np.float64(auc),
         "sensitivity_macro": rates["recall"].mean(),
         "specificity_macro": ((total - support - predicted + hits) / (total - support).clip(1)).mean(),
         "num_classes": np.int64(len(confusion)),

@@ -8,6 +8,7 @@ no row is moved.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,13 +26,14 @@ from pixelvet.imaging.arrays import to_column
 from pixelvet.learning import control
 from pixelvet.learning.linear import BIAS, Parameters, gradients_of, log_softmax, logits_of
 from pixelvet.learning.shards import Shards, Sums, add_up, stretches
-from pixelvet.learning.tallies import metrics_of, tally, tally_bytes
-from pixelvet.operators import metrics
+from pixelvet.learning.tallies import figures_of, metrics_of, tally, tally_bytes
 from pixelvet.operators.auc import macro_auc
 from pixelvet.operators.groups import Groups
+from pixelvet.operators.joins import broadcast_if_small
 from pixelvet.operators.losses import loss_factors
+from pixelvet.operators.metrics import confusion_cells
 from pixelvet.operators.outputs import with_predictions
-from pixelvet.runtime import run_together, stage
+from pixelvet.runtime import pin, run_together
 from pixelvet.sources.configs import RunSettings
 from pixelvet.sources.run_folder import RunFolder
 
@@ -87,7 +89,7 @@ def judge_on(data: TrainingData, split: str, settings: RunSettings) -> Callable[
     sortable = labelled.withColumns(sort_keys).select(*narrow.columns, *sort_keys)
     ordered = groups.with_position(sortable, list(sort_keys), "sample_index")
     weighted = loss_factors(ordered, keys, data.loss_weights(settings), settings.batch_size)
-    factors = stage(weighted.select(data.identity, "loss_factor"))
+    factors = broadcast_if_small(pin(weighted.select(data.identity, "loss_factor")))
     carried, fields = narrow.columns, f"{narrow.schema.toDDL()}, logits ARRAY<DOUBLE>"
 
     def score(parameters: Parameters, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,14 +99,13 @@ def judge_on(data: TrainingData, split: str, settings: RunSettings) -> Callable[
 
     def judge(parameters: Parameters) -> Figures:
         scored = with_predictions(labelled.mapInArrow(partial(score, parameters), fields), num_classes)
-
-        def count() -> Figures:
-            batched = scored.join(factors, data.identity).withColumn("loss", F.expr("loss * loss_factor"))
-            cells = metrics.confusion_cells(batched, keys)
-            return metrics.count_metrics(cells, keys, num_classes).collect()[0].asDict()
-
-        counted, ranked = run_together(scored.sparkSession, [count, lambda: macro_auc(scored, groups).collect()[0]])
-        return {name: (counted | ranked.asDict())[name] for name in metrics.METRICS}
+        batched = scored.join(factors, data.identity).withColumn("loss", F.expr("loss * loss_factor"))
+        actions = [confusion_cells(batched, []).toArrow, lambda: macro_auc(scored, groups).collect()]
+        cells, (ranked,) = run_together(scored.sparkSession, actions)
+        truths, guesses, counts, losses = (column.to_numpy() for column in cells.columns)
+        confusion = np.zeros((num_classes, num_classes), np.int64)
+        confusion[truths, guesses] = counts
+        return figures_of(confusion, math.fsum(losses) / size, ranked.auc_macro_ovr)
 
     return judge
 

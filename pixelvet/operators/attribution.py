@@ -15,7 +15,7 @@ from pixelvet.imaging.arrays import to_batches, to_column, to_vectors
 from pixelvet.imaging.codec import encode_png
 from pixelvet.imaging.heatmaps import blend, class_evidence, colourize, to_heatmap, to_saliency
 from pixelvet.imaging.transforms import cubic, resize
-from pixelvet.operators.images import map_images, readable, with_image_error
+from pixelvet.operators.images import map_images, readable
 from pixelvet.operators.joins import lookup, prefilter
 from pixelvet.runtime import pin
 
@@ -189,25 +189,22 @@ def prediction_records(captures: DataFrame, classes: Sequence[str], *carried: Co
     )
 
 
-def explanation_records(
-    captures: DataFrame, files: DataFrame, models: DataFrame, classes: Sequence[str], with_saliency: bool = True
-) -> DataFrame:
-    """``prediction_records`` that name their image and model and tell which pictures exist; none is drawn.
-
-    ``models`` has the ``model_name`` of each ``run_id``. An unknown image or model is null and removes no row.
-    """
+def explanation_records(captures: DataFrame, classes: Sequence[str], with_saliency: bool = True) -> DataFrame:
+    """``prediction_records`` with the input size, the confidence and which maps exist; none is computed."""
     facts = (
         F.col("img_size").alias("image_size"),
         F.array_max("probabilities").alias("confidence"),
         has_layer().alias("has_gradcam"),
         (has_input_gradients() & F.lit(with_saliency)).alias("has_saliency"),
     )
-    records = pin(prediction_records(captures, classes, "run_id", "file_id", *facts))
-    named = files.select("file_id", F.col("relative_path").alias("image_path"), "content")
-    checked = with_image_error(prefilter(named, records.select("file_id")))
-    images = checked.select("file_id", "image_path", F.isnull("image_error").alias("is_readable"))
-    pictured = lookup(records, images, ["file_id"], ["capture_id"], "left")
-    modelled = lookup(records.select("capture_id", "run_id"), models, ["run_id"], ["capture_id"], "left")
-    joined = pictured.join(modelled.select("capture_id", "model_name"), "capture_id")
-    has_overlay = F.expr("(has_gradcam AND is_readable) IS TRUE AS has_overlay")
-    return joined.select(*records.columns, has_overlay, "image_path", "model_name")
+    return prediction_records(captures, classes, "run_id", "file_id", *facts)
+
+
+def with_origin(records: DataFrame, images: DataFrame, models: DataFrame) -> DataFrame:
+    """Add to stored ``records`` the columns of ``images`` by ``file_id`` and of ``models`` by ``run_id``.
+
+    An unknown image or model gives nulls and removes no row.
+    """
+    named = images.withColumnRenamed("relative_path", "image_path")
+    pictured = pin(lookup(records, named, ["file_id"], ["capture_id"], "left"))
+    return lookup(pictured, models, ["run_id"], ["capture_id"], "left")

@@ -90,7 +90,8 @@ def distinct_contents(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def _content_groups(fingerprints: DataFrame) -> DataFrame:
+def content_groups(fingerprints: DataFrame) -> DataFrame:
+    """One row per content: its copies, its reference copy and the splits that hold it."""
     splits = (F.when(F.bool_or(F.col("split") == split), split) for split in sorted(paths.SPLITS))
     contents = fingerprints.groupBy("sha256").agg(
         F.count("*").alias("num_files_in_group"),
@@ -101,13 +102,14 @@ def _content_groups(fingerprints: DataFrame) -> DataFrame:
     return contents.withColumn("possible_split_leakage", F.col("involved_splits").contains(","))
 
 
-def duplicate_report(fingerprints: DataFrame) -> DataFrame:
+def duplicate_report(fingerprints: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """One row per file whose bytes occur more than once.
 
     Groups are numbered by digest and members by path; the first member is the group's reference copy.
-    A group whose members lie in several splits is flagged as possible leakage.
+    A group whose members lie in several splits is flagged as possible leakage. ``groups`` are the
+    ``content_groups``, if they are at hand.
     """
-    copied = _content_groups(fingerprints).where("num_files_in_group > 1")
+    copied = (groups or content_groups(fingerprints)).where("num_files_in_group > 1")
     by_digest = F.substring("sha256", 1, 3)
     numbered = with_running(copied, [], ["sha256"], by_digest, sum_before={"groups_before": F.lit(1)})
 
@@ -131,10 +133,12 @@ def duplicate_report(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def summary(fingerprints: DataFrame, extensions: Iterable[str] | None = None) -> DataFrame:
+def summary(
+    fingerprints: DataFrame, extensions: Iterable[str] | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """The audit in one row: counts of files, contents, copies and defects, and two distributions."""
     copies = F.col("num_files_in_group")
-    totals = _content_groups(fingerprints).agg(
+    totals = (groups or content_groups(fingerprints)).agg(
         F.sum(copies).alias("total_image_files"),
         F.count("*").alias("unique_hashes"),
         F.count_if(copies > 1).alias("duplicate_groups"),

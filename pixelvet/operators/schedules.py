@@ -48,7 +48,8 @@ def _with_new_best(history: History) -> DataFrame:
     )
     sure = F.expr("if(is_sure, struct(line_no, score), NULL)")
     contenders = runs.with_running(classified.where("contends"), max_before={"start": sure}).where("NOT is_sure")
-    chains = contenders.groupBy("run_id", "start").agg(F.expr("sort_array(collect_list(struct(line_no, score))) AS rest"))
+    in_order = F.expr("sort_array(collect_list(struct(line_no, score))) AS rest")
+    chains = contenders.groupBy("run_id", "start").agg(in_order)
     step = f"(bests, next) -> if(next.score > bests[0].score * {PLATEAU_MARGIN}D, array_prepend(bests, next), bests)"
     folded = chains.selectExpr("run_id", f"explode(aggregate(rest, array(start), {step}).line_no) AS line_no")
     joined = classified.join(folded.withColumn("has_won", F.lit(True)), ["run_id", "line_no"], "left")

@@ -51,7 +51,8 @@ def test_an_empty_class_takes_an_index_in_a_split(spark, tmp_path):
 
 
 def test_an_empty_train_class_fails_by_name(spark, tmp_path):
-    tree = make_tree(tmp_path / "data", *(f"{split}/{end}" for split in ("train", "val", "test") for end in ("a/1.png", "b/")))
+    entries = (f"{split}/{end}" for split in ("train", "val", "test") for end in ("a/1.png", "b/"))
+    tree = make_tree(tmp_path / "data", *entries)
     with pytest.raises(ValueError, match="no train sample: b"):
         train_classifier(spark, PIXEL_BASELINE, tree, tmp_path / "run")
 

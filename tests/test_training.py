@@ -127,7 +127,8 @@ def test_the_history_does_not_depend_on_the_partitioning(spark, patches, tmp_pat
 
 def test_logged_figures_equal_those_of_an_evaluation(spark, patches, tmp_path):
     folder, result = patches
-    judged = evaluate_checkpoint(spark, folder / "split_files.parquet", result.run.last_checkpoint.path, tmp_path, "val")
+    source = folder / "split_files.parquet"
+    judged = evaluate_checkpoint(spark, source, result.run.last_checkpoint.path, tmp_path, "val")
     figures = judged.metrics.drop("checkpoint_id").first().asDict()
     assert {name: result.history[-1][f"val_{name}"] for name in figures} == pytest.approx(figures, rel=1e-12)
 
