@@ -74,7 +74,8 @@ class FmIndex:
         alive, matched = np.arange(len(starts)), 0
         while len(alive):
             matched += 1
-            rows[:, alive] = self._transform.sorted_rank(rows[:, alive], symbols[starts[alive] + sizes[alive] - matched])
+            next_symbols = symbols[starts[alive] + sizes[alive] - matched]
+            rows[:, alive] = self._transform.sorted_rank(rows[:, alive], next_symbols)
             alive = alive[(rows[0, alive] < rows[1, alive]) & (sizes[alive] > matched)]
         return rows[0], rows[1] - rows[0]
 

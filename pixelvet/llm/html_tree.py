@@ -17,7 +17,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and all those whose content is no text to read.
 _RAW_TAGS = ("script", "style", "textarea", "title")
-_UNREAD_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split()).union(_RAW_TAGS)
+_UNREAD_TAGS = {*_RAW_TAGS, *"audio button canvas iframe noscript object select svg template video".split()}
 # The open elements that a start tag ends although their end tags are missing.
 _ENDED_BY = {
     "li": {"p", "li"},

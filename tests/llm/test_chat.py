@@ -26,7 +26,7 @@ def test_template_merges_roles_and_masks_replies(spark):
 
 def test_forged_markers_round_trip(spark):
     draws = random.Random(0)
-    bits = ["<s>", "</s>", "[INST]", "[/INST]", "[MORE]", "[SAYS]", "[ROLE]", "[", "<", "\\", "/s>", "MORE]", "$0", "\n", "🙂"]
+    bits = "<s> </s> [INST] [/INST] [MORE] [SAYS] [ROLE] [ < \\ /s> MORE] $0 \n 🙂".split(" ")
 
     def noise():
         return "".join(draws.choices(bits, k=draws.randrange(7)))

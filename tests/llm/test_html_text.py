@@ -18,14 +18,14 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 CHATTER = f"<p>{NOISE}</p>" * 9
 
 LAYOUTS = {
-    "semantic tags": f"<header><h1>Site</h1></header><nav>{NOISE}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
+    "tags": f"<header><h1>Site</h1></header><nav>{NOISE}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>{NOISE}</div>",
     "long comments": f'<div class="post">{STORY}</div><div id="readerComments"><article>{CHATTER}</article></div>',
     "clutter inside": (
         f'<main><h1>Title</h1><p>{FIRST}<div class="ad-slot">{NOISE}</div><p>{SECOND}<p hidden>{NOISE}<ul>{LINKS}</ul>'
         f'<form><p>{NOISE}</form><p class="cookie-notice">{NOISE}<p>{THIRD}<script>"</p><p>"</script></main>'
     ),
-    "siblings": f'<h1>Title</h1><div class="a"><p>{FIRST}<p>{SECOND}</div><div class="a"><p>{THIRD}</div><div>Bye</div>',
+    "siblings": f'<h1>Title</h1><div class="a"><p>{FIRST}<p>{SECOND}</div><div class="a"><p>{THIRD}</div><div>x</div>',
     "sections": (
         f"<article><header><h1>Title</h1></header><section><p>{FIRST}<p>{SECOND}</section>"
         f"<section><div>{THIRD}</div></section><footer>{NOISE}</footer></article>"
@@ -48,7 +48,7 @@ def test_references_and_white_space():
     assert main_text(page) == "Fish & chips €5 <p> here"
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<![x", "<!--", "&#", "9" * 5_000, "p", "<li>", "</html>", "<a href>"])))
+@given(st.lists(st.sampled_from([*"< > </ <![x <!-- &# p <li> </html>".split(), "<a href>", "9" * 5_000])))
 def test_broken_markup_never_fails(bits):
     assert isinstance(main_text("".join(bits)), str)
 

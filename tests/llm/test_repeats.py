@@ -73,7 +73,8 @@ def test_report_equals_counting_every_window(spark, sample_dir):
 def test_odd_long_and_crowded_texts(spark, monkeypatch, window, max_bucket):
     monkeypatch.setattr(repeats, "MAX_BUCKET_SUFFIXES", max_bucket)
     passage, digits = prose("shared", 60), random.Random(0).randbytes(400).hex()
-    texts = [*ODD_TEXTS, *[prose("copy", 80)] * 20, prose("long", 30_000) + passage, "z" * 200, "y" * 201, "xyz" * 3_000]
+    texts = [*ODD_TEXTS, *[prose("copy", 80)] * 20, prose("long", 30_000) + passage]
+    texts += ["z" * 200, "y" * 201, "xyz" * 3_000]
     texts += [f"{prose(seed, 40)} {passage} {prose(-seed - 99, 40)}" for seed in range(20)]
     texts += [f"A{digits[:199]}B", f"C{digits[:199]}D", f"E{digits[200:400]}F", f"G{digits[200:400]}H"]
     texts += [digits[400:550], digits[550:700], digits[400:700], f"{prose('twice', 50)}|{prose('twice', 50)}"]

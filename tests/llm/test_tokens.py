@@ -67,8 +67,8 @@ def test_counts_of_the_sample_equal_the_library(spark, sample_dir, pieces):
 def test_budget_questions_are_answered_from_the_table(spark, model_path, pieces):
     texts = [*ODD_TEXTS, "one", "an unbelievably international understanding"]
     counted = token_counts.count_tokens(documents(spark, texts, n_tokens="clash"), model_path, 5, keep_table=True)
-    asked = counted.withColumns({"fit_two": token_counts.longest_prefix(2), "of_nine": token_counts.tokens_of_prefix(9)})
-    for row in in_order(asked):
+    questions = {"fit_two": token_counts.longest_prefix(2), "of_nine": token_counts.tokens_of_prefix(9)}
+    for row in in_order(counted.withColumns(questions)):
         text = row["text"] or ""
         counts = [len(pieces.encode(text[:size])) for size in range(len(text) + 1)]
         assert (row["prefix_tokens"], row["n_tokens"], row["over_limit"]) == (counts, counts[-1], counts[-1] > 5)

@@ -31,7 +31,8 @@ def test_queries_stop_early_when_the_bound_allows():
 def test_tiles_ties_and_odd_rows(spark):
     draws = np.random.default_rng(1)
     usable = {number: draws.integers(-4, 5, 4).tolist() for number in range(-5, 40)}
-    usable |= dict.fromkeys(range(40, 70), [4, 4, 4, 4]) | {70: [], 71: [9], 72: [2**30 + 1, 1, 0, 0, 7], 73: [2**30 + 1]}
+    usable |= dict.fromkeys(range(40, 70), [4, 4, 4, 4])
+    usable |= {70: [], 71: [9], 72: [2**30 + 1, 1, 0, 0, 7], 73: [2**30 + 1]}
     table = vectors(spark, [*usable.items(), (40, [4, 4, 4, 4]), (71, [10]), (None, [9]), (80, None), (81, [9, None])])
     expected = []
     for query, own in usable.items():
