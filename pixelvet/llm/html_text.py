@@ -19,12 +19,15 @@ from pixelvet.llm.html_tree import HEADINGS, Block, Element, Page
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
-CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply search
+DISCUSSION_WORDS = frozenset("comment comments discussion replies reply responses".split())
+CLUTTER_WORDS = DISCUSSION_WORDS | frozenset(
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo recommended related search
     share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Headings that open such a part where nothing else marks it.
+_CLUTTER_HEADING = re.compile(r"(?i)(?:\d+ |reader )?(?:comments|replies|responses)(?: \(\d+\))?|leave a reply")
 # Tags and words that mark the article itself.
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -75,6 +78,7 @@ def main_text(html: str) -> str:
     _add_up(page.elements, blocks)
     for block in blocks:
         points = _points(block.text)
+        next(_containers(block)).own_points += points
         for ancestor, share in zip(_containers(block), _ANCESTOR_SHARES):
             ancestor.points += share * points
 
@@ -87,7 +91,7 @@ def main_text(html: str) -> str:
         if element.parent.is_kept:
             element.is_kept = element.tag not in _MENU_TAGS or element.link_density <= _MENU_LINK_DENSITY
         elif element.parent is article.parent and element is not article:
-            element.is_kept = _continues(element, article, _score(best))
+            element.is_kept = _continues(element, article, best.points)
     return "\n".join(block.text for block in blocks if block.holder.is_kept)
 
 
@@ -118,11 +122,15 @@ def _names(element: Element) -> set[str]:
 
 def _is_clutter(element: Element, root: Element) -> bool:
     """Whether an element is marked as clutter, and neither wraps the whole page nor holds an article's title."""
-    if element.tag not in CLUTTER_TAGS and CLUTTER_WORDS.isdisjoint(_names(element)):
-        return False
-    holds_most = element.has_title and element.blocks > 2 and 2 * element.chars > root.chars
-    wraps_page = holds_most and (element.tag == "form" or element.tag not in CLUTTER_TAGS)
-    heads_article = element.has_title and element.parent.tag in ARTICLE_TAGS
+    names, opening = _names(element), element.opening
+    if element.tag not in CLUTTER_TAGS and CLUTTER_WORDS.isdisjoint(names):
+        is_headed = opening.holder.tag in HEADINGS and opening.holder.parent is element
+        return is_headed and not element.has_title and _CLUTTER_HEADING.fullmatch(opening.text) is not None
+    sounds_like_content = not ARTICLE_WORDS.isdisjoint(names) and DISCUSSION_WORDS.isdisjoint(names)
+    holds_most = element.blocks > 2 and 2 * element.chars > root.chars
+    may_wrap = element.tag == "form" or element.tag not in CLUTTER_TAGS
+    wraps_page = may_wrap and holds_most and (element.has_title or sounds_like_content)
+    heads_article = element.has_title and _is_marked_article(element.parent)
     return not (element.tag in ("html", "body") or element.has_main or wraps_page or heads_article)
 
 
@@ -151,9 +159,11 @@ def _is_marked_article(element: Element) -> bool:
 
 
 def _score(element: Element) -> float:
+    """A container's points less its share of links; the paragraphs that stand beside a title count twice."""
     if not element.points:
         return 0.0
-    return (element.points + _ARTICLE_BONUS * _is_marked_article(element)) * (1 - element.link_density)
+    points = element.points + element.has_title * element.own_points + _ARTICLE_BONUS * _is_marked_article(element)
+    return points * (1 - element.link_density)
 
 
 def _whole_article(best: Element) -> Element:
@@ -164,7 +174,7 @@ def _whole_article(best: Element) -> Element:
     return found
 
 
-def _continues(sibling: Element, article: Element, best_score: float) -> bool:
+def _continues(sibling: Element, article: Element, best_points: float) -> bool:
     """Whether a sibling is the article's title, more prose, or a container like the article's own."""
     if not sibling.blocks or sibling.link_density > _PROSE_LINK_DENSITY:
         return False
@@ -173,7 +183,8 @@ def _continues(sibling: Element, article: Element, best_score: float) -> bool:
     if sibling.tag in _PROSE_TAGS:
         return article.tag not in ARTICLE_TAGS or sibling.chars > _LONG_PARAGRAPH_CHARS
     style = sibling.attributes.get("class")
-    if (sibling.tag, style) == (article.tag, article.attributes.get("class")) and (style or sibling.tag == "section"):
+    is_alike = (sibling.tag, style) == (article.tag, article.attributes.get("class"))
+    if is_alike and sibling.tag != "article" and (style or sibling.tag == "section"):
         return True
     is_rival = sibling.tag == article.tag or article.tag not in ARTICLE_TAGS
-    return is_rival and _score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_score)
+    return is_rival and sibling.own_points >= max(_SIBLING_POINTS, _SIBLING_SHARE * best_points)

@@ -28,11 +28,12 @@ _ENDED_BY = {
     "tr": {"p", "td", "th", "tr"},
 }
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<!\S)(?:ads?|adsby\w+|advert\w*)(?![^\s_-])")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
-    """An element, with the totals and marks that scoring fills in."""
+    """An element with the block that is its ``opening``, and the totals and marks that scoring fills in."""
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
@@ -40,7 +41,8 @@ class Element:
         self.is_link = (tag == "a" and "href" in attributes) or (parent is not None and parent.is_link)
         self.is_unread = _is_unread(tag, attributes) or (parent is not None and parent.is_unread)
         self.blocks = self.chars = self.link_chars = 0
-        self.points = 0.0
+        self.points = self.own_points = 0.0
+        self.opening: Block | None = None
         self.has_title = self.has_main = self.is_clutter = self.is_kept = False
 
     @property
@@ -128,11 +130,16 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.blocks.append(Block(self._current.holder, text, self._link_chars))
+            self.blocks.append(block := Block(self._current.holder, text, self._link_chars))
+            opened = block.holder
+            while opened is not None and opened.opening is None:
+                opened.opening, opened = block, opened.parent
         self._texts, self._link_chars, self._after_break = [], 0, False
 
 
 def _is_unread(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in _UNREAD_TAGS or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return tag not in ("html", "body")
+    if tag not in BLOCK_TAGS and _ADVERT_CLASS.search(attributes.get("class") or ""):
+        return True
     return "style" in attributes and _INVISIBLE_STYLE.search(attributes["style"] or "") is not None

@@ -21,6 +21,13 @@ LAYOUTS = {
     "tags": f"<header><h1>Site</h1></header><nav>{NOISE}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>{NOISE}</div>",
     "long comments": f'<div class="post">{STORY}</div><div id="readerComments"><article>{CHATTER}</article></div>',
+    "comments without hints": f"<div>{STORY}</div><div>{f'<div><b>Ann</b><p>{NOISE}</div>' * 6}</div>",
+    "comments under a heading": f"<div>{STORY}</div><div><h3>9 Comments</h3>{CHATTER}</div>",
+    "misleading names": (
+        f'<div class="content-sidebar-wrap"><div class="post"><div class="post-header"><h1>Title</h1></div>'
+        f'<div class="post-body"><p>{FIRST}<span class="ad">Buy</span><p>{SECOND}<p>{THIRD}</div></div></div>'
+    ),
+    "teasers": f'<article class="a">{STORY}</article><article class="a"><h2>Next</h2><p>{NOISE}</article>',
     "clutter inside": (
         f'<main><h1>Title</h1><p>{FIRST}<div class="ad-slot">{NOISE}</div><p>{SECOND}<p hidden>{NOISE}<ul>{LINKS}</ul>'
         f'<form><p>{NOISE}</form><p class="cookie-notice">{NOISE}<p>{THIRD}<script>"</p><p>"</script></main>'
