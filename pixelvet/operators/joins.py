@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+_NARROW_ROW_BYTES = 1_024
 # A key with more rows than this is joined in several parts.
 ROWS_PER_PART = 10_000
 # Any key beyond the hottest ones holds less than this fraction of the rows and needs no help.
@@ -19,10 +20,16 @@ _MAX_PARTS = 4_096
 
 
 def _as_broadcast(table: DataFrame) -> DataFrame | None:
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    """Narrow rows are fetched at once, which bounds their bytes; wide ones only after they have been measured."""
+    head = table.limit(MAX_BROADCAST_ROWS + 1)
+    sized = head.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*"))))
+    if_narrow = (F.expr(f"if(_bytes <= {_NARROW_ROW_BYTES}, `{name}`, NULL) AS `{name}`") for name in table.columns)
+    fetched = sized.select("_bytes", *if_narrow).toArrow()
+    sizes = fetched["_bytes"].to_numpy()
+    if len(sizes) > MAX_BROADCAST_ROWS or sizes.sum() > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    rows = head.toArrow() if (sizes > _NARROW_ROW_BYTES).any() else fetched.drop_columns("_bytes")
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -105,6 +105,14 @@ def test_only_a_measured_small_table_is_broadcast(spark, tiny_limits):
         collect_bounded(large, 2, "rows")
 
 
+def test_wide_rows_are_measured_before_they_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr("pixelvet.operators.joins.MAX_BROADCAST_BYTES", 5_000)
+    none, small, large = (spark.range(rows).selectExpr("repeat('x', 2000) AS text") for rows in (0, 2, 3))
+    assert broadcast_if_small(large) is large
+    for table in (none, small):
+        assert (fetched := broadcast_if_small(table)) is not table and fetched.collect() == table.collect()
+
+
 def test_rows_are_prefiltered_only_by_few_keys(spark, tiny_limits):
     rows = spark.range(10)
     assert sorted(prefilter(rows, spark.range(50).selectExpr("id % 2 AS id")).collect()) == [(0,), (1,)]
