@@ -35,8 +35,8 @@ HASH_SEED = 42
 SHARD_ROWS = 1_024
 TILE_SIDE = 8_192
 _PAIRS_AT_ONCE = 1 << 19
-# One table lookup costs about as much as verifying this many matches.
-_LOOKUP_COST = 16
+# A lookup in a shard, and sending a fingerprint to a shard, cost about as much as verifying this many matches.
+_LOOKUP_COST, _VISIT_COST = 16, 400
 
 
 def near_duplicate_groups(
@@ -137,9 +137,12 @@ def plan_segments(count: int, max_distance: int) -> list[Segment]:
         spans = zip(accumulate(widths, initial=0), widths, reaches)
         return [Segment(shift, width, reach - 1, min(shard_bits, width)) for shift, width, reach in spans]
 
+    def ball_size(bits: int, radius: int) -> int:
+        return sum(math.comb(bits, flips) for flips in range(radius + 1))
+
     def cost(segment: Segment) -> float:
-        lookups = sum(math.comb(segment.width, flips) for flips in range(segment.radius + 1))
-        return lookups * (_LOOKUP_COST + count / 2**segment.width)
+        lookups, visits = (ball_size(bits, segment.radius) for bits in (segment.width, segment.shard_bits))
+        return visits * _VISIT_COST + lookups * (_LOOKUP_COST + count / 2**segment.width)
 
     layouts = map(layout, range(2, max(max_distance // 2 + 1, 2) + 1))
     return min(layouts, key=lambda segments: sum(map(cost, segments)))

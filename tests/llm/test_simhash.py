@@ -43,9 +43,10 @@ def test_fingerprints_of_odd_and_long_texts(spark):
     assert [row["bits"] % 2**64 for row in found] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize("max_distance, lookup_cost", [(4, 16), (4, 0), (1, 16)])
-def test_no_link_is_lost_in_chains_and_crowds(spark, monkeypatch, max_distance, lookup_cost):
-    for name, value in {"SHARD_ROWS": 20, "TILE_SIDE": 60, "_PAIRS_AT_ONCE": 900, "_LOOKUP_COST": lookup_cost}.items():
+@pytest.mark.parametrize("max_distance, has_wide_segments", [(4, False), (4, True), (1, False)])
+def test_no_link_is_lost_in_chains_and_crowds(spark, monkeypatch, max_distance, has_wide_segments):
+    limits = {"SHARD_ROWS": 20, "TILE_SIDE": 60, "_PAIRS_AT_ONCE": 900}
+    for name, value in (limits | ({"_LOOKUP_COST": 0, "_VISIT_COST": 0} if has_wide_segments else {})).items():
         monkeypatch.setattr(simhash, name, value)
     draws = random.Random(max_distance)
 
