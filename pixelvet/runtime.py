@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import Broadcast, SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,6 +89,21 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [action.result() for action in running]
 
 
+class _WithCode:
+    """Unpickles as ``value``, and brings along the library's classes that it needs."""
+
+    def __init__(self, value: object):
+        self._packed = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._packed,)
+
+
+def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of a bounded size, also to executors that have no copy of this library."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, such as a class list, failing if it is not."""
     collected = rows.limit(limit + 1).collect()

@@ -5,6 +5,8 @@ import io
 import json
 import math
 import random
+import subprocess
+import sys
 from itertools import groupby
 from types import SimpleNamespace
 
@@ -12,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelvet.functions import numbers, paths, scores, text
+from pixelvet.learning.control import EarlyStopping
 from pixelvet.operators import groups
 from pixelvet.operators.joins import broadcast_if_small, lookup, prefilter
 from pixelvet.operators.ordering import with_position, with_running
-from pixelvet.runtime import collect_bounded, local_table, shared_folder
+from pixelvet.runtime import collect_bounded, local_table, share, shared_folder
 from pixelvet.sources.keyed_table import KeyedTable
 from pixelvet.sources.releases import complete_releases, latest_release, publish
 from pixelvet.sources.reports import read_csv, write_csv
@@ -130,6 +133,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session("yarn", {}))
 
 
+def test_a_shared_object_loads_where_the_library_is_missing(spark):
+    shared = share(spark, EarlyStopping(patience=3))
+    script = "import pickle, sys; sys.modules['pixelvet'] = None; assert pickle.load(sys.stdin.buffer).should_stop(3)"
+    with open(shared._path, "rb") as pickled:
+        subprocess.run([sys.executable, "-c", script], stdin=pickled, check=True)
+
+
 def test_requested_extensions_are_normalised():
     assert paths.normalize_extensions(["PNG", " .jpg ", "png", " "]) == [".jpg", ".png"]
     assert paths.normalize_extensions([]) == sorted(paths.IMAGE_EXTENSIONS)
