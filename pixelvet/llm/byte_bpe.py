@@ -32,6 +32,7 @@ from pixelvet.llm.batches import (
     with_fields,
 )
 from pixelvet.llm.tables import read_vocabulary
+from pixelvet.runtime import share
 
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 _WIDE_SPACE_STARTS = "\xc2\xe1\xe2\xe3"
@@ -55,7 +56,7 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks_path: str):
         lines = map(bytes.split, read_vocabulary(spark, ranks_path).strip().splitlines())
         tokenizer = _tokenizer({base64.b64decode(token): int(rank) for token, rank in lines})
-        self._codec = spark.sparkContext.broadcast(_Codec(tokenizer, _token_bytes(tokenizer)))
+        self._codec = share(spark, _Codec(tokenizer, _token_bytes(tokenizer)))
 
     def encode(self, documents: DataFrame, text: str = "text", offsets: bool = True) -> DataFrame:
         """Add ``token_ids`` and, with ``offsets``, each token's ``token_starts`` and ``token_stops``.

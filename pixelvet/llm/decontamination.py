@@ -21,7 +21,7 @@ from pixelvet.llm.batches import bytes_of, changes, chunk_udf, flat, lists_of, r
 from pixelvet.llm.fm_index import FmIndex
 from pixelvet.llm.spans import span
 from pixelvet.operators.resident import ResidentTable
-from pixelvet.runtime import scratch_path
+from pixelvet.runtime import scratch_path, share
 
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
@@ -65,7 +65,7 @@ def find_contamination(
 
     def search(block: int, texts: Column | str) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "content"), F.lit(blocks)) == block).toArrow()
-        phrases = documents.sparkSession.sparkContext.broadcast(Phrases.of(chosen, window_words))
+        phrases = share(documents.sparkSession, Phrases.of(chosen, window_words))
         return chunk_udf(lambda: partial(_search_shard, phrases.value), _FINDINGS, shard_bytes)(utf8(texts))
 
     if blocks == 1:

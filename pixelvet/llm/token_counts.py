@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pixelvet.llm.batches import FragmentCache, bytes_of, chunk_udf, flat, lists_of, struct_of, well_formed, with_fields
 from pixelvet.llm.tables import read_vocabulary
+from pixelvet.runtime import share
 
 # How SentencePiece writes a space, and a non-character that joins no piece.
 _SPACE_SIGN, _BARRIER = "▁", "\U0010ffff"
@@ -48,7 +49,7 @@ def count_tokens(
     spark = documents.sparkSession
     model = read_vocabulary(spark, model_path)
     PrefixCounter(model).require_agreement()
-    counter = spark.sparkContext.broadcast(PrefixCounter(model))
+    counter = share(spark, PrefixCounter(model))
 
     def answer(texts: pa.Array) -> pa.StructArray:
         table, bounds = counter.value.tables(texts)
