@@ -33,7 +33,7 @@ from pixelvet.operators.resident import ResidentTable
 from pixelvet.runtime import stage
 
 # A bucket with more suffixes than this is dealt again.
-MAX_BUCKET_SUFFIXES = 1 << 17
+MAX_BUCKET_SUFFIXES = 1 << 16
 _SORTED_AT_ONCE = 1 << 16
 
 _RUN_FIELDS = "anchor BIGINT, occurrences BIGINT, place BIGINT, start BIGINT, size BIGINT"
@@ -81,8 +81,10 @@ def _gram_lengths(window: int) -> list[int]:
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
-    starts = span(F.col("start"), F.col("start") + F.col("size"))
-    return runs.repartition("place").groupBy("place").agg(F.sort_array(F.collect_list(starts)).alias("unique"))
+    """Each document's ``unique`` starts of windows, with runs that touch merged."""
+    starts = F.sort_array(F.collect_list(span(F.col("start"), F.col("start") + F.col("size")))).alias("starts")
+    listed = runs.repartition("place").groupBy("place").agg(starts)
+    return listed.select("place", _cover(F.col("starts"), 1).alias("unique"))
 
 
 def _others(windows: Column) -> Column:
