@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelvet.functions.randomness import DEFAULT_SEED, random_bits, uniform
 from pixelvet.llm.batches import CHUNK_BYTES, bounds_of, changes, chunks, well_formed
 from pixelvet.llm.folding import Folder
 from pixelvet.llm.toxicity import STEM_MARK, Lexicon, folded_terms
-from pixelvet.runtime import stage
+from pixelvet.runtime import pin, stage
 
 MAX_EXAMPLES = 200_000
 MAX_TERMS = 20_000
@@ -68,14 +69,15 @@ def learn_lexicon(
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The texts to learn from. Both broadcasts hold at most ``limit`` ids with their labels."""
+    """The texts to learn from, fetched in one pass. Both broadcasts hold at most ``limit`` ids."""
     usable = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
-    drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
-    texts = documents.select("doc_id", well_formed("text").alias("text"))
-    hashes = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-    sketched = texts.join(F.broadcast(drawn), "doc_id").withColumn("sketch", F.sort_array(hashes))
-    originals = sketched.groupBy("toxic", F.slice("sketch", 1, _SKETCH_SIZE)).agg(F.min("doc_id").alias("doc_id"))
-    return texts.join(F.broadcast(stage(originals.select("doc_id", "toxic"))), "doc_id").select("text", "toxic")
+    lot = uniform(random_bits(DEFAULT_SEED, "examples", "doc_id"))
+    thinned = usable.where(lot * usable.count() < limit).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = F.broadcast(thinned.orderBy(lot).limit(limit))
+    texts = stage(documents.select("doc_id", "text").join(drawn, "doc_id").withColumn("text", well_formed("text")))
+    hashes = F.sort_array(F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word))))
+    originals = texts.groupBy("toxic", F.slice(hashes, 1, _SKETCH_SIZE)).agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(F.broadcast(pin(originals.select("doc_id"))), "doc_id", "semi").select("text", "toxic")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
