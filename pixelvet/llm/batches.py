@@ -1,7 +1,13 @@
-"""Running numpy code on columns of text, in Arrow chunks of a bounded size."""
+"""Running numpy code on columns of text, in Arrow chunks of a bounded size.
+
+Python workers share an executor's memory. So the functions here lower the session's Arrow batches to
+``BATCH_BYTES``, unless it sets a size of its own, and a task hands back what it has freed when it ends.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -9,11 +15,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 ChunkWork = Callable[[pa.Array], pa.Array]
 
 
@@ -40,12 +48,34 @@ def chunk_udf(prepare: Callable[[], ChunkWork], returns: str, chunk_bytes: int =
             work = work or prepare()
             for chunk in chunks(np.diff(bounds_of(column)), chunk_bytes):
                 yield work(column[chunk])
-        # The worker may now idle beside others, within one executor's memory.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], fields: str) -> DataFrame:
+    """``mapInArrow`` in small batches, by workers that release their memory afterwards."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, fields)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any columns of the same names."""
     name = f"fields_{uuid.uuid4().hex}"

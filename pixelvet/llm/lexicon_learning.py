@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.functions.randomness import DEFAULT_SEED, random_bits, uniform
-from pixelvet.llm.batches import CHUNK_BYTES, bounds_of, changes, chunks, well_formed
+from pixelvet.llm.batches import BATCH_BYTES, bounds_of, changes, chunks, map_batches, well_formed
 from pixelvet.llm.folding import Folder
 from pixelvet.llm.toxicity import STEM_MARK, Lexicon, folded_terms
 from pixelvet.runtime import pin, stage
@@ -54,7 +54,7 @@ def learn_lexicon(
     """
     seed = seed or Lexicon()
     examples = _examples(documents, labels, max_examples)
-    per_chunk = examples.mapInArrow(_count_words, "term STRING, toxic BIGINT, total BIGINT")
+    per_chunk = map_batches(examples, _count_words, "term STRING, toxic BIGINT, total BIGINT")
     words = stage(per_chunk.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")))
     toxic, total, vocabulary = words.agg(F.sum("toxic"), F.sum("total"), F.count("*")).first()
     if not toxic or toxic == total:
@@ -83,7 +83,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder()
     for batch in batches:
-        for chunk in chunks(np.diff(bounds_of(batch["text"])), 4 * CHUNK_BYTES):
+        for chunk in chunks(np.diff(bounds_of(batch["text"])), BATCH_BYTES):
             joined, _, word_counts = folder.fold(batch["text"][chunk].to_pylist())
             if not word_counts.any():
                 continue

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelvet.llm.anchors import anchor_runs
-from pixelvet.llm.batches import changes, chunks, flat, ranges, utf8
+from pixelvet.llm.batches import changes, chunks, flat, map_batches, ranges, utf8
 from pixelvet.llm.spans import SPANS, gaps, slices, span
 from pixelvet.llm.suffix_sort import sort_suffixes
 from pixelvet.operators.joins import broadcast_if_small
@@ -65,7 +65,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 200, text: str = "text")
     pieces = cut.select("place", F.inline(F.arrays_zip("content", "start")), F.lit(1).cast("bigint").alias("copies"))
 
     buckets = _deal(pieces, min_bytes, grams).repartition("anchor").sortWithinPartitions("anchor")
-    sorted_out = _by_document(buckets.mapInArrow(partial(_unique_windows, min_bytes), _UNIQUE_FIELDS))
+    sorted_out = _by_document(map_batches(buckets, partial(_unique_windows, min_bytes), _UNIQUE_FIELDS))
     together = F.sort_array(F.flatten(F.collect_list("unique"))).alias("unique")
     judged = table.attach(alone.unionByName(sorted_out).groupBy("place").agg(together))
     repeated = judged.select("row", _others(windows).alias("starts"))
@@ -113,7 +113,7 @@ def _lone_runs(texts: DataFrame, window: int, gram: int) -> DataFrame:
                 yield pa.record_batch(columns, ["anchor", "occurrences", "place", "start", "size"])
 
     only = [F.min(name).alias(name) for name in ("place", "start", "size")]
-    counted = texts.mapInArrow(list_runs, _RUN_FIELDS).groupBy("anchor").agg(F.sum("occurrences").alias("n"), *only)
+    counted = map_batches(texts, list_runs, _RUN_FIELDS).groupBy("anchor").agg(F.sum("occurrences").alias("n"), *only)
     return counted.where("n = 1").select("place", "start", "size")
 
 
@@ -125,7 +125,7 @@ def _deal(pieces: DataFrame, window: int, grams: list[int]) -> DataFrame:
     totals = F.sum("copies").alias("copies"), F.min("place").alias("place"), F.min("start").alias("start")
     dealt = []
     for gram in grams:
-        cut = pieces.mapInArrow(partial(_cut_at_anchors, window, gram), _PIECE_FIELDS)
+        cut = map_batches(pieces, partial(_cut_at_anchors, window, gram), _PIECE_FIELDS)
         distinct = stage(cut.groupBy("anchor", "content").agg(*totals))
         sizes = distinct.groupBy("anchor").agg(F.sum(F.length("content") - window + 1).alias("suffixes"))
         crowded = broadcast_if_small(sizes.where(F.col("suffixes") > MAX_BUCKET_SUFFIXES).select("anchor"))
