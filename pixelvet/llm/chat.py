@@ -29,8 +29,11 @@ MAX_TURNS = 1_024
 _CLOSERS = (OTHER_CLOSE, *(closer for _, closer in FRAMES.values()))
 _OPENERS = (NAME_CLOSE, *(opener for opener, _ in FRAMES.values()))
 _CONTROL_STRINGS = (BEGIN, NEXT_TURN, NAME_OPEN, *_OPENERS, *_CLOSERS)
+# A quick test that lets a search pass over all characters with which no marker begins.
+_MAY_START = f"(?=[{re.escape(''.join(sorted({marker[0] for marker in _CONTROL_STRINGS})))}])"
 # The first character of a control string, however often that has been escaped.
-_CONTROL_START = "|".join(rf"{re.escape(marker[0])}(?=\\*+{re.escape(marker[1:])})" for marker in _CONTROL_STRINGS)
+_STARTS = (rf"{re.escape(marker[0])}(?=\\*+{re.escape(marker[1:])})" for marker in _CONTROL_STRINGS)
+_CONTROL_START = f"{_MAY_START}(?:{'|'.join(_STARTS)})"
 
 _MESSAGES = "ARRAY<STRUCT<role: STRING, texts: ARRAY<STRING>>>"
 _LOSS_SPANS = "ARRAY<STRUCT<start: INT, length: INT>>"
@@ -96,7 +99,7 @@ def unescape(text: Column) -> Column:
 
 
 def _any_of(*markers: str) -> str:
-    return "|".join(map(re.escape, markers))
+    return f"{_MAY_START}(?:{'|'.join(map(re.escape, markers))})"
 
 
 def _merge(turns: Column) -> Column:
