@@ -69,11 +69,9 @@ def explain_captures(
     spark, problem = captures.sparkSession, attribution.prediction_problem()
     usable = spread(captures).where(problem.isNull())
     rejected = captures.select("capture_id", "logits", "target_class", problem.alias("reason")).dropna(subset="reason")
-    saliency_map = attribution.saliency() if saliency else F.lit(None).cast("array<double>")
-    maps = {"gradcam": attribution.gradcam("evidence"), "saliency": saliency_map}
-    context = ("run_id", "file_id", "img_size", "evidence")
-    weighed = usable.withColumn("evidence", attribution.layer_evidence())
-    records = attribution.prediction_records(weighed, classes, *context, *(maps[name].alias(name) for name in maps))
+    maps, context = ("gradcam", "saliency"), ("run_id", "file_id", "img_size")
+    mapped = usable.withColumn("maps", attribution.all_maps(saliency))
+    records = attribution.prediction_records(mapped, classes, *context, "maps.*")
 
     def write_summaries() -> None:
         explained = pin(attribution.explanation_records(captures, classes, saliency))
@@ -95,7 +93,7 @@ def explain_captures(
                 lambda: write_quarantine(rejected, release),
             ],
         )
-    return stored.drop(*context)
+    return stored.drop(*context, "evidence")
 
 
 def explain_images(

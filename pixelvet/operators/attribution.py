@@ -23,6 +23,7 @@ EXPLAINED_TOP_K = 5
 # Decoding and blending make a row costly, so the captures of one image are split up early.
 _OVERLAYS_PER_PART = 500
 _NUMBERS = pa.list_(pa.float64())
+_EVIDENCE = "STRUCT<cells: ARRAY<DOUBLE>, width: INT, img_size: INT>"
 
 
 def has_layer() -> Column:
@@ -49,20 +50,28 @@ def explained_class() -> Column:
     return F.coalesce("target_class", scores.argmax("logits"))
 
 
-def layer_evidence() -> Column:
+def _layer_columns() -> list[Column | str]:
+    return [F.when(has_layer(), F.col("layer.channels")), "layer.width", "img_size", "activations", "gradients"]
+
+
+def _evidence_of(
+    channels: pa.Array, width: pa.Array, size: pa.Array, activations: pa.Array, gradients: pa.Array
+) -> pa.StructArray:
+    maps = [
+        None if count is None else class_evidence(values.reshape(count, -1), slopes.reshape(count, -1))
+        for count, values, slopes in zip(channels.to_pylist(), to_vectors(activations), to_vectors(gradients))
+    ]
+    return pa.StructArray.from_arrays([to_column(maps, _NUMBERS), width, size], ["cells", "width", "img_size"])
+
+
+def _evidence() -> Column:
     """The Grad-CAM map at the layer's own small size, with its shape; ``cells`` is null without a layer."""
 
-    @F.arrow_udf("cells ARRAY<DOUBLE>, width INT, img_size INT")
+    @F.arrow_udf(_EVIDENCE)
     def evidence(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for channels, width, size, activations, gradients in batches:
-            maps = [
-                None if count is None else class_evidence(values.reshape(count, -1), slopes.reshape(count, -1))
-                for count, values, slopes in zip(channels.to_pylist(), to_vectors(activations), to_vectors(gradients))
-            ]
-            yield pa.StructArray.from_arrays([to_column(maps, _NUMBERS), width, size], ["cells", "width", "img_size"])
+        return (_evidence_of(*layer) for layer in batches)
 
-    channels = F.when(has_layer(), F.col("layer.channels"))
-    return evidence(channels, "layer.width", "img_size", "activations", "gradients")
+    return evidence(*_layer_columns())
 
 
 def _heatmaps(evidence: pa.StructArray) -> Iterator[np.ndarray | None]:
@@ -71,18 +80,19 @@ def _heatmaps(evidence: pa.StructArray) -> Iterator[np.ndarray | None]:
         yield None if values is None else to_heatmap(values.reshape(-1, width), size)
 
 
-def gradcam(known_evidence: str | None = None) -> Column:
-    """The Grad-CAM heatmap at image size, row by row in 0..1; null where ``has_layer`` is false.
-
-    ``known_evidence`` names a column that already holds the ``layer_evidence``.
-    """
+def gradcam() -> Column:
+    """The Grad-CAM heatmap at image size, row by row in 0..1; null where ``has_layer`` is false."""
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def heatmap(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for evidence in batches:
             yield from to_batches(_heatmaps(evidence), _NUMBERS)
 
-    return heatmap(known_evidence or layer_evidence())
+    return heatmap(_evidence())
+
+
+def _saliency_of(gradients: pa.Array) -> pa.Array:
+    return to_column([None if flat is None else to_saliency(flat) for flat in to_vectors(gradients)], _NUMBERS)
 
 
 def saliency() -> Column:
@@ -90,12 +100,26 @@ def saliency() -> Column:
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for gradients in batches:
-            yield to_column([None if flat is None else to_saliency(flat) for flat in to_vectors(gradients)], _NUMBERS)
+        return map(_saliency_of, batches)
 
     return strongest(F.when(has_input_gradients(), F.col("input_gradients")))
 
 
+def all_maps(with_saliency: bool = True) -> Column:
+    """A struct of ``gradcam``, ``saliency`` and the small ``evidence`` behind the former, from one Python call."""
+
+    @F.arrow_udf(f"gradcam ARRAY<DOUBLE>, saliency ARRAY<DOUBLE>, evidence {_EVIDENCE}")
+    def maps(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for *layer, gradients in batches:
+            evidence, start = _evidence_of(*layer), 0
+            for heatmaps in to_batches(_heatmaps(evidence), _NUMBERS):
+                rows, start = slice(start, start + len(heatmaps)), start + len(heatmaps)
+                columns = [heatmaps, _saliency_of(gradients[rows]), evidence[rows]]
+                yield pa.StructArray.from_arrays(columns, ["gradcam", "saliency", "evidence"])
+
+    return maps(*_layer_columns(), F.when(has_input_gradients() & F.lit(with_saliency), F.col("input_gradients")))
+
+
 def as_picture(heatmap: Column | str) -> Column:
     """A heatmap of side ``img_size`` as a coloured PNG file; null stays null."""
 
@@ -113,12 +137,12 @@ def as_picture(heatmap: Column | str) -> Column:
 def overlays(captures: DataFrame, files: DataFrame, as_pictures: bool = False) -> DataFrame:
     """Each coloured Grad-CAM heatmap blended over its image, for captures whose file is readable."""
     located = captures.where(has_layer() & F.isnotnull("file_id"))
-    maps = located.select("capture_id", "file_id", "img_size", layer_evidence().alias("evidence"))
+    maps = located.select("capture_id", "file_id", "img_size", _evidence().alias("evidence"))
     return overlay_evidence(pin(maps), files, as_pictures)
 
 
 def overlay_evidence(stored: DataFrame, files: DataFrame, as_pictures: bool = False) -> DataFrame:
-    """``overlays`` for stored captures whose ``layer_evidence`` is in the column ``evidence``.
+    """``overlays`` for stored captures that have the ``evidence`` of ``all_maps``.
 
     The result is ``overlay_pixels`` by row, column and colour, or with ``as_pictures`` two PNG files:
     ``overlay``, and ``panel`` with image, heatmap and overlay side by side. Only the small maps are
