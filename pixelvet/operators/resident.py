@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +26,20 @@ class ResidentTable:
     def __init__(self, table: DataFrame, *keys: str):
         scan = table if _is_file_scan(table) else stage(table)
         place, context = F.monotonically_increasing_id().alias("place"), table.sparkSession.sparkContext
-        # The splits of a small table follow the number of cores, so both scans must be planned for the same.
+        # A small table's splits follow the number of cores, so both scans are planned now, and for the same number.
         cores = None
         while cores != context.defaultParallelism:
             cores = context.defaultParallelism
-            self.rows = _with_fixed_splits(scan.select(place, F.struct("*").alias("row")))
-            self.index = _with_fixed_splits(scan.select(place, *keys))
+            scans = scan.select(place, F.struct("*").alias("row")), scan.select(place, *keys)
+            self._heavy, light = (each._jdf.toJavaRDD() for each in scans)
+        self.rows, self.index = map(_planned_as, scans, (self._heavy, light))
 
     def attach(self, results: DataFrame, on: str = "place") -> DataFrame:
         """``rows`` with the other columns of ``results``, which are null where a row has no result.
 
         ``on`` is ``place`` or one of the keys, and no value of it may occur twice in ``results``.
         """
-        heavy = self.rows._jdf.toJavaRDD()
+        heavy = self._heavy
         added = [name for name in results.columns if name != on]
         matched = self.index.join(results, on, "left").select("place", *added)
         home = F.shiftright("place", _ROW_BITS).cast("int")
@@ -63,7 +65,6 @@ def _is_file_scan(table: DataFrame) -> bool:
     return is_deterministic and relation == "HadoopFsRelation"
 
 
-def _with_fixed_splits(scan: DataFrame) -> DataFrame:
-    """Plan the scan now; planned anew, its splits could change as executors come and go."""
+def _planned_as(scan: DataFrame, rows: JavaObject) -> DataFrame:
     spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.toJavaRDD(), scan._jdf.schema()), spark)
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, scan._jdf.schema()), spark)
