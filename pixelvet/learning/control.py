@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -82,6 +83,13 @@ class RateSchedule:
                 self._bad_epochs, lowered = 0, self.rate * settings.scheduler_factor
                 self.rate = lowered if self.rate - lowered > MIN_REDUCTION else self.rate
 
+    def sure_rate(self, epoch: int) -> float | None:
+        """The rate that finishing ``epoch`` will set whatever its score; none if the score decides."""
+        worst, best = copy.copy(self), copy.copy(self)
+        worst.finish_epoch(epoch, None)
+        best.finish_epoch(epoch, math.inf)
+        return worst.rate if worst.rate == best.rate else None
+
 
 @dataclass
 class EarlyStopping:

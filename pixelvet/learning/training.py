@@ -133,7 +133,7 @@ def _drawn(data: TrainingData, settings: RunSettings, epoch: int, steps: int) ->
 
 
 def _train_epoch(
-    data: TrainingData, descent: control.Momentum, settings: RunSettings, epoch: int, steps: int, rate: float
+    data: TrainingData, descent: control.Momentum, settings: RunSettings, steps: int, epoch: int, rate: float
 ) -> Figures:
     """Take one pass over the train rows and return the metrics of the predictions made along the way."""
     to_inputs, loss_weights = data.to_inputs, data.loss_weights(settings)
@@ -166,6 +166,8 @@ def fit(
     """Train from ``parameters`` as a new attempt of ``run`` and return its history, one record per epoch.
 
     After every epoch the record is logged and the last, and if it improved the best, checkpoint is saved.
+    While a model is validated the next epoch is already trained, unless the score could call that off
+    or change its rate. So no work is thrown away, and the history is that of taking turns.
     """
     control.check_settings(settings)
     if steps_per_epoch < 1:
@@ -176,12 +178,20 @@ def fit(
     attempt, history, validate = run.next_attempt(), [], judge_on(data, "val", settings)
     if validate is None:
         raise ValueError(_NO_ROWS)
-    validation = validate(parameters)
+    train = partial(_train_epoch, data, descent, settings, steps_per_epoch)
 
+    def validate_before(epoch: int, rate: float | None) -> list[Figures]:
+        """The val figures of the current model, and the train figures of ``epoch`` if its ``rate`` is known."""
+        ahead = [] if rate is None or epoch > settings.epochs else [partial(train, epoch, rate)]
+        return run_together(data.shards.rows.sparkSession, [partial(validate, descent.parameters), *ahead])
+
+    started = time.monotonic()
+    validation, *ahead = validate_before(1, schedule.rate)
     for epoch in range(1, settings.epochs + 1):
-        started, loss_before = time.monotonic(), validation["loss"]
-        training = _train_epoch(data, descent, settings, epoch, steps_per_epoch, schedule.rate)
-        validation = validate(descent.parameters)
+        training = ahead[0] if ahead else train(epoch, schedule.rate)
+        trained, loss_before = descent.parameters, validation["loss"]
+        next_rate = None if stopping.should_stop(epoch) else schedule.sure_rate(epoch)
+        validation, *ahead = validate_before(epoch + 1, next_rate)
         score = validation[settings.monitor_metric]
         schedule.finish_epoch(epoch, score)
         improved = stopping.improves(epoch, score)
@@ -199,7 +209,8 @@ def fit(
             }
         )
         metadata = described | {"epoch": epoch, "best_score": stopping.best_score}
-        run.record_epoch(history, descent.parameters, metadata, improved)
+        started = time.monotonic()
+        run.record_epoch(history, trained, metadata, improved)
         if stopping.should_stop(epoch):
             break
     return history

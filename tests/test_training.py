@@ -125,6 +125,26 @@ def test_the_history_does_not_depend_on_the_partitioning(spark, patches, tmp_pat
         assert found == pytest.approx(expected | {"epoch_time_seconds": found["epoch_time_seconds"]})
 
 
+def test_a_rate_is_sure_unless_the_score_could_reduce_it():
+    schedule = control.RateSchedule(RunSettings(learning_rate=1.0, scheduler="plateau", scheduler_patience=1))
+    foreseen = []
+    for epoch, score in enumerate([0.5, 0.4, 0.4, 0.4], 1):
+        foreseen.append(schedule.sure_rate(epoch))
+        schedule.finish_epoch(epoch, score)
+    assert foreseen == [1.0, 1.0, None, schedule.rate] and schedule.rate < 1
+
+
+def test_training_ahead_of_the_validation_changes_nothing(spark, patches, tmp_path, monkeypatch):
+    folder, usual = patches
+    monkeypatch.setattr(control.RateSchedule, "sure_rate", lambda *_: None)
+    source = folder / "split_files.parquet"
+    in_turns = train_classifier(spark, SETTINGS, source, tmp_path, steps_per_epoch=STEPS, test_at_end=False)
+    for found, expected in zip(in_turns.history, usual.history, strict=True):
+        assert found == pytest.approx(expected | {"epoch_time_seconds": found["epoch_time_seconds"]}, rel=1e-12)
+    first, second = (load_checkpoint(spark, result.run.best_checkpoint.path)[0] for result in (usual, in_turns))
+    assert all((first[name] == second[name]).all() for name in first)
+
+
 def test_logged_figures_equal_those_of_an_evaluation(spark, patches, tmp_path):
     folder, result = patches
     source = folder / "split_files.parquet"
