@@ -24,43 +24,58 @@ from pixelvet.operators.layout import (
 from pixelvet.operators.naming import with_destination_name
 from pixelvet.operators.splitting import Ratios, stratified_split
 from pixelvet.runtime import pin, run_together
-from pixelvet.sources.collections import Collection, open_collection, write_collection
+from pixelvet.sources.collections import Collection, open_collection, write_collection, written_sizes
 from pixelvet.sources.releases import publish, refuse_existing
 from pixelvet.sources.reports import write_csv, write_json, write_quarantine
 
-_LISTING = ("relative_path", "file_name", "class_name", "extension", "file_size_bytes")
+_LISTING = ("relative_path", "file_name", "class_name", "extension")
+_MANIFEST = (
+    "relative_path",
+    "file_name",
+    "class_name",
+    "class_index",
+    "extension",
+    "file_size_bytes",
+    "split",
+    "destination_relative_path",
+)
 
 
 def _plan_split(listing: DataFrame, classes: DataFrame, ratios: Ratios, seed: int) -> DataFrame:
-    """The split manifest: where each listed file goes. No image bytes are involved."""
-    dealt = pin(stratified_split(listing.select(*_LISTING), ratios, seed))
-    named = with_destination_name(dealt, ["split", "class_name"])
-    indexed = named.join(broadcast_if_small(classes.select("class_name", "class_index")), "class_name")
-    return pin(
-        indexed.select(
-            "relative_path",
-            "file_name",
-            "class_name",
-            "class_index",
-            "extension",
-            "file_size_bytes",
-            "split",
-            F.concat_ws("/", "split", "class_name", "destination_name").alias("destination_relative_path"),
-        )
+    """Where each listed file goes. No image bytes are involved."""
+    spark = listing.sparkSession
+    dealt, indexes = run_together(
+        spark,
+        [
+            lambda: pin(stratified_split(listing.select(*_LISTING), ratios, seed)),
+            lambda: broadcast_if_small(classes.select("class_name", "class_index")),
+        ],
     )
+    named = with_destination_name(dealt, ["split", "class_name"]).join(indexes, "class_name")
+    destination = F.concat_ws("/", "split", "class_name", "destination_name").alias("destination_relative_path")
+    return pin(named.select(*_LISTING, "class_index", "split", destination))
+
+
+def _write_split(collection: Collection, plan: DataFrame, release: str, layout: str) -> tuple[str, DataFrame]:
+    """Write the files under their new paths, with the manifest and the counts; returns their path and the manifest.
+
+    The manifest's sizes are those of the written files, so the source's bytes are read only to be copied.
+    """
+    spark, counts = plan.sparkSession, split_class_counts(plan)
 
+    def write_files() -> tuple[str, DataFrame]:
+        placed = collection.with_content(plan.select("relative_path", "destination_relative_path"))
+        moved = placed.selectExpr("destination_relative_path AS relative_path", "content")
+        target = write_collection(moved, release, layout, by_class=True)
+        sizes = written_sizes(spark, target).withColumnRenamed("relative_path", "destination_relative_path")
+        manifest = pin(plan.join(sizes, "destination_relative_path", "left").select(*_MANIFEST))
+        write_csv(manifest.orderBy("split", "class_name", "file_name", "relative_path"), f"{release}/split_manifest")
+        return target, manifest
 
-def _write_split(collection: Collection, manifest: DataFrame, release: str, layout: str) -> str:
-    """Write the files under their new paths, with the manifest and the counts; returns the files' path."""
-    placed = collection.with_content(manifest.select("relative_path", "destination_relative_path"))
-    moved = placed.selectExpr("destination_relative_path AS relative_path", "content")
-    in_order = manifest.orderBy("split", "class_name", "file_name", "relative_path")
-    counts = split_class_counts(manifest)
     written, *_ = run_together(
-        manifest.sparkSession,
+        spark,
         [
-            lambda: write_collection(moved, release, layout, by_class=True),
-            lambda: write_csv(in_order, f"{release}/split_manifest"),
+            write_files,
             lambda: write_csv(counts.orderBy("split", "class_name"), f"{release}/split_class_distribution"),
             lambda: write_json(nested_summary(counts), f"{release}/split_summary"),
         ],
@@ -89,9 +104,9 @@ def split_dataset(
     classes = discover_classes(collection.entries, extensions)
     images = audit.require_images(class_images(collection.entries, extensions), extensions)
     listing = images.withColumns({"file_name": paths.file_name(), "extension": paths.extension()})
-    manifest = _plan_split(listing, classes, ratios, seed)
+    plan = _plan_split(listing, classes, ratios, seed)
     with publish(spark, output) as release:
-        _write_split(collection, manifest, release, layout)
+        _, manifest = _write_split(collection, plan, release, layout)
     return manifest
 
 
@@ -118,7 +133,7 @@ def curate_dataset(
     fingerprints = pin(audit.fingerprint(images).withColumn("class_name", paths.top_folder()))
     judged = pin(audit.with_status(fingerprints))
     with publish(spark, output) as release:
-        manifest, *_ = run_together(
+        plan, *_ = run_together(
             spark,
             [
                 lambda: _plan_split(judged.where("status = 'kept'"), classes, ratios, seed),
@@ -127,11 +142,11 @@ def curate_dataset(
                 lambda: write_csv(audit.status_counts(judged).orderBy("class_name"), f"{release}/cleaning_counts"),
             ],
         )
-        written = open_collection(spark, _write_split(collection, manifest, release, layout))
-        if leak := leakage.overlap_counts(written).where("shared_contents > 0").first():
+        written, _ = _write_split(collection, plan, release, layout)
+        if leak := leakage.overlap_counts(open_collection(spark, written)).where("shared_contents > 0").first():
             raise RuntimeError(f"{leak.split_a} and {leak.split_b} share content; did the source change?")
     outcome = judged.select("relative_path", "class_name", "sha256", "status")
-    return outcome.join(manifest.select("relative_path", "split"), "relative_path", "left")
+    return outcome.join(plan.select("relative_path", "split"), "relative_path", "left")
 
 
 def summarize_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:

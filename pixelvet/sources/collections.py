@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelvet.functions import paths
@@ -23,6 +23,10 @@ def is_table(source: str) -> bool:
     return str(source).rstrip("/").endswith(".parquet")
 
 
+def _file_size() -> Column:
+    return F.octet_length("content").cast("bigint").alias("file_size_bytes")
+
+
 def _stored_at(spark: SparkSession, source: str) -> str:
     """The table or the tree itself, where ``source`` may also be the output of a job that wrote one."""
     if not is_table(source) and (release := next(complete_releases(spark, source), None)):
@@ -45,7 +49,7 @@ class Collection:
         A folder's path ends in a slash. No file of a tree is opened.
         """
         if is_table(self._path):
-            return self.files.select("relative_path", F.octet_length("content").cast("bigint").alias("file_size_bytes"))
+            return self.files.select("relative_path", _file_size())
         return folders.list_path(self._spark, self._path)
 
     @cached_property
@@ -88,6 +92,14 @@ def write_collection(files: DataFrame, release: str, layout: str = "table", by_c
         folders.write_folder(files, target)
     else:
         parts = {"split": paths.top_folder(), "class_name": paths.second_folder()} if by_class else {}
-        stored = files.select("relative_path", "content", *(value.alias(name) for name, value in parts.items()))
+        stored = files.select("relative_path", "content", _file_size()).withColumns(parts)
         stored.write.partitionBy(*parts).parquet(target)
     return target
+
+
+def written_sizes(spark: SparkSession, target: str) -> DataFrame:
+    """``relative_path`` and ``file_size_bytes`` of what ``write_collection`` stored, without reading the bytes."""
+    if is_table(target):
+        stored = spark.read.schema("relative_path STRING, file_size_bytes BIGINT").parquet(target)
+        return stored.select("relative_path", "file_size_bytes")
+    return folders.list_tree(spark, target).where(F.isnotnull("file_size_bytes"))

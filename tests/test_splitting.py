@@ -16,7 +16,7 @@ from pixelvet.operators.naming import with_destination_name
 from pixelvet.operators.splitting import Ratios
 from pixelvet.plans import curation
 from pixelvet.runtime import local_table
-from pixelvet.sources.collections import open_collection
+from pixelvet.sources.collections import Collection, open_collection
 from pixelvet.sources.releases import latest_release
 from pixelvet.sources.tables import table_path
 from tests.support import pictures, plain
@@ -190,6 +190,16 @@ def test_split_job_writes_bytes_and_reports(spark, awkward_tables, tmp_path, sto
     assert (tmp_path / "earlier.txt").read_text() == "stays"
 
 
+@pytest.mark.parametrize("stored_as", ["table", "tree"])
+def test_manifest_sizes_need_no_pass_over_the_source(spark, tmp_path, monkeypatch, stored_as):
+    sizes = {f"{'ab'[size % 2]}/{size}.png": size for size in range(20)}
+    write_table(tmp_path, "raw_files", [(path, bytes(size), START) for path, size in sizes.items()])
+    unasked = F.raise_error(F.col("relative_path")).cast("bigint").alias("file_size_bytes")
+    monkeypatch.setattr(Collection, "entries", property(lambda self: self.files.select("relative_path", unasked)))
+    manifest = split_dataset(spark, table_path(tmp_path, "raw_files"), tmp_path / "out", layout=stored_as)
+    assert dict(manifest.select("relative_path", "file_size_bytes").collect()) == sizes
+
+
 @pytest.mark.parametrize(("path", "message"), [("train/a/x.png", "no class folder"), ("a/x.txt", "no image file")])
 def test_split_job_needs_classes_and_images(spark, tmp_path, path, message):
     write_table(tmp_path, "raw_files", [(path, b"", START)])
