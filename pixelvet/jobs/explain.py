@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,21 +79,20 @@ def explain_captures(
         summaries = attribution.with_origin(explained, files.select("file_id", "relative_path"), models)
         write_json(summaries, f"{release}/summaries")
 
-    def write_overlays() -> None:
+    def write_heatmaps(stored: DataFrame) -> None:
+        pictures = stored.select("capture_id", *(attribution.as_picture(name).alias(name) for name in maps))
+        pictures.write.parquet(f"{release}/heatmaps")
+
+    def write_overlays(stored: DataFrame) -> None:
         attribution.overlay_evidence(stored, files, as_pictures=True).write.parquet(f"{release}/overlays")
 
-    with publish(spark, output) as release:
+    def write_maps() -> DataFrame:
         stored = stage(records, f"{release}/explanations")
-        pictures = stored.select("capture_id", *(attribution.as_picture(name).alias(name) for name in maps))
-        run_together(
-            spark,
-            [
-                write_overlays,
-                write_summaries,
-                lambda: pictures.write.parquet(f"{release}/heatmaps"),
-                lambda: write_quarantine(rejected, release),
-            ],
-        )
+        run_together(spark, [partial(write, stored) for write in (write_overlays, write_heatmaps)])
+        return stored
+
+    with publish(spark, output) as release:
+        stored, *_ = run_together(spark, [write_maps, write_summaries, lambda: write_quarantine(rejected, release)])
     return stored.drop(*context, "evidence")
 
 
