@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelvet.operators import ordering
-from pixelvet.operators.joins import lookup
+from pixelvet.operators.joins import join_null_safe, lookup
 from pixelvet.runtime import pin
 
 # The keys of the large groups are broadcast up to this number; beyond it all groups count as large.
@@ -27,7 +27,8 @@ _MAX_GROUP_VALUES = 4_000_000
 class Groups:
     """The steps that suit groups of one size class.
 
-    The non-null ``keys`` make a group, and the column ``identity`` tells its rows apart.
+    The ``keys`` make a group, and the column ``identity`` tells its rows apart. Joins and running totals
+    need keys that are not null.
     """
 
     keys: Sequence[str]
@@ -82,8 +83,8 @@ def _max_small_rows(width: int) -> int:
 def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork, width: int = 1) -> DataFrame:
     """Apply ``work`` to the rows of the small groups and to those of the large ones, and unite the results.
 
-    ``width`` is the number of values that ``work`` holds per row. The keys of ``rows`` are read twice,
-    so pin rows whose keys are costly to compute.
+    ``width`` is the number of values that ``work`` holds per row. Rows with a null key are sized as a
+    group too. The keys of ``rows`` are read twice, so pin rows whose keys are costly to compute.
     """
     small, large = Groups(keys, identity, are_large=False), Groups(keys, identity, are_large=True)
     oversized = rows.groupBy(*keys).count().where(F.col("count") > _max_small_rows(width)).drop("count")
@@ -94,5 +95,5 @@ def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork
         return work(rows, large)
 
     listed = F.broadcast(pin(oversized))
-    in_small, in_large = (rows.join(listed, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
+    in_small, in_large = (join_null_safe(rows, listed, keys, how) for how in ("anti", "semi"))
     return work(in_small, small).unionByName(work(in_large, large))

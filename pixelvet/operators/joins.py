@@ -44,6 +44,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows if keys is None else rows.join(keys, wanted.columns, "semi").select(*rows.columns)
 
 
+def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join by ``keys`` that match as they do in a grouping, where null equals null."""
+    names = {key: f"_matched_{key}" for key in keys}
+    is_equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(table.withColumnsRenamed(names), is_equal, how).drop(*names.values())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -2,7 +2,7 @@
 
 A plain window sends a whole group to one task. Here a group is cut into consecutive blocks; each
 block is processed on its own and then corrected by the totals of the blocks before it. Only those
-totals, one row per block, meet in one place. Group keys must not be null.
+totals, one row per block, meet in one place. Running totals need keys that are not null.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelvet.operators.joins import broadcast_if_small, join_null_safe
 from pixelvet.runtime import pin
 
 # The most rows of one group that a task processes in one piece.
@@ -81,8 +82,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ranged = pin(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     stretches = ranged.groupBy(*keys, "_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
     offsets = with_running(stretches, keys, ["_range"], None, sum_before={"_before": F.col("_rows")})
-    # Without keys there is one offset per partition.
-    joined = ranged.join(offsets if keys else F.broadcast(offsets), [*keys, "_range"], "left")
+    joined = join_null_safe(ranged, broadcast_if_small(offsets), [*keys, "_range"], "left")
     return joined.select(*rows.columns, F.expr("_before + _id - _first").alias(name))
 
 
