@@ -72,7 +72,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out from learning."""
+    """Each document's toxicity score and verdict, and whether its label was held out; null if it has no id."""
     documents = read_corpus_table(spark, data_dir, "documents")
     scored = score_toxicity(documents, corpus_lexicon(spark, data_dir), threshold=0.3)
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")

@@ -55,3 +55,9 @@ def test_an_endless_conversation_goes_on_in_parts(spark, either_route):
     sizes = [(sample["conv_id"], sample["part"], len(sample["turns"])) for sample in found]
     assert sizes == [(1, 0, 20), (1, 1, 20), (1, 2, 10), (2, 0, 1)]
     assert [turn for sample in found for turn in sample["turns"]] == [row[2:] for row in rows]
+
+
+def test_endless_rows_without_a_conversation_go_on_in_parts_too(spark, tiny_limits):
+    found = samples(spark, [(None, number, "user", str(number)) for number in range(50)], max_turns=20)
+    assert [(sample["conv_id"], sample["part"]) for sample in found] == [(None, 0), (None, 1), (None, 2)]
+    assert [text for sample in found for _, text in sample["turns"]] == list(map(str, range(50)))
