@@ -21,9 +21,15 @@ from pixelvet.llm.spans import kept_text
 from pixelvet.llm.tables import read_corpus_table, vocabulary_path
 from pixelvet.llm.toxicity import drop_toxic
 from pixelvet.runtime import scratch_path, stage
+from pixelvet.sources.releases import complete_releases, publish
+from pixelvet.sources.storage import Location
+from pixelvet.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Holds the address of the folder that a published result was made from.
+_ORIGIN = "origin.txt"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score 0.3 or more under the lexicon which the folder's labels teach."""
@@ -60,6 +66,25 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
     return docs
 
 
+def publish_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output: str) -> str:
+    """Apply named ``stages``, publishing each result below ``output``, and return the path of the last one.
+
+    A run that was cut short goes on where it stopped: a result is used again if it is complete and was
+    made from the same input. Inputs are known by their address, so give a changed corpus a new output.
+    """
+    docs, source = read_corpus_table(spark, data_dir, "documents"), Location(spark, data_dir)
+    for name, step in stages:
+        folder, origin = f"{output}/{name}", source.address()
+        finished = (each for each in complete_releases(spark, folder) if (each / _ORIGIN).read_text() == origin)
+        if (source := next(finished, None)) is None:
+            with publish(spark, folder) as release:
+                source = Location(spark, release)
+                step(spark, docs, data_dir).write.parquet(table_path(release, "documents"))
+                (source / _ORIGIN).write_text(origin)
+        docs = spark.read.parquet(table_path(source.path, "documents"))
+    return table_path(source.path, "documents")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The text, and all other columns under names that no operator uses."""
     return docs.toDF(*(name if name == "text" else f"column_{index}" for index, name in enumerate(docs.columns)))
