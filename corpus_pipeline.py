@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelvet.llm import stages
+from pixelvet.runtime import build_session
 
 STAGES = [
     ("toxicity", stages.remove_toxic),
@@ -21,3 +25,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read again by the next.
     """
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job that can be resumed, and print the path of its tokens."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="where results are kept; finished stages are not run again")
+    options = parser.parse_args(arguments)
+    print(stages.publish_stages(build_session(), STAGES, options.input, options.output))
+
+
+if __name__ == "__main__":
+    main()
