@@ -1,8 +1,10 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from pixelvet.llm.byte_bpe import ByteBpe
 from pixelvet.llm.queries import BYTE_RANKS
+from pixelvet.llm.stages import publish_stages
 from pixelvet.llm.tables import SCHEMAS, vocabulary_path
 from pixelvet.runtime import local_table, stage
 from pixelvet.sources.tables import table_path
@@ -58,3 +60,28 @@ def test_run_applies_all_stages(spark, tmp_path, texts, kept):
     result = in_order(corpus_pipeline.run(spark, corpus(spark, tmp_path, texts)))
     assert [row["doc_id"] for row in result] == kept
     assert all(row["n_tokens"] == len(row["token_ids"]) for row in result)
+
+
+def test_a_failed_job_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    folder, other = corpus(spark, tmp_path / "corpus", TEXTS), corpus(spark, tmp_path / "other", {20: "other"})
+    ran = []
+
+    def keeping(condition):
+        return lambda _, docs, __: ran.append(condition) or docs.where(condition)
+
+    def kept(source, *conditions):
+        steps = list(zip(["first", "second"], map(keeping, conditions)))
+        return [row["doc_id"] for row in in_order(spark.read.parquet(publish_stages(spark, steps, source, tmp_path)))]
+
+    with pytest.raises(AnalysisException):
+        kept(folder, "doc_id > 5", "misspelt")
+    assert kept(folder, "doc_id > 5", "doc_id != 8") == kept(folder, "doc_id > 5", "doc_id != 8") == [6, 7, 9]
+    assert ran == ["doc_id > 5", "misspelt", "doc_id != 8"]
+    assert kept(other, "doc_id > 5", "doc_id != 8") == [20]
+
+
+def test_the_command_prints_where_its_tokens_are(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--input", corpus(spark, tmp_path, {0: "two words"}), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).first().n_tokens == 2
