@@ -99,6 +99,9 @@ def judge_on(data: TrainingData, split: str, settings: RunSettings) -> Callable[
 
     def judge(parameters: Parameters) -> Figures:
         scored = with_predictions(labelled.mapInArrow(partial(score, parameters), fields), num_classes)
+        if groups.are_large:
+            # Ranking across tasks reads the scores twice more, which must not mean the inputs too.
+            scored = pin(scored.drop("logits"))
         batched = scored.join(factors, data.identity).withColumn("loss", F.expr("loss * loss_factor"))
         actions = [confusion_cells(batched, []).toArrow, lambda: macro_auc(scored, groups).collect()]
         cells, (ranked,) = run_together(scored.sparkSession, actions)

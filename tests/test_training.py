@@ -13,6 +13,7 @@ from pixelvet.jobs.evaluate import evaluate_checkpoint
 from pixelvet.jobs.explain import capture_layers
 from pixelvet.jobs.train import train_classifier, train_then_evaluate
 from pixelvet.learning import control, linear, shards
+from pixelvet.operators import ordering
 from pixelvet.plans import models
 from pixelvet.sources.checkpoints import load_checkpoint, open_models
 from pixelvet.sources.configs import RunSettings, load_settings
@@ -125,6 +126,14 @@ def test_the_history_does_not_depend_on_the_partitioning(spark, patches, tmp_pat
         assert found == pytest.approx(expected | {"epoch_time_seconds": found["epoch_time_seconds"]})
 
 
+def test_a_val_split_too_large_for_one_task_gets_the_same_figures(spark, patches, tmp_path, monkeypatch):
+    folder, usual = patches
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
+    source, settings = folder / "split_files.parquet", replace(SETTINGS, early_stopping_patience=0)
+    (found,) = train_classifier(spark, settings, source, tmp_path, steps_per_epoch=STEPS, test_at_end=False).history
+    assert found == pytest.approx(usual.history[0] | {"epoch_time_seconds": found["epoch_time_seconds"]})
+
+
 def test_a_rate_is_sure_unless_the_score_could_reduce_it():
     schedule = control.RateSchedule(RunSettings(learning_rate=1.0, scheduler="plateau", scheduler_patience=1))
     foreseen = []
