@@ -82,7 +82,9 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ranged = pin(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     stretches = ranged.groupBy(*keys, "_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
     offsets = with_running(stretches, keys, ["_range"], None, sum_before={"_before": F.col("_rows")})
-    joined = join_null_safe(ranged, broadcast_if_small(offsets), [*keys, "_range"], "left")
+    # Without keys there is one offset per partition.
+    offsets = broadcast_if_small(offsets) if keys else F.broadcast(offsets)
+    joined = join_null_safe(ranged, offsets, [*keys, "_range"], "left")
     return joined.select(*rows.columns, F.expr("_before + _id - _first").alias(name))
 
 
