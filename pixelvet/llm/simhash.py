@@ -12,7 +12,8 @@ shards are cut into tiles, and a tile reports a spanning forest of its links, ne
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, combinations, islice, repeat
@@ -31,6 +32,9 @@ from pixelvet.runtime import pin
 
 BITS = 64
 HASH_SEED = 42
+# A text is split into words about this many bytes at a time, however long it is.
+STRETCH_BYTES = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 # The usual number of fingerprints in a shard, and the number beyond which either side of it is tiled.
 SHARD_ROWS = 1_024
 TILE_SIDE = 8_192
@@ -155,11 +159,27 @@ def hamming_ball(bits: int, radius: int) -> list[int]:
 
 
 def _simhash(content: bytes, shingle_words: int) -> int:
-    words = content.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
+    votes, voters = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles(content, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        voters += len(hashes)
+    return int(np.packbits(votes > voters // 2).view(np.int64)[0])
+
+
+def _shingles(content: bytes, width: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a stretch at a time; the words that still open shingles carry over to the next."""
+    words, start, is_short = [], 0, True
+    while start < len(content):
+        gap = _WHITE_SPACE.search(content, start + STRETCH_BYTES)
+        stop = gap.start() if gap else len(content)
+        words = words[max(len(words) - width + 1, 0) :] + content[start:stop].lower().split()
+        if len(words) >= width:
+            is_short = False
+            yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+        start = stop
+    if is_short and words:
+        yield [b" ".join(words)]
 
 
 def _links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

@@ -1,9 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from pixelvet.llm import components, queries, simhash
 from pixelvet.runtime import local_table
@@ -43,6 +46,22 @@ def test_fingerprints_of_odd_and_long_texts(spark):
     assert [row["bits"] % 2**64 for row in found] == list(map(plain_fingerprint, texts))
 
 
+@given(text=st.text("aB\xe9 \t\n\x0b\x1c\x85\xa0", max_size=60), stretch_bytes=st.integers(1, 12))
+def test_a_fingerprint_does_not_depend_on_where_stretches_end(monkeypatch, text, stretch_bytes):
+    monkeypatch.setattr(simhash, "STRETCH_BYTES", stretch_bytes)
+    for each in (text, text * 5):
+        assert simhash._simhash(each.encode(), 4) % 2**64 == plain_fingerprint(each)
+
+
+def test_a_long_text_is_signed_in_less_memory_than_its_size():
+    content = prose(2, 1_000).encode() * 600
+    tracemalloc.start()
+    simhash._simhash(content, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(content)
+
+
 @pytest.mark.parametrize("max_distance, has_wide_segments", [(4, False), (4, True), (1, False)])
 def test_no_link_is_lost_in_chains_and_crowds(spark, monkeypatch, max_distance, has_wide_segments):
     limits = {"SHARD_ROWS": 20, "TILE_SIDE": 60, "_PAIRS_AT_ONCE": 900}
