@@ -7,6 +7,7 @@ the class, ties counting half. It is null for a class without members or without
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def estimated_macro_auc(scored: DataFrame, groups: Groups) -> DataFrame:
     The rare group whose scores crowd into so few bins that the bound exceeds the tolerance is ranked.
     """
     keys = list(groups.keys)
-    estimates = pin(_histogram_estimates(scored, keys))
+    estimates = pin(_histogram_estimates(scored, groups))
     tolerance = F.when(F.col("num_samples") >= MANY_ROWS, TOLERANCE_MANY).otherwise(TOLERANCE_FEW)
     unsure = estimates.where(F.isnotnull("auc_estimate") & (F.col("doubt") > tolerance)).select(*keys)
     if not unsure.isEmpty():
@@ -117,14 +118,15 @@ def _ranked_across_tasks(scored: DataFrame, groups: Groups) -> DataFrame:
         F.expr("count_if(NOT is_member) AS others"),
         F.expr("sum(if(is_member, place, 0)) - count_if(is_member) * min(place) AS entries_ahead"),
     )
-    summed = _across_stretches(stretches.selectExpr("*", "entries_ahead - members * (members - 1) / 2 AS wins"), keys)
+    with_wins = stretches.selectExpr("*", "entries_ahead - members * (members - 1) / 2 AS wins")
+    summed = _across_stretches(with_wins.repartition(*keys), keys)
     described = "struct(int(class_index) AS class_index, members DIV 2 AS positives, others AS negatives, auc)"
     return summed.groupBy(*keys).agg(F.expr(f"sort_array(collect_list({described})) AS curves"))
 
 
-def _across_stretches(stretches: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+def _across_stretches(by_group: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Add to the ``wins`` inside each stretch of scores those over the ``others`` of all lower stretches."""
-    curve, by_group = [*keys, "class_index"], stretches.repartition(*keys)
+    curve = [*keys, "class_index"]
     ordered = with_running(by_group, curve, ["stretch"], None, sum_before={"others_below": F.col("others")})
     return ordered.groupBy(*curve).agg(
         F.expr("sum(members) AS members"),
@@ -134,8 +136,9 @@ def _across_stretches(stretches: DataFrame, keys: Sequence[str], *extra: Column)
     )
 
 
-def _histogram_estimates(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _histogram_estimates(scored: DataFrame, groups: Groups) -> DataFrame:
     """Per group, ``num_samples``, the ``auc_estimate`` and the most that it can be off by (``doubt``)."""
+    keys = groups.keys
     log_odds = "CASE score WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE ln(score / (1 - score)) END"
     # An inner explode would make Spark add a filter for empty lists that repeats the whole softmax.
     entries = scored.selectExpr(*keys, "true_index", "posexplode_outer(probabilities) AS (class_index, score)")
@@ -145,7 +148,9 @@ def _histogram_estimates(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("min(score) < max(score) AS is_mixed"),
     )
     doubt = F.expr("try_divide(sum(if(is_mixed, wins, 0)), double(sum(members)) * sum(others)) AS doubt")
-    curves = _across_stretches(bins.selectExpr("*", "members / 2 * others AS wins"), keys, doubt)
+    # Even a large group has a bounded number of bins. Those of a small group are in place already.
+    by_group = replace(groups, are_large=False).gather(bins)
+    curves = _across_stretches(by_group.selectExpr("*", "members / 2 * others AS wins"), keys, doubt)
     return curves.groupBy(*keys).agg(
         F.expr("sum(members) AS num_samples"),
         F.expr("if(count(auc) = count(*), avg(auc), NULL) AS auc_estimate"),

@@ -3,10 +3,14 @@
 Groups are counted first, from their key columns alone. Those that fit in a block are shuffled once,
 and all later windows and aggregates share that shuffle. Only the rows of the other groups take the
 costlier routes that spread one group over many tasks. Both routes give the same result.
+
+The count also sets the number of tasks. Spark would size them by their compressed bytes, and the hash
+tables built from those take some fifty times as much memory.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +25,8 @@ from pixelvet.runtime import pin
 MAX_LISTED_GROUPS = 100_000
 # A small group holds at most this many numbers, however wide its rows are.
 _MAX_GROUP_VALUES = 4_000_000
+# On average a task is dealt no more rows, and no more numbers, than this.
+_ROWS_PER_TASK, _VALUES_PER_TASK = 131_072, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +34,13 @@ class Groups:
     """The steps that suit groups of one size class.
 
     The ``keys`` make a group, and the column ``identity`` tells its rows apart. Joins and running totals
-    need keys that are not null.
+    need keys that are not null. Without a number of ``partitions`` to deal the rows into, Spark chooses one.
     """
 
     keys: Sequence[str]
     identity: str
     are_large: bool
+    partitions: int | None = None
 
     @classmethod
     def of_size(cls, keys: Sequence[str], identity: str, num_rows: int, width: int = 1) -> Groups:
@@ -42,11 +49,19 @@ class Groups:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each small group into one partition; large groups stay where they are."""
-        return rows if self.are_large else rows.repartition(*self.keys)
+        if self.are_large:
+            return rows
+        return rows.repartition(self.partitions, *self.keys) if self.partitions else rows.repartition(*self.keys)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Like ``gather``, ahead of dropping copies: that shuffles large groups too, so their tasks are sized here."""
+        if self.are_large and self.partitions:
+            return rows.repartition(self.partitions, *self.keys, self.identity)
+        return self.gather(rows)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """One copy of each row; rows with the same keys and identity are taken to be equal."""
-        return self.gather(rows).dropDuplicates([*self.keys, self.identity])
+        return self.deal(rows).dropDuplicates([*self.keys, self.identity])
 
     def attach(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table that has at most one row per group."""
@@ -80,20 +95,32 @@ def _max_small_rows(width: int) -> int:
     return min(ordering.BLOCK_ROWS, _MAX_GROUP_VALUES // width)
 
 
+def _partitions_for(num_rows: int, width: int, cores: int) -> int | None:
+    """As many tasks for each core as keep them all small; none if one for each core is enough."""
+    waves = math.ceil(max(num_rows / _ROWS_PER_TASK, num_rows * width / _VALUES_PER_TASK) / cores)
+    return waves * cores if waves > 1 else None
+
+
 def by_size(rows: DataFrame, keys: Sequence[str], identity: str, work: GroupWork, width: int = 1) -> DataFrame:
     """Apply ``work`` to the rows of the small groups and to those of the large ones, and unite the results.
 
     ``width`` is the number of values that ``work`` holds per row. Rows with a null key are sized as a
     group too. The keys of ``rows`` are read twice, so pin rows whose keys are costly to compute.
     """
-    small, large = Groups(keys, identity, are_large=False), Groups(keys, identity, are_large=True)
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > _max_small_rows(width)).drop("count")
-    found = len(oversized.limit(MAX_LISTED_GROUPS + 1).collect())
+    sizes, is_oversized = rows.groupBy(*keys).count(), F.col("count") > _max_small_rows(width)
+    totals = sizes.agg(F.count_if(is_oversized), F.sum("count"), F.sum(F.when(is_oversized, F.col("count"))))
+    found, all_rows, large_rows = (total or 0 for total in totals.first())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+
+    def holding(num_rows: int, are_large: bool) -> Groups:
+        return Groups(keys, identity, are_large, _partitions_for(num_rows, width, cores))
+
     if not found:
-        return work(rows, small)
+        return work(rows, holding(all_rows, are_large=False))
     if found > MAX_LISTED_GROUPS:
-        return work(rows, large)
+        return work(rows, holding(all_rows, are_large=True))
 
-    listed = F.broadcast(pin(oversized))
+    small, large = holding(all_rows - large_rows, are_large=False), holding(large_rows, are_large=True)
+    listed = F.broadcast(pin(sizes.where(is_oversized).drop("count")))
     in_small, in_large = (join_null_safe(rows, listed, keys, how) for how in ("anti", "semi"))
     return work(in_small, small).unionByName(work(in_large, large))

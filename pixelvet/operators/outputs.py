@@ -120,7 +120,7 @@ def per_pass(outputs: DataFrame, num_classes: int, work: GroupWork) -> DataFrame
     """Apply ``work`` to the ``scored_outputs`` of every pass. A small pass is shuffled once for all steps."""
 
     def score_first(rows: DataFrame, passes: Groups) -> DataFrame:
-        return work(scored_outputs(passes.gather(rows), num_classes), passes)
+        return work(scored_outputs(passes.deal(rows), num_classes), passes)
 
     return by_size(outputs, PASS, "sample_index", score_first, width=num_classes)
 

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pixelvet.operators import groups
-from pixelvet.runtime import local_table
+from pixelvet.operators import auc, groups, outputs
+from pixelvet.plans import evaluation, runs
+from pixelvet.runtime import local_table, pin, stage
+from tests.support.compare import assert_same, rows_of
 
 SIZES = {None: 40, 1: 30, 2: 3}
 
@@ -20,3 +22,37 @@ def test_a_crowd_without_a_key_is_spread_like_any_other(spark, tiny_limits, monk
     found = groups.by_size(local_table(spark, rows, "key INT, place INT"), ["key"], "place", number).collect()
     expected = [(key, place, place, key != 2 or max_listed == 1) for key, place in rows]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("pass_size", [1_000, 400_000])
+def test_more_outputs_make_more_tasks_and_not_larger_ones(spark, pass_size):
+    columns = ["1 AS epoch", "'val' AS split", "id AS sample_index", "0 AS true_index", "array(0F, 1F) AS logits"]
+    rows = stage(spark.range(1_200_000).selectExpr(f"id DIV {pass_size} AS run_id", *columns))
+
+    def count_by_task(scored, _):
+        return scored.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+
+    held = [count for _, count in outputs.per_pass(rows, 2, count_by_task).collect()]
+    assert sum(held) == 1_200_000
+    assert max(held) < 160_000
+
+
+@pytest.mark.parametrize("are_large", [False, True])
+def test_histograms_are_not_merged_back_into_a_few_tasks(spark, monkeypatch, are_large):
+    rows = spark.range(400).selectExpr("id DIV 10 key", "id", "int(id % 2) true_index", "array(0F, id % 2) logits")
+    sized, pinned = groups.Groups(["key"], "id", are_large, partitions=7), []
+    monkeypatch.setattr(auc, "pin", lambda estimates: pinned.append(pin(estimates)) or pinned[-1])
+    found = auc.estimated_macro_auc(outputs.with_predictions(sized.deal(rows), 2), sized).collect()
+    assert sorted(found) == [(key, 10, 1) for key in range(40)]
+    assert [estimates.rdd.getNumPartitions() for estimates in pinned] == [7]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [evaluation.auc_approximate, evaluation.global_metrics, evaluation.metrics_without_logits, runs.early_stop_replay],
+    ids=lambda query: query.__name__,
+)
+def test_results_do_not_depend_on_the_size_of_the_tasks(spark, awkward_dir, monkeypatch, query):
+    expected = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr(groups, "_partitions_for", lambda *_: 7)
+    assert_same(query(spark, awkward_dir), expected)
