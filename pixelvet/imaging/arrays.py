@@ -45,6 +45,14 @@ def to_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return [values[start:end] if valid else None for start, end, valid in zip(offsets, offsets[1:], present)]
 
 
+def from_packed(column: pa.Array, dtype: type[np.number]) -> np.ndarray:
+    """A non-empty column of equally long byte strings as a read-only matrix over the same memory."""
+    column = column.cast(pa.large_binary())
+    _, offsets, values = column.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(memoryview(values).toreadonly()[start:end], dtype).reshape(len(column), -1)
+
+
 def to_matrix(column: pa.Array) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles."""
     return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)

@@ -178,6 +178,7 @@ def train_logged_head(
     weights = data.class_weights() if is_weighted else [1.0] * data.num_classes
     run, classes = RunFolder(spark, output), [str(index) for index in range(data.num_classes)]
     with Shards(data.part("train", "val")) as rows:
-        prepared = training.TrainingData(rows, "image_id", [F.col("image_id")], classes, weights, _to_inputs)
+        shards = {"train": rows, "val": rows}
+        prepared = training.TrainingData(shards, "image_id", [F.col("image_id")], classes, weights, _to_inputs)
         training.fit(prepared, parameters, settings, run, steps_per_epoch)
     return run

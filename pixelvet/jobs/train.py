@@ -5,12 +5,14 @@ from __future__ import annotations
 import platform
 import warnings
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelvet.imaging.arrays import from_packed
 from pixelvet.imaging.transforms import augment, normalize, resize
 from pixelvet.jobs.evaluate import Evaluation, evaluate_checkpoint
 from pixelvet.learning import linear
@@ -48,23 +50,29 @@ def _settings(spark: SparkSession, config: str | RunSettings) -> RunSettings:
     return settings
 
 
-def _decoded(files: DataFrame, dataset: layout.DatasetLayout, size: int) -> DataFrame:
-    """Every sample with its ``image_error`` or its resized ``pixels``, packed as floats."""
+def _decoded(files: DataFrame, dataset: layout.DatasetLayout, split: str, size: int) -> DataFrame:
+    """Every sample of a split with its ``image_error`` or its resized ``pixels``, packed as floats.
 
-    def kernel(decoded: list[np.ndarray], rows: pa.RecordBatch):
-        resized = zip(resize(decoded, size), rows["split"].to_pylist())
-        yield [[image.astype(_PIXEL_TYPES[split]).tobytes() for image, split in resized]]
+    Held-out pixels are the same in every epoch, so they are normalised here already.
+    """
+
+    def kernel(decoded: list[np.ndarray], _: pa.RecordBatch):
+        resized = resize(decoded, size)
+        stack = np.ascontiguousarray(resized if split == "train" else normalize(resized), _PIXEL_TYPES[split])
+        yield [[image.tobytes() for image in stack]]
 
-    samples = spread(layout.samples(files), "relative_path").withColumn("class_index", dataset.class_index())
+    samples = spread(layout.samples(files, [split]), "relative_path").withColumn("class_index", dataset.class_index())
     return images.map_images(samples, "pixels BINARY", kernel, 3 * size * size)
 
 
 def _to_inputs(rows: pa.RecordBatch) -> np.ndarray:
     """Model inputs from the packed ``pixels`` of one split; train rows are augmented by their settings."""
     split = rows["split"][0].as_py()
-    values = np.frombuffer(b"".join(rows["pixels"].to_pylist()), _PIXEL_TYPES[split]).reshape(len(rows), -1, 3)
-    stack = values.reshape(len(rows), round(values.shape[1] ** 0.5), -1, 3)
-    return normalize(augment(stack, rows) if split == "train" else stack).reshape(len(rows), -1).astype(np.float64)
+    values = from_packed(rows["pixels"], _PIXEL_TYPES[split])
+    if split != "train":
+        return values
+    stack = values.reshape(len(rows), round((values.shape[1] / 3) ** 0.5), -1, 3)
+    return normalize(augment(stack, rows)).reshape(len(rows), -1).astype(np.float64)
 
 
 def _summary(settings: RunSettings, parameters: linear.Parameters, history: list[Figures]) -> dict[str, Any]:
@@ -110,22 +118,33 @@ def train_classifier(
     (run.root / "config_used.json").write_json(asdict(settings))
     (run.root / "dataset_summary.json").write_json(asdict(dataset) | {"class_weights": class_weights})
 
-    with Shards(_decoded(collection.files, dataset, settings.img_size)) as shards:
+    def cached(split: str) -> Shards:
+        return Shards(_decoded(collection.files, dataset, split, settings.img_size))
+
+    def prepared(**splits: Shards) -> TrainingData:
+        usable = {split: shards.view(images.readable) for split, shards in splits.items()}
+        order, draws = layout.sample_order(), images.augmentation_settings(settings.seed)
+        return TrainingData(usable, "relative_path", order, dataset.classes, class_weights, _to_inputs, draws)
+
+    # Test images are only checked for now, so that their pixels take no room during the epochs.
+    with cached("train") as train, cached("val") as val:
+        test_files = spread(layout.samples(collection.files, ["test"]), "relative_path")
+        checked = train.rows, val.rows, images.with_image_error(test_files)
+        unreadable = (images.unreadable(rows, "file_id", "relative_path") for rows in checked)
         with publish(spark, (run.root / "unreadable").path) as release:
-            write_quarantine(images.unreadable(shards.rows, "file_id", "relative_path"), release)
-        usable, draws = shards.view(images.readable), images.augmentation_settings(settings.seed)
-        order = layout.sample_order()
-        data = TrainingData(usable, "relative_path", order, dataset.classes, class_weights, _to_inputs, draws)
-        history = fit(data, parameters, settings, run, steps_per_epoch)
-
-        versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
-        context = {"steps_per_epoch": steps_per_epoch, "classes": dataset.classes, "versions": versions}
-        summary = _summary(settings, parameters, history) | context
-        (run.root / "training_summary.json").write_json(summary)
-        test_metrics = None
-        if test_at_end and summary["best_epoch"] and (test := judge_on(data, "test", settings)):
-            test_metrics = test(load_trained(spark, run.best_checkpoint.path)[0])
-            (run.root / "test_metrics.json").write_json(test_metrics)
+            write_quarantine(reduce(DataFrame.union, unreadable), release)
+        history = fit(prepared(train=train, val=val), parameters, settings, run, steps_per_epoch)
+
+    versions = {"python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
+    context = {"steps_per_epoch": steps_per_epoch, "classes": dataset.classes, "versions": versions}
+    summary = _summary(settings, parameters, history) | context
+    (run.root / "training_summary.json").write_json(summary)
+    test_metrics = None
+    if test_at_end and summary["best_epoch"]:
+        with cached("test") as test:
+            if judge := judge_on(prepared(test=test), "test", settings):
+                test_metrics = judge(load_trained(spark, run.best_checkpoint.path)[0])
+                (run.root / "test_metrics.json").write_json(test_metrics)
     return TrainingResult(run, history, summary["best_epoch"], test_metrics)
 
 

@@ -19,6 +19,8 @@ Sums = dict[str, np.ndarray]
 FAN_IN, FAN_IN_BYTES = 64, 64 << 20
 # Rows are worked on in stretches of about this many bytes, which fit a processor's cache.
 _BYTES_PER_STRETCH = 1 << 20
+# They reach Python in batches of this size, unless the session sets one. Each task buffers a batch in fresh memory.
+_BATCH_SETTING, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _PARTIAL_FIELDS = "shard BIGINT, sums BINARY"
 
 
@@ -61,9 +63,15 @@ class Shards:
 
     def __enter__(self) -> Shards:
         self._count = self.rows.persist().rdd.getNumPartitions()
+        conf = self.rows.sparkSession.conf
+        self._limits_batches = conf.get(_BATCH_SETTING, None) is None
+        if self._limits_batches:
+            conf.set(_BATCH_SETTING, _BYTES_PER_BATCH)
         return self
 
     def __exit__(self, *_) -> None:
+        if self._limits_batches:
+            self.rows.sparkSession.conf.unset(_BATCH_SETTING)
         self.rows.unpersist()
 
     def view(self, choose: Callable[[DataFrame], DataFrame]) -> Shards:

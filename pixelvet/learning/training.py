@@ -49,12 +49,13 @@ _NO_ROWS = "Training needs at least one usable train row and one usable val row.
 class TrainingData:
     """Cached rows with a ``split`` and a ``class_index``, and how to turn a batch of them into model inputs.
 
-    ``identity`` is a column that tells rows apart, and ``order`` the stable order in which held-out rows
-    are batched for their loss. ``epoch_columns``, such as augmentation settings, are added to the
-    train rows anew for each ``epoch``.
+    ``shards`` names the cache of each split; a pass over a split reads all of its cache. ``identity`` is a
+    column that tells rows apart, and ``order`` the stable order in which held-out rows are batched for
+    their loss. ``epoch_columns``, such as augmentation settings, are added to the train rows anew for
+    each ``epoch``.
     """
 
-    shards: Shards
+    shards: Mapping[str, Shards]
     identity: str
     order: Sequence[Column]
     classes: Sequence[str]
@@ -63,7 +64,7 @@ class TrainingData:
     epoch_columns: Mapping[str, Column] = field(default_factory=dict)
 
     def part(self, split: str) -> DataFrame:
-        return self.shards.rows.where(F.col("split") == split)
+        return self.shards[split].rows.where(F.col("split") == split)
 
     def loss_weights(self, settings: RunSettings) -> np.ndarray:
         return np.array(self.class_weights) if settings.use_class_weights else np.ones(len(self.classes))
@@ -101,7 +102,8 @@ def judge_on(data: TrainingData, split: str, settings: RunSettings) -> Callable[
         scored = with_predictions(labelled.mapInArrow(partial(score, parameters), fields), num_classes)
         if groups.are_large:
             # Ranking across tasks reads the scores twice more, which must not mean the inputs too.
-            scored = pin(scored.drop("logits"))
+            # Their sort need not compare a split that is a constant.
+            scored = pin(scored.drop("logits", "split")).withColumn("split", F.lit(split))
         batched = scored.join(factors, data.identity).withColumn("loss", F.expr("loss * loss_factor"))
         actions = [confusion_cells(batched, []).toArrow, lambda: macro_auc(scored, groups).collect()]
         cells, (ranked,) = run_together(scored.sparkSession, actions)
@@ -132,7 +134,8 @@ def _drawn(data: TrainingData, settings: RunSettings, epoch: int, steps: int) ->
     if settings.use_weighted_sampler:
         copies = F.floor(F.get(F.lit(list(data.class_weights)), "class_index") + uniform(bits("copies")))
     draws = {"step": F.pmod(bits("step"), steps), "bits": bits("dropout"), "copies": copies, "epoch": F.lit(epoch)}
-    return data.part("train").withColumns(draws).where("copies > 0").withColumns(dict(data.epoch_columns))
+    drawn = data.part("train").withColumns(draws).where("copies > 0")
+    return drawn.withColumns(dict(data.epoch_columns)).drop(data.identity, "epoch")
 
 
 def _train_epoch(
@@ -149,10 +152,10 @@ def _train_epoch(
         gradients = gradients_of(inputs, logits, labels, copies * loss_weights[labels])
         return gradients | tally(logits, labels, loss_weights, copies)
 
-    drawn, seen = _drawn(data, settings, epoch, steps), {}
+    shards, drawn, seen = data.shards["train"], _drawn(data, settings, epoch, steps), {}
     for step in range(steps):
         current = descent.parameters
-        sums = data.shards.sum(drawn.where(f"step = {step}"), partial(contribute, current), _partial_bytes(current))
+        sums = shards.sum(drawn.where(f"step = {step}"), partial(contribute, current), _partial_bytes(current))
         if sums:
             descent.step({name: sums.pop(name) / sums["weight"] for name in current}, rate)
             # Weights are normalised within a step, and steps count by their rows.
@@ -186,7 +189,7 @@ def fit(
     def validate_before(epoch: int, rate: float | None) -> list[Figures]:
         """The val figures of the current model, and the train figures of ``epoch`` if its ``rate`` is known."""
         ahead = [] if rate is None or epoch > settings.epochs else [partial(train, epoch, rate)]
-        return run_together(data.shards.rows.sparkSession, [partial(validate, descent.parameters), *ahead])
+        return run_together(data.shards["val"].rows.sparkSession, [partial(validate, descent.parameters), *ahead])
 
     started = time.monotonic()
     validation, *ahead = validate_before(1, schedule.rate)

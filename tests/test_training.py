@@ -2,12 +2,15 @@
 
 import json
 import math
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pixelvet.imaging.arrays import from_packed
 from pixelvet.jobs import train
 from pixelvet.jobs.evaluate import evaluate_checkpoint
 from pixelvet.jobs.explain import capture_layers
@@ -15,9 +18,10 @@ from pixelvet.jobs.train import train_classifier, train_then_evaluate
 from pixelvet.learning import control, linear, shards
 from pixelvet.operators import ordering
 from pixelvet.plans import models
+from pixelvet.runtime import local_table
 from pixelvet.sources.checkpoints import load_checkpoint, open_models
 from pixelvet.sources.configs import RunSettings, load_settings
-from pixelvet.sources.tables import SCHEMAS
+from pixelvet.sources.tables import SCHEMAS, read_table
 from tests.support import pictures, plain
 from tests.support.synthetic import CORNERS, write_patch_dataset
 
@@ -134,6 +138,39 @@ def test_a_val_split_too_large_for_one_task_gets_the_same_figures(spark, patches
     assert found == pytest.approx(usual.history[0] | {"epoch_time_seconds": found["epoch_time_seconds"]})
 
 
+def test_an_epoch_reads_no_cached_image_of_another_split(spark, patches, tmp_path, monkeypatch, capsys):
+    scanned = {}
+
+    def count_cached_rows(data, *_):
+        for split in ("train", "val"):
+            data.part(split).explain("cost")
+            scanned[split] = re.search(r"InMemoryRelation .*rowCount=(\d+)", capsys.readouterr().out)[1]
+        return []
+
+    monkeypatch.setattr(train, "fit", count_cached_rows)
+    train_classifier(spark, SETTINGS, patches[0] / "split_files.parquet", tmp_path)
+    assert scanned == {"train": "271", "val": "90"}
+
+
+def test_unreadable_images_of_every_split_are_quarantined_before_any_epoch(spark, patches, tmp_path):
+    # These damaged files are made up for the test.
+    damaged = [(10**6 + place, f"{split}/top/cut.png", b"\x89PNG", None) for place, split in enumerate(["val", "test"])]
+    files = read_table(spark, patches[0], "split_files")
+    files.union(local_table(spark, damaged, SCHEMAS["split_files"])).write.parquet(f"{tmp_path}/files.parquet")
+    train_classifier(spark, replace(SETTINGS, epochs=0), tmp_path / "files.parquet", tmp_path / "run")
+    found = spark.read.parquet(f"{tmp_path}/run/unreadable/*/quarantine").collect()
+    assert sorted(row.relative_path for row in found) == ["test/top/cut.png", "train/top/broken.png", "val/top/cut.png"]
+
+
+@pytest.mark.parametrize("column_type", [pa.binary(), pa.large_binary()], ids=str)
+def test_packed_pixels_are_read_without_a_copy(column_type):
+    values = np.arange(20, dtype=np.float32).reshape(5, 4)
+    column = pa.array([row.tobytes() for row in values], column_type)
+    found = from_packed(column[2:4], np.float32)
+    assert found.tolist() == values[2:4].tolist()
+    assert np.shares_memory(found, np.frombuffer(column.buffers()[2], np.uint8)) and not found.flags.writeable
+
+
 def test_a_rate_is_sure_unless_the_score_could_reduce_it():
     schedule = control.RateSchedule(RunSettings(learning_rate=1.0, scheduler="plateau", scheduler_patience=1))
     foreseen = []
