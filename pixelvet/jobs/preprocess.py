@@ -13,11 +13,15 @@ from pixelvet.sources.collections import open_collection
 from pixelvet.sources.releases import publish
 from pixelvet.sources.reports import write_quarantine
 
+# The quarantine reads each page that holds an error, and by default a page of a narrow column has 20,000 rows.
+# Fewer rows than this would also cut the pages of small tensors, which otherwise end at 1 MB.
+_ROWS_PER_PAGE = 200
+
 
 def _published(decoded: DataFrame, output: str) -> DataFrame:
     """Store the outcome of one decoding pass as ``tensors.parquet``, and take the quarantine from that."""
     with publish(decoded.sparkSession, output) as release:
-        stored = stage(decoded, f"{release}/tensors.parquet")
+        stored = stage(decoded, f"{release}/tensors.parquet", _ROWS_PER_PAGE)
         write_quarantine(images.unreadable(stored, "file_id", "relative_path"), release)
     return images.readable(stored).drop("relative_path")
 

@@ -65,10 +65,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write wide ``rows`` once as Parquet and read them back, so later steps can skip columns."""
+def stage(rows: DataFrame, path: str | None = None, rows_per_page: int | None = None) -> DataFrame:
+    """Write wide ``rows`` once as Parquet and read them back, so later steps can skip columns.
+
+    A filter skips whole pages, so with few ``rows_per_page`` it reads little besides the rare rows it keeps.
+    """
     path = path or scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    options = {"parquet.page.row.count.limit": rows_per_page} if rows_per_page else {}
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
