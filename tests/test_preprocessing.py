@@ -28,7 +28,7 @@ NO_SAMPLES = [(5, None, PICTURE), (6, "", None), (7, "train/a/notes.txt", b"")]
 REASONS = {PICTURE[:20]: "the file is cut short", b"": "the file is empty", None: "the content is missing"}
 
 
-@pytest.fixture(params=[preprocess.prepare_training_tensors], ids=lambda job: job.__name__)
+@pytest.fixture(params=[preprocess.prepare_training_tensors, preprocess.prepare_eval_tensors], ids=["train", "eval"])
 def prepare(request, spark, tmp_path_factory):
     """Runs a tensor job on some files, and gives its result and its release."""
 
