Shuffle the outputs of prediction_table once instead of twice

Symptom: The job shuffled over four times the size of its input.
Evidence: On 1.27 million outputs it wrote and read 101 MB of shuffle: the CSV and the returned table each scanned the outputs and dropped their copies, at 51 MB each.
Fix: Drop the copies once and checkpoint only the keys, label and logits. The CSV and the table are both scored from that. Nothing is broadcast or cached in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 235 -> 257 s, shuffle 1.10 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 937 -> 891 s, shuffle 6.58 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.02 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 250 -> 242 s, shuffle 1.10 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -33,7 +33,8 @@ def validate_outputs(outputs: DataFrame, num_classes: int, output: str) -> DataF
 
 def export_predictions(outputs: DataFrame, classes: Sequence[str], output: str) -> DataFrame:
     """Publish ``predictions`` as CSV with one probability column per class, and return the table."""
-    predictions = prediction_table(scored_outputs(outputs, len(classes)), SAMPLE, classes)
+    scored = scored_outputs(outputs.select(*SAMPLE, "true_index", "logits"), len(classes), reused=True)
+    predictions = prediction_table(scored, SAMPLE, classes)
     with publish(outputs.sparkSession, output) as release:
         write_csv(with_probability_columns(predictions, classes), f"{release}/predictions")
     return predictions

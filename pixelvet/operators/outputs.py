@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixelvet.functions import scores
 from pixelvet.functions.numbers import all_finite, is_finite_vector
 from pixelvet.operators.groups import Groups, GroupWork, by_size
+from pixelvet.runtime import pin
 
 # A pass is one sweep of one run over one split; the index names a sample within it.
 PASS = ("run_id", "epoch", "split")
@@ -111,9 +112,14 @@ def with_predictions(rows: DataFrame, num_classes: int) -> DataFrame:
     return staged.selectExpr(*rows.columns, *added)
 
 
-def scored_outputs(outputs: DataFrame, num_classes: int) -> DataFrame:
-    """The distinct usable rows with their predictions, probabilities and losses."""
-    return with_predictions(distinct_outputs(outputs.where(has_label(num_classes)), num_classes), num_classes)
+def scored_outputs(outputs: DataFrame, num_classes: int, reused: bool = False) -> DataFrame:
+    """The distinct usable rows with their predictions, probabilities and losses.
+
+    Rows that are ``reused`` by several actions are scanned and shuffled only once. They are pinned before
+    they are scored, as logits take far less room than probabilities.
+    """
+    distinct = distinct_outputs(outputs.where(has_label(num_classes)), num_classes)
+    return with_predictions(pin(distinct) if reused else distinct, num_classes)
 
 
 def per_pass(outputs: DataFrame, num_classes: int, work: GroupWork) -> DataFrame:

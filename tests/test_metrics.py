@@ -211,6 +211,28 @@ def test_exported_predictions_have_a_column_per_class(spark, awkward_tables, tmp
     )
 
 
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_exported_predictions_have_one_row_per_usable_sample(spark, tmp_path, copies):
+    rows = [
+        (1, 1, "val", 0, 1, [1000.0, 1000.0]),
+        (1, 1, "", 0, 1, [0.0, 1000.0]),
+        (1, None, None, None, 0, [1000.0, 0.0]),
+        (1, None, None, None, 1, [0.0, 0.0]),
+        (1, 1, "val", 1, None, [0.0, 1.0]),
+        (1, 1, "val", 2, 2, [0.0, 1.0]),
+        *((1, 1, "val", 3, 0, logits) for logits in (None, [], [0.0], [0.0, None], [0.0, math.nan])),
+    ]
+    fields = "run_id BIGINT, epoch INT, split STRING, sample_index BIGINT, true_index INT, logits ARRAY<FLOAT>"
+    table = reports.export_predictions(local_table(spark, rows * copies, fields), ["a", "b"], tmp_path)
+    expected = [
+        (1, 1, "", 0, 1, "b", 1, "b", True, 1.0, [0.0, 1.0]),
+        (1, 1, "val", 0, 1, "b", 0, "a", False, 0.5, [0.5, 0.5]),
+        (1, None, None, None, 1, "b", 0, "a", False, 1.0, [1.0, 0.0]),
+    ]
+    assert sorted(map(tuple, table.collect()), key=str) == (expected if copies else [])
+    assert len(csv_rows(f"{latest_release(spark, tmp_path)}/predictions")) == table.count()
+
+
 def test_a_rerun_replaces_the_metric_export(spark, awkward_tables, tmp_path):
     outputs = read_table(spark, awkward_tables, "model_outputs")
     reports.export_metrics(outputs, 7, tmp_path)

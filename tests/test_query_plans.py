@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pixelvet.jobs import reports
 from pixelvet.plans import curation, evaluation, images, runs
 from pixelvet.sources.collections import Collection
 from pixelvet.sources.tables import table_path
@@ -80,6 +81,15 @@ def test_counting_predictions_shuffles_no_logits(plan_of, query):
     assert not any("logit" in name for columns in shuffles for name in columns)
 
 
+def test_the_prediction_table_and_its_csv_share_one_scan_and_shuffle(plan_of, monkeypatch):
+    exported = []
+    monkeypatch.setattr(reports, "write_csv", lambda rows, _: exported.append(rows))
+    plans = plan_of(evaluation.prediction_table), plan_of(lambda *_: exported[0])
+    assert not any(re.search("Exchange|Scan parquet", plan) for plan in plans)
+    [pinned] = {re.search(r"Scan ExistingRDD.*\nOutput \[\d+\]: (.*)", plan)[1] for plan in plans}
+    assert re.findall(r"(\w+)#\d+", pinned) == ["run_id", "epoch", "split", "sample_index", "true_index", "logits"]
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
